@@ -13,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A column's name as an identifier. Names from a CSV header may hold spaces, dots or anything else."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array that enters the plan as one literal, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")

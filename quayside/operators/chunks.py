@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from quayside.functions.values import literal_array, nan_to_null
 from quayside.operators.ordering import sort_desc
 from quayside.operators.ranges import RangedWindow
-from quayside.operators.search import as_cut, count_cuts_below, sort_key
+from quayside.operators.search import count_cuts_below
+from quayside.operators.selection import MAX_PLACES, Positions
 
 CHUNK = "chunk_id"
 STRETCH_START = "stretch_start"
-MAX_BORDERS = 1_000
 
 
 def check_chunk_count(n_chunks: int) -> None:
@@ -52,19 +52,15 @@ def with_stretch_start(
 
     `borders` turns the row count into the places at which a stretch begins. Knowing a row's side of a
     few borders doesn't take numbering it: only the positions at the borders are looked up, and every row
-    is compared with them where it lies. Beyond MAX_BORDERS, every row is numbered and starts a stretch.
+    is compared with them where it lies. With very many borders, every row is numbered and starts a stretch.
     """
-    window = RangedWindow(df.select(position), [position])
-    starts = sorted({place for place in borders(window.n_rows) if 0 < place < window.n_rows})
-    if len(starts) > MAX_BORDERS:
-        return RangedWindow(df, [position]).numbered(STRETCH_START), window.n_rows
-    key, cuts = sort_key([position]), []
-    if starts:
-        last_places = literal_array([start - 1 for start in starts], "bigint")
-        last_rows = window.at(lambda _: last_places, "_place", "_size").select("_place", as_cut(key))
-        cuts = [cut for _, cut in sorted(last_rows.collect())]
+    positions = Positions(df, position)
+    starts = sorted({place for place in borders(positions.n_rows) if 0 < place < positions.n_rows})
+    if len(starts) > MAX_PLACES:
+        return RangedWindow(df, [position]).numbered(STRETCH_START), positions.n_rows
+    cuts = [str(last) for last in positions.at([start - 1 for start in starts])]
     start = F.get(literal_array([0, *starts], "bigint"), F.col(STRETCH_START))
-    return count_cuts_below(df, key, cuts, STRETCH_START).withColumn(STRETCH_START, start), window.n_rows
+    return count_cuts_below(df, position, cuts, STRETCH_START).withColumn(STRETCH_START, start), positions.n_rows
 
 
 def with_chunks(df: DataFrame, n_chunks: int, position: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Row positions, sorting and the leading rows of an order.
 
-A table has no order of its own, so input order is a column, `position`, whose values are unique but may
+A table has no order of its own, so input order is a column, `position`, of unique integers that may
 have gaps. It also breaks ties between equal values, which makes every result here reproducible.
 """
 
@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.values import ColumnOrName, highest_first
+from quayside.functions.values import ColumnOrName, highest_first, quoted
 from quayside.operators.ranges import RangedWindow
+from quayside.operators.selection import Positions
 
 
 def row_ordinal(
@@ -19,12 +20,15 @@ def row_ordinal(
     """Number the rows of the table, or of each `by` group, from 0 without gaps, in a leading column."""
     if name in df.columns:
         raise ValueError(f"The table already has a column {name!r}.")
-    return RangedWindow(df, order_by, by).numbered(name).select(name, *_quoted(df.columns))
+    return RangedWindow(df, order_by, by).numbered(name).select(name, *map(quoted, df.columns))
 
 
 def row_slice(df: DataFrame, start: int, stop: int, position: str, name: str = "row_id") -> DataFrame:
     """The rows from place `start` up to, but not including, place `stop`, led by their place."""
-    return RangedWindow(df, [position]).between(start, stop, name).select(name, *_quoted(df.columns))
+    positions = Positions(df, position)
+    start, stop = max(start, 0), min(stop, positions.n_rows)
+    in_slice = F.col(position).between(*positions.at([start, stop - 1])) if start < stop else F.lit(False)
+    return row_ordinal(df.where(in_slice), [position], name).withColumn(name, F.col(name) + start)
 
 
 def sort_desc(
@@ -48,15 +52,13 @@ def first_rows(
     if n < 0:
         raise ValueError(f"The number of rows must not be negative, got {n}.")
     if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        leading = RangedWindow(df, order_by, by).between(0, n, name)
-    else:
-        candidates = df if by else df.orderBy(*order_by).limit(n)
-        leading = (
-            candidates.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
-            .where(F.col(name) <= n)
-            .withColumn(name, F.col(name).cast("bigint") - 1)
-        )
-    return leading.select(name, *_quoted(df.columns))
+        return row_ordinal(df, order_by, name, by).where(F.col(name) < n)
+    candidates = df if by else df.orderBy(*order_by).limit(n)
+    return (
+        candidates.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
+        .where(f"{name} <= {n}")
+        .selectExpr(f"{name} - 1L AS {name}", *map(quoted, df.columns))
+    )
 
 
 def head_n(df: DataFrame, n: int, position: str, name: str = "head_pos") -> DataFrame:
@@ -69,8 +71,3 @@ def top_k(
 ) -> DataFrame:
     """The first `k` rows of `sort_desc`, without sorting the rest. A tie for the last place adds no rows."""
     return first_rows(df, [*highest_first(value), position], k, name, by)
-
-
-def _quoted(names: Sequence[str]) -> list[str]:
-    """Column names from a CSV header may hold dots, which Spark would take for field access."""
-    return ["`" + name.replace("`", "``") + "`" for name in names]

@@ -4,6 +4,7 @@ Spark's exact `percentile` and `median` hold all distinct values of a group in o
 operators here count the rows in each range of values and sort only the ranges that hold a wanted place.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.values import literal_array, nan_to_null
 from quayside.operators.ranges import RangedWindow
-from quayside.operators.search import as_cut, count_cuts_below, sort_key
+from quayside.operators.search import count_cuts_below
 
 _PLACE = "_place"
 
@@ -63,13 +64,11 @@ def approx_top_share(df: DataFrame, value: str, name: str, steps: int = 512) ->
     One pass sketches a grid of quantiles and a second looks each value up in it; no row is shuffled.
     Equal values get equal shares, and a higher value never gets a higher one.
     """
-    rows = df.where(F.isnotnull(nan_to_null(value)))
+    rows = df.where(F.isnotnull(nan_to_null(value))).withColumn("_negated", F.negative(value).cast("double"))
     shares = literal_array([step / steps for step in range(1, steps)], "double")
-    grid = rows.agg(F.percentile_approx(F.negative(value), shares, 20 * steps).alias("grid"))
-    points = grid.select(F.posexplode("grid")).select("pos", as_cut(sort_key(["col"])))
-    cuts = [cut for _, cut in sorted(points.collect())]
-    searched = count_cuts_below(rows, sort_key([F.negative(value)]), cuts, name)
-    return searched.withColumn(name, (F.col(name) + 0.5) / steps)
+    [[grid]] = rows.agg(F.percentile_approx("_negated", shares, 8 * steps)).collect()
+    searched = count_cuts_below(rows, "_negated", [json.dumps(point) for point in grid or []], name)
+    return searched.withColumn(name, (F.col(name) + 0.5) / steps).drop("_negated")
 
 
 def _middle_places(size: Column) -> list[Column]:

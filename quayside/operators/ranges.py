@@ -1,85 +1,88 @@
 """Window functions over groups that are too large for one task.
 
 Spark sends a whole window partition to one task, and a window without partitions sends the whole table.
-Here a sample of the sort keys cuts every large group into ranges. A window runs within each range, and a
-summary of the group's other ranges (how many rows they hold, what they add up to, how they end) completes it.
+Here a sample of the sort keys cuts the order into ranges of even size, one per task. A window runs within
+each range, and where a cut passes through a group, a summary of the group's other ranges (how many rows they
+hold, what they add up to, how they end) completes it. If no group outgrows a range, it is a plain window.
 
 The cuts are constants in the plan, so a task that is run again puts every row in the same range. They
 decide only how evenly the work is spread: any cuts give the same result. A cut passes through one group,
-so a summary has at most two rows per cut, which is what makes it safe to broadcast.
+so there are at most two summaries per range, which is what makes them safe to broadcast.
 """
 
+import json
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.functions.values import ColumnOrName, as_column
-from quayside.operators.search import as_cut, count_cuts_below, cut_array, sort_key
+from quayside.functions.values import ColumnOrName, literal_array, quoted
+from quayside.operators.relational import filter_computed
+from quayside.operators.search import as_cut, count_cuts_below, cut_array
 from quayside.settings import RANGE_MAX_ROWS, RANGE_MIN_ROWS
 
 MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 32
+MAX_SAMPLE_ROWS = 1_000_000
+SAMPLES_PER_RANGE = 100
 RANGES_PER_CORE = 2
 
-_RANGE = "_range"
-_GROUP = "_group"
-_OTHERS = "_other_ranges"
-_TIES = "_other_ties"
+# The `_span` of the rows whose group no cut passes through.
+_UNCUT = -1
+_FRAMES = {
+    "before": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
+    "through": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
+    "total": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
+}
 
 
 class RangedWindow:
     """The rows of each `by` group (or of the whole table) in ascending `order_by` order.
 
-    `order_by` must end in a column that tells rows apart. Creating the window counts and samples `df`,
-    and using it reads `df` up to three more times, mostly just the keys; store `df` first if it is costly
-    to compute. `sample_from` is a cheaper stand-in for `df` with a similar spread of keys.
+    `order_by` must end in a column that tells different rows apart. Creating the window counts and samples
+    `df`, and using it reads `df` again, once whole and once or twice just the keys. Store `df` first if it
+    is costly to compute.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        order_by: Sequence[ColumnOrName],
-        by: Sequence[str] = (),
-        sample_from: DataFrame | None = None,
-    ):
-        probe = df if sample_from is None else sample_from
-        self._by = [F.col(name) for name in by]
-        self._order_by = [as_column(column) for column in order_by]
-        self._key = sort_key([*self._by, *self._order_by])
-        self.n_rows = probe.count()
-        self._cuts = self._choose_cuts(probe)
-        self._rows = count_cuts_below(df, self._key, self._cuts, _RANGE)
-        self._range = Window.partitionBy(*self._by, _RANGE).orderBy(*self._order_by)
-        self._whole_range = self._range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def __init__(self, df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()):
+        computed = {f"_order{i}": key for i, key in enumerate(order_by) if not isinstance(key, str)}
+        self._columns = [quoted(name) for name in df.columns]
+        self._by = [quoted(name) for name in by]
+        self._order_by = [quoted(key) if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order_by)]
+        keyed = df.withColumns(computed).withColumn("_key", _struct(self._by + self._order_by))
+        self.n_rows = df.count()
+        self._cuts = self._choose_cuts(keyed)
+        self._rows = self._with_span(count_cuts_below(keyed, "_key", self._cuts, "_range"), self._by, "_span")
+
+    @property
+    def has_hot_key(self) -> bool:
+        """Whether copies of one row fill more than a range. No cut can part them, so remove them first."""
+        return len(set(self._cuts)) < len(self._cuts)
 
     def numbered(self, name: str) -> DataFrame:
         """Add `name`, the row's place in its group, from 0.
 
         Without groups the result is also physically in order, partition after partition.
         """
-        rows = self._spread(self._rows).withColumn(name, F.row_number().over(self._range))
-        rows = self._attach(rows, self._sums(), _OTHERS)
-        return rows.withColumn(name, self._rows_before(_OTHERS) + F.col(name) - 1).drop(_RANGE, _OTHERS)
-
-    def between(self, start: int, stop: int, name: str) -> DataFrame:
-        """The rows whose place `name` is at least `start` and below `stop`."""
-        rows = self._placed(lambda first, end, _: (first < stop) & (end > start), name)
-        return rows.where(F.col(name).between(start, stop - 1)).drop(_RANGE, _OTHERS)
+        rows = self._with_sums(self._number_in_range(self._rows))
+        return rows.selectExpr(*self._columns, f"{_before('rows')} + _in_range AS {name}")
 
     def at(self, places: Callable[[Column], Column], name: str, size: str) -> DataFrame:
         """The rows at given places, with their place `name` and their group's `size`.
 
-        `places` turns the size of a group into the array of its wanted places.
+        `places` turns the size of a group into the array of its wanted places. Of a cut group, only the
+        ranges that hold one of them are shuffled and sorted.
         """
-
-        def holds_place(first: Column, end: Column, n_rows: Column) -> Column:
-            return F.exists(places(n_rows), lambda place: (first <= place) & (place < end))
-
-        rows = self._placed(holds_place, name).withColumn(size, self._group_total("rows", F.lit(1)))
-        return rows.where(F.array_contains(places(F.col(size)), F.col(name))).drop(_RANGE, _OTHERS)
+        before, through, total = (F.col(f"_others.rows_{part}") for part in _FRAMES)
+        is_wanted = F.exists(places(total), lambda place: (before <= place) & (place < through))
+        return (
+            self._number_in_range(self._with_sums(self._rows, wanted=is_wanted))
+            .selectExpr(*self._columns, f"{_before('rows')} + _in_range AS {name}", f"{self._size()} AS {size}")
+            .where(F.array_contains(places(F.col(size)), F.col(name)))
+        )
 
     def accumulated(self, amount: str, name: str) -> DataFrame:
         """Add `name`, a struct of the row's `place`, the `running` sum of `amount` and its group's `total`.
@@ -87,143 +90,147 @@ class RangedWindow:
         Amounts must not be negative. Floating-point sums depend on the order of adding, so the running sum
         is held to its range's summary: it never falls where ranges meet and ends exactly at the total.
         """
-        so_far = self._range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self._attach(self._spread(self._rows), self._sums(F.col(amount)), _OTHERS)
-        count = self._rows_before(_OTHERS) + F.row_number().over(self._range)
-        total = self._group_total("amount", F.col(amount))
-        earlier = F.coalesce(F.col(f"{_OTHERS}.amount_before"), F.lit(0))
-        running = F.least(earlier + F.sum(amount).over(so_far), F.col(f"{_OTHERS}.amount_through"))
-        running = F.when(count == self._group_total("rows", F.lit(1)), total).otherwise(running)
-        result = F.struct((count - 1).alias("place"), running.alias("running"), total.alias("total"))
-        return rows.withColumn(name, result).drop(_RANGE, _OTHERS)
+        place = f"{_before('rows')} + row_number() {self._over()} - 1"
+        running = f"least({_before('amount')} + sum({amount}) {self._over('through')}, _others.amount_through)"
+        running = f"if({place} = {self._size()} - 1, {self._total(amount)}, {running})"
+        return self._with_sums(self._spread(self._rows), amount).selectExpr(
+            *self._columns, f"struct({place} AS place, {running} AS running, {self._total(amount)} AS total) AS {name}"
+        )
 
     def ranked(self, amount: str, name: str) -> DataFrame:
         """Add `name`, a struct of the row's `rank`, its group's `size` and the group's `total` of `amount`.
 
         Rows that differ only in the last `order_by` column share a rank. That column still spreads
-        a long run of ties over several ranges.
+        a long run of ties over several ranges, so the ties in earlier ranges are counted and taken off.
         """
-        tie = [*self._by, *self._order_by[:-1]]
-        rows = self._attach(self._spread(self._rows), self._sums(F.col(amount)), _OTHERS)
-        rows = self._attach(rows, self._sums(group=tie), _TIES, group=tie)
-        in_range = F.rank().over(Window.partitionBy(*self._by, _RANGE).orderBy(*self._order_by[:-1]))
-        result = F.struct(
-            (self._rows_before(_OTHERS) - self._rows_before(_TIES) + in_range).alias("rank"),
-            self._group_total("rows", F.lit(1)).alias("size"),
-            self._group_total("amount", F.col(amount)).alias("total"),
+        tied_by = self._order_by[:-1]
+        rows = self._with_span(self._rows, self._by + tied_by, "_tie")
+        ranked = self._with_sums(self._spread(rows), amount)
+        rank = f"{_before('rows')} + rank() {self._over(order_by=tied_by)}"
+        if self._cuts:
+            ties = _sums(rows, "_tie").selectExpr("_tie", "_range", "_others.rows_before AS _ties_before")
+            ranked = ranked.join(F.broadcast(ties), ["_tie", "_range"], "left")
+            rank += " - coalesce(_ties_before, 0)"
+        return ranked.selectExpr(
+            *self._columns, f"struct({rank} AS rank, {self._size()} AS size, {self._total(amount)} AS total) AS {name}"
         )
-        return rows.withColumn(name, result).drop(_RANGE, _OTHERS, _TIES)
 
     def with_history(self, columns: Sequence[str], length: int, name: str) -> DataFrame:
         """Add `name`, an array with `columns` of the group's up to `length` preceding rows, oldest first."""
-        entry = F.struct(*columns)
-        preceding = F.collect_list(entry).over(self._range.rowsBetween(-length, -1))
-        rows = self._spread(self._rows).withColumn(name, preceding)
+
+        def latest(entries: str) -> str:
+            return f"slice({entries}, greatest(size({entries}) - {length - 1}, 1), {length})"
+
+        entry = f"struct({', '.join(map(quoted, columns))})"
+        trailing = f"ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
+        rows = self._spread(self._rows).selectExpr("*", f"collect_list({entry}) {self._over(trailing)} AS {name}")
         if not self._cuts:
-            return rows.drop(_RANGE)
-
-        def latest(entries: Column) -> Column:
-            return F.slice(entries, F.greatest(F.size(entries) - length + 1, F.lit(1)), length)
-
-        backwards = Window.partitionBy(_GROUP, _RANGE).orderBy(*[key.desc() for key in self._order_by])
-        endings = (
-            self._in_cut_groups(self._by)
-            .select(_GROUP, _RANGE, F.row_number().over(backwards).alias("age"), entry.alias("entry"))
-            .where(F.col("age") <= length)
-            .groupBy(_GROUP, _RANGE)
-            .agg(F.sort_array(F.collect_list(F.struct("age", "entry")), asc=False)["entry"].alias("ending"))
+            return rows.select(*self._columns, name)
+
+        backwards = f"PARTITION BY _range, _span ORDER BY {' DESC, '.join(self._order_by)} DESC"
+        earlier = f"flatten(collect_list(ending) OVER (PARTITION BY _span ORDER BY _range {trailing}))"
+        inherited = (
+            filter_computed(self._rows, F.col("_span") != _UNCUT)
+            .selectExpr("_span", "_range", f"{entry} AS entry", f"row_number() OVER ({backwards}) AS age")
+            .where(f"age <= {length}")
+            .groupBy("_span", "_range")
+            .agg(F.expr("sort_array(collect_list(struct(age, entry)), false).entry AS ending"))
+            .selectExpr("_span", "_range", f"{latest(earlier)} AS _inherited")
+        )
+        return rows.join(F.broadcast(inherited), ["_span", "_range"], "left").selectExpr(
+            *self._columns, f"coalesce({latest(f'concat(_inherited, {name})')}, {name}) AS {name}"
         )
-        earlier_ranges = Window.partitionBy(_GROUP).orderBy(_RANGE).rowsBetween(-length, -1)
-        inherited = latest(F.flatten(F.collect_list("ending").over(earlier_ranges)))
-        rows = self._attach(rows, endings.select(_GROUP, _RANGE, inherited.alias("summary")), _OTHERS)
-        history = F.concat(F.coalesce(F.col(_OTHERS), F.array()), F.col(name))
-        return rows.withColumn(name, latest(history)).drop(_RANGE, _OTHERS)
-
-    def _choose_cuts(self, probe: DataFrame) -> list[str]:
-        """Cut each group after every range's worth of sampled keys; a group that fits a task gets no cut."""
-        spark = probe.sparkSession
-        fair_share = self.n_rows // (RANGES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+    def _choose_cuts(self, keyed: DataFrame) -> list[str]:
+        spark = keyed.sparkSession
+        fair_share = math.ceil(self.n_rows / (RANGES_PER_CORE * spark.sparkContext.defaultParallelism))
         range_rows = min(max(fair_share, RANGE_MIN_ROWS.get(spark)), RANGE_MAX_ROWS.get(spark))
-        range_rows = max(range_rows, math.ceil(self.n_rows / MAX_RANGES))
-        if self.n_rows <= range_rows:
+        n_ranges = min(math.ceil(self.n_rows / range_rows), MAX_RANGES)
+        if n_ranges <= 1:
             return []
-        step = min(SAMPLES_PER_RANGE, range_rows)
-        fraction = step / range_rows
-        sample = (
-            probe.select(self._key.alias("key"), self._group(self._by).alias("group"))
-            .sample(fraction, seed=0)
-            .orderBy("key")
-            .limit(math.ceil(2 * fraction * self.n_rows))
-            .select(as_cut(F.col("key")).alias("cut"), as_cut(F.struct("group")).alias("group"))
-            .collect()
-        )
-        groups = [list(rows) for _, rows in groupby(sample, key=lambda row: row.group)]
-        return [row.cut for rows in groups for row in rows[step - 1 : -1 : step]]
+        n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS, self.n_rows)
+        keys = keyed.select("_key").sample(n_samples / self.n_rows, seed=0).orderBy("_key").limit(2 * n_samples)
+        sample = [cut for [cut] in keys.select(as_cut("_key")).collect()]
+        group_sizes = Counter(_leading(cut, len(self._by)) for cut in sample)
+        if all(size * n_ranges <= len(sample) for size in group_sizes.values()):
+            return []
+        return [sample[len(sample) * index // n_ranges] for index in range(1, n_ranges)]
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle the rows so that there are at least as many tasks as ranges."""
-        n_ranges = len(self._cuts) + 1
-        if not self._by:
-            return rows.repartitionById(n_ranges, F.col(_RANGE))
-        if n_ranges > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-            return rows.repartition(n_ranges, *self._by, _RANGE)
-        return rows
-
-    def _placed(self, is_wanted: Callable[[Column, Column, Column], Column], name: str) -> DataFrame:
-        """Number the rows, but shuffle and sort only the ranges that hold a wanted place.
-
-        `is_wanted` is given a range's first place, the place after its last, and the size of its group.
+    def _with_span(self, rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+        """Add `name`, a number for the row's `group` (a leading part of the key) if a cut passes through it.
+
+        Only the cuts at the two ends of the row's own range can do so.
         """
-        wanted = is_wanted(*[F.col(f"summary.rows_{part}") for part in ("before", "through", "total")])
-        sums = self._sums().withColumn("summary", F.col("summary").withField("wanted", wanted))
-        rows = self._attach(self._rows, sums, _OTHERS).where(f"{_OTHERS}.wanted IS NOT FALSE")
-        place = self._rows_before(_OTHERS) + F.row_number().over(self._range) - 1
-        return self._spread(rows).withColumn(name, place)
-
-    def _sums(self, amount: Column | None = None, group: Sequence[Column] | None = None) -> DataFrame:
-        """For each range of a cut group, the rows and the amount `before` it, `through` it and in `total`."""
-        measures = {"rows": F.lit(1)} if amount is None else {"rows": F.lit(1), "amount": amount}
-        frames = {"before": "1 PRECEDING", "through": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}
-        over = f"PARTITION BY {_GROUP} ORDER BY {_RANGE} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        fields = ", ".join(
-            f"coalesce(sum(`{measure}`) OVER ({over} {end}), 0) AS {measure}_{part}"
-            for measure in measures
-            for part, end in frames.items()
-        )
-        return (
-            self._in_cut_groups(self._by if group is None else group)
-            .groupBy(_GROUP, _RANGE)
-            .agg(*[F.sum(value).alias(measure) for measure, value in measures.items()])
-            .selectExpr(_GROUP, _RANGE, f"struct({fields}) AS summary")
-        )
+        if not self._cuts or not group:
+            return rows.withColumn(name, F.lit(0 if self._cuts else _UNCUT))
+        numbers = {}
+        spans = [numbers.setdefault(_leading(cut, len(group)), len(numbers)) for cut in self._cuts]
+        cut_spans = literal_array(spans, "int")
+        cut_groups = cut_array(self._cuts, StructType(rows.schema["_key"].dataType.fields[: len(group)]))
+        at_ends = [
+            F.when(F.get(cut_groups, end) == _struct(group), F.get(cut_spans, end))
+            for end in (F.expr("_range - 1"), F.expr("_range"))
+        ]
+        return rows.withColumn(name, F.coalesce(*at_ends, F.lit(_UNCUT)))
 
-    def _in_cut_groups(self, group: Sequence[Column]) -> DataFrame:
-        """The rows of the groups that a cut passes through. `group` is a leading part of the sort key."""
-        rows = self._rows.withColumn(_GROUP, self._group(group))
-        if not group or not self._cuts:
-            return rows
-        cut_groups = F.explode(cut_array(self._cuts, rows.schema[_GROUP].dataType)).alias(_GROUP)
-        return rows.join(F.broadcast(rows.sparkSession.range(0, 1, 1, 1).select(cut_groups)), _GROUP, "semi")
-
-    def _attach(
-        self, rows: DataFrame, summaries: DataFrame, name: str, group: Sequence[Column] | None = None
-    ) -> DataFrame:
-        """Give each row its range's summary as `name`; null where the whole group lies in one range."""
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Give each range a partition of its own. Uncut groups are left to the window's own shuffle."""
+        return rows if self._by and not self._cuts else rows.repartitionById(len(self._cuts) + 1, "_range")
+
+    def _number_in_range(self, rows: DataFrame) -> DataFrame:
+        """Add `_in_range`, the row's place among its group's rows in its range."""
+        if self._by:
+            return self._spread(rows).selectExpr("*", f"row_number() {self._over()} - 1 AS _in_range")
+        # A plain sort is about twice as fast as a window. The low 33 bits of this id count a partition's rows.
+        ordered = self._spread(rows).sortWithinPartitions(*self._order_by)
+        return ordered.selectExpr("*", f"monotonically_increasing_id() & {2**33 - 1} AS _in_range")
+
+    def _with_sums(self, rows: DataFrame, amount: str = "0", wanted: Column | None = None) -> DataFrame:
+        """Add `_others` from `_sums`, and drop the cut ranges for whose sums `wanted` is false."""
         if not self._cuts:
-            return rows.withColumn(name, F.lit(None).cast(summaries.schema["summary"].dataType))
-        return (
-            rows.withColumn(_GROUP, self._group(self._by if group is None else group))
-            .join(F.broadcast(summaries.withColumnRenamed("summary", name)), [_GROUP, _RANGE], "left")
-            .drop(_GROUP)
-        )
+            fields = ", ".join(f"{measure}_{part}: bigint" for measure in ("rows", "amount") for part in _FRAMES)
+            return rows.selectExpr("*", f"cast(NULL AS struct<{fields}>) AS _others")
+        sums = _sums(self._rows, "_span", amount)
+        if wanted is None:
+            return rows.join(F.broadcast(sums), ["_span", "_range"], "left")
+        judged = F.broadcast(sums.withColumn("_wanted", F.isnull("_others") | wanted))
+        return rows.join(judged, ["_span", "_range"], "left").where("_wanted IS NOT FALSE")
+
+    def _over(self, frame: str = "", order_by: Sequence[str] = ()) -> str:
+        """The window of a group's rows in one range; `frame` is a frame or the name of one."""
+        partition, order = ", ".join([*self._by, "_range"]), ", ".join(order_by or self._order_by)
+        return f"OVER (PARTITION BY {partition} ORDER BY {order} {_FRAMES.get(frame, frame)})"
+
+    def _size(self) -> str:
+        return f"coalesce(_others.rows_total, count(*) {self._over('total')})"
+
+    def _total(self, amount: str) -> str:
+        return f"coalesce(_others.amount_total, sum({amount}) {self._over('total')})"
+
+
+def _sums(rows: DataFrame, span: str, amount: str = "0") -> DataFrame:
+    """`_others` per range of each cut group: its rows and amount before the range, through it and in total."""
+    fields = ", ".join(
+        f"sum(range_{measure}) OVER (PARTITION BY {span} ORDER BY _range {frame}) AS {measure}_{part}"
+        for measure in ("rows", "amount")
+        for part, frame in _FRAMES.items()
+    )
+    return (
+        rows.groupBy(span, "_range")
+        .agg(F.expr("count(*) AS range_rows"), F.expr(f"sum({amount}) AS range_amount"))
+        .selectExpr(span, "_range", f"if({span} = {_UNCUT}, NULL, struct({fields})) AS _others")
+    )
+
+
+def _before(measure: str) -> str:
+    return f"coalesce(_others.{measure}_before, 0)"
+
 
-    def _group_total(self, measure: str, value: Column) -> Column:
-        return F.coalesce(F.col(f"{_OTHERS}.{measure}_total"), F.sum(value).over(self._whole_range))
+def _struct(columns: Sequence[str]) -> Column:
+    """One value that compares as the columns do in an ascending sort."""
+    return F.expr(f"struct({', '.join(f'{column} AS k{index}' for index, column in enumerate(columns))})")
 
-    @staticmethod
-    def _group(columns: Sequence[Column]) -> Column:
-        return sort_key(columns) if columns else F.lit(0)
 
-    @staticmethod
-    def _rows_before(summary: str) -> Column:
-        return F.expr(f"coalesce({summary}.rows_before, 0L)")
+def _leading(cut: str, n_columns: int) -> tuple:
+    key = json.loads(cut, parse_float=Decimal)
+    return tuple(key.get(f"k{index}") for index in range(n_columns))

@@ -11,40 +11,35 @@ from pyspark.sql.types import ArrayType, DataType
 
 from quayside.functions.values import ColumnOrName
 
-_KEY = "_search_key"
 _TO_THE_MICROSECOND = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
-def sort_key(columns: Sequence[ColumnOrName]) -> Column:
-    """One struct that compares as the columns do in an ascending sort."""
-    return F.named_struct(*[part for i, column in enumerate(columns) for part in (F.lit(f"k{i}"), column)])
-
-
-def as_cut(key: Column) -> Column:
-    """A `sort_key` in the form in which cuts are collected and passed around."""
+def as_cut(key: ColumnOrName) -> Column:
+    """A struct as the JSON text of a cut."""
     return F.to_json(key, _TO_THE_MICROSECOND)
 
 
 def cut_array(cuts: Sequence[str], key_type: DataType) -> Column:
-    """The cuts as a constant array. A `key_type` with fewer fields gives their leading columns."""
+    """The cuts as a constant array. A struct `key_type` with fewer fields picks those out of each."""
     return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type).simpleString(), _TO_THE_MICROSECOND)
 
 
-def count_cuts_below(df: DataFrame, key: Column, cuts: Sequence[str], name: str) -> DataFrame:
+def count_cuts_below(df: DataFrame, key: str, cuts: Sequence[str], name: str) -> DataFrame:
     """Add `name`: how many of the ascending `cuts` lie strictly below the row's `key`.
 
     Each step of the search settles one bit of the answer and is a projection of its own, so the search
-    stays in generated code and that code grows only with the logarithm of the number of cuts.
+    stays in generated code and that code grows only with the logarithm of the number of cuts. A filter on
+    `name` would undo that by inlining the steps into each other; use `filter_computed` for it.
     """
-    searched = df.withColumns({_KEY: key, name: F.lit(0)})
-    key_type = searched.schema[_KEY].dataType
-    row_key, settled = F.col(_KEY), F.col(name)
+    key_type = df.schema[key].dataType
+    row_key, settled = F.col(key), F.col(name)
+    if_above, otherwise = F.expr(f"2 * {name} + 1"), F.expr(f"2 * {name}")
+    searched = df.withColumn(name, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
         probe = F.get(cut_array(cuts[step - 1 :: 2 * step], key_type), settled)
-        above = F.coalesce(row_key > probe, F.lit(False))
-        searched = searched.withColumn(name, F.shiftleft(settled, 1) + above.cast("int"))
-    return searched.drop(_KEY)
+        searched = searched.withColumn(name, F.call_function("if", row_key > probe, if_above, otherwise))
+    return searched

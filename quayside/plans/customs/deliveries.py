@@ -18,14 +18,14 @@ from quayside.sources.csv_reader import (
     EMPTY,
     SURPLUS_FIELDS,
     CsvLayout,
-    kept_records,
     load_csv,
     numbered_records,
+    read_records,
     screen,
 )
 from quayside.sources.csv_schema import as_columns, infer_types, missing_token_counts, text_types
 from quayside.sources.versioned import publish
-from quayside.workspace import checkpointed, concurrently, staged
+from quayside.workspace import checkpointed, concurrently
 
 DELIVERY_COLUMNS = {
     "entry_id": "bigint",
@@ -120,7 +120,7 @@ def append_deliveries(records: DataFrame, pieces: DataFrame, names: Sequence[str
     """The columns `names` of the loaded records and then of the delivered ones, numbered as one table."""
     layout = delivery_layout(names)
     loaded = row_ordinal(records.withColumn(VALUE, nan_to_null(VALUE)), [RECORD_ID], ROW_ID)
-    delivered = numbered_records(staged(screen(pieces, layout)), layout, ROW_ID)
+    delivered = numbered_records(pieces, screen(pieces, layout), layout, ROW_ID)
     delivered = delivered.withColumn(ROW_ID, F.col(ROW_ID) + records.count())
     return union_all(
         [
@@ -131,5 +131,6 @@ def append_deliveries(records: DataFrame, pieces: DataFrame, names: Sequence[str
 
 
 def _publish_as(pieces: DataFrame, types: DataFrame, path: str) -> DataFrame:
-    layout = CsvLayout(as_columns(types))
-    return publish(kept_records(screen(pieces, layout), layout), path)
+    """Rebalancing the pieces keeps many small input files from becoming as many small output files."""
+    even_pieces = pieces.hint("rebalance", "file_path", "piece")
+    return publish(read_records(even_pieces, CsvLayout(as_columns(types))), path)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID
 from quayside.plans.customs.deliveries import DELIVERY_COLUMNS
 from quayside.sources.csv_pieces import read_pieces, scan_files
-from quayside.sources.csv_reader import CsvLayout, kept_records, screen
+from quayside.sources.csv_reader import CsvLayout, read_records
 from quayside.sources.csv_writer import publish_csv
+from quayside.sources.storage import one_listing_task_per_core
 
 OTHER = "OTHER"
 
@@ -22,7 +23,7 @@ def run_export(records: DataFrame, output: str) -> DataFrame:
     """
     folder = F.when(F.col(ORIGIN).rlike(r"\A[A-Z]{3}\z"), F.col(ORIGIN)).otherwise(OTHER)
     written = publish_csv(records.withColumn("folder", folder), output, partition_by="folder")
-    pieces = read_pieces(scan_files(records.sparkSession.read, written))
+    with one_listing_task_per_core(records.sparkSession):
+        pieces = read_pieces(scan_files(records.sparkSession.read, written))
     in_folder = F.regexp_extract("file_path", r"/folder=([A-Z]+)/[^/]*$", 1)
-    screened = screen(pieces.withColumn("file_path", in_folder), EXPORT_LAYOUT)
-    return kept_records(screened.withColumnRenamed("file_path", "folder"), EXPORT_LAYOUT, ["folder"])
+    return read_records(pieces.withColumn("folder", in_folder), EXPORT_LAYOUT, leading=["folder"])

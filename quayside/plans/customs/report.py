@@ -19,7 +19,7 @@ from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_R
 from quayside.plans.customs.deliveries import delivery_layout
 from quayside.sources.csv_reader import CsvLoad, load_csv
 from quayside.sources.versioned import publish
-from quayside.workspace import checkpointed, concurrently
+from quayside.workspace import checkpointed, concurrently, staged
 
 
 def origin_matches(records: DataFrame, origin: str, position: str) -> DataFrame:
@@ -61,8 +61,9 @@ class Analysis(NamedTuple):
 
 
 def load_for_report(spark: SparkSession, input_path: str, limit: int | None) -> CsvLoad:
-    """Load the deliveries with the columns beyond the usual ones kept too, as the map `other_fields`."""
-    return load_csv(spark, input_path, delivery_layout(others="other_fields"), limit)
+    """Parse the deliveries once for all tasks. Columns beyond the usual ones go into the map `other_fields`."""
+    loaded = load_csv(spark, input_path, delivery_layout(others="other_fields"), limit)
+    return CsvLoad(staged(loaded.records), loaded.quarantine)
 
 
 def run_report(

@@ -7,6 +7,7 @@ from quayside.functions.text import format_fixed
 from quayside.functions.values import seconds_between
 from quayside.operators.ranges import RangedWindow
 from quayside.plans.runs.log_format import DURATION_MESSAGE
+from quayside.workspace import staged
 
 PROCESS = ("run_id", "process_rank")
 
@@ -15,11 +16,17 @@ def with_intervals(readings: DataFrame) -> DataFrame:
     """Each distinct reading with its process's `previous` one and the exact `seconds` since then.
 
     Readings without a time come first, so `seconds` is null for them and for the first one with a time.
+    Copies of a reading lie side by side in that order and are dropped there, which saves a shuffle unless
+    there are too many of them for one task.
     """
-    window = RangedWindow(readings.distinct(), ["clock_at", "checkpoint_id"], PROCESS, sample_from=readings)
+    order = ["clock_at", "checkpoint_id"]
+    window = RangedWindow(readings, order, by=PROCESS)
+    if window.has_hot_key:
+        window = RangedWindow(staged(readings.distinct()), order, by=PROCESS)
     return (
-        window.with_history(["label", "clock_at"], 1, "previous")
+        window.with_history(["checkpoint_id", "label", "clock_at"], 1, "previous")
         .withColumn("previous", F.get("previous", 0))
+        .where("previous.checkpoint_id IS DISTINCT FROM checkpoint_id")
         .withColumn("seconds", seconds_between("previous.clock_at", "clock_at"))
     )
 

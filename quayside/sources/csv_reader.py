@@ -1,4 +1,8 @@
-"""Typed, numbered records from CSV files, with unusable files and records set aside."""
+"""Typed, numbered records from CSV files, with unusable files and records set aside.
+
+Numbering takes two passes over the pieces of the files. The first only judges the records and counts those
+to keep. The second types them, and knows from the counts where each piece's numbers begin.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.csv import MISSING_TOKENS, missing_to_null, split_fields, typed
 from quayside.functions.values import literal_array
 from quayside.operators.ranges import RangedWindow
+from quayside.operators.relational import filter_computed
 from quayside.sources.csv_pieces import (
     LATIN_1,
     file_id,
@@ -20,7 +25,7 @@ from quayside.sources.csv_pieces import (
 )
 from quayside.sources.csv_schema import as_columns, infer_types
 from quayside.sources.storage import empty_files
-from quayside.workspace import checkpointed, fits_broadcast, staged
+from quayside.workspace import checkpointed
 
 # Why a file or a record is set aside.
 EMPTY = "empty"
@@ -99,39 +104,40 @@ class CsvLayout:
         return F.map_from_arrays(names, F.transform(names, text))
 
 
-def screen(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per record, or per file that is set aside whole, without a shuffle.
-
-    A kept record has its typed values in c0, c1 and so on, and `kept_no`, its place among the kept records
-    of its piece. Any other row has a `reason` and the text of the `record`, or of the file's header.
-    """
+def read_records(pieces: DataFrame, layout: CsvLayout, leading: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The kept records, unnumbered, after their pieces' columns `leading`: one pass and no shuffle."""
+    records = layout.locate(pieces).selectExpr(
+        *leading, "header", "slots", "explode(if(file_fault IS NULL, records, NULL)) AS record"
+    )
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    return _typed_records(filter_computed(split, F.isnull(layout.record_fault(F.col("fields")))), layout, leading)
 
-    def judge(row: Column) -> Column:
-        return row.withField("reason", layout.record_fault(row["fields"]))
 
-    split = F.transform("records", lambda text: F.struct(text.alias("record"), split_fields(text).alias("fields")))
-    whole_file = F.expr("array(struct(array_join(header, ',') AS record, header AS fields, file_fault AS reason))")
-    judged = F.when(F.isnull("file_fault"), F.transform(split, judge)).otherwise(whole_file)
-    kept_first = F.expr("concat(filter(judged, r -> r.reason IS NULL), filter(judged, r -> r.reason IS NOT NULL))")
-    return (
+def screen(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Judge every record and store a verdict per piece: its `file_fault`, `n_kept` and `rejected` records."""
+    faults = F.transform(F.transform("records", split_fields), layout.record_fault)
+    judged = "transform(faults, (reason, index) -> struct(index, reason, records[index] AS record))"
+    return checkpointed(
         layout.locate(pieces)
-        .withColumn("judged", judged)
-        .select("file_path", "file_id", "piece", "header", "slots", F.posexplode(kept_first).alias("kept_no", "row"))
-        .select(
+        .withColumn("faults", F.when(F.isnull("file_fault"), faults))
+        .selectExpr(
             "file_path",
-            "file_id",
             "piece",
-            "kept_no",
-            "row.reason",
-            F.expr("if(row.reason IS NULL, NULL, row.record) AS record"),
-            *[value.alias(f"c{index}") for index, value in enumerate(layout.values(F.col("row.fields")))],
+            "if(opens_file, file_fault, NULL) AS file_fault",
+            "if(file_fault IS NULL, NULL, array_join(header, ',')) AS faulty_header",
+            "coalesce(array_size(filter(faults, reason -> reason IS NULL)), 0) AS n_kept",
+            f"filter({judged}, judged -> judged.reason IS NOT NULL) AS rejected",
         )
     )
 
 
-def set_aside(screened: DataFrame) -> DataFrame:
-    """The files and records that `screen` didn't keep, with their reasons."""
-    return screened.where(F.isnotnull("reason")).select("file_id", "file_path", "reason", "record")
+def set_aside(verdicts: DataFrame) -> DataFrame:
+    """The files and records that `screen` rejected, each with a `reason` and the record's or header's text."""
+    files = verdicts.where("file_fault IS NOT NULL").selectExpr(
+        "file_path", "file_fault AS reason", "faulty_header AS record"
+    )
+    records = verdicts.selectExpr("file_path", "inline(rejected)").drop("index")
+    return files.unionByName(records).select(file_id(), "*")
 
 
 def set_aside_empty_files(spark: SparkSession, path: str) -> DataFrame:
@@ -142,51 +148,41 @@ def set_aside_empty_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def kept_records(screened: DataFrame, layout: CsvLayout, leading: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The records that `screen` kept: its `leading` columns, then the layout's under their own names."""
-    names = layout.names(taken=leading)
-    values = [f"c{index}" for index in range(len(names))]
-    return screened.where(F.isnull("reason")).select(*leading, *values).toDF(*leading, *names)
-
-
 def numbered_records(
-    screened: DataFrame, layout: CsvLayout, name: str = "row_id", per_file: bool = False
+    pieces: DataFrame,
+    verdicts: DataFrame,
+    layout: CsvLayout,
+    name: str = "row_id",
+    per_file: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """The kept records, led by their place `name` in input order, or `per_file` by their place in their file.
 
-    Only the sizes of the pieces are put in order, and a record's place is its piece's first place plus its
-    `kept_no`. `screened` is read twice, so it should be stored.
+    Only the pieces' counts are put in order; a record's place follows from its piece's first. The join
+    brings pieces together in partitions of even size, however small or uneven the files are.
     """
-    kept = screened.where(F.isnull("reason"))
-    sizes = checkpointed(kept.groupBy("file_path", "piece").count())
-    window = RangedWindow(sizes, [*file_order(), "piece"], by=["file_path"] if per_file else [])
-    starts = window.accumulated("count", "sum").selectExpr("file_path", "piece", "sum.running - count AS start")
-    is_small = fits_broadcast(sizes)
-    starts = F.broadcast(checkpointed(starts)) if is_small else starts
-    placed = kept.join(starts, ["file_path", "piece"]).withColumn(name, F.expr("start + kept_no"))
-    records = kept_records(placed, layout, [name, "file_id"])
-    return records if is_small else staged(records)
-
-
-def screen_files(
-    spark: SparkSession, path: str, layout: CsvLayout, at_least: int | None = None, encoding: str = LATIN_1
-) -> DataFrame:
-    """Screen a file or folder and store the rows: all, or a leading part with `at_least` kept records."""
-    files = scan_files(spark.read, path)
-    if at_least is not None:
-        [[total_bytes]] = files.selectExpr("coalesce(sum(size), 0)").collect()
-        n_bytes = max(at_least, 1) * FIRST_GUESS_BYTES_PER_RECORD
-        while n_bytes < total_bytes:
-            screened = staged(screen(read_leading_pieces(files, n_bytes, encoding), layout))
-            if screened.where(F.isnull("reason")).count() >= at_least:
-                return screened
-            n_bytes *= GUESS_GROWTH
-    return staged(screen(read_pieces(files, encoding), layout))
+    counts = verdicts.where("n_kept > 0").selectExpr("file_path", "piece", "n_kept", "rejected.index AS rejected")
+    starts = (
+        RangedWindow(counts, [*file_order(), "piece"], by=["file_path"] if per_file else [])
+        .accumulated("n_kept", "sum")
+        .selectExpr("file_path", "piece", "rejected", "sum.running - n_kept AS start")
+    )
+    kept = "transform(array_except(sequence(0, size(records) - 1), rejected), index -> records[index])"
+    records = (
+        layout.locate(pieces.join(starts.hint("shuffle_hash"), ["file_path", "piece"]))
+        .withColumn("records", F.expr(kept))
+        .selectExpr("file_id", "header", "slots", "start", "posexplode_outer(records) AS (index, record)")
+        .withColumns({name: F.expr("start + index"), "fields": split_fields(F.col("record"))})
+    )
+    return _typed_records(records if limit is None else records.where(F.col(name) < limit), layout, [name, "file_id"])
 
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """`records` are led by `row_id` and `file_id`; `quarantine` is what was set aside in the input read."""
+    """`records` are led by `row_id` and `file_id`; `quarantine` is what was set aside in the input read.
+
+    Every action on `records` parses the files, so store them if they are used more than once.
+    """
 
     records: DataFrame
     quarantine: DataFrame
@@ -198,21 +194,46 @@ def load_csv(
     """Read a file or folder. With a `limit`, take only that many records and stop reading soon after."""
     if limit is not None and limit < 0:
         raise ValueError(f"The record limit must not be negative, got {limit}.")
-    screened = screen_files(spark, path, layout, limit, encoding)
-    records = numbered_records(screened, layout)
+    pieces, verdicts = _screen_enough(scan_files(spark.read, path), layout, limit, encoding)
     return CsvLoad(
-        records=records if limit is None else records.where(F.col("row_id") < limit),
-        quarantine=set_aside(screened).unionByName(set_aside_empty_files(spark, path)),
+        records=numbered_records(pieces, verdicts, layout, limit=limit),
+        quarantine=set_aside(verdicts).unionByName(set_aside_empty_files(spark, path)).hint("rebalance", "file_path"),
     )
 
 
 def csv_scan(
-    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, encoding: str = LATIN_1
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str] | None = None,
+    limit: int | None = None,
+    encoding: str = LATIN_1,
 ) -> DataFrame:
-    """All records without surplus fields, in any CSV file or folder, led by `row_id` and `file_id`.
+    """The records without surplus fields in any CSV file or folder, led by `row_id` and `file_id`.
 
-    Without `columns`, names and types are inferred, which takes one more pass over the files.
+    Without `columns`, names and types are inferred, which takes one more pass over all the files.
     """
     if columns is None:
         columns = as_columns(infer_types(read_pieces(scan_files(spark.read, path), encoding)))
-    return load_csv(spark, path, CsvLayout(columns), encoding=encoding).records
+    return load_csv(spark, path, CsvLayout(columns), limit, encoding).records
+
+
+def _screen_enough(
+    files: DataFrame, layout: CsvLayout, at_least: int | None, encoding: str
+) -> tuple[DataFrame, DataFrame]:
+    """The pieces and verdicts of all of `files`, or of a leading part with `at_least` kept records."""
+    if at_least is not None:
+        [[total_bytes]] = files.selectExpr("coalesce(sum(size), 0)").collect()
+        n_bytes = max(at_least, 1) * FIRST_GUESS_BYTES_PER_RECORD
+        while n_bytes < total_bytes:
+            pieces = read_leading_pieces(files, n_bytes, encoding)
+            verdicts = screen(pieces, layout)
+            [[n_kept]] = verdicts.selectExpr("coalesce(sum(n_kept), 0)").collect()
+            if n_kept >= at_least:
+                return pieces, verdicts
+            n_bytes *= GUESS_GROWTH
+    pieces = read_pieces(files, encoding)
+    return pieces, screen(pieces, layout)
+
+
+def _typed_records(records: DataFrame, layout: CsvLayout, leading: Sequence[str]) -> DataFrame:
+    return records.select(*leading, *layout.values(F.col("fields"))).toDF(*leading, *layout.names(taken=leading))

@@ -21,11 +21,11 @@ CSV_OPTIONS = {
 def as_field(name: str, data_type: str) -> Column:
     """A column as the text of its CSV field.
 
-    A character outside Latin-1 becomes '?' and every line break a line feed. NaN is left empty, and an
-    infinity is written as a number too large to be anything else.
+    Every line break becomes a line feed, NaN is left empty, and an infinity is written as a number too large
+    to be anything else. The encoder then turns each character outside Latin-1 into '?'.
     """
     if data_type == "string":
-        return F.regexp_replace(F.regexp_replace(name, r"[^\x00-\xFF]", "?"), r"\r\n?", "\n")
+        return F.replace(F.replace(name, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     if data_type in ("float", "double"):
         return F.replace(nan_to_null(name).cast("string"), F.lit("Infinity"), F.lit("1e999"))
     return F.col(name).cast("string")

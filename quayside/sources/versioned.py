@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from quayside.operators.relational import latest_per_key
 from quayside.sources.storage import glob
 
+Schema = StructType | str
+
 FULL = "full"
 DELTA = "delta"
 MAX_DELTAS = 16
@@ -34,13 +36,17 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """The newest full version plus the deltas after it. With a `key`, a later row supersedes an earlier one."""
+    """The newest full version plus the deltas after it.
+
+    With a `key`, a later row supersedes an earlier one. With a `schema`, the table reads as empty until
+    something is published.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: Schema | None = None):
         self.spark = spark
         self.path = path
         self.key = key
-        self._schema: StructType | None = None
+        self.schema = schema
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The versions that make up the table, now or as it was before the version `before`."""
@@ -55,21 +61,19 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         folders = [version.folder for version in self.versions(before)]
-        if not folders:
+        if not folders and not self.schema:
             raise FileNotFoundError(f"Nothing has been published at {self.path}.")
-        rows = (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*folders)
-        if not self.key or len(folders) == 1:
+        rows = (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
+        if not self.key or len(folders) <= 1:
             return rows
         number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-[^/]*/[^/]*$", 1).cast("bigint")
         return self._newest(rows.withColumn(_VERSION, number))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish `rows` as the whole table, and return them as written."""
-        self._schema = rows.schema
         return self.spark.read.schema(rows.schema).parquet(self.save(rows.write.format("parquet"), FULL, version))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self._schema = rows.schema
         self.save(rows.write.format("parquet"), DELTA, version)
 
     def upsert(self, rows: DataFrame, version: int) -> None:

@@ -1,7 +1,5 @@
 """The customs load and the report's three answers, kept current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from quayside.sources.csv_pieces import is_large, read_pieces, scan_files
 from quayside.sources.csv_reader import EMPTY, numbered_records, screen, set_aside, set_aside_empty_files
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.feed import Feed, upsert_feed
-from quayside.workspace import cached, concurrently
+from quayside.workspace import cached
 
 
 def delivery_feed(spark: SparkSession, folder: str, output: str, files_per_batch: int = 100_000) -> Feed:
@@ -23,35 +21,36 @@ def delivery_feed(spark: SparkSession, folder: str, output: str, files_per_batch
     `record_no` numbers the kept records of each file. A file must appear in the folder whole, by a move.
     """
     layout = delivery_layout()
-    records = VersionedTable(spark, f"{output}/records")
+    schema = ", ".join(["record_no bigint", "file_id bigint", *map(" ".join, layout.columns.items())])
+    records = VersionedTable(spark, f"{output}/records", schema=schema)
     quarantine = VersionedTable(spark, f"{output}/quarantine")
 
-    def append_records(screened: DataFrame, batch_id: int) -> None:
-        records.append(numbered_records(screened, layout, "record_no", per_file=True), batch_id)
-
-    def append_quarantine(screened: DataFrame, batch_id: int) -> None:
+    def newly_empty(batch_id: int) -> DataFrame:
         empty = set_aside_empty_files(spark, folder)
-        if quarantine.versions(before=batch_id):
-            reported = filter_eq(quarantine.read(before=batch_id), "reason", EMPTY)
-            empty = empty.join(reported, "file_path", "anti")
-        quarantine.append(set_aside(screened).unionByName(empty), batch_id)
+        if not quarantine.versions(before=batch_id):
+            return empty
+        return empty.join(filter_eq(quarantine.read(before=batch_id), "reason", EMPTY), "file_path", "anti")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived, cached(screen(read_pieces(arrived), layout)) as screened:
-            concurrently(spark, *[partial(step, screened, batch_id) for step in (append_records, append_quarantine)])
+        with cached(batch) as arrived:
+            pieces = read_pieces(arrived)
+            verdicts = screen(pieces, layout)
+            records.append(numbered_records(pieces, verdicts, layout, "record_no", per_file=True), batch_id)
+        rejected = set_aside(verdicts).unionByName(newly_empty(batch_id))
+        quarantine.append(rejected.hint("rebalance", "file_path"), batch_id)
 
     files = scan_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
     # A large file travels by name only, and is read in pieces once its batch is known.
     large = files.where(is_large(files)).drop("content")
     arrivals = files.where(~is_large(files)).unionByName(large, allowMissingColumns=True)
-    return Feed(arrivals.writeStream.foreachBatch(load), output, records.read)
+    return Feed(spark, arrivals.writeStream.foreachBatch(load), output, records.read)
 
 
 def origin_feed(records: DataFrame, output: str, origin: str = CHINA) -> Feed:
     """Append the records from exactly `origin` to the Parquet table `matches`."""
-    path = f"{output}/matches"
+    spark, path = records.sparkSession, f"{output}/matches"
     writer = filter_eq(records, ORIGIN, origin).writeStream.format("parquet").option("path", path)
-    return Feed(writer, output, lambda: records.sparkSession.read.schema(records.schema).parquet(path))
+    return Feed(spark, writer, output, lambda: spark.read.schema(records.schema).parquet(path))
 
 
 def mean_feed(records: DataFrame, output: str) -> Feed:
@@ -83,12 +82,13 @@ def daily_feed(records: DataFrame, output: str) -> Feed:
 
 def leaders_feed(records: DataFrame, output: str, k: int = PREVIEW_ROWS) -> Feed:
     """Keep `leaders`, the `k` highest-valued records. Each batch competes with the leaders before it."""
-    leaders = VersionedTable(records.sparkSession, f"{output}/leaders")
+    contenders = records.select(RECORD_ID, ORIGIN, DESCRIPTION, nan_to_null(VALUE).alias(VALUE))
+    schema = f"sort_pos bigint, {contenders.schema.toDDL()}"
+    leaders = VersionedTable(records.sparkSession, f"{output}/leaders", schema=schema)
 
     def challenge(batch: DataFrame, batch_id: int) -> None:
         if leaders.versions(before=batch_id):
             batch = batch.unionByName(leaders.read(before=batch_id).drop("sort_pos"))
         leaders.replace(top_k(batch, VALUE, k, RECORD_ID), batch_id)
 
-    contenders = records.select(RECORD_ID, ORIGIN, DESCRIPTION, nan_to_null(VALUE).alias(VALUE))
-    return Feed(contenders.writeStream.foreachBatch(challenge), output, leaders.read)
+    return Feed(records.sparkSession, contenders.writeStream.foreachBatch(challenge), output, leaders.read)

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quayside.sources.storage import one_listing_task_per_core
 from quayside.sources.versioned import VersionedTable
 
 
@@ -17,6 +18,7 @@ class Feed:
     the same `output` goes on where the last one stopped.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     output: str
     read: Callable[[], DataFrame]
@@ -31,10 +33,13 @@ class Feed:
         return self.read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger).start()
+        # A stream keeps the settings that it was started with.
+        with one_listing_task_per_core(self.spark):
+            return self.writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger).start()
 
 
 def upsert_feed(aggregate: DataFrame, output: str, name: str, key: Sequence[str]) -> Feed:
     """Keep the table `name` equal to a streaming aggregate, writing only the groups that a batch changes."""
-    table = VersionedTable(aggregate.sparkSession, f"{output}/{name}", key)
-    return Feed(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), output, table.read)
+    table = VersionedTable(aggregate.sparkSession, f"{output}/{name}", key, aggregate.schema)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return Feed(aggregate.sparkSession, writer, output, table.read)

@@ -16,6 +16,12 @@ from quayside.workspace import cached
 # A run with this many durations has too many, whatever else arrives, so no more need be remembered.
 MAX_MARKS = len(PHASES) * len(TASKS) + 1
 
+RUNS_SCHEMA = (
+    "run_id bigint, "
+    "timings array<struct<task_pos: int, task: string, sequential_seconds: double, parallel_seconds: double>>, "
+    "marks array<struct<line_no: int, mark_no: int, mark: string>>"
+)
+
 
 def timing_feed(lines: DataFrame, output: str) -> Feed:
     """Keep `runs`, in which a run has its `timings` for just as long as its lines so far make a complete log.
@@ -23,7 +29,7 @@ def timing_feed(lines: DataFrame, output: str) -> Feed:
     Whether a log is complete depends only on its marks: its durations and its section marker. A run's row
     remembers those, so a line can come any time later without the run being held in memory until then.
     """
-    runs = VersionedTable(lines.sparkSession, f"{output}/runs", key=["run_id"])
+    runs = VersionedTable(lines.sparkSession, f"{output}/runs", key=["run_id"], schema=RUNS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as marks:
@@ -35,9 +41,8 @@ def timing_feed(lines: DataFrame, output: str) -> Feed:
 
     found = captures("line_text", f"{PARALLEL_MARKER}|{DURATION_PATTERN}", group=0)
     marks = lines.select("run_id", "line_no", F.posexplode(found).alias("mark_no", "mark"))
-    return Feed(
-        marks.writeStream.foreachBatch(update), output, lambda: runs.read().select("run_id", F.inline("timings"))
-    )
+    writer = marks.writeStream.foreachBatch(update)
+    return Feed(lines.sparkSession, writer, output, lambda: runs.read().select("run_id", F.inline("timings")))
 
 
 def progress_feed(readings: DataFrame, output: str) -> Feed:

@@ -5,6 +5,7 @@ import pytest
 
 from quayside.session import build_session
 from quayside.settings import BROADCAST_MAX_BYTES, CSV_PIECE_BYTES, RANGE_MAX_ROWS
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import configured
 
 
@@ -28,6 +29,16 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(), n_parts=3)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_rows(), []))
+
+
 @pytest.fixture
 def tiny_limits(spark):
     """Makes a few rows take the paths of a huge input: cut groups, split files and shuffled lookups."""

@@ -12,3 +12,13 @@ STATED = [name for name in catalog() if sql_of(name)]
 def test_on_sample_tables(spark, data_dir, name):
     tables = str(data_dir / "sf0.01")
     assert_matches_sql(catalog()[name](spark, tables), sql_of(name), tables)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables(spark, awkward_tables, any_limits, name):
+    assert_matches_sql(catalog()[name](spark, awkward_tables), sql_of(name), awkward_tables)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_tables(spark, empty_tables, name):
+    assert_matches_sql(catalog()[name](spark, empty_tables), sql_of(name), empty_tables)
