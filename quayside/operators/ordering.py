@@ -51,23 +51,35 @@ def first_rows(
     """
     if n < 0:
         raise ValueError(f"The number of rows must not be negative, got {n}.")
-    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if not _is_few(df, n):
         return row_ordinal(df, order_by, name, by).where(F.col(name) < n)
-    candidates = df if by else df.orderBy(*order_by).limit(n)
-    return (
-        candidates.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
-        .where(f"{name} <= {n}")
-        .selectExpr(f"{name} - 1L AS {name}", *map(quoted, df.columns))
-    )
+    if by:
+        numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order_by)))
+        return numbered.where(f"{name} <= {n}").selectExpr(f"{name} - 1L AS {name}", *map(quoted, df.columns))
+    leading = df.orderBy(*order_by).limit(n).coalesce(1).sortWithinPartitions(*order_by)
+    return leading.selectExpr(f"monotonically_increasing_id() AS {name}", *map(quoted, df.columns))
 
 
 def head_n(df: DataFrame, n: int, position: str, name: str = "head_pos") -> DataFrame:
     """The first `n` rows in input order."""
-    return first_rows(df, [position], n, name)
+    return first_rows(_shortlist(df, [position], n, position), [position], n, name)
 
 
 def top_k(
     df: DataFrame, value: str, k: int, position: str, name: str = "sort_pos", by: Sequence[str] = ()
 ) -> DataFrame:
     """The first `k` rows of `sort_desc`, without sorting the rest. A tie for the last place adds no rows."""
-    return first_rows(df, [*highest_first(value), position], k, name, by)
+    order_by = [*highest_first(value), position]
+    return first_rows(df if by else _shortlist(df, order_by, k, position), order_by, k, name, by)
+
+
+def _shortlist(df: DataFrame, order_by: Sequence[ColumnOrName], n: int, position: str) -> DataFrame:
+    """Find a few leading rows by their keys alone, so that the other columns are read only where they lie."""
+    if not _is_few(df, n):
+        return df
+    leaders = df.orderBy(*order_by).limit(n).select(position).collect()
+    return df.where(F.col(position).isin([leader for [leader] in leaders]))
+
+
+def _is_few(df: DataFrame, n: int) -> bool:
+    return 0 <= n <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

@@ -48,14 +48,14 @@ class RangedWindow:
     """
 
     def __init__(self, df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()):
-        computed = {f"_order{i}": key for i, key in enumerate(order_by) if not isinstance(key, str)}
+        self._computed = {f"_order{i}": key for i, key in enumerate(order_by) if not isinstance(key, str)}
         self._columns = [quoted(name) for name in df.columns]
         self._by = [quoted(name) for name in by]
         self._order_by = [quoted(key) if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order_by)]
-        keyed = df.withColumns(computed).withColumn("_key", _struct(self._by + self._order_by))
         self.n_rows = df.count()
-        self._cuts = self._choose_cuts(keyed)
-        self._rows = self._with_span(count_cuts_below(keyed, "_key", self._cuts, "_range"), self._by, "_span")
+        self._cuts = self._choose_cuts(df)
+        ranged = count_cuts_below(self._with_key(df), "_key", self._cuts, "_range")
+        self._rows = self._with_span(ranged, self._by, "_span")
 
     @property
     def has_hot_key(self) -> bool:
@@ -141,15 +141,19 @@ class RangedWindow:
             *self._columns, f"coalesce({latest(f'concat(_inherited, {name})')}, {name}) AS {name}"
         )
 
-    def _choose_cuts(self, keyed: DataFrame) -> list[str]:
-        spark = keyed.sparkSession
+    def _with_key(self, df: DataFrame) -> DataFrame:
+        return df.withColumns(self._computed).withColumn("_key", _struct(self._by + self._order_by))
+
+    def _choose_cuts(self, df: DataFrame) -> list[str]:
+        """Evenly spaced keys of a bounded sample; none if the sample shows every group to fit a range."""
+        spark = df.sparkSession
         fair_share = math.ceil(self.n_rows / (RANGES_PER_CORE * spark.sparkContext.defaultParallelism))
         range_rows = min(max(fair_share, RANGE_MIN_ROWS.get(spark)), RANGE_MAX_ROWS.get(spark))
         n_ranges = min(math.ceil(self.n_rows / range_rows), MAX_RANGES)
         if n_ranges <= 1:
             return []
         n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS, self.n_rows)
-        keys = keyed.select("_key").sample(n_samples / self.n_rows, seed=0).orderBy("_key").limit(2 * n_samples)
+        keys = self._with_key(df.sample(n_samples / self.n_rows, seed=0)).orderBy("_key").limit(2 * n_samples)
         sample = [cut for [cut] in keys.select(as_cut("_key")).collect()]
         group_sizes = Counter(_leading(cut, len(self._by)) for cut in sample)
         if all(size * n_ranges <= len(sample) for size in group_sizes.values()):
@@ -161,8 +165,8 @@ class RangedWindow:
 
         Only the cuts at the two ends of the row's own range can do so.
         """
-        if not self._cuts or not group:
-            return rows.withColumn(name, F.lit(0 if self._cuts else _UNCUT))
+        if not self._cuts:
+            return rows.withColumn(name, F.lit(_UNCUT))
         numbers = {}
         spans = [numbers.setdefault(_leading(cut, len(group)), len(numbers)) for cut in self._cuts]
         cut_spans = literal_array(spans, "int")
@@ -174,8 +178,11 @@ class RangedWindow:
         return rows.withColumn(name, F.coalesce(*at_ends, F.lit(_UNCUT)))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Give each range a partition of its own. Uncut groups are left to the window's own shuffle."""
-        return rows if self._by and not self._cuts else rows.repartitionById(len(self._cuts) + 1, "_range")
+        """Give each range a partition of its own."""
+        if self._cuts:
+            return rows.repartitionById(len(self._cuts) + 1, "_range")
+        # Uncut groups are left to the window's own shuffle. An uncut table was counted, and is one small range.
+        return rows if self._by else rows.repartition(1).withColumn("_range", F.spark_partition_id())
 
     def _number_in_range(self, rows: DataFrame) -> DataFrame:
         """Add `_in_range`, the row's place among its group's rows in its range."""

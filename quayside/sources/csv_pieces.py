@@ -134,8 +134,9 @@ def _record_spans(files: DataFrame, n_bytes: int, encoding: str) -> DataFrame:
 
 
 def _record_starts(blocks: DataFrame) -> DataFrame:
-    """The `start` of the records that begin in each block of lines; blocks without any are left out.
+    """The `start` of the records that begin in each block of lines.
 
+    Blocks without any are left out, but for a file's last, which keeps a blank file from going unnoticed.
     A block either ends the same way however it begins, which settles the state, or keeps or flips the state
     it was entered in. So a block begins inside quotes if, counting from the last one that settled the state,
     an odd number of blocks leave quotes open when entered from outside.
@@ -161,6 +162,6 @@ def _record_starts(blocks: DataFrame) -> DataFrame:
         summary.withColumn("n_settled", F.count_if(F.expr("opens = stays_open")).over(in_file))
         .withColumn("ends_inside", F.count_if("opens").over(since_settled) % 2 == 1)
         .withColumn("skip", F.when(F.lag("ends_inside").over(in_file), F.col("rest_of_record")).otherwise(0))
-        .where("has_text AND skip < length")
+        .where("skip < length AND (has_text OR offset + length = size)")
         .selectExpr("file_path", "size", "read_until", "offset + skip AS start")
     )

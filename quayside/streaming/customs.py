@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.values import nan_to_null, sum_or_zero
-from quayside.operators.ordering import top_k
+from quayside.functions.values import highest_first, nan_to_null, sum_or_zero
+from quayside.operators.ordering import first_rows
 from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, RECORD_ID, VALUE
 from quayside.plans.customs.deliveries import delivery_layout
@@ -89,6 +89,6 @@ def leaders_feed(records: DataFrame, output: str, k: int = PREVIEW_ROWS) -> Feed
     def challenge(batch: DataFrame, batch_id: int) -> None:
         if leaders.versions(before=batch_id):
             batch = batch.unionByName(leaders.read(before=batch_id).drop("sort_pos"))
-        leaders.replace(top_k(batch, VALUE, k, RECORD_ID), batch_id)
+        leaders.replace(first_rows(batch, [*highest_first(VALUE), RECORD_ID], k, "sort_pos"), batch_id)
 
     return Feed(records.sparkSession, contenders.writeStream.foreachBatch(challenge), output, leaders.read)
