@@ -35,7 +35,7 @@ MISSING_TOKENS = (
     "null",
 )
 
-# What a field must look like in full to have a type, narrowest type first. A cast alone is too lenient:
+# What a field must look like in full to have a type. A cast alone is too lenient:
 # it takes '1d' and ' 1' for numbers and 'yes' for a boolean.
 TYPE_PATTERNS = {
     "bigint": r"[+-]?[0-9]++",
@@ -94,5 +94,20 @@ def typed(field: Column, data_type: str, tokens: Sequence[str] = MISSING_TOKENS)
         return missing_to_null(field, tokens)
     if data_type not in TYPE_PATTERNS:
         raise ValueError(f"A CSV column is string or one of {', '.join(TYPE_PATTERNS)}, not {data_type!r}.")
-    whole_field = F.lit(rf"\A{TYPE_PATTERNS[data_type]}\z")
-    return F.when(F.regexp_like(field, whole_field), field.try_cast(data_type))
+    return F.when(_looks_like(field, data_type), field.try_cast(data_type))
+
+
+def narrowest_type(field: Column) -> Column:
+    """The name of the narrowest type that the field fits; null if it is missing."""
+    return (
+        F.when(F.isnull(missing_to_null(field)), None)
+        .when(~_looks_like(field, "double", "boolean"), "string")
+        .when(F.isnotnull(typed(field, "bigint")), "bigint")
+        .when(_looks_like(field, "boolean"), "boolean")
+        .otherwise("double")
+    )
+
+
+def _looks_like(field: Column, *data_types: str) -> Column:
+    patterns = "|".join(TYPE_PATTERNS[data_type] for data_type in data_types)
+    return F.regexp_like(field, F.lit(rf"\A(?:{patterns})\z"))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.values import is_positive_finite
+from quayside.operators.lookup import Lookup, fits_broadcast
 from quayside.operators.relational import union_all
-from quayside.workspace import checkpointed, fits_broadcast
+from quayside.workspace import checkpointed
 
 # The core spans this share of the distance from the mean that the next pass allows.
 CORE_SHARE = 2 / 3
@@ -45,11 +46,10 @@ def clipped_mean(df: DataFrame, key: str, value: str, position: str, deviations:
         [[cores_survive]] = unsettled.selectExpr(f"every(({_CORE_SURVIVES}) IS TRUE)").collect()
         if cores_survive is None:
             break
-        bounds = unsettled.select("key", "n_values", "lowest", "highest", "center", "reach")
-        bounds = F.broadcast(bounds) if is_small else bounds
+        bounds = Lookup(unsettled.select("key", "n_values", "lowest", "highest", "center", "reach"), "key", is_small)
         if not cores_survive:
-            parts = checkpointed(_fold_core(values.join(bounds, "key").where(_SURVIVES)))
-        remaining = parts.join(bounds, "key").where(f"is_core OR {_SURVIVES}")
+            parts = checkpointed(_fold_core(bounds.join(values, "inner", spread_by="position").where(_SURVIVES)))
+        remaining = bounds.join(parts, "inner", spread_by="tail_position").where(f"is_core OR {_SURVIVES}")
         state = checkpointed(_describe_parts(remaining, deviations))
     return union_all(settled).select(F.col("key").alias(key), "n_values", "n_kept", "n_rounds", "clipped_mean")
 

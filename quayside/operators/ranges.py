@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from quayside.functions.values import ColumnOrName, literal_array, quoted
 from quayside.operators.relational import filter_computed
 from quayside.operators.search import as_cut, count_cuts_below, cut_array
-from quayside.settings import RANGE_MAX_ROWS, RANGE_MIN_ROWS
+from quayside.settings import TASK_MAX_ROWS, TASK_MIN_ROWS
 
 MAX_RANGES = 32_768
 MAX_SAMPLE_ROWS = 1_000_000
@@ -148,7 +148,7 @@ class RangedWindow:
         """Evenly spaced keys of a bounded sample; none if the sample shows every group to fit a range."""
         spark = df.sparkSession
         fair_share = math.ceil(self.n_rows / (RANGES_PER_CORE * spark.sparkContext.defaultParallelism))
-        range_rows = min(max(fair_share, RANGE_MIN_ROWS.get(spark)), RANGE_MAX_ROWS.get(spark))
+        range_rows = min(max(fair_share, TASK_MIN_ROWS.get(spark)), TASK_MAX_ROWS.get(spark))
         n_ranges = min(math.ceil(self.n_rows / range_rows), MAX_RANGES)
         if n_ranges <= 1:
             return []

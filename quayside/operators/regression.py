@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.workspace import checkpointed, fits_broadcast, lookup_table
+from quayside.operators.lookup import Lookup, fits_broadcast
+from quayside.workspace import checkpointed
 
 # Keeps the fit defined when a feature is constant or repeats another.
 RIDGE = 1e-3
@@ -24,9 +25,9 @@ class AdditiveModel:
 
     features: Sequence[str]
     weights: Mapping[str, Sequence[float]]
-    effects: Mapping[str, DataFrame]
+    effects: Sequence[Lookup]
 
-    def predict(self, df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    def predict(self, df: DataFrame, names: Mapping[str, str], position: str) -> DataFrame:
         """Add the column `names[target]` for each target. Null and unseen levels have no effect.
 
         A model that had no rows to learn from predicts null.
@@ -35,12 +36,9 @@ class AdditiveModel:
             return df.withColumns({name: F.lit(None).cast("double") for name in names.values()})
         terms = [F.lit(1.0), *map(F.col, self.features)]
         df = df.withColumns({name: _dot(self.weights[target], terms) for target, name in names.items()})
-        for factor, effects in self.effects.items():
-            adjusted = {
-                name: F.col(name) + F.coalesce(F.col(f"_effect.{target}"), F.lit(0.0))
-                for target, name in names.items()
-            }
-            df = df.join(effects, factor, "left").withColumns(adjusted).drop("_effect")
+        adjusted = {name: F.col(name) + _effect_on(target) for target, name in names.items()}
+        for effects in self.effects:
+            df = effects.join(df, "left", spread_by=position).withColumns(adjusted).drop("_effect")
         return df
 
 
@@ -58,10 +56,11 @@ def fit_additive(
         df.withColumn("_one", F.lit(1.0))
         .groupBy(*factors)
         .agg(*[F.expr(f"sum({left} * {right}) AS {left}_by_{right}") for left, right in pairs])
+        .withColumn("_cell", F.xxhash64(*factors))
     )
     [totals] = cells.selectExpr(*[f"sum({left}_by_{right})" for left, right in pairs]).collect()
     if totals[0] is None:
-        return AdditiveModel(features, {}, {})
+        return AdditiveModel(features, {}, [])
     gram, moments = np.hsplit(np.reshape(totals, (len(terms), -1)), [len(terms)])
     penalty = np.diag([0.0] + [RIDGE] * len(features))
     weights = dict(zip(targets, np.linalg.lstsq(gram + penalty, moments)[0].T.tolist()))
@@ -69,12 +68,13 @@ def fit_additive(
     n_rows, term_sums = F.col("_one_by__one"), [F.col(f"_one_by_{term}") for term in terms]
     residuals = cells.withColumns({t: F.col(f"_one_by_{t}") - _dot(weights[t], term_sums) for t in targets})
     mean_residual = F.struct(*[(F.sum(t) / (F.sum(n_rows) + shrinkage)).alias(t) for t in targets])
-    left_over = {t: F.col(t) - n_rows * F.coalesce(F.col(f"_effect.{t}"), F.lit(0.0)) for t in targets}
-    effects = {}
+    left_over = {t: F.col(t) - n_rows * _effect_on(t) for t in targets}
+    effects = []
     for factor in factors:
+        if effects:
+            residuals = effects[-1].join(residuals, "left", spread_by="_cell").withColumns(left_over).drop("_effect")
         levels = residuals.where(F.isnotnull(factor)).groupBy(factor)
-        effects[factor] = lookup_table(levels.agg(mean_residual.alias("_effect")))
-        residuals = residuals.join(effects[factor], factor, "left").withColumns(left_over).drop("_effect")
+        effects.append(Lookup.measured(levels.agg(mean_residual.alias("_effect")), factor))
     return AdditiveModel(features, weights, effects)
 
 
@@ -95,7 +95,7 @@ def adjusted_means(df: DataFrame, key: str, confounder: str, target: str, sweeps
     is_small = fits_broadcast(cells)
 
     def refit(side: str, other_side: str, other_fit: DataFrame) -> DataFrame:
-        joined = cells.join(F.broadcast(other_fit) if is_small else other_fit, other_side)
+        joined = Lookup(other_fit, other_side, is_small).join(cells, "inner", spread_by=side)
         return joined.groupBy(side).agg(F.expr("sum(total - n * adjusted) / sum(n) AS adjusted"))
 
     raw = cells.groupBy(key).agg(F.sum("n").alias("n_values"), F.expr("sum(total) / sum(n) AS raw"))
@@ -107,5 +107,9 @@ def adjusted_means(df: DataFrame, key: str, confounder: str, target: str, sweeps
     return raw.join(levels, key)
 
 
+def _effect_on(target: str) -> Column:
+    return F.expr(f"coalesce(_effect.{target}, 0D)")
+
+
 def _dot(weights: Sequence[float], terms: Sequence[Column]) -> Column:
     return sum(term * weight for weight, term in zip(weights, terms))

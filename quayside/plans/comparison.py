@@ -54,11 +54,9 @@ def run_comparison(
         F.get(literal_array(_with_total(tasks), "bigint"), F.col("task_pos")).alias(f"{phase}_rows")
         for phase, tasks in measured.items()
     ]
-    timings = timing_table(read_log_files(spark, log_folder), with_total=True, on_incomplete="raise")
-    return publish(
-        timings.select("task_pos", "task", *row_counts, "sequential_seconds", "parallel_seconds"),
-        f"{output}/timings",
-    )
+    seconds = [F.round(f"{phase}_seconds", 4).alias(f"{phase}_seconds") for phase in measured]
+    timings = timing_table(read_log_files(spark, log_folder), with_total=True)
+    return publish(timings.select("task_pos", "task", *row_counts, *seconds), f"{output}/timings")
 
 
 def _measure(analysis: Analysis) -> list[Measurement]:

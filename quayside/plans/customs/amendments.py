@@ -5,7 +5,6 @@ and the order of arrival don't matter.
 """
 
 import datetime
-from collections.abc import Mapping
 from functools import partial
 from itertools import accumulate
 
@@ -13,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.values import nan_to_null
+from quayside.operators.lookup import Lookup
 from quayside.operators.relational import latest_per_key
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID, VALUE
 from quayside.sources.versioned import VersionedTable, publish
-from quayside.workspace import checkpointed, concurrently, fits_broadcast, lookup_table
+from quayside.workspace import checkpointed, concurrently
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -36,22 +36,23 @@ def apply_amendments(records: DataFrame, amendments: DataFrame) -> DataFrame:
     """
     if "state" not in records.columns:
         records = records.withColumns({"state": F.lit("kept"), "amendment_id": F.lit(None).cast("bigint")})
-    latest = checkpointed(latest_per_key(amendments.where(is_usable()), [RECORD_ID], LATEST))
-    changes = latest.select(RECORD_ID, F.struct("change_kind", "amendment_id", ORIGIN, VALUE).alias("change"))
-    changes = F.broadcast(changes) if fits_broadcast(latest) else changes
+    latest = latest_per_key(amendments.where(is_usable()), [RECORD_ID], LATEST)
+    change = F.struct("change_kind", "amendment_id", ORIGIN, VALUE).alias("change")
+    changes = Lookup.measured(latest.select(RECORD_ID, change), RECORD_ID)
 
     is_new = F.expr("change IS NOT NULL AND NOT change.amendment_id <=> amendment_id")
     new_values = {name: F.col(f"change.{name}") for name in (ORIGIN, VALUE, "amendment_id")}
     new_values["state"] = F.lit("updated")
     remaining = (
-        records.join(changes, RECORD_ID, "left")
+        changes.join(records, "left", spread_by=RECORD_ID)
         .where(~F.col("change.change_kind").eqNullSafe(DELETE))
         .withColumns({name: F.when(is_new, new).otherwise(F.col(name)) for name, new in new_values.items()})
         .select(*records.columns)
     )
-    known = records.select(RECORD_ID).join(changes, RECORD_ID, "semi")
+    known = changes.join(records.select(RECORD_ID), "semi", spread_by=RECORD_ID)
     inserted = (
-        latest.where(F.col("change_kind") == UPSERT)
+        changes.table.select(RECORD_ID, "change.*")
+        .where(F.col("change_kind") == UPSERT)
         .join(known, RECORD_ID, "anti")
         .select(RECORD_ID, ORIGIN, VALUE, F.lit("inserted").alias("state"), "amendment_id")
     )
@@ -81,11 +82,15 @@ def run_mean_refresh(records: DataFrame, amendments: DataFrame, output: str) ->
     due = dict(zip(per_month, accumulate(per_month.values())))
     tables = {month: VersionedTable(spark, f"{output}/{month:%Y-%m}") for month in due}
 
-    pending = [month for month, table in tables.items() if [v.number for v in table.versions()] != [due[month]]]
+    def stored_folder(month: datetime.date) -> str | None:
+        stored = tables[month].versions(before=due[month] + 1)
+        return next((version.folder for version in stored if version.number == due[month]), None)
+
+    pending = [month for month in due if stored_folder(month) is None]
     if pending:
         spans = checkpointed(_sums_by_lifetime(records, usable))
         concurrently(spark, *[partial(tables[m].replace, _means_as_of(spans, m), due[m]) for m in pending])
-    return _read_months(records, tables, due)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(*map(stored_folder, due))
 
 
 def _sums_by_lifetime(records: DataFrame, amendments: DataFrame) -> DataFrame:
@@ -100,8 +105,8 @@ def _sums_by_lifetime(records: DataFrame, amendments: DataFrame) -> DataFrame:
         .withColumnRenamed("month_start", "since")
         .withColumns({"until": F.lead("since").over(over_months), "no": F.row_number().over(over_months)})
     )
-    first_changes = lookup_table(versions.where("no = 1").selectExpr(RECORD_ID, "since AS until"))
-    originals = records.join(first_changes, RECORD_ID, "left").select(ORIGIN, VALUE, "until")
+    first_changes = Lookup.measured(versions.where("no = 1").selectExpr(RECORD_ID, "since AS until"), RECORD_ID)
+    originals = first_changes.join(records, "left", spread_by=RECORD_ID).select(ORIGIN, VALUE, "until")
     upserts = versions.where(F.col("change_kind") == UPSERT).select(ORIGIN, VALUE, "since", "until")
     value = nan_to_null(VALUE)
     return (
@@ -123,10 +128,3 @@ def _means_as_of(spans: DataFrame, month: datetime.date) -> DataFrame:
             F.expr("try_divide(sum(total), sum(n_values)) AS mean_value"),
         )
     )
-
-
-def _read_months(
-    records: DataFrame, tables: Mapping[datetime.date, VersionedTable], due: Mapping[datetime.date, int]
-) -> DataFrame:
-    folders = [table.versions(before=due[month] + 1)[-1].folder for month, table in tables.items()]
-    return records.sparkSession.read.schema(SUMMARY_SCHEMA).parquet(*folders)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.csv import split_fields
 from quayside.functions.values import literal_array, nan_to_null
+from quayside.operators.lookup import Lookup
 from quayside.operators.ordering import row_ordinal
 from quayside.operators.relational import union_all
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID, ROW_ID, VALUE
@@ -18,6 +19,7 @@ from quayside.sources.csv_reader import (
     EMPTY,
     SURPLUS_FIELDS,
     CsvLayout,
+    kept_pieces,
     load_csv,
     numbered_records,
     read_records,
@@ -107,9 +109,10 @@ def validate_deliveries(archive: DataFrame) -> DataFrame:
         .withColumn("n_kept", F.expr("if(status = 'ok', n_records - n_surplus - n_bad_value, 0)"))
     )
     digests = checkpointed(archive.select("file_id", "file_name", F.sha2("content", 256).alias("digest")))
-    originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
+    repeated = digests.groupBy("digest").agg(F.min("file_id").alias("original")).where(F.count("*") > 1)
     return (
-        digests.join(originals, "digest")
+        Lookup.measured(repeated, "digest")
+        .join(digests, "left", spread_by="file_id")
         .join(counts, "file_id", "left")
         .fillna({name: EMPTY if name == "status" else 0 for name in counts.columns[1:]})
         .select("file_id", "file_name", *counts.columns[1:], F.nullif("original", "file_id").alias("copy_of"))
@@ -120,7 +123,7 @@ def append_deliveries(records: DataFrame, pieces: DataFrame, names: Sequence[str
     """The columns `names` of the loaded records and then of the delivered ones, numbered as one table."""
     layout = delivery_layout(names)
     loaded = row_ordinal(records.withColumn(VALUE, nan_to_null(VALUE)), [RECORD_ID], ROW_ID)
-    delivered = numbered_records(pieces, screen(pieces, layout), layout, ROW_ID)
+    delivered = numbered_records(kept_pieces(pieces, screen(pieces, layout)), layout, ROW_ID)
     delivered = delivered.withColumn(ROW_ID, F.col(ROW_ID) + records.count())
     return union_all(
         [

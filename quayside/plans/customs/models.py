@@ -4,14 +4,17 @@ Each also answers for held-out records that it didn't learn from, so that its er
 declarations are held out, because the lines of one declaration resemble each other.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.values import finite_exp, is_positive_finite, nan_to_null
+from quayside.operators.lookup import Lookup, fits_broadcast
 from quayside.operators.regression import fit_additive
 from quayside.plans.customs.columns import EXPORT, GOODS, ORIGIN, RECORD_ID, VALUE
 from quayside.plans.customs.quality import cleaned_origin
-from quayside.workspace import concurrently, lookup_table
+from quayside.workspace import concurrently
 
 HOLDOUT_ONE_IN = 5
 CLUES = (EXPORT, "importer_id", GOODS)
@@ -40,7 +43,7 @@ def estimate_values(records: DataFrame) -> DataFrame:
 
     role = F.when(is_labelled & is_held_out(), "holdout").when(F.isnull(nan_to_null(VALUE)), "missing")
     wanted = features.withColumn("role", role).where(F.isnotnull("role"))
-    return model.predict(wanted, {"log_value": "estimate"}).select(
+    return model.predict(wanted, {"log_value": "estimate"}, RECORD_ID).select(
         RECORD_ID,
         "role",
         nan_to_null(VALUE).alias("actual_value"),
@@ -54,38 +57,35 @@ def guess_origins(records: DataFrame, codes: DataFrame) -> DataFrame:
     The first that applies is taken: a misspelt origin put right; the origin of the declaration's other lines;
     the origin that the surest clue points to, of exporting country, importer and goods; the commonest origin.
     """
-    listed = lookup_table(codes.select("iso3"))
-    marked = records.join(listed.selectExpr("iso3 AS label"), F.col(ORIGIN) == F.col("label"), "left")
-    training = marked.where(F.isnotnull("label") & ~is_held_out())
-    unlabelled = marked.where(F.isnull("label"))
-
-    siblings = training.join(lookup_table(unlabelled.select("entry_id").distinct()), "entry_id", "semi")
-    sources = {"entry_id": siblings, **dict.fromkeys(CLUES, training)}
-    *rules, commonest = concurrently(
+    codes_are_few = fits_broadcast(codes)
+
+    def with_code(rows: DataFrame, spelling: Column, name: str) -> DataFrame:
+        listed = Lookup(codes.selectExpr("iso3 AS spelling", f"iso3 AS {name}"), "spelling", codes_are_few)
+        return listed.join(rows.withColumn("spelling", spelling), "left", spread_by=RECORD_ID)
+
+    marked = with_code(records, F.col(ORIGIN), "label")
+    is_unlabelled = F.isnull("label")
+    training = marked.where(~is_unlabelled & ~is_held_out())
+    open_entries = Lookup.measured(marked.where(is_unlabelled).select("entry_id").distinct(), "entry_id")
+    commonest, *rules = concurrently(
         records.sparkSession,
-        *[lambda clue=clue: lookup_table(_likeliest_label(sources[clue], clue)) for clue in sources],
-        lambda: training.groupBy("label").count().orderBy(F.desc("count"), "label").first(),
+        training.groupBy("label").count().orderBy(F.desc("count"), "label").first,
+        partial(_likeliest_label, open_entries.join(training, "semi", spread_by=RECORD_ID), "entry_id"),
+        *[partial(_likeliest_label, training, clue) for clue in CLUES],
     )
 
-    wanted = marked.where(F.isnull("label") | is_held_out()).join(
-        listed.selectExpr("iso3 AS respelt"), F.when(F.isnull("label"), cleaned_origin()) == F.col("respelt"), "left"
-    )
-    for clue, rule in zip(sources, rules):
-        wanted = wanted.join(rule, clue, "left")
+    wanted = with_code(marked.where(is_unlabelled | is_held_out()), F.when(is_unlabelled, cleaned_origin()), "respelt")
+    for rule in rules:
+        wanted = rule.join(wanted, "left", spread_by=RECORD_ID)
     surest = F.greatest(*[f"by_{clue}" for clue in CLUES])["label"]
     guess = F.coalesce("respelt", "by_entry_id.label", surest, F.lit(commonest.label if commonest else None))
-    role = F.when(F.isnull("label"), "unlabelled").otherwise("holdout")
+    role = F.when(is_unlabelled, "unlabelled").otherwise("holdout")
     return wanted.select(RECORD_ID, role.alias("role"), ORIGIN, guess.alias("guessed_origin"))
 
 
-def _likeliest_label(training: DataFrame, clue: str) -> DataFrame:
+def _likeliest_label(training: DataFrame, clue: str) -> Lookup:
     """Per value of `clue`, its commonest label and that label's share, discounted where rows are few."""
     best = F.max(F.struct("count", "label"))
-    confidence = best["count"] / (F.sum("count") + 1)
-    return (
-        training.where(F.isnotnull(clue))
-        .groupBy(clue, "label")
-        .count()
-        .groupBy(clue)
-        .agg(F.struct(confidence.alias("confidence"), best["label"].alias("label")).alias(f"by_{clue}"))
-    )
+    rule = F.struct((best["count"] / (F.sum("count") + 1)).alias("confidence"), best["label"].alias("label"))
+    counts = training.where(F.isnotnull(clue)).groupBy(clue, "label").count()
+    return Lookup.measured(counts.groupBy(clue).agg(rule.alias(f"by_{clue}")), clue)

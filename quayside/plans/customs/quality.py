@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.values import sum_or_zero
+from quayside.operators.aggregates import group_mean
 from quayside.operators.relational import latest_per_key
+from quayside.plans.customs.amendments import apply_amendments
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID, VALUE
+from quayside.workspace import checkpointed
 
 # Space, tab, CR, LF and no-break space.
-BLANKS = " \t\r\n "
+BLANKS = " \t\r\n\xa0"
 
 
 def cleaned_origin() -> Column:
@@ -52,3 +55,20 @@ def last_versions(records: DataFrame) -> DataFrame:
     own_line = F.when(F.isnull("entry_id") | F.isnull("item_no"), F.col(RECORD_ID))
     lines = records.withColumn("own_line", own_line)
     return latest_per_key(lines, ["entry_id", "item_no", "own_line"], [RECORD_ID], "n_versions").drop("own_line")
+
+
+def cleaned_means(records: DataFrame, amendments: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per listed origin that has records, the report's mean beside the mean once the known faults are put right.
+
+    Amendments are applied, then only the last version of each line is kept, then spellings are cleaned.
+    """
+    amended = apply_amendments(records, amendments).select(RECORD_ID, "entry_id", "item_no", ORIGIN, VALUE)
+    cleaned = group_mean(last_versions(amended).withColumn(ORIGIN, cleaned_origin()), ORIGIN, VALUE)
+    reported = group_mean(records, ORIGIN, VALUE).withColumnRenamed("mean_value", "reported_mean")
+    return (
+        checkpointed(cleaned)
+        .join(codes, F.col(ORIGIN) == F.col("iso3"), "semi")
+        .join(reported, ORIGIN, "left")
+        .select(ORIGIN, "reported_mean", F.col("mean_value").alias("cleaned_mean"))
+        .withColumn("ratio", F.try_divide("cleaned_mean", "reported_mean"))
+    )

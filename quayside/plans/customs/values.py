@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.values import is_positive_finite, nan_to_null
+from quayside.operators.lookup import Lookup
 from quayside.operators.quantiles import exact_quantiles
 from quayside.operators.ranges import RangedWindow
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID, VALUE
-from quayside.workspace import lookup_table
 
 # A sketched quantile is off by at most one part in this many of the origin's values.
 QUANTILE_ACCURACY = 5_000
@@ -47,7 +47,8 @@ def outliers(records: DataFrame, factor: float = 100.0) -> DataFrame:
     value, median = F.col(VALUE), F.col("origin_median")
     side = F.when(value > median * factor, "high").when(value * factor < median, "low")
     return (
-        valued.join(lookup_table(medians), ORIGIN)
+        Lookup.measured(medians, ORIGIN)
+        .join(valued, "inner", spread_by=RECORD_ID)
         .select(*valued.columns, median, side.alias("side"))
         .where(F.isnotnull("side"))
     )

@@ -1,6 +1,6 @@
 """Time between the clock readings that each process of a run takes as it finishes its steps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import format_fixed
@@ -11,6 +11,13 @@ from quayside.workspace import staged
 
 PROCESS = ("run_id", "process_rank")
 
+# The labels of the master's readings that each stage of a run lies between.
+MASTER_STAGES = {
+    "sequential": ("seq_read", "seq_sort"),
+    "scatter": ("par_read", "par_scatter"),
+    "parallel": ("par_scatter", "par_sort"),
+}
+
 
 def with_intervals(readings: DataFrame) -> DataFrame:
     """Each distinct reading with its process's `previous` one and the exact `seconds` since then.
@@ -73,3 +80,22 @@ def stragglers(readings: DataFrame) -> DataFrame:
         )
         .withColumn("imbalance", F.expr("if(mean_seconds > 0, greatest(max_seconds / mean_seconds, 1), NULL)"))
     )
+
+
+def with_scatter_time(readings: DataFrame) -> DataFrame:
+    """Per run, the master's seconds in each stage, and the speed-up once handing out the chunks is paid for.
+
+    A log's parallel times start only after the chunks have gone to the workers. A stage runs between the
+    first readings of two labels; it is null if one is lost or the clock stepped back.
+    """
+
+    def seconds(begins_after: str, ends_with: str) -> Column:
+        start, end = (F.min(F.when(F.col("label") == label, F.col("clock_at"))) for label in (begins_after, ends_with))
+        return F.when(start <= end, seconds_between(start, end)).cast("double")
+
+    return (
+        readings.where("process_rank = 0")
+        .groupBy("run_id")
+        .agg(*[seconds(*labels).alias(f"{stage}_seconds") for stage, labels in MASTER_STAGES.items()])
+        .withColumn("speedup", F.expr("try_divide(sequential_seconds, scatter_seconds + parallel_seconds)"))
+    )

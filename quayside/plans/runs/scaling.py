@@ -114,7 +114,7 @@ def predict_times(logs: DataFrame, runs: DataFrame) -> DataFrame:
     is_finite = is_positive_finite("sequential_seconds") & is_positive_finite("parallel_seconds")
     training = usable.where(~is_held_out & is_finite).withColumns({p: F.log(f"{p}_seconds") for p in PHASES})
     model = fit_additive(training, PHASES, list(features), ["host"], shrinkage=2.0)
-    return model.predict(usable.where(is_held_out), {phase: phase for phase in PHASES}).select(
+    return model.predict(usable.where(is_held_out), {phase: phase for phase in PHASES}, "run_id").select(
         "run_id",
         "sequential_seconds",
         "parallel_seconds",

@@ -83,8 +83,8 @@ WITH {CSV_RECORDS},
 counts AS (
     SELECT file_id, count(*) AS n_records, count(*) FILTER (has_surplus) AS n_surplus,
         count(*) FILTER (len(fields) < len(header)) AS n_short,
-        count(*) FILTER (is_usable AND NOT has_surplus AND value NOT IN {TOKENS} AND NOT regexp_full_match(value, {NUMBER}))
-            AS n_bad_value
+        count(*) FILTER (is_usable AND NOT has_surplus AND value NOT IN {TOKENS}
+            AND NOT regexp_full_match(value, {NUMBER})) AS n_bad_value
     FROM (SELECT *, fields[list_position(header, 'dutiablevaluephp')] AS value FROM csv_records)
     GROUP BY file_id)
 SELECT file_id, file_name,

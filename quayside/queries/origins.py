@@ -9,7 +9,7 @@ from quayside.plans.customs import origins
 from quayside.plans.customs.amendments import run_mean_refresh
 from quayside.plans.customs.columns import CHINA, GOODS, ORIGIN, RECORD_ID, VALUE
 from quayside.plans.customs.models import guess_origins
-from quayside.plans.customs.quality import audit_origins
+from quayside.plans.customs.quality import audit_origins, cleaned_means
 from quayside.plans.customs.report import origin_means
 from quayside.sources.tables import CUSTOMS_AMENDMENTS, CUSTOMS_RECORDS, ORIGIN_CODES
 from quayside.workspace import scratch_folder
@@ -20,6 +20,12 @@ def group_mean(spark: SparkSession, tables: str) -> DataFrame:
     return origin_means(CUSTOMS_RECORDS.read(spark, tables))
 
 
+def origin_cleaned_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each origin's mean moves once amendments, re-sent lines and misspellings are dealt with."""
+    records, amendments = CUSTOMS_RECORDS.read(spark, tables), CUSTOMS_AMENDMENTS.read(spark, tables)
+    return cleaned_means(records, amendments, ORIGIN_CODES.read(spark, tables))
+
+
 def origin_clipped_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Each origin's mean once values that are orders of magnitude out, such as typing errors, are dropped."""
     return clipped_mean(CUSTOMS_RECORDS.read(spark, tables), ORIGIN, VALUE, RECORD_ID)

@@ -1,6 +1,9 @@
 """The queries of `origins` in DuckDB SQL."""
 
-from quayside.queries.records_sql import VALUED_RECORDS
+from quayside.queries.records_sql import CUSTOMS_AMENDMENT_MERGE, VALUED_RECORDS
+
+CLEANED_ORIGIN = r"""translate(regexp_replace(countryorigin_iso3, '^[ \t\r\n\xA0]+|[ \t\r\n\xA0]+$', '', 'g'),
+    'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
 
 GROUP_MEAN = f"""
 WITH {VALUED_RECORDS}
@@ -8,6 +11,17 @@ SELECT row_number() OVER (ORDER BY countryorigin_iso3) - 1 AS origin_pos, countr
     avg(value) AS mean_value
 FROM valued WHERE countryorigin_iso3 IS NOT NULL GROUP BY countryorigin_iso3"""
 
+ORIGIN_CLEANED_MEAN = f"""
+WITH last_versions AS (
+    SELECT * FROM ({CUSTOMS_AMENDMENT_MERGE})
+    QUALIFY entry_id IS NULL OR item_no IS NULL OR record_id = max(record_id) OVER (PARTITION BY entry_id, item_no)),
+cleaned AS (
+    SELECT {CLEANED_ORIGIN} AS iso3, avg(nullif(dutiablevaluephp, 'NaN')) AS cleaned_mean
+    FROM last_versions GROUP BY ALL)
+SELECT iso3 AS countryorigin_iso3, mean_value AS reported_mean, cleaned_mean,
+    cleaned_mean / nullif(mean_value, 0) AS ratio
+FROM cleaned JOIN origin_codes USING (iso3) LEFT JOIN ({GROUP_MEAN}) ON countryorigin_iso3 = iso3"""
+
 LOG_VALUES = """
 logs AS MATERIALIZED (
     SELECT countryorigin_iso3, hscode, dutiablevaluephp AS value, ln(dutiablevaluephp) AS y FROM customs_records
@@ -91,12 +105,11 @@ FROM (
     SELECT hscode, count(*) AS n_records, coalesce(sum(value), 0) AS total_value, avg(value) AS mean_value
     FROM valued WHERE countryorigin_iso3 = 'CHN' AND hscode IS NOT NULL GROUP BY hscode)"""
 
-ORIGIN_CODE_AUDIT = rf"""
+ORIGIN_CODE_AUDIT = f"""
 WITH {VALUED_RECORDS},
 spellings AS (
     SELECT countryorigin_iso3, count(*) AS n_records, coalesce(sum(value), 0) AS total_value,
-        translate(regexp_replace(countryorigin_iso3, '^[ \t\r\n\xA0]+|[ \t\r\n\xA0]+$', '', 'g'),
-            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS cleaned
+        {CLEANED_ORIGIN} AS cleaned
     FROM valued GROUP BY countryorigin_iso3)
 SELECT countryorigin_iso3, status,
     CASE status WHEN 'listed' THEN countryorigin_iso3 WHEN 'fixable' THEN cleaned END AS iso3, n_records, total_value

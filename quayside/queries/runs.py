@@ -21,6 +21,11 @@ def worker_stragglers(spark: SparkSession, tables: str) -> DataFrame:
     return checkpoints.stragglers(RUN_CHECKPOINTS.read(spark, tables))
 
 
+def scatter_corrected_timings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each run's speed-up without the file reads, but with the time spent sending the chunks to the workers."""
+    return checkpoints.with_scatter_time(RUN_CHECKPOINTS.read(spark, tables))
+
+
 def run_speedup(spark: SparkSession, tables: str) -> DataFrame:
     """What going parallel gained in each run and task, in all and per worker."""
     return scaling.speedups(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))

@@ -31,6 +31,20 @@ FROM (
     GROUP BY run_id, process_rank HAVING count(DISTINCT checkpoint_id) >= 2)
 GROUP BY run_id"""
 
+SCATTER_CORRECTED_TIMINGS = """
+WITH clocks AS (
+    SELECT run_id, map(list(label), list(micros)) AS t
+    FROM (SELECT run_id, label, min(epoch_us(clock_at)) AS micros FROM run_checkpoints WHERE process_rank = 0
+        GROUP BY ALL)
+    GROUP BY run_id),
+stages AS (
+    SELECT run_id, [if(micros >= 0, micros / 1e6, NULL) FOR micros IN
+        [t['seq_sort'] - t['seq_read'], t['par_scatter'] - t['par_read'], t['par_sort'] - t['par_scatter']]] AS s
+    FROM clocks)
+SELECT run_id, s[1] AS sequential_seconds, s[2] AS scatter_seconds, s[3] AS parallel_seconds,
+    s[1] / nullif(s[2] + s[3], 0) AS speedup
+FROM stages"""
+
 RUN_SPEEDUP = f"""
 WITH {TIMINGS}
 SELECT run_id, task, n_processes - 1 AS n_workers, s::double / nullif(p, 0) AS speedup,

@@ -18,9 +18,9 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An ordered group is cut into ranges of between these many rows, and one task sorts a range.
-RANGE_MIN_ROWS = Setting("spark.quayside.range.minRows", 10_000)
-RANGE_MAX_ROWS = Setting("spark.quayside.range.maxRows", 4_000_000)
+# A large group is cut into ranges, or salted, so that one task gets between these many of its rows.
+TASK_MIN_ROWS = Setting("spark.quayside.task.minRows", 10_000)
+TASK_MAX_ROWS = Setting("spark.quayside.task.maxRows", 4_000_000)
 
 # A computed lookup table is broadcast up to this measured size and joined by shuffle beyond it.
 BROADCAST_MAX_BYTES = Setting("spark.quayside.broadcast.maxBytes", 32 * MIB)

@@ -148,18 +148,11 @@ def set_aside_empty_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def numbered_records(
-    pieces: DataFrame,
-    verdicts: DataFrame,
-    layout: CsvLayout,
-    name: str = "row_id",
-    per_file: bool = False,
-    limit: int | None = None,
-) -> DataFrame:
-    """The kept records, led by their place `name` in input order, or `per_file` by their place in their file.
+def kept_pieces(pieces: DataFrame, verdicts: DataFrame, per_file: bool = False, limit: int | None = None) -> DataFrame:
+    """The pieces cut down to their kept `records` within `limit`, with `start`, the place of the first of those.
 
-    Only the pieces' counts are put in order; a record's place follows from its piece's first. The join
-    brings pieces together in partitions of even size, however small or uneven the files are.
+    Places count through the whole input, or `per_file` through each file. Only the pieces' counts are put in
+    order. The join then gathers the pieces in partitions of even size, however small or uneven the files are.
     """
     counts = verdicts.where("n_kept > 0").selectExpr("file_path", "piece", "n_kept", "rejected.index AS rejected")
     starts = (
@@ -167,14 +160,22 @@ def numbered_records(
         .accumulated("n_kept", "sum")
         .selectExpr("file_path", "piece", "rejected", "sum.running - n_kept AS start")
     )
-    kept = "transform(array_except(sequence(0, size(records) - 1), rejected), index -> records[index])"
+    indexes = "array_except(sequence(0, size(records) - 1), rejected)"
+    if limit is not None:
+        starts = starts.where(f"start < {limit}")
+        indexes = f"slice({indexes}, 1, int(least({limit} - start, size(records))))"
+    joined = pieces.join(starts.hint("shuffle_hash"), ["file_path", "piece"])
+    return joined.withColumn("records", F.expr(f"transform({indexes}, index -> records[index])"))
+
+
+def numbered_records(kept: DataFrame, layout: CsvLayout, name: str = "row_id") -> DataFrame:
+    """The typed records of `kept_pieces`, led by their place `name` and their `file_id`."""
     records = (
-        layout.locate(pieces.join(starts.hint("shuffle_hash"), ["file_path", "piece"]))
-        .withColumn("records", F.expr(kept))
+        layout.locate(kept)
         .selectExpr("file_id", "header", "slots", "start", "posexplode_outer(records) AS (index, record)")
         .withColumns({name: F.expr("start + index"), "fields": split_fields(F.col("record"))})
     )
-    return _typed_records(records if limit is None else records.where(F.col(name) < limit), layout, [name, "file_id"])
+    return _typed_records(records, layout, [name, "file_id"])
 
 
 @dataclass(frozen=True)
@@ -192,11 +193,9 @@ def load_csv(
     spark: SparkSession, path: str, layout: CsvLayout, limit: int | None = None, encoding: str = LATIN_1
 ) -> CsvLoad:
     """Read a file or folder. With a `limit`, take only that many records and stop reading soon after."""
-    if limit is not None and limit < 0:
-        raise ValueError(f"The record limit must not be negative, got {limit}.")
     pieces, verdicts = _screen_enough(scan_files(spark.read, path), layout, limit, encoding)
     return CsvLoad(
-        records=numbered_records(pieces, verdicts, layout, limit=limit),
+        records=numbered_records(kept_pieces(pieces, verdicts, limit=limit), layout),
         quarantine=set_aside(verdicts).unionByName(set_aside_empty_files(spark, path)).hint("rebalance", "file_path"),
     )
 
@@ -210,11 +209,13 @@ def csv_scan(
 ) -> DataFrame:
     """The records without surplus fields in any CSV file or folder, led by `row_id` and `file_id`.
 
-    Without `columns`, names and types are inferred, which takes one more pass over all the files.
+    Without `columns`, names and types are inferred from the records taken, in one more pass over them.
     """
+    pieces, verdicts = _screen_enough(scan_files(spark.read, path), CsvLayout({}), limit, encoding)
+    kept = kept_pieces(pieces, verdicts, limit=limit)
     if columns is None:
-        columns = as_columns(infer_types(read_pieces(scan_files(spark.read, path), encoding)))
-    return load_csv(spark, path, CsvLayout(columns), limit, encoding).records
+        columns = as_columns(infer_types(pieces if limit is None else kept))
+    return numbered_records(kept, CsvLayout(columns))
 
 
 def _screen_enough(
@@ -222,6 +223,8 @@ def _screen_enough(
 ) -> tuple[DataFrame, DataFrame]:
     """The pieces and verdicts of all of `files`, or of a leading part with `at_least` kept records."""
     if at_least is not None:
+        if at_least < 0:
+            raise ValueError(f"The record limit must not be negative, got {at_least}.")
         [[total_bytes]] = files.selectExpr("coalesce(sum(size), 0)").collect()
         n_bytes = max(at_least, 1) * FIRST_GUESS_BYTES_PER_RECORD
         while n_bytes < total_bytes:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.csv import TYPE_PATTERNS, is_missing_token, missing_to_null, split_fields, typed
+from quayside.functions.csv import is_missing_token, narrowest_type, split_fields
 
 MAX_COLUMNS = 4_096
 
@@ -43,25 +43,24 @@ def infer_types(pieces: DataFrame) -> DataFrame:
 
     Missing fields never change a type, dates stay strings, and a column without any value is double.
     """
-    value = F.col("value")
-    narrowest = " ".join(f"WHEN n_{data_type} THEN '{data_type}'" for data_type in TYPE_PATTERNS)
     return (
         named_fields(pieces)
-        .withColumn("value", missing_to_null(F.col("field")))
-        .groupBy("column_name")
+        .groupBy("column_name", narrowest_type(F.col("field")).alias("type"))
         .agg(
-            F.avg(F.when(F.col("is_first"), F.col("column_no"))).alias("usual_place"),
+            F.count("*").alias("n"),
             F.count_if("is_first").alias("n_files"),
-            F.count(value).alias("n_values"),
-            *[F.count(typed(value, data_type)).alias(f"n_{data_type}") for data_type in TYPE_PATTERNS],
+            F.sum(F.when(F.col("is_first"), F.col("column_no"))).alias("places"),
         )
-        .selectExpr(
-            "column_name",
-            f"CASE n_values WHEN 0 THEN 'double' {narrowest} ELSE 'string' END AS inferred_type",
-            "n_files",
-            "n_values",
-            "n_values - n_double AS n_not_number",
-            "usual_place",
+        .groupBy("column_name")
+        .agg(
+            F.expr(
+                "CASE WHEN count(type) = 1 THEN max(type)"
+                " WHEN any(type IN ('string', 'boolean')) THEN 'string' ELSE 'double' END AS inferred_type"
+            ),
+            F.sum("n_files").alias("n_files"),
+            F.expr("sum(if(type IS NULL, 0, n)) AS n_values"),
+            F.expr("sum(if(type IN ('string', 'boolean'), n, 0)) AS n_not_number"),
+            F.try_divide(F.sum("places"), F.sum("n_files")).alias("usual_place"),
         )
     )
 

@@ -34,10 +34,19 @@ def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(LISTING_TASKS)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match `pattern`."""
-    path, filesystem = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, filesystem = _hadoop_path(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a folder's entries; none if there is no such folder."""
+    hadoop_path, filesystem = _hadoop_path(spark, folder)
+    if not filesystem.exists(hadoop_path):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(hadoop_path))
+    # Joined into one text, the paths leave the JVM in one call rather than in several each.
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def empty_files(spark: SparkSession, folder: str) -> list[str]:

@@ -4,11 +4,12 @@ Every write goes to a new, numbered folder below the table's path and counts onl
 ``_SUCCESS`` file there. A job that stops half way therefore leaves the earlier content readable, and a rerun
 supersedes it in one step, also on stores without an atomic rename. Nothing is ever overwritten or removed.
 
-A stream passes its batch number as the version. A batch that is run again after a stop writes that version
-a second time, and readers take just one of the two.
+A folder named v7-from4-... stands for versions 4 to 7, so one "from0" is the whole table. A stream passes
+its batch number as the version. A batch that is run again after a stop writes that version a second time,
+and readers take just one of the two.
 """
 
-import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,82 +19,86 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.relational import latest_per_key
-from quayside.sources.storage import glob
+from quayside.sources.storage import children, exists
 
-Schema = StructType | str
+# This many upserts are merged into one version, this many of those into one again, and so on.
+MERGE_FAN_IN = 16
 
-FULL = "full"
-DELTA = "delta"
-MAX_DELTAS = 16
-
-_VERSION = "_version"
+_FOLDER = r"/v([0-9]+)-from([0-9]+)-[0-9a-f]+"
 
 
 class Version(NamedTuple):
     number: int
-    kind: str
+    since: int
     folder: str
 
 
 class VersionedTable:
-    """The newest full version plus the deltas after it.
-
-    With a `key`, a later row supersedes an earlier one. With a `schema`, the table reads as empty until
-    something is published.
-    """
+    """With a `key`, a later row supersedes an earlier one. With a `schema`, an unpublished table reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: Schema | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | str = ""):
         self.spark = spark
         self.path = path
         self.key = key
         self.schema = schema
 
     def versions(self, before: int | None = None) -> list[Version]:
-        """The versions that make up the table, now or as it was before the version `before`."""
-        committed = {}
-        for marker in sorted(glob(self.spark, f"{self.path}/v*-*-*/_SUCCESS")):
-            folder = posixpath.dirname(marker)
-            number, kind, _ = posixpath.basename(folder).removeprefix("v").split("-")
-            if before is None or int(number) < before:
-                committed[int(number)] = Version(int(number), kind, folder)
-        base = max((version.number for version in committed.values() if version.kind == FULL), default=0)
-        return sorted(version for version in committed.values() if version.number >= base)
+        """The versions that make up the table, newest first: now, or as it was before the version `before`."""
+        named = [re.search(f"{_FOLDER}$", folder) for folder in children(self.spark, self.path)]
+        written = [Version(int(name[1]), int(name[2]), name.string) for name in named if name]
+        current = []
+        for version in sorted(written, reverse=True):
+            if (before is None or version.number < before) and exists(self.spark, f"{version.folder}/_SUCCESS"):
+                current.append(version)
+                before = version.since
+        return current
 
     def read(self, before: int | None = None) -> DataFrame:
-        folders = [version.folder for version in self.versions(before)]
-        if not folders and not self.schema:
+        versions = self.versions(before)
+        if not versions and not self.schema:
             raise FileNotFoundError(f"Nothing has been published at {self.path}.")
-        rows = (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
-        if not self.key or len(folders) <= 1:
-            return rows
-        number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-[^/]*/[^/]*$", 1).cast("bigint")
-        return self._newest(rows.withColumn(_VERSION, number))
+        rows = self._scan(versions)
+        return self._newest(rows) if self.key and len(versions) > 1 else rows.drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish `rows` as the whole table, and return them as written."""
-        return self.spark.read.schema(rows.schema).parquet(self.save(rows.write.format("parquet"), FULL, version))
-
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self.save(rows.write.format("parquet"), DELTA, version)
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Write only the changed rows, and now and then the whole table, so that reads stay cheap."""
-        if len(self.versions(before=version)) <= MAX_DELTAS:
-            self.append(rows, version)
-        else:
-            earlier = self.read(before=version).withColumn(_VERSION, F.lit(0))
-            self.replace(self._newest(rows.withColumn(_VERSION, F.lit(1)).unionByName(earlier)), version)
-
-    def save(self, writer: DataFrameWriter, kind: str = FULL, version: int | None = None) -> str:
-        """Run a prepared writer of any format into a new version, and return that version's folder."""
+        return self._write(rows, version, since=0)
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add `rows` to the table, and return them as written."""
+        return self._write(rows, version, since=version)
+
+    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+        """Write the changed rows, now and then merged with those before them, and return what was written.
+
+        Both the folders to read and the times that a row is rewritten grow with the logarithm of `version`.
+        """
+        n_merged = 1
+        while (version + 1) % (n_merged * MERGE_FAN_IN) == 0:
+            n_merged *= MERGE_FAN_IN
+        merged = [earlier for earlier in self.versions(before=version) if earlier.number > version - n_merged]
+        if merged:
+            rows = self._newest(rows.withColumn("_version", F.lit(version)).unionByName(self._scan(merged)))
+        return self._write(rows, version, since=merged[-1].since if merged else version)
+
+    def save(self, writer: DataFrameWriter, version: int | None = None, since: int = 0) -> str:
+        """Run a prepared writer of any format into a new version, by default the next, and return its folder."""
         if version is None:
             version = max((earlier.number for earlier in self.versions()), default=-1) + 1
-        folder = f"{self.path}/v{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/v{version:08d}-from{since}-{uuid.uuid4().hex[:12]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
         return folder
 
+    def _write(self, rows: DataFrame, version: int | None, since: int) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(self.save(rows.write.format("parquet"), version, since))
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        number = F.regexp_extract("_metadata.file_path", f"{_FOLDER}/[^/]*$", 1).cast("bigint")
+        return reader.parquet(*[version.folder for version in versions]).withColumn("_version", number)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, [_VERSION]).drop(_VERSION)
+        return latest_per_key(rows, self.key, ["_version"]).drop("_version")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -102,5 +107,5 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
-    """The current content of the table at `path`. A table that a stream upserts into needs its `key`."""
+    """The current content of the table at `path`. A table that a feed upserts into needs its `key`."""
     return VersionedTable(spark, path, key).read()

@@ -9,7 +9,7 @@ from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, RECORD_ID, VALUE
 from quayside.plans.customs.deliveries import delivery_layout
 from quayside.sources.csv_pieces import is_large, read_pieces, scan_files
-from quayside.sources.csv_reader import EMPTY, numbered_records, screen, set_aside, set_aside_empty_files
+from quayside.sources.csv_reader import EMPTY, kept_pieces, numbered_records, screen, set_aside, set_aside_empty_files
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.feed import Feed, upsert_feed
 from quayside.workspace import cached
@@ -35,7 +35,7 @@ def delivery_feed(spark: SparkSession, folder: str, output: str, files_per_batch
         with cached(batch) as arrived:
             pieces = read_pieces(arrived)
             verdicts = screen(pieces, layout)
-            records.append(numbered_records(pieces, verdicts, layout, "record_no", per_file=True), batch_id)
+            records.append(numbered_records(kept_pieces(pieces, verdicts, per_file=True), layout, "record_no"), batch_id)
         rejected = set_aside(verdicts).unionByName(newly_empty(batch_id))
         quarantine.append(rejected.hint("rebalance", "file_path"), batch_id)
 
@@ -87,8 +87,7 @@ def leaders_feed(records: DataFrame, output: str, k: int = PREVIEW_ROWS) -> Feed
     leaders = VersionedTable(records.sparkSession, f"{output}/leaders", schema=schema)
 
     def challenge(batch: DataFrame, batch_id: int) -> None:
-        if leaders.versions(before=batch_id):
-            batch = batch.unionByName(leaders.read(before=batch_id).drop("sort_pos"))
-        leaders.replace(first_rows(batch, [*highest_first(VALUE), RECORD_ID], k, "sort_pos"), batch_id)
+        field = batch.unionByName(leaders.read(before=batch_id).drop("sort_pos"))
+        leaders.replace(first_rows(field, [*highest_first(VALUE), RECORD_ID], k, "sort_pos"), batch_id)
 
     return Feed(records.sparkSession, contenders.writeStream.foreachBatch(challenge), output, leaders.read)

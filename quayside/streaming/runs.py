@@ -5,23 +5,18 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import captures
 from quayside.functions.values import seconds_between
+from quayside.operators.lookup import Lookup
 from quayside.operators.ordering import first_rows
 from quayside.plans.runs.log_format import DURATION_PATTERN, PARALLEL_MARKER, PHASES, TASKS
 from quayside.plans.runs.logs import COMPLETE, with_durations
 from quayside.plans.runs.timings import row_seconds, timing_rows
 from quayside.sources.versioned import VersionedTable
-from quayside.streaming.feed import Feed, upsert_feed
+from quayside.streaming.feed import Feed
 from quayside.workspace import cached
 
 # A run with this many durations has too many, whatever else arrives, so no more need be remembered.
 MAX_MARKS = len(PHASES) * len(TASKS) + 1
 
-RUNS_SCHEMA = (
-    "run_id bigint, "
-    "timings array<struct<task_pos: int, task: string, sequential_seconds: double, parallel_seconds: double>>, "
-    "marks array<struct<line_no: int, mark_no: int, mark: string>>"
-)
-
 
 def timing_feed(lines: DataFrame, output: str) -> Feed:
     """Keep `runs`, in which a run has its `timings` for just as long as its lines so far make a complete log.
@@ -29,18 +24,15 @@ def timing_feed(lines: DataFrame, output: str) -> Feed:
     Whether a log is complete depends only on its marks: its durations and its section marker. A run's row
     remembers those, so a line can come any time later without the run being held in memory until then.
     """
-    runs = VersionedTable(lines.sparkSession, f"{output}/runs", key=["run_id"], schema=RUNS_SCHEMA)
+    found = captures("line_text", f"{PARALLEL_MARKER}|{DURATION_PATTERN}", group=0)
+    marks = lines.select("run_id", "line_no", F.posexplode(found).alias("mark_no", "mark"))
+    runs = VersionedTable(lines.sparkSession, f"{output}/runs", ["run_id"], _judge_runs(marks).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as marks:
-            if runs.versions(before=batch_id):
-                [[lowest, highest]] = marks.agg(F.min("run_id"), F.max("run_id")).collect()
-                nearby = runs.read(before=batch_id).where(F.col("run_id").between(lowest, highest))
-                marks = marks.unionByName(nearby.join(marks, "run_id", "semi").select("run_id", F.inline("marks")))
-            runs.upsert(_judge_runs(marks), batch_id)
+        with cached(batch) as arrived:
+            remembered = _of_runs_in(arrived, runs.read(before=batch_id)).select("run_id", F.inline("marks"))
+            runs.upsert(_judge_runs(arrived.unionByName(remembered)), batch_id)
 
-    found = captures("line_text", f"{PARALLEL_MARKER}|{DURATION_PATTERN}", group=0)
-    marks = lines.select("run_id", "line_no", F.posexplode(found).alias("mark_no", "mark"))
     writer = marks.writeStream.foreachBatch(update)
     return Feed(lines.sparkSession, writer, output, lambda: runs.read().select("run_id", F.inline("timings")))
 
@@ -48,32 +40,27 @@ def timing_feed(lines: DataFrame, output: str) -> Feed:
 def progress_feed(readings: DataFrame, output: str) -> Feed:
     """Keep `runs`, which says how far each run's master and workers have come.
 
-    A reading states up to three facts: that it was taken, that its worker exists, and that its worker is
-    done. Each fact is let through once, so a run's own state is a few counters however many readings it has.
+    A reading ticks off its own id, its worker as seen and perhaps its worker as done, each as one bit in a
+    word of the run's `tallies`. Setting a bit twice changes nothing, so repeats need not be looked for, and a
+    run with very many readings just has many words, which spread over the tasks.
     """
-    facts = F.expr(
-        "stack(3, 'reading', checkpoint_id,"
-        " 'worker', if(process_rank > 0, bigint(process_rank), NULL),"
-        " 'done', if(process_rank > 0 AND label = 'sort', bigint(process_rank), NULL)) AS (fact, subject)"
-    )
-    fact, is_master = F.col("fact"), F.col("process_rank") == 0
-    master_clock = F.when(is_master, F.col("clock_at"))
-    master_reading = F.when(F.isnotnull(master_clock), F.struct("clock_at", "checkpoint_id", "label"))
-    progress = (
-        readings.select("*", facts)
-        .dropna(subset="subject")
-        .dropDuplicates(["run_id", "fact", "subject"])
-        .groupBy("run_id")
-        .agg(
-            F.count_if(fact == "reading").alias("n_checkpoints"),
-            F.count_if(fact == "worker").cast("int").alias("n_workers_seen"),
-            F.count_if(fact == "done").cast("int").alias("n_workers_done"),
-            F.bool_or(is_master & (F.col("label") == "end")).alias("finished"),
-            F.max(master_reading)["label"].alias("last_label"),
-            seconds_between(F.min(master_clock), F.max(master_clock)).cast("double").alias("elapsed_seconds"),
-        )
-    )
-    return upsert_feed(progress, output, "runs", ["run_id"])
+    spark = readings.sparkSession
+    words = _tally(readings)
+    tallies = VersionedTable(spark, f"{output}/tallies", ["run_id", "kind", "word"], words.schema)
+    runs = VersionedTable(spark, f"{output}/runs", ["run_id"], _progress(words).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = tallies.upsert(batch, batch_id)
+        runs.upsert(_progress(_of_runs_in(changed, tallies.read(), spread_by="word")), batch_id)
+
+    return Feed(spark, words.writeStream.outputMode("update").foreachBatch(update), output, runs.read)
+
+
+def _of_runs_in(batch: DataFrame, stored: DataFrame, spread_by: str = "run_id") -> DataFrame:
+    """The stored rows of the runs that a batch touches. The range of their ids lets the scan skip older files."""
+    touched = Lookup.measured(batch.select("run_id").distinct(), "run_id")
+    [[lowest, highest]] = touched.table.agg(F.min("run_id"), F.max("run_id")).collect()
+    return touched.join(stored.where(F.col("run_id").between(lowest, highest)), "semi", spread_by)
 
 
 def _judge_runs(marks: DataFrame) -> DataFrame:
@@ -87,3 +74,34 @@ def _judge_runs(marks: DataFrame) -> DataFrame:
     )
     timings = F.when(F.col("status") == COMPLETE, timing_rows(*map(row_seconds, PHASES)))
     return with_durations(condensed).select("run_id", timings.alias("timings"), "marks")
+
+
+def _tally(readings: DataFrame) -> DataFrame:
+    """The `bits` of each word of 64 ids or ranks, with what the word's readings say about the master."""
+    is_master = F.col("process_rank") == 0
+    worker = F.when(F.col("process_rank") > 0, F.col("process_rank").cast("bigint"))
+    ticks = {"reading": F.col("checkpoint_id"), "seen": worker, "done": F.when(F.col("label") == "sort", worker)}
+    master_clock = F.when(is_master, F.col("clock_at"))
+    return (
+        readings.unpivot(readings.columns, [tick.alias(kind) for kind, tick in ticks.items()], "kind", "ticked")
+        .dropna(subset="ticked")
+        .groupBy("run_id", "kind", F.expr("ticked >> 6 AS word"))
+        .agg(
+            F.expr("bit_or(1L << int(ticked & 63)) AS bits"),
+            F.bool_or(is_master & (F.col("label") == "end")).alias("finished"),
+            F.min(master_clock).alias("earliest"),
+            F.max(F.when(F.isnotnull(master_clock), F.struct("clock_at", "checkpoint_id", "label"))).alias("latest"),
+        )
+    )
+
+
+def _progress(tallies: DataFrame) -> DataFrame:
+    ticked = "sum(if(kind = '{}', bit_count(bits), 0))"
+    return tallies.groupBy("run_id").agg(
+        F.expr(ticked.format("reading")).alias("n_checkpoints"),
+        F.expr(ticked.format("seen")).cast("int").alias("n_workers_seen"),
+        F.expr(ticked.format("done")).cast("int").alias("n_workers_done"),
+        F.bool_or("finished").alias("finished"),
+        F.max("latest")["label"].alias("last_label"),
+        seconds_between(F.min("earliest"), F.max("latest.clock_at")).cast("double").alias("elapsed_seconds"),
+    )

@@ -14,15 +14,11 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from quayside.settings import BROADCAST_MAX_BYTES
 
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 6
-FIELD_OVERHEAD_BYTES = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,23 +65,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure `df`, with one pass over it, against the broadcast limit."""
-    field_bytes = [f"coalesce(octet_length(cast(`{name}` AS string)), 0)" for name in df.columns]
-    row_bytes = " + ".join([f"{FIELD_OVERHEAD_BYTES * len(df.columns)}L", *field_bytes])
-    [[size]] = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size <= BROADCAST_MAX_BYTES.get(df.sparkSession)
-
-
-def lookup_table(df: DataFrame) -> DataFrame:
-    """Prepare the small side of a join: compute it, and broadcast it only if it measures small.
-
-    A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
-    """
-    table = checkpointed(df)
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

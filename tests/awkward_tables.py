@@ -28,7 +28,7 @@ ARROW_TYPES = {
 
 ORIGINS = ["CHN"] * 12 + ["JPN"] * 4 + ["USA", "USA", "chn", " CHN", "CHN\xa0", "", " ", "TOTAL", "ZZZ", "ñ", None]
 WIDE_ORIGINS = ["ﬁN", "\U0001f30f", "CHN\n", "ıDN"]
-TEXTS = ["RODS", "A, B", 'SAY "HI"', '"', "TWO\nLINES", "\n\n", "C:\\", '\\"', " PIÑAS ", "NA", "#1", "\x85\t", "", None]
+TEXTS = ["A, B", 'SAY "HI"', '"', "TWO\nLINES", "\n\n", "C:\\", '\\"', " PIÑAS ", "NA", "#1", '\x85\t\0"', "", None]
 WIDE_TEXTS = ["CR\rLF\r\n", "€ \U0001f4e6", "X" * 30_000]
 NUMBER_FIELDS = ["1", "-7", "+3", "5.", ".5", "1e3", "2.5E-2", "007", "1d", "1.2.3", "12,480.50", " 4", "1\n", "inf"]
 
@@ -167,11 +167,12 @@ def _log(rng):
 
     def section(name):
         means = ["0  CHN  1.500000", "1  CHN  9.0", "2 JPN NaN", "3 USA -1.5e+03", "4  USA  -1500.0", " 5 KOR 1.0"]
+        totals = rng.sample(["0.6002", "0.6003", figure()], 2)
         return [
             f"{rng.choice(['', '', 'né '])}=== {name} Processing ===",
             *[f"> Task done in {figure()} seconds." for _ in range(rng.choice([3] * 25 + [2, 4]))],
             *rng.sample([*means, "6 THA 1.0 ", "7 SGP 2.0\r\r", "8 DEU 3.0\u2028", "task done in 9 seconds"], 4),
-            *[f"{name} Processing Time Total: {rng.choice(['0.6002', '0.6003', figure()])} seconds."] * rng.randrange(3),
+            *[f"{name} Processing Time Total: {total} seconds." for total in totals[: rng.randrange(3)]],
         ]
 
     workers = ["1", "2", "3", "4", "01", "0", "9", "9" * 30]
@@ -188,9 +189,9 @@ def _stderr(rng):
 
 def _lines(rng, logs):
     lines = [
-        (run_id, line_no * rng_step, NEW_YEAR, text)
+        (run_id, line_no * gap, NEW_YEAR, text)
         for run_id, log, _ in logs
-        for rng_step in [rng.choice([1, 1, 1_000])]
+        for gap in [rng.choice([1, 1, 1_000])]
         for line_no, text in enumerate((log or "").split("\n"))
         if rng.random() < 0.98
     ]

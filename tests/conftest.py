@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from quayside.session import build_session
-from quayside.settings import BROADCAST_MAX_BYTES, CSV_PIECE_BYTES, RANGE_MAX_ROWS
+from quayside.settings import BROADCAST_MAX_BYTES, CSV_PIECE_BYTES, TASK_MAX_ROWS
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import configured
 
@@ -42,7 +42,7 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture
 def tiny_limits(spark):
     """Makes a few rows take the paths of a huge input: cut groups, split files and shuffled lookups."""
-    with configured(spark, {RANGE_MAX_ROWS.key: 7, CSV_PIECE_BYTES.key: 200, BROADCAST_MAX_BYTES.key: -1}):
+    with configured(spark, {TASK_MAX_ROWS.key: 7, CSV_PIECE_BYTES.key: 200, BROADCAST_MAX_BYTES.key: -1}):
         yield
 
 

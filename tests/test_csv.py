@@ -38,7 +38,8 @@ def random_csv(seed, n_records):
     def field():
         return "".join(rng.choices(['"', '"', ",", "\n", "\n", "\r\n", "\\", "ñ", " ", "xyz"], k=rng.randrange(9)))
 
-    lines = [rng.choice([csv_line(rng, [field(), field(), field()])] * 9 + ['12" PIPE,x,y', ""]) for _ in range(n_records)]
+    odd_lines = ['12" PIPE,x,y', ""]
+    lines = [rng.choice([csv_line(rng, [field(), field(), field()])] * 9 + odd_lines) for _ in range(n_records)]
     return "\n\r\n" * seed + "".join(line + rng.choice(["\n", "\r\n"]) for line in ["a,b,c", *lines]) + "last,,"
 
 
@@ -147,13 +148,13 @@ def test_inference_and_cleanup_publish_the_records(spark, tmp_path):
 def test_scan_of_the_sample_files_matches_the_csv_module(spark, data_dir):
     scanned = deliveries.csv_scan(spark, str(data_dir / "sf0.01"))
     convert = {"bigint": int, "double": float, "boolean": lambda text: text.lower() == "true", "string": str}
-    expected = []
+    columns, expected = scanned.dtypes[2:], []
     for file in pq.read_table(data_dir / "sf0.01" / "customs_files.parquet").sort_by("file_id").to_pylist():
         header, *records = parsed(file["content"].decode("latin-1")) or [[]]
         for record in records:
             fields = {name: text for name, text in zip(header, record) if text not in MISSING_TOKENS}
             if len(record) <= len(header):
-                values = [convert[kind](fields.pop(name)) if name in fields else None for name, kind in scanned.dtypes[2:]]
+                values = [convert[kind](fields.pop(name)) if name in fields else None for name, kind in columns]
                 assert not fields
                 expected.append((len(expected), file["file_id"], *values))
     assert rows(scanned, "row_id") == expected

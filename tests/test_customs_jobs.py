@@ -1,9 +1,9 @@
 """What the customs jobs write, and what happens when they run again. The deliveries are made up."""
 
+import csv
 import datetime
 import re
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -96,10 +96,11 @@ def test_export_is_plain_csv_and_a_rerun_supersedes_it(spark, awkward_tables, tm
     from_japan = records.where("countryorigin_iso3 = 'JPN' AND port <> ''")
     assert run_export(from_japan, str(tmp_path)).count() == from_japan.count()
     [path] = max(tmp_path.iterdir()).glob("*/*.csv")
-    written = pd.read_csv(path, encoding="latin-1", keep_default_na=False).sort_values("record_id")
+    with path.open(encoding="latin-1", newline="") as file:
+        written = sorted(csv.DictReader(file), key=lambda record: int(record["record_id"]))
     assert path.parent.name == "folder=JPN"
-    assert list(written.columns) == records.columns
-    assert list(written["port"]) == column(from_japan, "port", "record_id")
+    assert list(written[0]) == records.columns
+    assert [record["port"] for record in written] == column(from_japan, "port", "record_id")
 
 
 def test_merging_the_same_amendments_again_changes_nothing(spark, awkward_tables, tmp_path):

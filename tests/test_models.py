@@ -39,10 +39,10 @@ def is_positive_finite(series):
 
 
 def test_an_additive_model_recovers_slope_and_effects(spark, any_limits):
-    table = spark.range(600).selectExpr("double(id div 3) AS x", "id % 3 AS level").selectExpr("*", "2 * x + level AS y")
+    table = spark.range(600).selectExpr("double(id div 3) AS x", "id % 3 AS level", "2 * x + level AS y")
     model = fit_additive(table, ["y"], ["x"], ["level"], shrinkage=0.0)
     cases = spark.createDataFrame([(1.0, 0), (2.0, 2), (3.0, 77), (4.0, None)], "x double, level bigint")
-    assert column(model.predict(cases, {"y": "y"}), "y", "x") == pytest.approx([2, 6, 7, 9], abs=1e-4)
+    assert column(model.predict(cases, {"y": "y"}, position="x"), "y", "x") == pytest.approx([2, 6, 7, 9], abs=1e-4)
 
 
 def test_every_missing_or_held_out_value_gets_an_estimate(spark, tables):

@@ -79,8 +79,8 @@ def test_fewer_than_one_chunk_is_refused(spark, label):
 
 
 def test_sort_puts_missing_last_and_breaks_ties_by_position(ten):
-    ordered = sort_desc(ten, "value", "id")
-    assert [(row.sort_pos, row.id) for row in ordered.collect()] == [*enumerate([40, 20, 70, 30, 10, 0, 80, 90, 50, 60])]
+    ordered = sort_desc(ten, "value", "id").select("sort_pos", "id")
+    assert ordered.collect() == list(enumerate([40, 20, 70, 30, 10, 0, 80, 90, 50, 60]))
 
 
 def test_chunks_are_sorted_apart(ten):

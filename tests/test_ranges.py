@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.search import count_cuts_below
 from quayside.operators.selection import Positions
-from quayside.settings import RANGE_MAX_ROWS
+from quayside.settings import TASK_MAX_ROWS
 from tests.support import column, configured, plan
 
 RNG = random.Random(7)
@@ -21,7 +21,7 @@ ROWS = [
 
 @pytest.fixture(params=[1, 4, 40, 1_000], ids=lambda size: f"ranges_of_{size}")
 def table(spark, request):
-    with configured(spark, {RANGE_MAX_ROWS.key: request.param}):
+    with configured(spark, {TASK_MAX_ROWS.key: request.param}):
         yield spark.createDataFrame(ROWS, "id bigint, grp string, amount bigint").checkpoint()
 
 
@@ -83,7 +83,7 @@ def test_with_history(table, by, length):
 
 def test_a_hot_group_of_equal_values_is_spread_evenly(spark):
     skewed = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id % 100) AS grp", "1 AS amount")
-    with configured(spark, {RANGE_MAX_ROWS.key: 3_000}):
+    with configured(spark, {TASK_MAX_ROWS.key: 3_000}):
         ranked = RangedWindow(skewed, ["amount", "id"], ["grp"]).ranked("amount", "standing")
     loads = Counter(tuple(row) for row in ranked.select(F.spark_partition_id(), "standing.rank").collect())
     assert {rank for _, rank in loads} == {1}

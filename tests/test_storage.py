@@ -4,13 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quayside.settings import BROADCAST_MAX_BYTES
 from quayside.sources import versioned
 from quayside.sources.archive import unpack
 from quayside.sources.storage import LISTING_TASKS, one_listing_task_per_core
 from quayside.sources.versioned import VersionedTable, publish, read_published
-from quayside.workspace import local_folder, lookup_table, staged
-from tests.support import column, configured, plan, rows
+from quayside.workspace import local_folder, staged
+from tests.support import column, configured, rows
 
 
 def test_a_rerun_supersedes_and_removes_nothing(spark, tmp_path):
@@ -41,13 +40,13 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
     assert column(table.read(), "id", "id") == [0, 1]
 
 
-def test_upserts_are_folded_into_a_full_version_now_and_then(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_DELTAS", 2)
+def test_upserts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 2)
     table = VersionedTable(spark, str(tmp_path), key=["id"])
-    for batch_id in (0, 1, 2, 3, 3, 4):
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
         table.upsert(spark.range(batch_id, batch_id + 2).withColumn("batch", F.lit(batch_id)), batch_id)
-    assert rows(table.read(), "id") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert [(version.number, version.kind) for version in table.versions()] == [(3, "full"), (4, "delta")]
+        assert rows(table.read(), "id") == [(key, min(key, batch_id)) for key in range(batch_id + 2)]
+    assert [(version.since, version.number) for version in table.versions()] == [(6, 6), (4, 5), (0, 3)]
 
 
 def test_unpacking_writes_the_exact_bytes(spark, tmp_path):
@@ -69,13 +68,6 @@ def test_a_cluster_never_gets_a_local_scratch_folder(master):
         local_folder(master)
 
 
-@pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (10_000, False)])
-def test_only_a_table_that_measures_small_is_broadcast(spark, text_length, is_broadcast):
-    with configured(spark, {BROADCAST_MAX_BYTES.key: 5_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        lookup = lookup_table(spark.range(3).withColumn("text", F.repeat(F.lit("x"), text_length)))
-        assert ("BroadcastExchange" in plan(spark.range(9).join(lookup, "id"))) == is_broadcast
-
-
 def test_the_listing_setting_is_put_back_and_never_overrides_the_users(spark):
     with one_listing_task_per_core(spark):
         assert int(spark.conf.get(LISTING_TASKS)) == spark.sparkContext.defaultParallelism
