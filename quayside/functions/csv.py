@@ -88,26 +88,25 @@ def missing_to_null(field: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Co
     return F.when(~is_missing_token(field, tokens), field)
 
 
+def looks_like(field: Column, *data_types: str) -> Column:
+    """Whether the whole field has the form of one of the types."""
+    patterns = "|".join(TYPE_PATTERNS[data_type] for data_type in data_types)
+    return F.regexp_like(field, F.lit(rf"\A(?:{patterns})\z"))
+
+
 def typed(field: Column, data_type: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The field as a string, bigint, double or boolean; null if it is missing or doesn't fit."""
     if data_type == "string":
         return missing_to_null(field, tokens)
-    if data_type not in TYPE_PATTERNS:
-        raise ValueError(f"A CSV column is string or one of {', '.join(TYPE_PATTERNS)}, not {data_type!r}.")
-    return F.when(_looks_like(field, data_type), field.try_cast(data_type))
+    return F.when(looks_like(field, data_type), field.try_cast(data_type))
 
 
 def narrowest_type(field: Column) -> Column:
     """The name of the narrowest type that the field fits; null if it is missing."""
     return (
         F.when(F.isnull(missing_to_null(field)), None)
-        .when(~_looks_like(field, "double", "boolean"), "string")
+        .when(~looks_like(field, "double", "boolean"), "string")
         .when(F.isnotnull(typed(field, "bigint")), "bigint")
-        .when(_looks_like(field, "boolean"), "boolean")
+        .when(looks_like(field, "boolean"), "boolean")
         .otherwise("double")
     )
-
-
-def _looks_like(field: Column, *data_types: str) -> Column:
-    patterns = "|".join(TYPE_PATTERNS[data_type] for data_type in data_types)
-    return F.regexp_like(field, F.lit(rf"\A(?:{patterns})\z"))

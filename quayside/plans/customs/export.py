@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID
 from quayside.plans.customs.deliveries import DELIVERY_COLUMNS
+from quayside.settings import LISTING_TASKS, at_most_one_per_core, configured
 from quayside.sources.csv_pieces import read_pieces, scan_files
 from quayside.sources.csv_reader import CsvLayout, read_records
 from quayside.sources.csv_writer import publish_csv
-from quayside.sources.storage import one_listing_task_per_core
 
 OTHER = "OTHER"
 
@@ -23,7 +23,8 @@ def run_export(records: DataFrame, output: str) -> DataFrame:
     """
     folder = F.when(F.col(ORIGIN).rlike(r"\A[A-Z]{3}\z"), F.col(ORIGIN)).otherwise(OTHER)
     written = publish_csv(records.withColumn("folder", folder), output, partition_by="folder")
-    with one_listing_task_per_core(records.sparkSession):
-        pieces = read_pieces(scan_files(records.sparkSession.read, written))
+    spark = records.sparkSession
+    with configured(spark, at_most_one_per_core(spark, LISTING_TASKS)):
+        pieces = read_pieces(scan_files(spark.read, written))
     in_folder = F.regexp_extract("file_path", r"/folder=([A-Z]+)/[^/]*$", 1)
     return read_records(pieces.withColumn("folder", in_folder), EXPORT_LAYOUT, leading=["folder"])

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    # Has an effect only where Python starts the JVM itself, whose heap all local tasks then share.
+    "spark.driver.memory": "4g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A job's plans compile to more classes than the default of 100, and one that is dropped starts cold again.

@@ -1,11 +1,16 @@
 """Size limits that a cluster can change through the Spark session's configuration."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 MIB = 1024 * 1024
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -25,5 +30,26 @@ TASK_MAX_ROWS = Setting("spark.quayside.task.maxRows", 4_000_000)
 # A computed lookup table is broadcast up to this measured size and joined by shuffle beyond it.
 BROADCAST_MAX_BYTES = Setting("spark.quayside.broadcast.maxBytes", 32 * MIB)
 
-# A CSV file above this size is cut into pieces of about this size, which are read in parallel.
+# A CSV file up to this size is one piece. A larger one is read in parallel, in pieces of a quarter of this size.
 CSV_PIECE_BYTES = Setting("spark.quayside.csv.pieceBytes", 8 * MIB)
+
+
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give the session's settings other `values` for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def at_most_one_per_core(spark: SparkSession, *keys: str) -> dict[str, int]:
+    """Lowered values for settings that count tasks, where starting a task costs more than the task's work."""
+    return {key: min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism) for key in keys}

@@ -10,6 +10,7 @@ if it began outside or inside quotes (Ge et al., "Speculative Distributed CSV Da
 """
 
 import codecs
+import math
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from quayside.workspace import checkpointed
 
 LATIN_1 = "ISO-8859-1"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-MAX_PIECES_PER_TASK = 16
+MAX_PIECES_PER_TASK = 64
+TELLING_LINES = 100
 
 # Python's canonical names of the supported encodings, and Spark's names for them.
 _CHARSETS = {"iso8859-1": LATIN_1, "utf-8": "UTF-8", "ascii": "US-ASCII"}
@@ -107,7 +109,7 @@ def _pieces(files: DataFrame, encoding: str) -> DataFrame:
 def _record_spans(files: DataFrame, n_bytes: int, encoding: str) -> DataFrame:
     """Cut files into spans from `start` to `stop` that hold whole records, each with its file's `header`."""
     spark = files.sparkSession
-    block_bytes = CSV_PIECE_BYTES.get(spark)
+    block_bytes = math.ceil(CSV_PIECE_BYTES.get(spark) / 4)
     n_blocks = n_bytes // block_bytes + 1
     n_tasks = max(min(n_blocks, spark.sparkContext.defaultParallelism), n_blocks // MAX_PIECES_PER_TASK)
     # A file's blocks are dealt out to the tasks in turn, which is even and the same on every attempt.
@@ -141,10 +143,35 @@ def _record_starts(blocks: DataFrame) -> DataFrame:
     it was entered in. So a block begins inside quotes if, counting from the last one that settled the state,
     an odd number of blocks leave quotes open when entered from outside.
     """
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    since_settled = Window.partitionBy("file_path", "n_settled").orderBy("block")
+    return (
+        _quote_effects(blocks)
+        .withColumn("n_settled", F.count_if(F.expr("opens = stays_open")).over(in_file))
+        .withColumn("ends_inside", F.count_if("opens").over(since_settled) % 2 == 1)
+        .withColumn("skip", F.when(F.lag("ends_inside").over(in_file), F.col("rest_of_record")).otherwise(0))
+        .where("skip < length AND (has_text OR offset + length = size)")
+        .selectExpr("file_path", "size", "read_until", "offset + skip AS start")
+    )
+
+
+def _quote_effects(blocks: DataFrame) -> DataFrame:
+    """What each block does to the state of being inside quotes, for either state that it may begin in.
+
+    From outside, it `opens` quotes or not. From inside, it `stays_open` or not, and its first
+    `rest_of_record` bytes belong to the record that was under way.
+    """
+
+    def from_inside(text: Column) -> Column:
+        return F.concat(F.lit('"'), text)
+
+    # If a block's last lines end the same way from either state, as they mostly do, the others don't matter.
+    text, telling = F.col("text"), F.col("telling")
+    tail = F.substring_index(text, "\n", -TELLING_LINES)
+    tail_tells = ends_inside_quotes(tail) == ends_inside_quotes(from_inside(tail))
     # Latin-1 has one character per byte, so lengths are offsets whatever the file's own encoding is.
-    text = F.col("text")
-    from_inside = F.concat(F.lit('"'), text)
-    summary = blocks.withColumn("text", F.decode("content", LATIN_1)).select(
+    decoded = blocks.withColumn("text", F.decode("content", LATIN_1))
+    return decoded.withColumn("telling", F.when(tail_tells, tail).otherwise(text)).select(
         "file_path",
         "size",
         "read_until",
@@ -152,16 +179,7 @@ def _record_starts(blocks: DataFrame) -> DataFrame:
         F.col("start").alias("block"),
         F.length("content").alias("length"),
         text.rlike(r"[^\r\n]|\r(?!\n)").alias("has_text"),
-        ends_inside_quotes(text).alias("opens"),
-        ends_inside_quotes(from_inside).alias("stays_open"),
-        (F.length(first_record(from_inside)) - 1).alias("rest_of_record"),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    since_settled = Window.partitionBy("file_path", "n_settled").orderBy("block")
-    return (
-        summary.withColumn("n_settled", F.count_if(F.expr("opens = stays_open")).over(in_file))
-        .withColumn("ends_inside", F.count_if("opens").over(since_settled) % 2 == 1)
-        .withColumn("skip", F.when(F.lag("ends_inside").over(in_file), F.col("rest_of_record")).otherwise(0))
-        .where("skip < length AND (has_text OR offset + length = size)")
-        .selectExpr("file_path", "size", "read_until", "offset + skip AS start")
+        ends_inside_quotes(telling).alias("opens"),
+        ends_inside_quotes(from_inside(telling)).alias("stays_open"),
+        (F.length(first_record(from_inside(text))) - 1).alias("rest_of_record"),
     )

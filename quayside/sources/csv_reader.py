@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.csv import MISSING_TOKENS, missing_to_null, split_fields, typed
+from quayside.functions.csv import (
+    MISSING_TOKENS,
+    TYPE_PATTERNS,
+    is_missing_token,
+    looks_like,
+    missing_to_null,
+    split_fields,
+    typed,
+)
 from quayside.functions.values import literal_array
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.relational import filter_computed
@@ -52,14 +60,20 @@ class CsvLayout:
     others: str | None = None
     missing_tokens: Sequence[str] = MISSING_TOKENS
 
+    def __post_init__(self) -> None:
+        unknown = set(self.columns.values()) - {"string", *TYPE_PATTERNS}
+        if unknown:
+            raise ValueError(f"A CSV column is string or one of {', '.join(TYPE_PATTERNS)}, not {min(unknown)}.")
+
     def locate(self, pieces: DataFrame) -> DataFrame:
-        """Add `slots`, each column's index in the piece's header, and the `file_fault`, if there is one."""
+        """Read each piece's header: add each column's index in `slots`, the `other_names` and any `file_fault`."""
         header = F.col("header")
         names = literal_array(list(self.columns), "string")
         lacking = F.array_except(literal_array(self.required, "string"), header)
         return pieces.withColumns(
             {
                 "slots": F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1),
+                "other_names": F.array_except(header, names),
                 "file_fault": F.when(F.isnull(header), EMPTY).when(F.size(lacking) > 0, MISSING_COLUMN),
             }
         )
@@ -70,8 +84,8 @@ class CsvLayout:
         for name in self.required:
             if self.columns[name] != "string":
                 field = self._field(fields, name)
-                is_present = F.isnotnull(missing_to_null(field, self.missing_tokens))
-                fault = fault.when(F.isnull(typed(field, self.columns[name])) & is_present, BAD_VALUE)
+                is_usable = looks_like(field, self.columns[name]) | is_missing_token(field, self.missing_tokens)
+                fault = fault.when(~is_usable, BAD_VALUE)
         return fault
 
     def values(self, fields: Column) -> list[Column]:
@@ -100,22 +114,24 @@ class CsvLayout:
             field = F.try_element_at(fields, F.array_position("header", name).cast("int"))
             return missing_to_null(field, self.missing_tokens)
 
-        names = F.array_except("header", literal_array(list(self.columns), "string"))
-        return F.map_from_arrays(names, F.transform(names, text))
+        return F.map_from_arrays("other_names", F.transform("other_names", text))
 
 
 def read_records(pieces: DataFrame, layout: CsvLayout, leading: Sequence[str] = ("file_id",)) -> DataFrame:
     """The kept records, unnumbered, after their pieces' columns `leading`: one pass and no shuffle."""
-    records = layout.locate(pieces).selectExpr(
-        *leading, "header", "slots", "explode(if(file_fault IS NULL, records, NULL)) AS record"
-    )
+    records = layout.locate(pieces).selectExpr("*", "explode(if(file_fault IS NULL, records, NULL)) AS record")
     split = records.withColumn("fields", split_fields(F.col("record")))
     return _typed_records(filter_computed(split, F.isnull(layout.record_fault(F.col("fields")))), layout, leading)
 
 
 def screen(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
     """Judge every record and store a verdict per piece: its `file_fault`, `n_kept` and `rejected` records."""
-    faults = F.transform(F.transform("records", split_fields), layout.record_fault)
+
+    def fault(record: Column) -> Column:
+        # The array of one gives the fields a name: they are split once, and never held for a whole piece.
+        return F.get(F.transform(F.array(split_fields(record)), layout.record_fault), 0)
+
+    faults = F.transform("records", fault)
     judged = "transform(faults, (reason, index) -> struct(index, reason, records[index] AS record))"
     return checkpointed(
         layout.locate(pieces)
@@ -172,7 +188,7 @@ def numbered_records(kept: DataFrame, layout: CsvLayout, name: str = "row_id") -
     """The typed records of `kept_pieces`, led by their place `name` and their `file_id`."""
     records = (
         layout.locate(kept)
-        .selectExpr("file_id", "header", "slots", "start", "posexplode_outer(records) AS (index, record)")
+        .selectExpr("*", "posexplode_outer(records) AS (index, record)")
         .withColumns({name: F.expr("start + index"), "fields": split_fields(F.col("record"))})
     )
     return _typed_records(records, layout, [name, "file_id"])

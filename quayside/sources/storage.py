@@ -8,32 +8,16 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _HADOOP_S3 = "^s3a:"
 _ARROW_S3 = "s3:"
 
 
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Left to its default, Spark lists each path in a task of its own, which costs far more than the listing."""
-    if spark.conf.get(LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(LISTING_TASKS)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path, filesystem = _hadoop_path(spark, path)
     return filesystem.exists(hadoop_path)

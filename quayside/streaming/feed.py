@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayside.sources.storage import one_listing_task_per_core
+from quayside.settings import LISTING_TASKS, SHUFFLE_PARTITIONS, at_most_one_per_core, configured
 from quayside.sources.versioned import VersionedTable
 
 
@@ -22,6 +22,7 @@ class Feed:
     writer: DataStreamWriter
     output: str
     read: Callable[[], DataFrame]
+    has_state: bool = False
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Look for new input at every `interval` until the query is stopped."""
@@ -33,8 +34,10 @@ class Feed:
         return self.read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        # A stream keeps the settings that it was started with.
-        with one_listing_task_per_core(self.spark):
+        # A stream keeps the settings that it starts with. Every batch would otherwise list each new file in a
+        # task of its own, and commit a state store for each shuffle partition, even an empty one.
+        task_counts = [LISTING_TASKS, SHUFFLE_PARTITIONS] if self.has_state else [LISTING_TASKS]
+        with configured(self.spark, at_most_one_per_core(self.spark, *task_counts)):
             return self.writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger).start()
 
 
@@ -42,4 +45,4 @@ def upsert_feed(aggregate: DataFrame, output: str, name: str, key: Sequence[str]
     """Keep the table `name` equal to a streaming aggregate, writing only the groups that a batch changes."""
     table = VersionedTable(aggregate.sparkSession, f"{output}/{name}", key, aggregate.schema)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return Feed(aggregate.sparkSession, writer, output, table.read)
+    return Feed(aggregate.sparkSession, writer, output, table.read, has_state=True)

@@ -53,7 +53,7 @@ def progress_feed(readings: DataFrame, output: str) -> Feed:
         changed = tallies.upsert(batch, batch_id)
         runs.upsert(_progress(_of_runs_in(changed, tallies.read(), spread_by="word")), batch_id)
 
-    return Feed(spark, words.writeStream.outputMode("update").foreachBatch(update), output, runs.read)
+    return Feed(spark, words.writeStream.outputMode("update").foreachBatch(update), output, runs.read, has_state=True)
 
 
 def _of_runs_in(batch: DataFrame, stored: DataFrame, spread_by: str = "run_id") -> DataFrame:

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from quayside.session import build_session
-from quayside.settings import BROADCAST_MAX_BYTES, CSV_PIECE_BYTES, TASK_MAX_ROWS
+from quayside.settings import BROADCAST_MAX_BYTES, CSV_PIECE_BYTES, TASK_MAX_ROWS, configured
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import configured
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +14,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -13,18 +13,6 @@ from quayside.queries import catalog
 DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-@contextlib.contextmanager
-def configured(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def sql_of(name):
     """The DuckDB statement of a query, or None if it has none."""
     return getattr(importlib.import_module(f"{catalog()[name].__module__}_sql"), name.upper(), None)

@@ -11,12 +11,12 @@ import pytest
 from quayside.functions.csv import MISSING_TOKENS
 from quayside.plans.customs.deliveries import run_missing_value_cleanup, run_schema_inference
 from quayside.queries import deliveries
-from quayside.settings import CSV_PIECE_BYTES
+from quayside.settings import CSV_PIECE_BYTES, configured
 from quayside.sources.csv_pieces import read_leading_pieces, read_pieces, scan_files
 from quayside.sources.csv_reader import CsvLayout, csv_scan, load_csv
 from quayside.sources.versioned import read_published
 from tests.awkward_tables import csv_line
-from tests.support import column, configured, rows
+from tests.support import column, rows
 
 ABC = CsvLayout(dict.fromkeys("abc", "string"), missing_tokens=())
 
@@ -43,9 +43,9 @@ def random_csv(seed, n_records):
     return "\n\r\n" * seed + "".join(line + rng.choice(["\n", "\r\n"]) for line in ["a,b,c", *lines]) + "last,,"
 
 
-@pytest.mark.parametrize("piece_bytes", [3, 17, 200, 10**6])
+@pytest.mark.parametrize("piece_bytes", [12, 68, 800, 3_600, 10**6])
 def test_any_cutting_of_a_file_gives_the_same_records(spark, tmp_path, piece_bytes):
-    texts = {f"part_{seed}.csv": random_csv(seed, 120) for seed in range(3)}
+    texts = {f"part_{seed}.csv": random_csv(seed, 150) for seed in range(3)}
     with configured(spark, {CSV_PIECE_BYTES.key: piece_bytes}):
         records = load_csv(spark, write(tmp_path, texts), ABC).records
         expected = [(seed, *record) for seed, text in enumerate(texts.values()) for record in parsed(text)[1:]]

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import Lookup
-from quayside.settings import BROADCAST_MAX_BYTES, TASK_MAX_ROWS
-from tests.support import configured, rows
+from quayside.settings import BROADCAST_MAX_BYTES, TASK_MAX_ROWS, configured
+from tests.support import rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 

@@ -19,7 +19,8 @@ from quayside.operators.ordering import head_n, row_ordinal, row_slice, sort_des
 from quayside.operators.profile import column_profile
 from quayside.operators.quantiles import exact_medians, exact_quantiles
 from quayside.operators.relational import filter_eq, latest_per_key, project_columns, union_all
-from tests.support import column, configured, rows
+from quayside.settings import configured
+from tests.support import column, rows
 
 
 @pytest.fixture(scope="module", params=[None, math.nan], ids=["null", "nan"])

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from quayside.queries import catalog
-from tests.support import configured, plan
+from quayside.settings import configured
+from tests.support import plan
 
 
 @pytest.fixture

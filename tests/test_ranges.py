@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.search import count_cuts_below
 from quayside.operators.selection import Positions
-from quayside.settings import TASK_MAX_ROWS
-from tests.support import column, configured, plan
+from quayside.settings import TASK_MAX_ROWS, configured
+from tests.support import column, plan
 
 RNG = random.Random(7)
 ROWS = [

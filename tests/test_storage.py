@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quayside.settings import LISTING_TASKS, at_most_one_per_core, configured
 from quayside.sources import versioned
 from quayside.sources.archive import unpack
-from quayside.sources.storage import LISTING_TASKS, one_listing_task_per_core
 from quayside.sources.versioned import VersionedTable, publish, read_published
 from quayside.workspace import local_folder, staged
-from tests.support import column, configured, rows
+from tests.support import column, rows
 
 
 def test_a_rerun_supersedes_and_removes_nothing(spark, tmp_path):
@@ -68,9 +68,9 @@ def test_a_cluster_never_gets_a_local_scratch_folder(master):
         local_folder(master)
 
 
-def test_the_listing_setting_is_put_back_and_never_overrides_the_users(spark):
-    with one_listing_task_per_core(spark):
+def test_task_counts_are_only_lowered_and_are_put_back(spark):
+    with configured(spark, at_most_one_per_core(spark, LISTING_TASKS)):
+        with configured(spark, {LISTING_TASKS: 1}):
+            assert at_most_one_per_core(spark, LISTING_TASKS) == {LISTING_TASKS: 1}
         assert int(spark.conf.get(LISTING_TASKS)) == spark.sparkContext.defaultParallelism
     assert spark.conf.get(LISTING_TASKS, None) is None
-    with configured(spark, {LISTING_TASKS: 77}), one_listing_task_per_core(spark):
-        assert spark.conf.get(LISTING_TASKS) == "77"

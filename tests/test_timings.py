@@ -10,8 +10,9 @@ from quayside.operators.text import extract_numbers
 from quayside.plans.runs.log_format import DURATION_MESSAGE, DURATION_PATTERN, render_log
 from quayside.plans.runs.timings import run_timings, timing_table
 from quayside.queries import runs
+from quayside.settings import configured
 from quayside.sources.versioned import read_published
-from tests.support import assert_matches_sql, assert_same_rows, column, configured, rows, sql_of
+from tests.support import assert_matches_sql, assert_same_rows, column, rows, sql_of
 
 SOUND = render_log(0.69, {"sequential": [1.4150, 0.0275, 0.0588], "parallel": [0.0939, 0.0030, 0.3165]}, 2.7)
 BROKEN = {
