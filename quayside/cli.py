@@ -107,7 +107,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a table up to date with what has arrived since the last time."""
     if args.feed in TABLE_FEEDS:
         table, make_feed = TABLE_FEEDS[args.feed]
-        feed = make_feed(table.read_stream(spark, args.source), args.output)
+        options = {"origin": args.origin} if make_feed is origin_feed else {}
+        feed = make_feed(table.read_stream(spark, args.source), args.output, **options)
     else:
         feed = delivery_feed(spark, args.source, args.output)
     if args.every is None:
@@ -139,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
         add(job, "input", "output")
     for job in (export, merge, refresh, assemble):
         add(job, "tables", "output")
-    add(stream, "feed", "source", "output", "--every")
+    add(stream, "feed", "source", "output", "--origin", "--every")
     add(query, "name", "tables", "--output")
     commands.add_parser("list", help="Print the named queries.")
     return parser

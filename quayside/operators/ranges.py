@@ -8,6 +8,13 @@ hold, what they add up to, how they end) completes it. If no group outgrows a ra
 The cuts are constants in the plan, so a task that is run again puts every row in the same range. They
 decide only how evenly the work is spread: any cuts give the same result. A cut passes through one group,
 so there are at most two summaries per range, which is what makes them safe to broadcast.
+
+While the work is under way, rows carry these columns:
+
+- `_key`: the group and order columns as one struct, which is compared with the cuts.
+- `_range`: the number of cuts below the key, and so the row's partition.
+- `_span`: a number for the row's group if that group spans a cut.
+- `_others`: what the other ranges of such a group hold; null for a group that lies in one range.
 """
 
 import json
@@ -21,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.values import ColumnOrName, literal_array, quoted
-from quayside.operators.relational import filter_computed
 from quayside.operators.search import as_cut, count_cuts_below, cut_array
 from quayside.settings import TASK_MAX_ROWS, TASK_MIN_ROWS
 
@@ -130,7 +136,7 @@ class RangedWindow:
         backwards = f"PARTITION BY _range, _span ORDER BY {' DESC, '.join(self._order_by)} DESC"
         earlier = f"flatten(collect_list(ending) OVER (PARTITION BY _span ORDER BY _range {trailing}))"
         inherited = (
-            filter_computed(self._rows, F.col("_span") != _UNCUT)
+            self._rows.where(f"_span <> {_UNCUT}")
             .selectExpr("_span", "_range", f"{entry} AS entry", f"row_number() OVER ({backwards}) AS age")
             .where(f"age <= {length}")
             .groupBy("_span", "_range")
@@ -153,8 +159,8 @@ class RangedWindow:
         if n_ranges <= 1:
             return []
         n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS, self.n_rows)
-        keys = self._with_key(df.sample(n_samples / self.n_rows, seed=0)).orderBy("_key").limit(2 * n_samples)
-        sample = [cut for [cut] in keys.select(as_cut("_key")).collect()]
+        keys = self._with_key(df.sample(n_samples / self.n_rows, seed=0)).select("_key")
+        sample = [cut for [cut] in keys.repartition(1).sortWithinPartitions("_key").select(as_cut("_key")).collect()]
         group_sizes = Counter(_leading(cut, len(self._by)) for cut in sample)
         if all(size * n_ranges <= len(sample) for size in group_sizes.values()):
             return []
@@ -200,8 +206,8 @@ class RangedWindow:
         sums = _sums(self._rows, "_span", amount)
         if wanted is None:
             return rows.join(F.broadcast(sums), ["_span", "_range"], "left")
-        judged = F.broadcast(sums.withColumn("_wanted", F.isnull("_others") | wanted))
-        return rows.join(judged, ["_span", "_range"], "left").where("_wanted IS NOT FALSE")
+        marked = sums.withColumn("_wanted", F.isnull("_others") | wanted)
+        return rows.join(F.broadcast(marked), ["_span", "_range"], "left").where("_wanted IS NOT FALSE")
 
     def _over(self, frame: str = "", order_by: Sequence[str] = ()) -> str:
         """The window of a group's rows in one range; `frame` is a frame or the name of one."""

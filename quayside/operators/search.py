@@ -31,15 +31,18 @@ def count_cuts_below(df: DataFrame, key: str, cuts: Sequence[str], name: str) ->
     """Add `name`: how many of the ascending `cuts` lie strictly below the row's `key`.
 
     Each step of the search settles one bit of the answer and is a projection of its own, so the search
-    stays in generated code and that code grows only with the logarithm of the number of cuts. A filter on
-    `name` would undo that by inlining the steps into each other; use `filter_computed` for it.
+    stays in generated code and that code grows only with the logarithm of the number of cuts.
     """
+    if not cuts:
+        return df.withColumn(name, F.lit(0))
     key_type = df.schema[key].dataType
-    row_key, settled = F.col(key), F.col(name)
-    if_above, otherwise = F.expr(f"2 * {name} + 1"), F.expr(f"2 * {name}")
-    searched = df.withColumn(name, F.lit(0))
+    row_key, settled = F.col(key), F.col("_settled")
+    if_above, otherwise = F.expr("2 * _settled + 1"), F.expr("2 * _settled")
+    searched = df.withColumn("_settled", F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
         probe = F.get(cut_array(cuts[step - 1 :: 2 * step], key_type), settled)
-        searched = searched.withColumn(name, F.call_function("if", row_key > probe, if_above, otherwise))
-    return searched
+        searched = searched.withColumn("_settled", F.call_function("if", row_key > probe, if_above, otherwise))
+    # To trace a join key or a filter back to the scan, the optimizer would inline each step into the next,
+    # which triples the expression every time. It doesn't look behind a generator.
+    return searched.withColumn(name, F.explode(F.array(settled))).drop("_settled")

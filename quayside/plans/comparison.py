@@ -37,13 +37,12 @@ def run_comparison(
     """
     check_chunk_count(n_chunks)
     started = time.perf_counter()
-    loaded = load_for_report(spark, input_path, limit)
-    publish(loaded.quarantine, f"{output}/quarantine")
+    records = load_for_report(spark, input_path, output, limit)
     read_seconds = time.perf_counter() - started
 
     measured = {
-        "sequential": _measure(Analysis(loaded.records, f"{output}/sequential", origin)),
-        "parallel": _measure(Analysis(loaded.records, f"{output}/parallel", origin).in_chunks(n_chunks)),
+        "sequential": _measure(Analysis(records, f"{output}/sequential", origin)),
+        "parallel": _measure(Analysis(records, f"{output}/parallel", origin).in_chunks(n_chunks)),
     }
     durations = {phase: [task.seconds for task in tasks] for phase, tasks in measured.items()}
     log = log_format.render_log(read_seconds, durations, time.perf_counter() - started)

@@ -5,15 +5,16 @@ and the order of arrival don't matter.
 """
 
 import datetime
+from collections.abc import Sequence
 from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.values import nan_to_null
+from quayside.functions.values import literal_array, nan_to_null
 from quayside.operators.lookup import Lookup
-from quayside.operators.relational import latest_per_key
+from quayside.operators.relational import filter_eq, latest_per_key
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID, VALUE
 from quayside.sources.versioned import VersionedTable, publish
 from quayside.workspace import checkpointed, concurrently
@@ -88,8 +89,9 @@ def run_mean_refresh(records: DataFrame, amendments: DataFrame, output: str) ->
 
     pending = [month for month in due if stored_folder(month) is None]
     if pending:
-        spans = checkpointed(_sums_by_lifetime(records, usable))
-        concurrently(spark, *[partial(tables[m].replace, _means_as_of(spans, m), due[m]) for m in pending])
+        means = checkpointed(_means_as_of(_sums_by_lifetime(records, usable), pending))
+        stores = [partial(tables[m].replace, filter_eq(means, "month_start", m), version=due[m]) for m in pending]
+        concurrently(spark, *stores)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(*map(stored_folder, due))
 
 
@@ -117,9 +119,9 @@ def _sums_by_lifetime(records: DataFrame, amendments: DataFrame) -> DataFrame:
     )
 
 
-def _means_as_of(spans: DataFrame, month: datetime.date) -> DataFrame:
+def _means_as_of(spans: DataFrame, months: Sequence[datetime.date]) -> DataFrame:
     return (
-        spans.withColumn("month_start", F.lit(month))
+        spans.withColumn("month_start", F.explode(literal_array(months, "date")))
         .where("(since > month_start OR until <= month_start) IS NOT TRUE")
         .groupBy("month_start", ORIGIN)
         .agg(

@@ -13,18 +13,9 @@ from quayside.operators.ordering import row_ordinal
 from quayside.operators.relational import union_all
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID, ROW_ID, VALUE
 from quayside.sources.archive import archive_pieces
+from quayside.sources.csv_layout import BAD_VALUE, EMPTY, SURPLUS_FIELDS, CsvLayout
 from quayside.sources.csv_pieces import read_pieces, scan_files
-from quayside.sources.csv_reader import (
-    BAD_VALUE,
-    EMPTY,
-    SURPLUS_FIELDS,
-    CsvLayout,
-    kept_pieces,
-    load_csv,
-    numbered_records,
-    read_records,
-    screen,
-)
+from quayside.sources.csv_reader import kept_pieces, load_csv, numbered_records, read_records, screen
 from quayside.sources.csv_schema import as_columns, infer_types, missing_token_counts, text_types
 from quayside.sources.versioned import publish
 from quayside.workspace import checkpointed, concurrently
@@ -52,9 +43,14 @@ def delivery_layout(names: Sequence[str] = tuple(DELIVERY_COLUMNS), others: str
     return CsvLayout(columns, required=(ORIGIN, VALUE), others=others)
 
 
-def run_load(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Publish the deliveries as one typed table, `records`, and what can't be used as `quarantine`."""
-    loaded = load_csv(spark, input_path, delivery_layout())
+def run_load(
+    spark: SparkSession, input_path: str, output: str, limit: int | None = None, others: str | None = None
+) -> DataFrame:
+    """Publish the deliveries as one typed table, `records`, and what can't be used as `quarantine`.
+
+    `limit` takes only the first records. Unusual columns are dropped, or kept in a map named `others`.
+    """
+    loaded = load_csv(spark, input_path, delivery_layout(others=others), limit)
     records, _ = concurrently(
         spark,
         partial(publish, loaded.records, f"{output}/records"),

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID
 from quayside.plans.customs.deliveries import DELIVERY_COLUMNS
 from quayside.settings import LISTING_TASKS, at_most_one_per_core, configured
+from quayside.sources.csv_layout import CsvLayout
 from quayside.sources.csv_pieces import read_pieces, scan_files
-from quayside.sources.csv_reader import CsvLayout, read_records
+from quayside.sources.csv_reader import read_records
 from quayside.sources.csv_writer import publish_csv
 
 OTHER = "OTHER"

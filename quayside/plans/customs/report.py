@@ -5,7 +5,6 @@ whole input. The chunked one answers them per batch of consecutive records and m
 the same matches and the same order, but an unweighted mean of the batches' means.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,9 @@ from quayside.operators.chunks import CHUNK, check_chunk_count, chunk_of, mean_o
 from quayside.operators.ordering import row_ordinal, sort_desc
 from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, ROW_ID, VALUE
-from quayside.plans.customs.deliveries import delivery_layout
-from quayside.sources.csv_reader import CsvLoad, load_csv
+from quayside.plans.customs.deliveries import run_load
 from quayside.sources.versioned import publish
-from quayside.workspace import checkpointed, concurrently, staged
+from quayside.workspace import checkpointed, concurrently
 
 
 def origin_matches(records: DataFrame, origin: str, position: str) -> DataFrame:
@@ -60,10 +58,9 @@ class Analysis(NamedTuple):
         return publish(sort_desc(self.records, VALUE, ROW_ID), f"{self.output}/sorted")
 
 
-def load_for_report(spark: SparkSession, input_path: str, limit: int | None) -> CsvLoad:
+def load_for_report(spark: SparkSession, input_path: str, output: str, limit: int | None) -> DataFrame:
     """Parse the deliveries once for all tasks. Columns beyond the usual ones go into the map `other_fields`."""
-    loaded = load_csv(spark, input_path, delivery_layout(others="other_fields"), limit)
-    return CsvLoad(staged(loaded.records), loaded.quarantine)
+    return run_load(spark, input_path, output, limit, others="other_fields")
 
 
 def run_report(
@@ -74,19 +71,17 @@ def run_report(
     limit: int | None = None,
     n_chunks: int | None = None,
 ) -> DataFrame:
-    """Publish `matches`, `means`, `sorted` and `quarantine` for a CSV file or folder, and return a summary.
+    """Load a CSV file or folder, publish the answers `matches`, `means` and `sorted`, and return a summary.
 
-    `limit` takes only the first records. With `n_chunks`, the analysis is the chunked one.
+    The load publishes `records` and `quarantine`. `limit` takes only the first records. With `n_chunks`,
+    the analysis is the chunked one.
     """
     if n_chunks is not None:
         check_chunk_count(n_chunks)
-    loaded = load_for_report(spark, input_path, limit)
-    analysis = Analysis(loaded.records, output, origin)
+    analysis = Analysis(load_for_report(spark, input_path, output, limit), output, origin)
     if n_chunks is not None:
         analysis = analysis.in_chunks(n_chunks)
-    set_aside = partial(publish, loaded.quarantine, f"{output}/quarantine")
-    *answers, _ = concurrently(spark, analysis.filter, analysis.aggregate, analysis.sort, set_aside)
-    return summarize(*answers)
+    return summarize(*concurrently(spark, analysis.filter, analysis.aggregate, analysis.sort))
 
 
 def summarize(matches: DataFrame, means: DataFrame, ordered: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Named queries. Each takes a session and a folder of the tables in `quayside.sources.tables`.
+"""Named queries. Each takes a session and `sf_dir`, a folder of the tables in `quayside.sources.tables`.
 
 Queries that run a job or a stream put its output in a new scratch folder and return what it wrote.
 

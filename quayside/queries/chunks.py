@@ -9,48 +9,48 @@ from quayside.plans.customs.columns import CHINA, DEFAULT_CHUNKS, EXTRACT_SIZES,
 from quayside.sources.tables import CUSTOMS_RECORDS
 
 
-def chunk_assign(spark: SparkSession, tables: str) -> DataFrame:
+def chunk_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's place in input order and its batch."""
-    return chunks.chunk_assign(CUSTOMS_RECORDS.read(spark, tables).select(RECORD_ID), DEFAULT_CHUNKS, RECORD_ID)
+    return chunks.chunk_assign(CUSTOMS_RECORDS.read(spark, sf_dir).select(RECORD_ID), DEFAULT_CHUNKS, RECORD_ID)
 
 
-def row_slice(spark: SparkSession, tables: str) -> DataFrame:
+def row_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole records of the second batch, taken as a range of places."""
-    records = CUSTOMS_RECORDS.read(spark, tables)
+    records = CUSTOMS_RECORDS.read(spark, sf_dir)
     chunk_size = records.count() // DEFAULT_CHUNKS
     return ordering.row_slice(records, chunk_size, 2 * chunk_size, RECORD_ID)
 
 
-def chunk_group_mean(spark: SparkSession, tables: str) -> DataFrame:
+def chunk_group_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean dutiable value per batch and origin, with the number of values behind it."""
-    return chunks.chunk_group_mean(_chunked(spark, tables), ORIGIN, VALUE)
+    return chunks.chunk_group_mean(_chunked(spark, sf_dir), ORIGIN, VALUE)
 
 
-def mean_of_chunk_means(spark: SparkSession, tables: str) -> DataFrame:
+def mean_of_chunk_means(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per origin, the unweighted mean of the batches' means: the chunked report's answer, not the true mean."""
-    return chunks.mean_of_chunk_means(_chunked(spark, tables), ORIGIN, VALUE)
+    return chunks.mean_of_chunk_means(_chunked(spark, sf_dir), ORIGIN, VALUE)
 
 
-def sort_within_chunks(spark: SparkSession, tables: str) -> DataFrame:
+def sort_within_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's place by dutiable value within its own batch."""
-    ordered = chunks.sort_within_chunks(_chunked(spark, tables), VALUE, RECORD_ID)
+    ordered = chunks.sort_within_chunks(_chunked(spark, sf_dir), VALUE, RECORD_ID)
     return ordered.select(RECORD_ID, chunks.CHUNK, "chunk_pos", ORIGIN, nan_to_null(VALUE).alias(VALUE))
 
 
-def chunk_profile(spark: SparkSession, tables: str) -> DataFrame:
+def chunk_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each batch's bounds, size, records from China, number of origins and range of values."""
-    return describe_chunks(_chunked(spark, tables), CHINA)
+    return describe_chunks(_chunked(spark, sf_dir), CHINA)
 
 
-def chunk_mean_bias(spark: SparkSession, tables: str) -> DataFrame:
+def chunk_mean_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each origin's mean of batch means is from its true mean, for 1 to 64 batches."""
-    return chunking_bias(CUSTOMS_RECORDS.read(spark, tables), chunk_counts=(1, 2, 4, 8, 16, 64))
+    return chunking_bias(CUSTOMS_RECORDS.read(spark, sf_dir), chunk_counts=(1, 2, 4, 8, 16, 64))
 
 
-def first_n_mean_bias(spark: SparkSession, tables: str) -> DataFrame:
+def first_n_mean_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each origin's mean in the first 100,000 and 1,000 records is from its mean in all."""
-    return extract_bias(CUSTOMS_RECORDS.read(spark, tables), EXTRACT_SIZES)
+    return extract_bias(CUSTOMS_RECORDS.read(spark, sf_dir), EXTRACT_SIZES)
 
 
-def _chunked(spark: SparkSession, tables: str) -> DataFrame:
-    return chunks.with_chunks(CUSTOMS_RECORDS.read(spark, tables), DEFAULT_CHUNKS, RECORD_ID)
+def _chunked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return chunks.with_chunks(CUSTOMS_RECORDS.read(spark, sf_dir), DEFAULT_CHUNKS, RECORD_ID)

@@ -12,57 +12,57 @@ from quayside.sources.tables import CUSTOMS_FILES, CUSTOMS_RECORDS
 from quayside.workspace import scratch_folder
 
 
-def customs_report(spark: SparkSession, tables: str) -> DataFrame:
+def customs_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole report from CSV: the first records from China, each origin's mean value, the highest values."""
-    return run_report(spark, _unpacked(spark, tables), scratch_folder(spark, "report"))
+    return run_report(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "report"))
 
 
-def customs_chunked_report(spark: SparkSession, tables: str) -> DataFrame:
+def customs_chunked_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole report from CSV, answered in four batches whose answers are merged."""
-    return run_report(spark, _unpacked(spark, tables), scratch_folder(spark, "report"), n_chunks=DEFAULT_CHUNKS)
+    return run_report(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "report"), n_chunks=DEFAULT_CHUNKS)
 
 
-def customs_comparison_run(spark: SparkSession, tables: str) -> DataFrame:
+def customs_comparison_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and measured seconds of each task of the plain and the chunked report."""
-    return run_comparison(spark, _unpacked(spark, tables), scratch_folder(spark, "comparison"))
+    return run_comparison(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "comparison"))
 
 
-def customs_csv_load(spark: SparkSession, tables: str) -> DataFrame:
+def customs_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The usable CSV records as one typed table, numbered in input order."""
-    return deliveries.run_load(spark, _unpacked(spark, tables), scratch_folder(spark, "load"))
+    return deliveries.run_load(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "load"))
 
 
-def customs_csv_validation(spark: SparkSession, tables: str) -> DataFrame:
+def customs_csv_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per file: whether its header will do, its malformed records, and the earlier file that it repeats."""
-    return deliveries.validate_deliveries(CUSTOMS_FILES.read(spark, tables))
+    return deliveries.validate_deliveries(CUSTOMS_FILES.read(spark, sf_dir))
 
 
-def csv_scan(spark: SparkSession, tables: str) -> DataFrame:
+def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records of all files with whatever columns their headers name, typed by inference."""
-    return csv_reader.csv_scan(spark, _unpacked(spark, tables))
+    return csv_reader.csv_scan(spark, _unpacked(spark, sf_dir))
 
 
-def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The narrowest type that fits each CSV column, with the counts behind the choice."""
-    return deliveries.run_schema_inference(spark, _unpacked(spark, tables), scratch_folder(spark, "inferred"))
+    return deliveries.run_schema_inference(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "inferred"))
 
 
-def csv_missing_values(spark: SparkSession, tables: str) -> DataFrame:
+def csv_missing_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each CSV column holds each spelling of a missing value."""
-    pieces = archive_pieces(CUSTOMS_FILES.read(spark, tables))
+    pieces = archive_pieces(CUSTOMS_FILES.read(spark, sf_dir))
     return deliveries.run_missing_value_cleanup(pieces, scratch_folder(spark, "cleaned"))
 
 
-def scan_first_n(spark: SparkSession, tables: str) -> DataFrame:
+def scan_first_n(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 100,000 CSV records in file order as a working extract, and the first 1,000 as a preview."""
-    return deliveries.leading_extracts(spark, _unpacked(spark, tables), EXTRACT_SIZES, [GOODS, ORIGIN, VALUE])
+    return deliveries.leading_extracts(spark, _unpacked(spark, sf_dir), EXTRACT_SIZES, [GOODS, ORIGIN, VALUE])
 
 
-def union_all(spark: SparkSession, tables: str) -> DataFrame:
+def union_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loaded records followed by the CSV records, with columns matched by name, numbered as one table."""
-    pieces = archive_pieces(CUSTOMS_FILES.read(spark, tables))
-    return deliveries.append_deliveries(CUSTOMS_RECORDS.read(spark, tables), pieces, [GOODS, ORIGIN, EXPORT, VALUE])
+    pieces = archive_pieces(CUSTOMS_FILES.read(spark, sf_dir))
+    return deliveries.append_deliveries(CUSTOMS_RECORDS.read(spark, sf_dir), pieces, [GOODS, ORIGIN, EXPORT, VALUE])
 
 
-def _unpacked(spark: SparkSession, tables: str) -> str:
-    return unpack(CUSTOMS_FILES.read(spark, tables))
+def _unpacked(spark: SparkSession, sf_dir: str) -> str:
+    return unpack(CUSTOMS_FILES.read(spark, sf_dir))

@@ -9,64 +9,64 @@ from quayside.sources.tables import JOB_RUNS, RUN_LOG_LINES, RUN_LOGS
 from quayside.workspace import checkpointed, scratch_folder
 
 
-def run_timing_report(spark: SparkSession, tables: str) -> DataFrame:
+def run_timing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole timing job: each complete run's seconds per task and in total, with broken runs set aside."""
-    return timings.run_timings(RUN_LOGS.read(spark, tables), scratch_folder(spark, "timings"))
+    return timings.run_timings(RUN_LOGS.read(spark, sf_dir), scratch_folder(spark, "timings"))
 
 
-def timing_table(spark: SparkSession, tables: str) -> DataFrame:
+def timing_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each complete run's sequential and parallel seconds, side by side under the tasks' labels."""
-    return timings.timing_table(RUN_LOGS.read(spark, tables), on_incomplete="drop")
+    return timings.timing_table(RUN_LOGS.read(spark, sf_dir), on_incomplete="drop")
 
 
-def total_row(spark: SparkSession, tables: str) -> DataFrame:
+def total_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of `timing_table` with a row of sums appended for each run."""
-    details = checkpointed(timing_table(spark, tables))
+    details = checkpointed(timing_table(spark, sf_dir))
     totalled = aggregates.total_row(details, "task", ["sequential_seconds", "parallel_seconds"], by=["run_id"])
     return totalled.fillna({"task_pos": len(TASKS)})
 
 
-def column_totals(spark: SparkSession, tables: str) -> DataFrame:
+def column_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seconds that all complete runs together spent on each task, and in all."""
-    return timings.task_totals(RUN_LOGS.read(spark, tables))
+    return timings.task_totals(RUN_LOGS.read(spark, sf_dir))
 
 
-def split_at_marker(spark: SparkSession, tables: str) -> DataFrame:
+def split_at_marker(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each log as its sequential and its parallel section."""
-    return logs.with_sections(RUN_LOGS.read(spark, tables)).select("run_id", "sequential_text", "parallel_text")
+    return logs.with_sections(RUN_LOGS.read(spark, sf_dir)).select("run_id", "sequential_text", "parallel_text")
 
 
-def extract_numbers(spark: SparkSession, tables: str) -> DataFrame:
+def extract_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every task duration in every log, sound or broken, in the order printed."""
-    printed = RUN_LOGS.read(spark, tables).select("run_id", "log")
+    printed = RUN_LOGS.read(spark, sf_dir).select("run_id", "log")
     return text.extract_numbers(printed, "log", DURATION_PATTERN, "seconds")
 
 
-def run_log_validation(spark: SparkSession, tables: str) -> DataFrame:
+def run_log_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each log can be reported on and why not, with the run's exit code and last error line."""
-    return logs.validate_logs(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))
+    return logs.validate_logs(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))
 
 
-def run_log_assemble(spark: SparkSession, tables: str) -> DataFrame:
+def run_log_assemble(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Logs rebuilt from lines that were shipped one by one, out of order, twice or not at all."""
-    return logs.run_assembly(RUN_LOG_LINES.read(spark, tables), scratch_folder(spark, "logs"))
+    return logs.run_assembly(RUN_LOG_LINES.read(spark, sf_dir), scratch_folder(spark, "logs"))
 
 
-def printed_total_check(spark: SparkSession, tables: str) -> DataFrame:
+def printed_total_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the totals that each run printed agree with the sums of its task times."""
-    return timings.check_printed_totals(RUN_LOGS.read(spark, tables))
+    return timings.check_printed_totals(RUN_LOGS.read(spark, sf_dir))
 
 
-def printed_means_compare(spark: SparkSession, tables: str) -> DataFrame:
+def printed_means_compare(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether a run's sequential and parallel analysis printed the same mean for each origin."""
-    return logs.compare_printed_means(RUN_LOGS.read(spark, tables))
+    return logs.compare_printed_means(RUN_LOGS.read(spark, sf_dir))
 
 
-def worker_progress(spark: SparkSession, tables: str) -> DataFrame:
+def worker_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each run's workers reported each task as done."""
-    return logs.count_worker_reports(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))
+    return logs.count_worker_reports(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))
 
 
-def read_corrected_timings(spark: SparkSession, tables: str) -> DataFrame:
+def read_corrected_timings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's times and speed-up once the file read is taken out of its sequential filter time."""
-    return timings.without_read_time(RUN_LOGS.read(spark, tables))
+    return timings.without_read_time(RUN_LOGS.read(spark, sf_dir))

@@ -9,14 +9,14 @@ durations AS (
     SELECT *, regexp_extract_all(sequential_text, 'Task done in ([0-9.]+) seconds', 1) AS s,
         regexp_extract_all(parallel_text, 'Task done in ([0-9.]+) seconds', 1) AS p
     FROM sections),
-judged AS MATERIALIZED (
+checked AS MATERIALIZED (
     SELECT *, CASE WHEN coalesce(log, '') = '' THEN 'no_log' WHEN cut = 0 THEN 'no_marker'
         WHEN len(s) <> 3 OR len(p) <> 3 THEN 'wrong_count'
         WHEN NOT list_bool_and([regexp_full_match(c, '[0-9]+\.?[0-9]*|\.[0-9]+') FOR c IN s || p]) THEN 'bad_number'
         ELSE 'complete' END AS status
     FROM durations),
 complete AS MATERIALIZED (
-    SELECT * REPLACE (s::decimal(28, 12)[] AS s, p::decimal(28, 12)[] AS p) FROM judged WHERE status = 'complete'),
+    SELECT * REPLACE (s::decimal(28, 12)[] AS s, p::decimal(28, 12)[] AS p) FROM checked WHERE status = 'complete'),
 timings AS (
     SELECT run_id, unnest([0, 1, 2, 3]) AS task_pos,
         unnest(['Filter Data', 'Aggregate Data', 'Sort Data', 'TOTAL']) AS task,
@@ -54,7 +54,7 @@ WITH {TIMINGS}
 SELECT run_id, status, coalesce(len(s), 0)::int AS n_sequential, coalesce(len(p), 0)::int AS n_parallel, exit_code,
     list_last([trim(line, e' \t\r') FOR line IN string_split(stderr, e'\n') IF trim(line, e' \t\r') <> ''])
         AS error_line
-FROM judged LEFT JOIN job_runs USING (run_id)"""
+FROM checked LEFT JOIN job_runs USING (run_id)"""
 
 RUN_LOG_ASSEMBLE = """
 SELECT run_id, string_agg(line_text, chr(10) ORDER BY line_no) AS log, count(*) AS n_lines,

@@ -15,65 +15,65 @@ from quayside.sources.tables import CUSTOMS_AMENDMENTS, CUSTOMS_RECORDS, ORIGIN_
 from quayside.workspace import scratch_folder
 
 
-def group_mean(spark: SparkSession, tables: str) -> DataFrame:
+def group_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The true mean dutiable value per origin."""
-    return origin_means(CUSTOMS_RECORDS.read(spark, tables))
+    return origin_means(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def origin_cleaned_mean(spark: SparkSession, tables: str) -> DataFrame:
+def origin_cleaned_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each origin's mean moves once amendments, re-sent lines and misspellings are dealt with."""
-    records, amendments = CUSTOMS_RECORDS.read(spark, tables), CUSTOMS_AMENDMENTS.read(spark, tables)
-    return cleaned_means(records, amendments, ORIGIN_CODES.read(spark, tables))
+    records, amendments = CUSTOMS_RECORDS.read(spark, sf_dir), CUSTOMS_AMENDMENTS.read(spark, sf_dir)
+    return cleaned_means(records, amendments, ORIGIN_CODES.read(spark, sf_dir))
 
 
-def origin_clipped_mean(spark: SparkSession, tables: str) -> DataFrame:
+def origin_clipped_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each origin's mean once values that are orders of magnitude out, such as typing errors, are dropped."""
-    return clipped_mean(CUSTOMS_RECORDS.read(spark, tables), ORIGIN, VALUE, RECORD_ID)
+    return clipped_mean(CUSTOMS_RECORDS.read(spark, sf_dir), ORIGIN, VALUE, RECORD_ID)
 
 
-def origin_goods_adjusted_level(spark: SparkSession, tables: str) -> DataFrame:
+def origin_goods_adjusted_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each origin's typical value, as it is and after allowing for the kinds of goods that it ships."""
-    return origins.goods_adjusted_levels(CUSTOMS_RECORDS.read(spark, tables))
+    return origins.goods_adjusted_levels(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def origin_month_trend(spark: SparkSession, tables: str) -> DataFrame:
+def origin_month_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each origin's mean value month by month, with a running mean and the change on the month before."""
-    return origins.monthly_trend(CUSTOMS_RECORDS.read(spark, tables))
+    return origins.monthly_trend(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def origin_mean_refresh(spark: SparkSession, tables: str) -> DataFrame:
+def origin_mean_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The means per origin as they stand after each month's amendments."""
-    records, amendments = CUSTOMS_RECORDS.read(spark, tables), CUSTOMS_AMENDMENTS.read(spark, tables)
+    records, amendments = CUSTOMS_RECORDS.read(spark, sf_dir), CUSTOMS_AMENDMENTS.read(spark, sf_dir)
     return run_mean_refresh(records, amendments, scratch_folder(spark, "means"))
 
 
-def origin_totals_rollup(spark: SparkSession, tables: str) -> DataFrame:
+def origin_totals_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records, value and duties per origin, with a subtotal per trade zone and a grand total."""
-    return origins.zone_rollup(CUSTOMS_RECORDS.read(spark, tables), ORIGIN_CODES.read(spark, tables))
+    return origins.zone_rollup(CUSTOMS_RECORDS.read(spark, sf_dir), ORIGIN_CODES.read(spark, sf_dir))
 
 
-def origin_goods_ranking(spark: SparkSession, tables: str) -> DataFrame:
+def origin_goods_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The goods from China, ranked by their total dutiable value."""
-    return origins.goods_ranking(CUSTOMS_RECORDS.read(spark, tables), CHINA)
+    return origins.goods_ranking(CUSTOMS_RECORDS.read(spark, sf_dir), CHINA)
 
 
-def approx_origin_distincts(spark: SparkSession, tables: str) -> DataFrame:
+def approx_origin_distincts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many declarations, importers and kinds of goods stand behind each origin's records."""
     counted = {"n_entries": "entry_id", "n_importers": "importer_id", "n_goods": GOODS}
-    return origins.sketched_distincts(CUSTOMS_RECORDS.read(spark, tables), counted)
+    return origins.sketched_distincts(CUSTOMS_RECORDS.read(spark, sf_dir), counted)
 
 
-def origin_stratified_sample(spark: SparkSession, tables: str) -> DataFrame:
+def origin_stratified_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """200 random records of every origin, with weights: a fair extract, unlike the first records."""
-    sample = stratified_sample(CUSTOMS_RECORDS.read(spark, tables), ORIGIN, size=200, position=RECORD_ID)
+    sample = stratified_sample(CUSTOMS_RECORDS.read(spark, sf_dir), ORIGIN, size=200, position=RECORD_ID)
     return sample.select(ORIGIN, "sample_no", "weight", RECORD_ID, nan_to_null(VALUE).alias(VALUE))
 
 
-def origin_code_audit(spark: SparkSession, tables: str) -> DataFrame:
+def origin_code_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every spelling of an origin, whether it is or can be made a listed code, and the value that it carries."""
-    return audit_origins(CUSTOMS_RECORDS.read(spark, tables), ORIGIN_CODES.read(spark, tables))
+    return audit_origins(CUSTOMS_RECORDS.read(spark, sf_dir), ORIGIN_CODES.read(spark, sf_dir))
 
 
-def origin_guess_model(spark: SparkSession, tables: str) -> DataFrame:
-    """A learned guess at the origin of records without a valid one, and of held-out records to judge it by."""
-    return guess_origins(CUSTOMS_RECORDS.read(spark, tables), ORIGIN_CODES.read(spark, tables))
+def origin_guess_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A learned guess at the origin of records without a valid one, and of held-out records to measure it by."""
+    return guess_origins(CUSTOMS_RECORDS.read(spark, sf_dir), ORIGIN_CODES.read(spark, sf_dir))

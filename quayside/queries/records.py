@@ -14,62 +14,62 @@ from quayside.sources.versioned import publish
 from quayside.workspace import scratch_folder
 
 
-def filter_eq(spark: SparkSession, tables: str) -> DataFrame:
+def filter_eq(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All records from China, whole and renumbered in input order."""
-    return origin_matches(CUSTOMS_RECORDS.read(spark, tables), CHINA, RECORD_ID)
+    return origin_matches(CUSTOMS_RECORDS.read(spark, sf_dir), CHINA, RECORD_ID)
 
 
-def head_n(spark: SparkSession, tables: str) -> DataFrame:
+def head_n(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first five records from China in input order."""
-    matches = relational.filter_eq(CUSTOMS_RECORDS.read(spark, tables), ORIGIN, CHINA)
+    matches = relational.filter_eq(CUSTOMS_RECORDS.read(spark, sf_dir), ORIGIN, CHINA)
     return ordering.head_n(matches, PREVIEW_ROWS, RECORD_ID)
 
 
-def sort_desc(spark: SparkSession, tables: str) -> DataFrame:
+def sort_desc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All records with their place by dutiable value, highest first, written in that order."""
-    ordered = ordering.sort_desc(CUSTOMS_RECORDS.read(spark, tables), VALUE, RECORD_ID)
+    ordered = ordering.sort_desc(CUSTOMS_RECORDS.read(spark, sf_dir), VALUE, RECORD_ID)
     return publish(ordered, scratch_folder(spark, "sorted"))
 
 
-def top_k(spark: SparkSession, tables: str) -> DataFrame:
+def top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five records with the highest dutiable value."""
-    return ordering.top_k(CUSTOMS_RECORDS.read(spark, tables), VALUE, PREVIEW_ROWS, RECORD_ID)
+    return ordering.top_k(CUSTOMS_RECORDS.read(spark, sf_dir), VALUE, PREVIEW_ROWS, RECORD_ID)
 
 
-def project_columns(spark: SparkSession, tables: str) -> DataFrame:
+def project_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's origin and dutiable value under short labels."""
     labels = {RECORD_ID: RECORD_ID, ORIGIN: "origin", VALUE: "value_php"}
-    return relational.project_columns(CUSTOMS_RECORDS.read(spark, tables), labels)
+    return relational.project_columns(CUSTOMS_RECORDS.read(spark, sf_dir), labels)
 
 
-def row_ordinal(spark: SparkSession, tables: str) -> DataFrame:
+def row_ordinal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record's place in the order of lodging, which late records make differ from input order."""
-    lodgings = CUSTOMS_RECORDS.read(spark, tables).select(RECORD_ID, "lodged_at")
+    lodgings = CUSTOMS_RECORDS.read(spark, sf_dir).select(RECORD_ID, "lodged_at")
     return ordering.row_ordinal(lodgings, ["lodged_at", RECORD_ID], "lodged_pos")
 
 
-def row_count(spark: SparkSession, tables: str) -> DataFrame:
+def row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of records."""
-    return aggregates.row_count(CUSTOMS_RECORDS.read(spark, tables))
+    return aggregates.row_count(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def customs_column_profile(spark: SparkSession, tables: str) -> DataFrame:
+def customs_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing and the distinct values of each column of the records."""
-    return column_profile(CUSTOMS_RECORDS.read(spark, tables))
+    return column_profile(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def resent_record_dedup(spark: SparkSession, tables: str) -> DataFrame:
+def resent_record_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Only the last version of each declaration line, so that a line sent twice counts once."""
-    return last_versions(CUSTOMS_RECORDS.read(spark, tables))
+    return last_versions(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def customs_amendment_merge(spark: SparkSession, tables: str) -> DataFrame:
+def customs_amendment_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records after their latest amendments have updated, inserted or deleted them."""
-    records, amendments = CUSTOMS_RECORDS.read(spark, tables), CUSTOMS_AMENDMENTS.read(spark, tables)
+    records, amendments = CUSTOMS_RECORDS.read(spark, sf_dir), CUSTOMS_AMENDMENTS.read(spark, sf_dir)
     return run_merge(records, amendments, scratch_folder(spark, "merged"))
 
 
-def origin_csv_export(spark: SparkSession, tables: str) -> DataFrame:
+def origin_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records as read back from a Latin-1 CSV export with one folder per origin."""
-    exported = run_export(CUSTOMS_RECORDS.read(spark, tables), scratch_folder(spark, "export"))
+    exported = run_export(CUSTOMS_RECORDS.read(spark, sf_dir), scratch_folder(spark, "export"))
     return exported.select(RECORD_ID, "folder", ORIGIN, "port", DESCRIPTION, VALUE)

@@ -6,46 +6,46 @@ from quayside.plans.runs import checkpoints, scaling
 from quayside.sources.tables import JOB_RUNS, RUN_CHECKPOINTS, RUN_LOGS
 
 
-def checkpoint_elapsed(spark: SparkSession, tables: str) -> DataFrame:
+def checkpoint_elapsed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seconds from each clock reading of a process to its next."""
-    return checkpoints.elapsed(RUN_CHECKPOINTS.read(spark, tables))
+    return checkpoints.elapsed(RUN_CHECKPOINTS.read(spark, sf_dir))
 
 
-def format_fixed(spark: SparkSession, tables: str) -> DataFrame:
+def format_fixed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Those intervals as the duration messages of a log, with four decimals."""
-    return checkpoints.duration_messages(RUN_CHECKPOINTS.read(spark, tables))
+    return checkpoints.duration_messages(RUN_CHECKPOINTS.read(spark, sf_dir))
 
 
-def worker_stragglers(spark: SparkSession, tables: str) -> DataFrame:
+def worker_stragglers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's slowest worker, and how unevenly the work was spread."""
-    return checkpoints.stragglers(RUN_CHECKPOINTS.read(spark, tables))
+    return checkpoints.stragglers(RUN_CHECKPOINTS.read(spark, sf_dir))
 
 
-def scatter_corrected_timings(spark: SparkSession, tables: str) -> DataFrame:
+def scatter_corrected_timings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's speed-up without the file reads, but with the time spent sending the chunks to the workers."""
-    return checkpoints.with_scatter_time(RUN_CHECKPOINTS.read(spark, tables))
+    return checkpoints.with_scatter_time(RUN_CHECKPOINTS.read(spark, sf_dir))
 
 
-def run_speedup(spark: SparkSession, tables: str) -> DataFrame:
+def run_speedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What going parallel gained in each run and task, in all and per worker."""
-    return scaling.speedups(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))
+    return scaling.speedups(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))
 
 
-def scaling_summary(spark: SparkSession, tables: str) -> DataFrame:
+def scaling_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Median sequential and parallel seconds by input size, worker count and task."""
-    return scaling.typical_times(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))
+    return scaling.typical_times(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))
 
 
-def best_worker_count(spark: SparkSession, tables: str) -> DataFrame:
+def best_worker_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fastest worker count for each input size and task, and whether it beats working sequentially."""
-    return scaling.fastest_worker_counts(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))
+    return scaling.fastest_worker_counts(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))
 
 
-def run_slowdown_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def run_slowdown_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each run's parallel time is well above that of the ten runs before it with the same settings."""
-    return scaling.slowdowns(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))
+    return scaling.slowdowns(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))
 
 
-def run_time_model(spark: SparkSession, tables: str) -> DataFrame:
+def run_time_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The times of held-out runs, as they were and as predicted from input size, worker count and host."""
-    return scaling.predict_times(RUN_LOGS.read(spark, tables), JOB_RUNS.read(spark, tables))
+    return scaling.predict_times(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))

@@ -10,37 +10,37 @@ from quayside.streaming.runs import progress_feed, timing_feed
 from quayside.workspace import scratch_folder
 
 
-def stream_customs_csv_load(spark: SparkSession, tables: str) -> DataFrame:
+def stream_customs_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The usable records of CSV files, loaded as the files arrive in a folder."""
-    feed = delivery_feed(spark, unpack(CUSTOMS_FILES.read(spark, tables)), scratch_folder(spark, "feed"))
+    feed = delivery_feed(spark, unpack(CUSTOMS_FILES.read(spark, sf_dir)), scratch_folder(spark, "feed"))
     return feed.catch_up().select("file_id", "record_no", GOODS, DESCRIPTION, ORIGIN, VALUE)
 
 
-def stream_origin_filter(spark: SparkSession, tables: str) -> DataFrame:
+def stream_origin_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records from China, passed on to a table of their own as they arrive."""
-    return origin_feed(CUSTOMS_RECORDS.read_stream(spark, tables), scratch_folder(spark, "feed")).catch_up()
+    return origin_feed(CUSTOMS_RECORDS.read_stream(spark, sf_dir), scratch_folder(spark, "feed")).catch_up()
 
 
-def stream_origin_mean(spark: SparkSession, tables: str) -> DataFrame:
+def stream_origin_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each origin's true mean value, kept current as records arrive."""
-    return mean_feed(CUSTOMS_RECORDS.read_stream(spark, tables), scratch_folder(spark, "feed")).catch_up()
+    return mean_feed(CUSTOMS_RECORDS.read_stream(spark, sf_dir), scratch_folder(spark, "feed")).catch_up()
 
 
-def stream_top_values(spark: SparkSession, tables: str) -> DataFrame:
+def stream_top_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest-valued records, kept current as records arrive."""
-    return leaders_feed(CUSTOMS_RECORDS.read_stream(spark, tables), scratch_folder(spark, "feed")).catch_up()
+    return leaders_feed(CUSTOMS_RECORDS.read_stream(spark, sf_dir), scratch_folder(spark, "feed")).catch_up()
 
 
-def stream_origin_daily(spark: SparkSession, tables: str) -> DataFrame:
+def stream_origin_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records and value per day and origin, with past days corrected when records come late."""
-    return daily_feed(CUSTOMS_RECORDS.read_stream(spark, tables), scratch_folder(spark, "feed")).catch_up()
+    return daily_feed(CUSTOMS_RECORDS.read_stream(spark, sf_dir), scratch_folder(spark, "feed")).catch_up()
 
 
-def stream_timing_report(spark: SparkSession, tables: str) -> DataFrame:
+def stream_timing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The timing tables of the runs whose shipped lines make a complete log."""
-    return timing_feed(RUN_LOG_LINES.read_stream(spark, tables), scratch_folder(spark, "feed")).catch_up()
+    return timing_feed(RUN_LOG_LINES.read_stream(spark, sf_dir), scratch_folder(spark, "feed")).catch_up()
 
 
-def stream_run_progress(spark: SparkSession, tables: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each run and its workers have come, kept current as clock readings arrive."""
-    return progress_feed(RUN_CHECKPOINTS.read_stream(spark, tables), scratch_folder(spark, "feed")).catch_up()
+    return progress_feed(RUN_CHECKPOINTS.read_stream(spark, sf_dir), scratch_folder(spark, "feed")).catch_up()

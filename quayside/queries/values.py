@@ -11,45 +11,45 @@ from quayside.plans.customs.models import estimate_values
 from quayside.sources.tables import CUSTOMS_RECORDS
 
 
-def top_records_per_origin(spark: SparkSession, tables: str) -> DataFrame:
+def top_records_per_origin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest-valued records of each origin."""
-    records = CUSTOMS_RECORDS.read(spark, tables).dropna(subset=ORIGIN)
+    records = CUSTOMS_RECORDS.read(spark, sf_dir).dropna(subset=ORIGIN)
     leaders = top_k(records, VALUE, PREVIEW_ROWS, RECORD_ID, by=[ORIGIN])
     return leaders.select(ORIGIN, "sort_pos", RECORD_ID, GOODS, DESCRIPTION, nan_to_null(VALUE).alias(VALUE))
 
 
-def value_rank_in_origin(spark: SparkSession, tables: str) -> DataFrame:
+def value_rank_in_origin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valued record's rank within its origin, and its value as a multiple of the origin's mean."""
-    return values.rank_within_origin(CUSTOMS_RECORDS.read(spark, tables))
+    return values.rank_within_origin(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def value_concentration(spark: SparkSession, tables: str) -> DataFrame:
+def value_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running share of all value down the sorted records, which shows how few hold most of it."""
-    return values.concentration(CUSTOMS_RECORDS.read(spark, tables))
+    return values.concentration(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def origin_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def origin_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each origin's exact quartiles, 99th percentile and extremes, which a few huge values can't distort."""
     percents = {"min_value": 0, "p25": 25, "p50": 50, "p75": 75, "p99": 99, "max_value": 100}
-    records = CUSTOMS_RECORDS.read(spark, tables).dropna(subset=ORIGIN)
+    records = CUSTOMS_RECORDS.read(spark, sf_dir).dropna(subset=ORIGIN)
     return exact_quantiles(records, [ORIGIN], VALUE, percents, RECORD_ID)
 
 
-def origin_value_outliers(spark: SparkSession, tables: str) -> DataFrame:
+def origin_value_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records whose value is over a hundred times above or below their origin's median."""
-    return values.outliers(CUSTOMS_RECORDS.read(spark, tables))
+    return values.outliers(CUSTOMS_RECORDS.read(spark, sf_dir))
 
 
-def approx_origin_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_origin_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each origin's median and upper quantiles, estimated in one pass."""
-    return values.sketched_quantiles(CUSTOMS_RECORDS.read(spark, tables), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return values.sketched_quantiles(CUSTOMS_RECORDS.read(spark, sf_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
-def approx_value_percentile(spark: SparkSession, tables: str) -> DataFrame:
+def approx_value_percentile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every valued record, about what share of the records is worth more; far cheaper than sorting."""
-    return approx_top_share(CUSTOMS_RECORDS.read(spark, tables).select(RECORD_ID, VALUE), VALUE, "top_share")
+    return approx_top_share(CUSTOMS_RECORDS.read(spark, sf_dir).select(RECORD_ID, VALUE), VALUE, "top_share")
 
 
-def value_estimate_model(spark: SparkSession, tables: str) -> DataFrame:
-    """A learned estimate of the value of records without one, and of held-out records to judge it by."""
-    return estimate_values(CUSTOMS_RECORDS.read(spark, tables))
+def value_estimate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A learned estimate of the value of records without one, and of held-out records to measure it by."""
+    return estimate_values(CUSTOMS_RECORDS.read(spark, sf_dir))

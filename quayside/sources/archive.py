@@ -8,9 +8,9 @@ from quayside.sources.storage import write_files
 from quayside.workspace import scratch_folder
 
 
-def unpack(archive: DataFrame, folder: str | None = None) -> str:
-    """Write the files to `folder`, by default a new scratch folder, under names that keep ids and order."""
-    folder = folder or scratch_folder(archive.sparkSession, "deliveries")
+def unpack(archive: DataFrame) -> str:
+    """Write the files to a new scratch folder, under names that keep their ids and order, and return it."""
+    folder = scratch_folder(archive.sparkSession, "deliveries")
     write_files(archive.select(_file_name().alias("name"), "content"), folder)
     return folder
 

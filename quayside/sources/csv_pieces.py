@@ -111,7 +111,8 @@ def _record_spans(files: DataFrame, n_bytes: int, encoding: str) -> DataFrame:
     spark = files.sparkSession
     block_bytes = math.ceil(CSV_PIECE_BYTES.get(spark) / 4)
     n_blocks = n_bytes // block_bytes + 1
-    n_tasks = max(min(n_blocks, spark.sparkContext.defaultParallelism), n_blocks // MAX_PIECES_PER_TASK)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = max(min(n_blocks, n_cores), n_blocks // MAX_PIECES_PER_TASK)
     # A file's blocks are dealt out to the tasks in turn, which is even and the same on every attempt.
     task = F.expr(f"cast(pmod(hash(file_path) + start div {block_bytes}, {n_tasks}) AS int)")
 
@@ -129,7 +130,7 @@ def _record_spans(files: DataFrame, n_bytes: int, encoding: str) -> DataFrame:
         )
         .where(F.isnotnull("stop"))
     )
-    headers = read_lines(spans.where("opens_file").repartitionById(n_tasks, task)).select(
+    headers = read_lines(spans.where("opens_file").repartition(n_cores, "file_path")).select(
         "file_path", first_record(F.decode("content", encoding)).alias("header")
     )
     return spans.join(headers, "file_path").repartitionById(n_tasks, task)

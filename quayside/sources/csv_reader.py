@@ -1,6 +1,6 @@
 """Typed, numbered records from CSV files, with unusable files and records set aside.
 
-Numbering takes two passes over the pieces of the files. The first only judges the records and counts those
+Numbering takes two passes over the pieces of the files. The first only checks the records and counts those
 to keep. The second types them, and knows from the counts where each piece's numbers begin.
 """
 
@@ -11,112 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.csv import (
-    MISSING_TOKENS,
-    TYPE_PATTERNS,
-    is_missing_token,
-    looks_like,
-    missing_to_null,
-    split_fields,
-    typed,
-)
-from quayside.functions.values import literal_array
+from quayside.functions.csv import split_fields
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.relational import filter_computed
-from quayside.sources.csv_pieces import (
-    LATIN_1,
-    file_id,
-    file_order,
-    read_leading_pieces,
-    read_pieces,
-    scan_files,
-)
+from quayside.sources.csv_layout import EMPTY, CsvLayout
+from quayside.sources.csv_pieces import LATIN_1, file_id, file_order, read_leading_pieces, read_pieces, scan_files
 from quayside.sources.csv_schema import as_columns, infer_types
 from quayside.sources.storage import empty_files
 from quayside.workspace import checkpointed
 
-# Why a file or a record is set aside.
-EMPTY = "empty"
-MISSING_COLUMN = "missing_column"
-SURPLUS_FIELDS = "surplus_fields"
-BAD_VALUE = "bad_value"
-
 # How much input is read at first for each wanted record, and how much more after each attempt that falls short.
 FIRST_GUESS_BYTES_PER_RECORD = 256
 GUESS_GROWTH = 4
 
 
-@dataclass(frozen=True)
-class CsvLayout:
-    """What to take from CSV files. Each file's own header says where a column is, if it is there at all.
-
-    `columns` maps header names to string, bigint, double or boolean. A file that lacks a `required` column
-    is set aside, and so is a record whose field in such a column doesn't fit its type; in other columns
-    that field becomes null. If `others` is given, a map of that name keeps the text of all other columns.
-    """
-
-    columns: Mapping[str, str]
-    required: Sequence[str] = ()
-    others: str | None = None
-    missing_tokens: Sequence[str] = MISSING_TOKENS
-
-    def __post_init__(self) -> None:
-        unknown = set(self.columns.values()) - {"string", *TYPE_PATTERNS}
-        if unknown:
-            raise ValueError(f"A CSV column is string or one of {', '.join(TYPE_PATTERNS)}, not {min(unknown)}.")
-
-    def locate(self, pieces: DataFrame) -> DataFrame:
-        """Read each piece's header: add each column's index in `slots`, the `other_names` and any `file_fault`."""
-        header = F.col("header")
-        names = literal_array(list(self.columns), "string")
-        lacking = F.array_except(literal_array(self.required, "string"), header)
-        return pieces.withColumns(
-            {
-                "slots": F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1),
-                "other_names": F.array_except(header, names),
-                "file_fault": F.when(F.isnull(header), EMPTY).when(F.size(lacking) > 0, MISSING_COLUMN),
-            }
-        )
-
-    def record_fault(self, fields: Column) -> Column:
-        """Why a record of a located piece is set aside; null if it is kept."""
-        fault = F.when(F.size(fields) > F.size("header"), SURPLUS_FIELDS)
-        for name in self.required:
-            if self.columns[name] != "string":
-                field = self._field(fields, name)
-                is_usable = looks_like(field, self.columns[name]) | is_missing_token(field, self.missing_tokens)
-                fault = fault.when(~is_usable, BAD_VALUE)
-        return fault
-
-    def values(self, fields: Column) -> list[Column]:
-        """The typed columns of a record of a located piece, in the order of `names`."""
-        values = [
-            typed(self._field(fields, name), data_type, self.missing_tokens)
-            for name, data_type in self.columns.items()
-        ]
-        return [*values, self._other_fields(fields)] if self.others else values
-
-    def names(self, taken: Sequence[str] = ()) -> list[str]:
-        """The columns' names, with underscores added to those that Spark couldn't tell from another."""
-        names, seen = [], {"", *map(str.lower, taken)}
-        for name in [*self.columns, self.others] if self.others else self.columns:
-            while name.lower() in seen:
-                name += "_"
-            seen.add(name.lower())
-            names.append(name)
-        return names
-
-    def _field(self, fields: Column, name: str) -> Column:
-        return F.get(fields, F.expr(f"slots[{list(self.columns).index(name)}]"))
-
-    def _other_fields(self, fields: Column) -> Column:
-        def text(name: Column) -> Column:
-            field = F.try_element_at(fields, F.array_position("header", name).cast("int"))
-            return missing_to_null(field, self.missing_tokens)
-
-        return F.map_from_arrays("other_names", F.transform("other_names", text))
-
-
 def read_records(pieces: DataFrame, layout: CsvLayout, leading: Sequence[str] = ("file_id",)) -> DataFrame:
     """The kept records, unnumbered, after their pieces' columns `leading`: one pass and no shuffle."""
     records = layout.locate(pieces).selectExpr("*", "explode(if(file_fault IS NULL, records, NULL)) AS record")
@@ -125,14 +33,14 @@ def read_records(pieces: DataFrame, layout: CsvLayout, leading: Sequence[str] =
 
 
 def screen(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Judge every record and store a verdict per piece: its `file_fault`, `n_kept` and `rejected` records."""
+    """Check every record and store the findings per piece: its `file_fault`, `n_kept` and `rejected` records."""
 
     def fault(record: Column) -> Column:
         # The array of one gives the fields a name: they are split once, and never held for a whole piece.
         return F.get(F.transform(F.array(split_fields(record)), layout.record_fault), 0)
 
     faults = F.transform("records", fault)
-    judged = "transform(faults, (reason, index) -> struct(index, reason, records[index] AS record))"
+    checked = "transform(faults, (reason, index) -> struct(index, reason, records[index] AS record))"
     return checkpointed(
         layout.locate(pieces)
         .withColumn("faults", F.when(F.isnull("file_fault"), faults))
@@ -142,17 +50,17 @@ def screen(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
             "if(opens_file, file_fault, NULL) AS file_fault",
             "if(file_fault IS NULL, NULL, array_join(header, ',')) AS faulty_header",
             "coalesce(array_size(filter(faults, reason -> reason IS NULL)), 0) AS n_kept",
-            f"filter({judged}, judged -> judged.reason IS NOT NULL) AS rejected",
+            f"filter({checked}, record -> record.reason IS NOT NULL) AS rejected",
         )
     )
 
 
-def set_aside(verdicts: DataFrame) -> DataFrame:
+def set_aside(findings: DataFrame) -> DataFrame:
     """The files and records that `screen` rejected, each with a `reason` and the record's or header's text."""
-    files = verdicts.where("file_fault IS NOT NULL").selectExpr(
+    files = findings.where("file_fault IS NOT NULL").selectExpr(
         "file_path", "file_fault AS reason", "faulty_header AS record"
     )
-    records = verdicts.selectExpr("file_path", "inline(rejected)").drop("index")
+    records = findings.selectExpr("file_path", "inline(rejected)").drop("index")
     return files.unionByName(records).select(file_id(), "*")
 
 
@@ -164,13 +72,13 @@ def set_aside_empty_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def kept_pieces(pieces: DataFrame, verdicts: DataFrame, per_file: bool = False, limit: int | None = None) -> DataFrame:
+def kept_pieces(pieces: DataFrame, findings: DataFrame, per_file: bool = False, limit: int | None = None) -> DataFrame:
     """The pieces cut down to their kept `records` within `limit`, with `start`, the place of the first of those.
 
     Places count through the whole input, or `per_file` through each file. Only the pieces' counts are put in
     order. The join then gathers the pieces in partitions of even size, however small or uneven the files are.
     """
-    counts = verdicts.where("n_kept > 0").selectExpr("file_path", "piece", "n_kept", "rejected.index AS rejected")
+    counts = findings.where("n_kept > 0").selectExpr("file_path", "piece", "n_kept", "rejected.index AS rejected")
     starts = (
         RangedWindow(counts, [*file_order(), "piece"], by=["file_path"] if per_file else [])
         .accumulated("n_kept", "sum")
@@ -209,10 +117,10 @@ def load_csv(
     spark: SparkSession, path: str, layout: CsvLayout, limit: int | None = None, encoding: str = LATIN_1
 ) -> CsvLoad:
     """Read a file or folder. With a `limit`, take only that many records and stop reading soon after."""
-    pieces, verdicts = _screen_enough(scan_files(spark.read, path), layout, limit, encoding)
+    pieces, findings = _screen_enough(scan_files(spark.read, path), layout, limit, encoding)
     return CsvLoad(
-        records=numbered_records(kept_pieces(pieces, verdicts, limit=limit), layout),
-        quarantine=set_aside(verdicts).unionByName(set_aside_empty_files(spark, path)).hint("rebalance", "file_path"),
+        records=numbered_records(kept_pieces(pieces, findings, limit=limit), layout),
+        quarantine=set_aside(findings).unionByName(set_aside_empty_files(spark, path)).hint("rebalance", "file_path"),
     )
 
 
@@ -227,8 +135,8 @@ def csv_scan(
 
     Without `columns`, names and types are inferred from the records taken, in one more pass over them.
     """
-    pieces, verdicts = _screen_enough(scan_files(spark.read, path), CsvLayout({}), limit, encoding)
-    kept = kept_pieces(pieces, verdicts, limit=limit)
+    pieces, findings = _screen_enough(scan_files(spark.read, path), CsvLayout({}), limit, encoding)
+    kept = kept_pieces(pieces, findings, limit=limit)
     if columns is None:
         columns = as_columns(infer_types(pieces if limit is None else kept))
     return numbered_records(kept, CsvLayout(columns))
@@ -237,7 +145,7 @@ def csv_scan(
 def _screen_enough(
     files: DataFrame, layout: CsvLayout, at_least: int | None, encoding: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The pieces and verdicts of all of `files`, or of a leading part with `at_least` kept records."""
+    """The pieces and findings of all of `files`, or of a leading part with `at_least` kept records."""
     if at_least is not None:
         if at_least < 0:
             raise ValueError(f"The record limit must not be negative, got {at_least}.")
@@ -245,10 +153,10 @@ def _screen_enough(
         n_bytes = max(at_least, 1) * FIRST_GUESS_BYTES_PER_RECORD
         while n_bytes < total_bytes:
             pieces = read_leading_pieces(files, n_bytes, encoding)
-            verdicts = screen(pieces, layout)
-            [[n_kept]] = verdicts.selectExpr("coalesce(sum(n_kept), 0)").collect()
+            findings = screen(pieces, layout)
+            [[n_kept]] = findings.selectExpr("coalesce(sum(n_kept), 0)").collect()
             if n_kept >= at_least:
-                return pieces, verdicts
+                return pieces, findings
             n_bytes *= GUESS_GROWTH
     pieces = read_pieces(files, encoding)
     return pieces, screen(pieces, layout)

@@ -1,4 +1,4 @@
-"""The columns of CSV files that come without a declared schema, judged by all of their fields."""
+"""The columns of CSV files that come without a declared schema, inferred from all of their fields."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

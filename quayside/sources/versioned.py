@@ -58,18 +58,18 @@ class VersionedTable:
         if not versions and not self.schema:
             raise FileNotFoundError(f"Nothing has been published at {self.path}.")
         rows = self._scan(versions)
-        return self._newest(rows) if self.key and len(versions) > 1 else rows.drop("_version")
+        return self._newest(rows) if len(versions) > 1 else rows.drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish `rows` as the whole table, and return them as written."""
         return self._write(rows, version, since=0)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add `rows` to the table, and return them as written."""
+        """Add `rows` to the table for good, never to be rewritten, and return them as written."""
         return self._write(rows, version, since=version)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Write the changed rows, now and then merged with those before them, and return what was written.
+        """Write new or changed rows, now and then merged with those before them, and return what was written.
 
         Both the folders to read and the times that a row is rewritten grow with the logarithm of `version`.
         """
@@ -98,7 +98,7 @@ class VersionedTable:
         return reader.parquet(*[version.folder for version in versions]).withColumn("_version", number)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.key, ["_version"]).drop("_version")
+        return (latest_per_key(rows, self.key, ["_version"]) if self.key else rows).drop("_version")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -8,8 +8,9 @@ from quayside.operators.ordering import first_rows
 from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, RECORD_ID, VALUE
 from quayside.plans.customs.deliveries import delivery_layout
+from quayside.sources.csv_layout import EMPTY
 from quayside.sources.csv_pieces import is_large, read_pieces, scan_files
-from quayside.sources.csv_reader import EMPTY, kept_pieces, numbered_records, screen, set_aside, set_aside_empty_files
+from quayside.sources.csv_reader import kept_pieces, numbered_records, screen, set_aside, set_aside_empty_files
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.feed import Feed, upsert_feed
 from quayside.workspace import cached
@@ -34,10 +35,11 @@ def delivery_feed(spark: SparkSession, folder: str, output: str, files_per_batch
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             pieces = read_pieces(arrived)
-            verdicts = screen(pieces, layout)
-            records.append(numbered_records(kept_pieces(pieces, verdicts, per_file=True), layout, "record_no"), batch_id)
-        rejected = set_aside(verdicts).unionByName(newly_empty(batch_id))
-        quarantine.append(rejected.hint("rebalance", "file_path"), batch_id)
+            findings = screen(pieces, layout)
+            kept = kept_pieces(pieces, findings, per_file=True)
+            records.append(numbered_records(kept, layout, "record_no"), batch_id)
+        rejected = set_aside(findings).unionByName(newly_empty(batch_id))
+        quarantine.upsert(rejected.hint("rebalance", "file_path"), batch_id)
 
     files = scan_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
     # A large file travels by name only, and is read in pieces once its batch is known.

@@ -26,12 +26,12 @@ def timing_feed(lines: DataFrame, output: str) -> Feed:
     """
     found = captures("line_text", f"{PARALLEL_MARKER}|{DURATION_PATTERN}", group=0)
     marks = lines.select("run_id", "line_no", F.posexplode(found).alias("mark_no", "mark"))
-    runs = VersionedTable(lines.sparkSession, f"{output}/runs", ["run_id"], _judge_runs(marks).schema)
+    runs = VersionedTable(lines.sparkSession, f"{output}/runs", ["run_id"], _condense(marks).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             remembered = _of_runs_in(arrived, runs.read(before=batch_id)).select("run_id", F.inline("marks"))
-            runs.upsert(_judge_runs(arrived.unionByName(remembered)), batch_id)
+            runs.upsert(_condense(arrived.unionByName(remembered)), batch_id)
 
     writer = marks.writeStream.foreachBatch(update)
     return Feed(lines.sparkSession, writer, output, lambda: runs.read().select("run_id", F.inline("timings")))
@@ -63,7 +63,7 @@ def _of_runs_in(batch: DataFrame, stored: DataFrame, spread_by: str = "run_id")
     return touched.join(stored.where(F.col("run_id").between(lowest, highest)), "semi", spread_by)
 
 
-def _judge_runs(marks: DataFrame) -> DataFrame:
+def _condense(marks: DataFrame) -> DataFrame:
     """Per run, the marks worth remembering, and the timing table of the log that they stand for, or null."""
     distinct = marks.distinct().withColumn("is_marker", F.col("mark") == PARALLEL_MARKER)
     condensed = (

@@ -12,8 +12,9 @@ from quayside.functions.csv import MISSING_TOKENS
 from quayside.plans.customs.deliveries import run_missing_value_cleanup, run_schema_inference
 from quayside.queries import deliveries
 from quayside.settings import CSV_PIECE_BYTES, configured
+from quayside.sources.csv_layout import CsvLayout
 from quayside.sources.csv_pieces import read_leading_pieces, read_pieces, scan_files
-from quayside.sources.csv_reader import CsvLayout, csv_scan, load_csv
+from quayside.sources.csv_reader import csv_scan, load_csv
 from quayside.sources.versioned import read_published
 from tests.awkward_tables import csv_line
 from tests.support import column, rows

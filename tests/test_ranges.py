@@ -1,6 +1,7 @@
 """Windows over cut groups agree with a plain loop over the sorted rows."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -90,6 +91,15 @@ def test_a_hot_group_of_equal_values_is_spread_evenly(spark):
     assert max(loads.values()) < 4_500
 
 
+def test_thousands_of_ranges_are_planned_in_seconds(spark):
+    with configured(spark, {TASK_MAX_ROWS.key: 1}):
+        window = RangedWindow(spark.range(5_000).selectExpr("id", "id % 2 AS grp"), ["grp", "id"], ["grp"])
+    started = time.perf_counter()
+    for result in (window.ranked("id", "standing"), window.with_history(["id"], 2, "earlier")):
+        assert "), 5000)" in plan(result)
+    assert time.perf_counter() - started < 60
+
+
 def test_groups_that_fit_a_task_take_a_plain_window(spark):
     even = spark.range(60_000).selectExpr("id", "id % 500 AS grp")
     assert "Join" not in plan(RangedWindow(even, ["id"], ["grp"]).numbered("place"))

@@ -1,5 +1,7 @@
 """Published tables survive stops and reruns, and scratch data goes where the cluster says."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -49,10 +51,10 @@ def test_upserts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
     assert [(version.since, version.number) for version in table.versions()] == [(6, 6), (4, 5), (0, 3)]
 
 
-def test_unpacking_writes_the_exact_bytes(spark, tmp_path):
+def test_unpacking_writes_the_exact_bytes(spark):
     archive = spark.createDataFrame([(7, b"\xf1\r\n\x00"), (-1, b"")], "file_id bigint, content binary")
-    unpack(archive, str(tmp_path))
-    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {
+    folder = Path(unpack(archive).removeprefix("file:"))
+    assert {path.name: path.read_bytes() for path in folder.iterdir()} == {
         "delivery_7.csv": b"\xf1\r\n\x00",
         "delivery_-1.csv": b"",
     }
