@@ -84,8 +84,12 @@ def guess_origins(records: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def _likeliest_label(training: DataFrame, clue: str) -> Lookup:
-    """Per value of `clue`, its commonest label and that label's share, discounted where rows are few."""
+    """Per value of `clue`, its commonest label and that label's share, discounted where the evidence is thin.
+
+    A declaration is one piece of evidence however many lines it has, so no single one can outvote the rest.
+    """
     best = F.max(F.struct("count", "label"))
     rule = F.struct((best["count"] / (F.sum("count") + 1)).alias("confidence"), best["label"].alias("label"))
-    counts = training.where(F.isnotnull(clue)).groupBy(clue, "label").count()
+    evidence = training.where(F.isnotnull(clue)).dropDuplicates([clue, "entry_id", "label"])
+    counts = evidence.groupBy(clue, "label").count()
     return Lookup.measured(counts.groupBy(clue).agg(rule.alias(f"by_{clue}")), clue)

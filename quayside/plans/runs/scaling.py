@@ -95,11 +95,11 @@ def slowdowns(
 def predict_times(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Learn both phases' total time from input size, workers and host, and predict it for held-out runs.
 
-    Time is taken as a power of the input size, times a curve in the worker count that can fall and rise
-    again, times a factor for the host.
+    The logarithm of the time is taken as quadratic in those of input size and worker count, plus an effect
+    of the host. That allows for a fixed start-up cost, and for more workers paying off only on large input.
     """
-    workers = F.log("n_workers")
-    features = {"log_rows": F.log("n_rows"), "log_workers": workers, "log_workers_squared": workers * workers}
+    size, workers = F.log("n_rows"), F.log("n_workers")
+    features = {"size": size, "workers": workers, "size2": size**2, "workers2": workers**2, "both": size * workers}
     totals = [row_seconds(phase)[-1].alias(f"{phase}_seconds") for phase in PHASES]
     usable = (
         checkpointed(
