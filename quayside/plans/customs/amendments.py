@@ -75,6 +75,7 @@ def run_mean_refresh(records: DataFrame, amendments: DataFrame, output: str) ->
 
     Each month is a table of its own, whose version is the number of amendments that it reflects. So a rerun
     skips the months that are stored, and a late amendment restates its own month and those after it.
+    `records` are taken to be the same in every run; other records need another `output`.
     """
     spark = records.sparkSession
     month_start = F.trunc(F.col("amended_at").cast("date"), "month")

@@ -3,6 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes every new file. By default, Spark skips one a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 @dataclass(frozen=True)
@@ -18,8 +24,7 @@ class Table:
     def read_stream(self, spark: SparkSession, tables: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table's files as a stream, in the order in which they were added."""
         # A file stream wants a folder or a pattern; the braces make a pattern that fits a single file too.
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{tables}/{{{self.name}.parquet}}")
+        return arriving_files(spark, files_per_batch).schema(self.schema).parquet(f"{tables}/{{{self.name}.parquet}}")
 
 
 CUSTOMS_RECORDS = Table(

@@ -11,6 +11,7 @@ from quayside.plans.customs.deliveries import delivery_layout
 from quayside.sources.csv_layout import EMPTY
 from quayside.sources.csv_pieces import is_large, read_pieces, scan_files
 from quayside.sources.csv_reader import kept_pieces, numbered_records, screen, set_aside, set_aside_empty_files
+from quayside.sources.tables import arriving_files
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.feed import Feed, upsert_feed
 from quayside.workspace import cached
@@ -41,7 +42,7 @@ def delivery_feed(spark: SparkSession, folder: str, output: str, files_per_batch
         rejected = set_aside(findings).unionByName(newly_empty(batch_id))
         quarantine.upsert(rejected.hint("rebalance", "file_path"), batch_id)
 
-    files = scan_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    files = scan_files(arriving_files(spark, files_per_batch), folder)
     # A large file travels by name only, and is read in pieces once its batch is known.
     large = files.where(is_large(files)).drop("content")
     arrivals = files.where(~is_large(files)).unionByName(large, allowMissingColumns=True)

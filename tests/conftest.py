@@ -40,7 +40,14 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture
 def tiny_limits(spark):
     """Makes a few rows take the paths of a huge input: cut groups, split files and shuffled lookups."""
-    with configured(spark, {TASK_MAX_ROWS.key: 7, CSV_PIECE_BYTES.key: 200, BROADCAST_MAX_BYTES.key: -1}):
+    limits = {
+        TASK_MAX_ROWS.key: 7,
+        BROADCAST_MAX_BYTES.key: -1,
+        CSV_PIECE_BYTES.key: 200,
+        # Spark now refuses to read a larger file whole, as it otherwise does from 2 GB on.
+        "spark.sql.sources.binaryFile.maxLength": 200,
+    }
+    with configured(spark, limits):
         yield
 
 

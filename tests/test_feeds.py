@@ -1,5 +1,7 @@
 """Feeds end in the same table however the input is batched, stopped and replayed. All input is made up."""
 
+import os
+
 import pytest
 
 from quayside.plans.runs.log_format import render_log
@@ -20,6 +22,12 @@ FEEDS = {
 }
 
 
+def backdate(path, days):
+    """Make a file look as if it had been written long before it was moved into place."""
+    written_at = path.stat().st_mtime - days * 86_400
+    os.utime(path, (written_at, written_at))
+
+
 def forget_commit(output, batch_id):
     """Leave the stream as if it had died after writing the batch but before recording that it had."""
     for name in (f"{batch_id}", f".{batch_id}.crc"):
@@ -31,29 +39,33 @@ def test_a_feed_resumes_after_dying_mid_batch(spark, awkward_tables, tmp_path, n
     table, make_feed = FEEDS[name]
     arrivals = awkward_rows()[table]
 
-    def deliver_and_catch_up(parts):
+    def deliver_and_catch_up(parts, days_late=0):
         for part in parts:
-            write_table(table, arrivals[part::3], tmp_path / f"{table.name}.parquet" / f"{part}.parquet")
+            path = tmp_path / f"{table.name}.parquet" / f"{part}.parquet"
+            write_table(table, arrivals[part::3], path)
+            backdate(path, days_late)
         return make_feed(table.read_stream(spark, str(tmp_path), files_per_batch=1), f"{tmp_path}/out").catch_up()
 
     deliver_and_catch_up([2, 0])
     forget_commit(tmp_path / "out", batch_id=1)
-    assert_matches_sql(deliver_and_catch_up([1]), sql_of(name), awkward_tables)
+    assert_matches_sql(deliver_and_catch_up([1], days_late=400), sql_of(name), awkward_tables)
 
 
 def test_deliveries_are_loaded_and_set_aside_once(spark, awkward_tables, tmp_path):
     files = sorted(awkward_rows()[CUSTOMS_FILES], key=lambda file: len(file[-1]))
     (tmp_path / "in").mkdir()
 
-    def deliver_and_catch_up(delivered):
+    def deliver_and_catch_up(delivered, days_late=0):
         for file_id, _, _, content in delivered:
-            (tmp_path / "in" / f"imports_{file_id}.csv").write_bytes(content)
+            path = tmp_path / "in" / f"imports_{file_id}.csv"
+            path.write_bytes(content)
+            backdate(path, days_late)
         return delivery_feed(spark, f"{tmp_path}/in", f"{tmp_path}/out").catch_up()
 
     assert deliver_and_catch_up(files[:1]).isEmpty()
     deliver_and_catch_up(files[1::2])
     forget_commit(tmp_path / "out", batch_id=1)
-    loaded = deliver_and_catch_up(files[2::2])
+    loaded = deliver_and_catch_up(files[2::2], days_late=400)
     shown = ["file_id", "record_no", "hscode", "goodsdescription", "countryorigin_iso3", "dutiablevaluephp"]
     assert_matches_sql(loaded.select(shown), sql_of("stream_customs_csv_load"), awkward_tables)
     reasons = dict(read_published(spark, f"{tmp_path}/out/quarantine").groupBy("reason").count().collect())
