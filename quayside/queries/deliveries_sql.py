@@ -120,7 +120,7 @@ FROM (SELECT *, unnest([100000, 1000]::bigint[]) AS n_limit FROM kept) WHERE row
 UNION_ALL = f"""
 WITH {KEPT_RECORDS}
 SELECT row_number() OVER (ORDER BY record_id) - 1 AS row_id, 'records' AS source, hscode, countryorigin_iso3,
-    countryexport_iso3, nullif(dutiablevaluephp, 'NaN') AS dutiablevaluephp
+    countryexport_iso3, if(isnan(dutiablevaluephp), NULL, dutiablevaluephp) AS dutiablevaluephp
 FROM customs_records
 UNION ALL
 SELECT row_id + (SELECT count(*) FROM customs_records), 'files', hscode, countryorigin_iso3, countryexport_iso3,

@@ -1,6 +1,6 @@
 """The queries of `origins` in DuckDB SQL."""
 
-from quayside.queries.records_sql import CUSTOMS_AMENDMENT_MERGE, VALUED_RECORDS
+from quayside.queries.records_sql import CUSTOMS_AMENDMENT_MERGE, PRESENT_VALUE, VALUED_RECORDS
 
 CLEANED_ORIGIN = r"""translate(regexp_replace(countryorigin_iso3, '^[ \t\r\n\xA0]+|[ \t\r\n\xA0]+$', '', 'g'),
     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
@@ -16,7 +16,7 @@ WITH last_versions AS (
     SELECT * FROM ({CUSTOMS_AMENDMENT_MERGE})
     QUALIFY entry_id IS NULL OR item_no IS NULL OR record_id = max(record_id) OVER (PARTITION BY entry_id, item_no)),
 cleaned AS (
-    SELECT {CLEANED_ORIGIN} AS iso3, avg(nullif(dutiablevaluephp, 'NaN')) AS cleaned_mean
+    SELECT {CLEANED_ORIGIN} AS iso3, avg({PRESENT_VALUE}) AS cleaned_mean
     FROM last_versions GROUP BY ALL)
 SELECT iso3 AS countryorigin_iso3, mean_value AS reported_mean, cleaned_mean,
     cleaned_mean / nullif(mean_value, 0) AS ratio
@@ -69,7 +69,7 @@ FROM months m
 LEFT JOIN months p ON p.countryorigin_iso3 = m.countryorigin_iso3 AND p.month_start + INTERVAL 1 MONTH = m.month_start
 WINDOW so_far AS (PARTITION BY m.countryorigin_iso3 ORDER BY m.month_start)"""
 
-ORIGIN_MEAN_REFRESH = """
+ORIGIN_MEAN_REFRESH = f"""
 WITH usable AS (
     SELECT *, date_trunc('month', amended_at)::date AS amended_in
     FROM customs_amendments WHERE change_kind IN ('upsert', 'delete')),
@@ -83,8 +83,8 @@ standing AS (
     ANTI JOIN latest USING (month_start, record_id)
     UNION ALL
     SELECT month_start, countryorigin_iso3, dutiablevaluephp FROM latest WHERE change_kind = 'upsert')
-SELECT month_start, countryorigin_iso3, count(*) AS n_records, count(nullif(dutiablevaluephp, 'NaN')) AS n_values,
-    avg(nullif(dutiablevaluephp, 'NaN')) AS mean_value
+SELECT month_start, countryorigin_iso3, count(*) AS n_records, count({PRESENT_VALUE}) AS n_values,
+    avg({PRESENT_VALUE}) AS mean_value
 FROM standing WHERE countryorigin_iso3 IS NOT NULL GROUP BY ALL"""
 
 ORIGIN_TOTALS_ROLLUP = f"""
@@ -94,7 +94,7 @@ zoned AS (
     FROM valued LEFT JOIN origin_codes ON iso3 = countryorigin_iso3)
 SELECT CASE grouping(zone, countryorigin_iso3) WHEN 0 THEN 'origin' WHEN 1 THEN 'zone' ELSE 'total' END AS level,
     coalesce(zone, 'TOTAL') AS trade_zone, countryorigin_iso3, count(*) AS n_records,
-    coalesce(sum(value), 0) AS total_value, coalesce(sum(nullif(dutiestaxes, 'NaN')), 0) AS total_duties,
+    coalesce(sum(value), 0) AS total_value, coalesce(sum(if(isnan(dutiestaxes), NULL, dutiestaxes)), 0) AS total_duties,
     avg(value) AS mean_value
 FROM zoned GROUP BY ROLLUP (zone, countryorigin_iso3)"""
 

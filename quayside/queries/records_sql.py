@@ -1,6 +1,9 @@
 """The queries of `records` in DuckDB SQL."""
 
-VALUED_RECORDS = "valued AS (SELECT *, nullif(dutiablevaluephp, 'NaN') AS value FROM customs_records)"
+# Not nullif: Parquet's statistics leave NaN out, and DuckDB would conclude from them that nothing equals it.
+PRESENT_VALUE = "if(isnan(dutiablevaluephp), NULL, dutiablevaluephp)"
+
+VALUED_RECORDS = f"valued AS (SELECT *, {PRESENT_VALUE} AS value FROM customs_records)"
 
 FILTER_EQ = """
 SELECT row_number() OVER (ORDER BY record_id) - 1 AS match_pos, *
@@ -8,8 +11,8 @@ FROM customs_records WHERE countryorigin_iso3 = 'CHN'"""
 
 HEAD_N = f"SELECT * RENAME (match_pos AS head_pos) FROM ({FILTER_EQ}) WHERE match_pos < 5"
 
-SORT_DESC = """
-SELECT row_number() OVER (ORDER BY nullif(dutiablevaluephp, 'NaN') DESC NULLS LAST, record_id) - 1 AS sort_pos, *
+SORT_DESC = f"""
+SELECT row_number() OVER (ORDER BY {PRESENT_VALUE} DESC NULLS LAST, record_id) - 1 AS sort_pos, *
 FROM customs_records"""
 
 TOP_K = f"SELECT * FROM ({SORT_DESC}) WHERE sort_pos < 5"
@@ -24,8 +27,9 @@ ROW_COUNT = "SELECT count(*) AS n_rows FROM customs_records"
 
 CUSTOMS_COLUMN_PROFILE = """
 WITH present AS (
-    SELECT * REPLACE (nullif(netmasskg, 'NaN') AS netmasskg, nullif(dutiablevaluephp, 'NaN') AS dutiablevaluephp,
-        nullif(dutiestaxes, 'NaN') AS dutiestaxes)
+    SELECT * REPLACE (if(isnan(netmasskg), NULL, netmasskg) AS netmasskg,
+        if(isnan(dutiablevaluephp), NULL, dutiablevaluephp) AS dutiablevaluephp,
+        if(isnan(dutiestaxes), NULL, dutiestaxes) AS dutiestaxes)
     FROM customs_records),
 counts AS (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM present)
 SELECT column_name, n[1] AS n_rows, n[1] - n[2] AS n_missing, n[3] AS n_distinct
@@ -54,7 +58,7 @@ WHERE a.change_kind IS DISTINCT FROM 'delete'"""
 ORIGIN_CSV_EXPORT = r"""
 SELECT record_id, if(regexp_full_match(countryorigin_iso3, '[A-Z]{3}'), countryorigin_iso3, 'OTHER') AS folder,
     texts[1] AS countryorigin_iso3, texts[2] AS port, texts[3] AS goodsdescription,
-    nullif(dutiablevaluephp, 'NaN') AS dutiablevaluephp
+    if(isnan(dutiablevaluephp), NULL, dutiablevaluephp) AS dutiablevaluephp
 FROM (
     SELECT *, [nullif(regexp_replace(regexp_replace(text, '[^\x00-\xFF]', '?', 'g'), '\r\n?', chr(10), 'g'), '')
                FOR text IN [countryorigin_iso3, port, goodsdescription]] AS texts

@@ -2,7 +2,7 @@
 
 from quayside.queries.deliveries_sql import KEPT_RECORDS
 from quayside.queries.logs_sql import RUN_LOG_ASSEMBLE, TIMING_ROWS, TIMINGS_OF_SOURCE
-from quayside.queries.records_sql import TOP_K, VALUED_RECORDS
+from quayside.queries.records_sql import PRESENT_VALUE, TOP_K, VALUED_RECORDS
 
 STREAM_CUSTOMS_CSV_LOAD = f"""
 WITH {KEPT_RECORDS}
@@ -18,7 +18,7 @@ SELECT countryorigin_iso3, count(*) AS n_records, count(value) AS n_values, avg(
 FROM valued WHERE countryorigin_iso3 IS NOT NULL GROUP BY ALL"""
 
 STREAM_TOP_VALUES = f"""
-SELECT sort_pos, record_id, countryorigin_iso3, goodsdescription, nullif(dutiablevaluephp, 'NaN') AS dutiablevaluephp
+SELECT sort_pos, record_id, countryorigin_iso3, goodsdescription, {PRESENT_VALUE} AS dutiablevaluephp
 FROM ({TOP_K})"""
 
 STREAM_ORIGIN_DAILY = f"""

@@ -24,7 +24,7 @@ def run_sql(statement, tables):
         for path in Path(tables).glob("*.parquet"):
             if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = database.sql(statement)
         types = [DUCKDB_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
