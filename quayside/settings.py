@@ -50,6 +50,6 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
-def at_most_one_per_core(spark: SparkSession, *keys: str) -> dict[str, int]:
-    """Lowered values for settings that count tasks, where starting a task costs more than the task's work."""
-    return {key: min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism) for key in keys}
+def at_most_one_per_core(spark: SparkSession, key: str) -> dict[str, int]:
+    """A lowered value for a setting that counts tasks, where starting a task costs more than its work."""
+    return {key: min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism)}

@@ -59,12 +59,14 @@ class CsvLayout:
         return fault
 
     def values(self, fields: Column) -> list[Column]:
-        """The typed columns of a record of a located piece, in the order of `names`."""
-        values = [
-            typed(self._field(fields, name), data_type, self.missing_tokens)
-            for name, data_type in self.columns.items()
-        ]
-        return [*values, self._other_fields(fields)] if self.others else values
+        """The typed columns of a record of a located piece, in the order of `names`.
+
+        Pass the expression that splits the record, not a column that holds its result. Spark evaluates it once,
+        and then compiles the columns apart rather than into one method too long for the JIT compiler.
+        """
+        values = [typed(self._field(fields, name), kind, self.missing_tokens) for name, kind in self.columns.items()]
+        values += [self._other_fields(fields)] if self.others else []
+        return [value.alias(f"value{index}") for index, value in enumerate(values)]
 
     def names(self, taken: Sequence[str] = ()) -> list[str]:
         """The columns' names, with underscores added to those that Spark couldn't tell from another."""

@@ -28,8 +28,9 @@ GUESS_GROWTH = 4
 def read_records(pieces: DataFrame, layout: CsvLayout, leading: Sequence[str] = ("file_id",)) -> DataFrame:
     """The kept records, unnumbered, after their pieces' columns `leading`: one pass and no shuffle."""
     records = layout.locate(pieces).selectExpr("*", "explode(if(file_fault IS NULL, records, NULL)) AS record")
-    split = records.withColumn("fields", split_fields(F.col("record")))
-    return _typed_records(filter_computed(split, F.isnull(layout.record_fault(F.col("fields")))), layout, leading)
+    fields = split_fields(F.col("record"))
+    typed = records.select(*leading, *layout.values(fields), layout.record_fault(fields).alias("fault"))
+    return filter_computed(typed, F.isnull("fault")).drop("fault").toDF(*leading, *layout.names(taken=leading))
 
 
 def screen(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -94,12 +95,12 @@ def kept_pieces(pieces: DataFrame, findings: DataFrame, per_file: bool = False,
 
 def numbered_records(kept: DataFrame, layout: CsvLayout, name: str = "row_id") -> DataFrame:
     """The typed records of `kept_pieces`, led by their place `name` and their `file_id`."""
-    records = (
+    return (
         layout.locate(kept)
         .selectExpr("*", "posexplode_outer(records) AS (index, record)")
-        .withColumns({name: F.expr("start + index"), "fields": split_fields(F.col("record"))})
+        .select(F.expr("start + index AS place"), "file_id", *layout.values(split_fields(F.col("record"))))
+        .toDF(name, "file_id", *layout.names(taken=[name, "file_id"]))
     )
-    return _typed_records(records, layout, [name, "file_id"])
 
 
 @dataclass(frozen=True)
@@ -160,7 +161,3 @@ def _screen_enough(
             n_bytes *= GUESS_GROWTH
     pieces = read_pieces(files, encoding)
     return pieces, screen(pieces, layout)
-
-
-def _typed_records(records: DataFrame, layout: CsvLayout, leading: Sequence[str]) -> DataFrame:
-    return records.select(*leading, *layout.values(F.col("fields"))).toDF(*leading, *layout.names(taken=leading))

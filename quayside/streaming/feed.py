@@ -30,14 +30,15 @@ class Feed:
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived so far, stop, and return the table."""
-        self._start(availableNow=True).awaitTermination()
+        # Spark would list each file of a backlog in a task of its own, which takes longer than reading it.
+        with configured(self.spark, at_most_one_per_core(self.spark, LISTING_TASKS)):
+            self._start(availableNow=True).awaitTermination()
         return self.read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        # A stream keeps the settings that it starts with. Every batch would otherwise list each new file in a
-        # task of its own, and commit a state store for each shuffle partition, even an empty one.
-        task_counts = [LISTING_TASKS, SHUFFLE_PARTITIONS] if self.has_state else [LISTING_TASKS]
-        with configured(self.spark, at_most_one_per_core(self.spark, *task_counts)):
+        # Every batch commits a state store for each shuffle partition that the stream started with, empty or not.
+        state_stores = at_most_one_per_core(self.spark, SHUFFLE_PARTITIONS) if self.has_state else {}
+        with configured(self.spark, state_stores):
             return self.writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger).start()
 
 

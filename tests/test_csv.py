@@ -100,6 +100,17 @@ def test_types_and_missing_values_are_those_of_pandas(spark, tmp_path):
     assert [list(row[2:]) for row in rows(records, "row_id")] == expected.where(expected.notna(), None).values.tolist()
 
 
+def test_a_file_with_hundreds_of_columns_is_read(spark, tmp_path):
+    lines = [[f"c{index}" for index in range(200)], [f'"{index}"' for index in range(200)]]
+    folder = write(tmp_path, {"wide.csv": "\n".join(map(",".join, lines))})
+    assert rows(csv_scan(spark, folder)) == [(0, None, *range(200))]
+
+
+def test_with_a_limit_types_come_from_the_records_taken(spark, tmp_path):
+    records = csv_scan(spark, write(tmp_path, {"f_1.csv": "n\n1\n2,surplus\n3\nfour"}), limit=2)
+    assert rows(records, "row_id") == [(0, 1, 1), (1, 1, 3)]
+
+
 def test_utf_8_is_read_on_request_and_other_encodings_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("größe\n" + '"€\n€"\n' * 30, encoding="utf-8")
     with configured(spark, {CSV_PIECE_BYTES.key: 16}):
