@@ -36,8 +36,10 @@ class Positions:
 
     def __init__(self, df: DataFrame, position: str):
         self._positions = df.selectExpr(f"bigint({quoted(position)}) AS position")
-        extent = self._positions.selectExpr("count(*)", "min(position)", "max(position)")
-        [[self.n_rows, self._lowest, self._highest]] = extent.collect()
+        extent = self._positions.selectExpr("count(*)", "count(position)", "min(position)", "max(position)")
+        [[self.n_rows, n_positions, self._lowest, self._highest]] = extent.collect()
+        if n_positions < self.n_rows:
+            raise ValueError(f"{position} can't give the input order: it is null in some rows.")
 
     def at(self, places: Sequence[int]) -> list[int]:
         """The positions of the rows at `places`, which count from 0.

@@ -5,7 +5,7 @@ whole input. The chunked one answers them per batch of consecutive records and m
 the same matches and the same order, but an unweighted mean of the batches' means.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def merged_origin_means(chunked: DataFrame) -> DataFrame:
     return _in_origin_order(merged.withColumnRenamed("mean_of_means", "mean_value"))
 
 
-class Analysis(NamedTuple):
+@dataclass(frozen=True)
+class Analysis:
     """The three tasks on loaded records. Each publishes its full answer below `output` and returns it."""
 
     records: DataFrame
@@ -45,7 +46,7 @@ class Analysis(NamedTuple):
 
     def in_chunks(self, n_chunks: int) -> "Analysis":
         chunk = chunk_of(ROW_ID, self.records.count(), n_chunks)
-        return self._replace(records=self.records.withColumn(CHUNK, chunk))
+        return replace(self, records=self.records.withColumn(CHUNK, chunk))
 
     def filter(self) -> DataFrame:
         return publish(origin_matches(self.records, self.origin, ROW_ID), f"{self.output}/matches")

@@ -100,6 +100,16 @@ def test_thousands_of_ranges_are_planned_in_seconds(spark):
     assert time.perf_counter() - started < 60
 
 
+def test_places_hold_when_shuffle_output_is_lost_half_way(spark, tiny_limits):
+    numbered = RangedWindow(spark.range(60), [F.negative("id"), "id"]).numbered("place").rdd
+    seen = []
+    for partition in range(numbered.getNumPartitions()):
+        seen += spark.sparkContext.runJob(numbered, list, [partition])
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert seen == [(59 - place, place) for place in range(60)]
+
+
 def test_groups_that_fit_a_task_take_a_plain_window(spark):
     even = spark.range(60_000).selectExpr("id", "id % 500 AS grp")
     assert "Join" not in plan(RangedWindow(even, ["id"], ["grp"]).numbered("place"))
@@ -137,3 +147,8 @@ def test_positions_are_found_at_any_spread(spark, spread, wanted):
 def test_a_place_beyond_the_table_is_refused(spark):
     with pytest.raises(ValueError):
         Positions(spark.range(3), "id").at([3])
+
+
+def test_null_positions_are_refused(spark):
+    with pytest.raises(ValueError, match="null"):
+        Positions(spark.range(3).selectExpr("nullif(id, 1) AS id"), "id")
