@@ -35,7 +35,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def empty_files(spark: SparkSession, folder: str) -> list[str]:
     """The URIs of the data files without a byte, which Spark's readers pass over in silence."""
-    filesystem, root = _arrow_path(spark, folder)
+    filesystem, root = arrow_path(spark, folder)
     entries = [filesystem.get_file_info(root)]
     if entries[0].type == fs.FileType.Directory:
         entries = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
@@ -49,7 +49,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     A file is written under a hidden name and then moved, so no reader sees half of one, and a task that
     runs twice leaves the same files.
     """
-    filesystem, root = _arrow_path(files.sparkSession, folder)
+    filesystem, root = arrow_path(files.sparkSession, folder)
     filesystem.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,5 +104,5 @@ def _uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString().replace(":///", ":/", 1)
 
 
-def _arrow_path(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+def arrow_path(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(_HADOOP_S3, _ARROW_S3, _uri(spark, path)))
