@@ -46,7 +46,7 @@ class Lookup:
             return rows.join(self.table, self.key, how)
 
         # Keys are known by their hash, which makes the list of hot ones bounded in bytes too.
-        key_hash = F.xxhash64(F.col(self.key).try_cast(rows.schema[self.key].dataType))
+        key_hash = F.xxhash64(F.col(self.key).try_cast(rows.schema.toNullable()[self.key].dataType))
         n_salts = F.ceil(F.count("*") / TASK_MAX_ROWS.get(rows.sparkSession)).alias("_n_salts")
         hot = rows.groupBy(key_hash.alias("_hash")).agg(n_salts).where("_n_salts > 1")
         hot = F.broadcast(checkpointed(hot.orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS)))
