@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.values import ColumnOrName, as_column
+from quayside.functions.values import ColumnOrName, as_column, nan_to_null
 
 
 def split_at_marker(text: ColumnOrName, marker: str) -> tuple[Column, Column]:
@@ -24,8 +24,10 @@ def last_line(text: ColumnOrName) -> Column:
 
 
 def format_fixed(value: ColumnOrName, template: str = "{}", decimals: int = 4) -> Column:
-    """`template` with its ``{}`` replaced by the value, rounded half up; null for a missing value."""
+    """`template` with its ``{}`` replaced by the value, rounded half up; null only for a missing value."""
     prefix, suffix = template.split("{}")
     rounded = as_column(value).try_cast(f"decimal(38, {decimals})")
     digits = F.replace(F.format_number(rounded, decimals), F.lit(","), F.lit(""))
-    return F.concat(F.lit(prefix), digits, F.lit(suffix))
+    huge = nan_to_null(value).cast("double")
+    beyond_decimals = F.when(F.isnotnull(huge), F.format_string(f"%.{decimals}f", huge))
+    return F.concat(F.lit(prefix), F.coalesce(digits, beyond_decimals), F.lit(suffix))

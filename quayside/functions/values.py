@@ -1,7 +1,7 @@
 """Expressions on measured values. Null and NaN both mean "missing"; an infinity is a value."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned, also inside a loop over an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """Aggregates skip null but are poisoned by NaN, and sorts put NaN above every number."""
     value = as_column(value)
@@ -41,9 +46,12 @@ def finite_exp(logarithm: ColumnOrName) -> Column:
 
 
 def highest_first(value: ColumnOrName) -> list[Column]:
-    """Keys whose ascending order is the value's descending order, with missing values tied at the end."""
-    present = nan_to_null(value)
-    return [F.isnull(present), F.negative(present)]
+    """Keys whose ascending order is the value's descending order, with missing values tied at the end.
+
+    Spark sorts mostly by the first key's prefix. The second key parts integers too large for a double.
+    """
+    negated = F.negative(nan_to_null(value))
+    return [F.coalesce(negated.cast("double"), F.lit(float("nan"))), negated]
 
 
 def sum_or_zero(value: ColumnOrName) -> Column:

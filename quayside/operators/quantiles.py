@@ -46,16 +46,21 @@ def exact_quantiles(
 
 def exact_medians(df: DataFrame, by: Sequence[str], value: str, tiebreak: str) -> DataFrame:
     """Per group with values, `n_values` and their `median`: the mean of the middle two for an even count."""
-    values = df.where(F.isnotnull(nan_to_null(value))).select(*by, value, tiebreak)
-    window = RangedWindow(values, [value, tiebreak], by)
+    middles = middle_values(df.where(F.isnotnull(nan_to_null(value))), by, value, tiebreak)
+    return middles.withColumn("median", _halfway(F.col("middle")[0], F.col("middle")[1])).drop("middle")
+
+
+def middle_values(df: DataFrame, by: Sequence[str], value: str, tiebreak: str) -> DataFrame:
+    """Per group, `n_values` and the `middle` two of them, which are the same for an odd count. Any type will do."""
+    window = RangedWindow(df.select(*by, value, tiebreak), [value, tiebreak], by)
     middle = window.at(lambda size: F.array(*_middle_places(size)), _PLACE, "n_values")
-    return middle.groupBy(*by, "n_values").agg(_halfway(F.min(value), F.max(value)).alias("median"))
+    return middle.groupBy(*by, "n_values").agg(F.array(F.min(value), F.max(value)).alias("middle"))
 
 
-def array_median(values: Column) -> Column:
-    """The median of a short array, as `exact_medians` defines it; null for an empty one."""
+def array_middle(values: Column) -> Column:
+    """The `middle` of a short array, as `middle_values` defines it."""
     ordered = F.sort_array(values)
-    return _halfway(*[F.get(ordered, place) for place in _middle_places(F.size(values))])
+    return F.array(*[F.get(ordered, place) for place in _middle_places(F.size(values))])
 
 
 def approx_top_share(df: DataFrame, value: str, name: str, steps: int = 512) -> DataFrame:

@@ -5,12 +5,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.decimals import as_double, exact_sum
 from quayside.functions.values import finite_exp, is_positive_finite
-from quayside.operators.quantiles import array_median, exact_medians
+from quayside.operators.quantiles import array_middle, middle_values
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.regression import fit_additive
 from quayside.plans.runs.log_format import PHASES
-from quayside.plans.runs.timings import complete_runs, per_task, row_seconds
+from quayside.plans.runs.timings import complete_runs, exact_row_seconds, per_task, row_seconds
 from quayside.workspace import checkpointed
 
 HOLDOUT_ONE_IN = 5
@@ -19,9 +20,9 @@ HOLDOUT_ONE_IN = 5
 def speedups(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per complete run and task: the speed-up of going parallel, that per worker, and which was `faster`."""
     sequential, parallel = F.col("sequential_seconds"), F.col("parallel_seconds")
-    speedup = F.try_divide(sequential.cast("double"), parallel.cast("double"))
+    speedup = F.try_divide(as_double(sequential), as_double(parallel))
     faster = F.when(parallel < sequential, "parallel").when(sequential < parallel, "sequential").otherwise("tie")
-    return per_task(_with_settings(logs, runs, "left"), "run_id", "n_workers", exact=True).select(
+    return per_task(_with_settings(logs, runs, "left"), "run_id", "n_workers", seconds=exact_row_seconds).select(
         "run_id",
         "task",
         "n_workers",
@@ -34,10 +35,10 @@ def speedups(logs: DataFrame, runs: DataFrame) -> DataFrame:
 def typical_times(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """Per input size, worker count and task: the exact median seconds of both phases, and their ratio."""
     settings = ["n_rows", "n_workers", "task"]
-    medians = exact_medians(_seconds_by_phase(logs, runs), [*settings, "phase"], "seconds", "run_id")
+    medians = _medians(_seconds_by_phase(logs, runs), [*settings, "phase"])
     return (
         medians.groupBy(*settings, F.col("n_values").alias("n_runs"))
-        .agg(*[_in_phase(phase, F.col("median")).cast("double").alias(f"{phase}_median") for phase in PHASES])
+        .agg(*[_in_phase(phase, F.col("median.value")).alias(f"{phase}_median") for phase in PHASES])
         .withColumn("speedup", F.try_divide("sequential_median", "parallel_median"))
     )
 
@@ -49,7 +50,7 @@ def fastest_worker_counts(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """
     seconds = _seconds_by_phase(logs, runs.where("n_processes > 1"))
     pooled = seconds.withColumn("n_workers", F.expr("if(phase = 'parallel', n_workers, NULL)"))
-    medians = exact_medians(pooled, ["n_rows", "task", "phase", "n_workers"], "seconds", "run_id")
+    medians = _medians(pooled, ["n_rows", "task", "phase", "n_workers"])
     return (
         medians.groupBy("n_rows", "task")
         .agg(
@@ -61,8 +62,8 @@ def fastest_worker_counts(logs: DataFrame, runs: DataFrame) -> DataFrame:
             "task",
             "best.n_workers AS best_workers",
             "best.n_values AS n_runs",
-            "double(best.median) AS parallel_median",
-            "double(sequential) AS sequential_median",
+            "best.median.value AS parallel_median",
+            "sequential.value AS sequential_median",
             "best.median < sequential AS pays_off",
         )
     )
@@ -74,20 +75,22 @@ def slowdowns(
     """Flag each run whose parallel time is over `factor` times the median of the last runs with its settings."""
     totals = checkpointed(
         _with_settings(logs, runs.dropna(subset="n_rows")).select(
-            "run_id", "started_at", "n_rows", "n_workers", row_seconds("parallel", exact=True)[-1].alias("seconds")
+            "run_id", "started_at", "n_rows", "n_workers", exact_row_seconds("parallel")[-1].alias("seconds")
         )
     )
     window = RangedWindow(totals, ["started_at", "run_id"], by=["n_rows", "n_workers"])
-    baseline = F.when(F.size("earlier") >= min_history, array_median(F.col("earlier.seconds")))
+    middle = F.when(F.size("earlier") >= min_history, array_middle(F.col("earlier.seconds"))["digits"])
+    numerator, denominator = factor.as_integer_ratio()
+    is_slow = exact_sum(F.array("seconds.digits"), 2 * denominator) > exact_sum(F.col("middle"), numerator)
     return (
         window.with_history(["seconds"], history, "earlier")
-        .withColumn("baseline", baseline)
+        .withColumn("middle", middle)
         .select(
             "run_id",
-            F.col("seconds").cast("double").alias("parallel_seconds"),
+            as_double(F.col("seconds")).alias("parallel_seconds"),
             F.size("earlier").alias("n_previous"),
-            F.col("baseline").cast("double").alias("baseline_seconds"),
-            F.coalesce(F.col("seconds") > F.col("baseline") * factor, F.lit(False)).alias("slow"),
+            (as_double(exact_sum(F.col("middle"))) / 2).alias("baseline_seconds"),
+            (F.isnotnull("middle") & is_slow).alias("slow"),
         )
     )
 
@@ -131,9 +134,16 @@ def _with_settings(logs: DataFrame, runs: DataFrame, how: str = "inner") -> Data
 def _seconds_by_phase(logs: DataFrame, runs: DataFrame) -> DataFrame:
     """One row of exact `seconds` per task and `phase` of each complete run of known input size."""
     kept = ["run_id", "n_rows", "n_workers"]
-    sized = checkpointed(_with_settings(logs, runs.dropna(subset="n_rows")).select(*kept, *PHASES))
+    tasks = per_task(_with_settings(logs, runs.dropna(subset="n_rows")), *kept, seconds=exact_row_seconds)
     phases = [F.col(f"{phase}_seconds").alias(phase) for phase in PHASES]
-    return per_task(sized, *kept, exact=True).unpivot([*kept, "task"], phases, "phase", "seconds")
+    return checkpointed(tasks).unpivot([*kept, "task"], phases, "phase", "seconds")
+
+
+def _medians(seconds: DataFrame, by: list[str]) -> DataFrame:
+    """Per group, `n_values` and their `median`: a struct that compares exactly, with the nearest double as `value`."""
+    twice = exact_sum(F.col("middle.digits"))
+    median = F.struct(twice.alias("twice"), (as_double(twice) / 2).alias("value"))
+    return middle_values(seconds, by, "seconds", "run_id").withColumn("median", median)
 
 
 def _in_phase(phase: str, value: Column) -> Column:

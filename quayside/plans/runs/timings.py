@@ -5,13 +5,14 @@ tasks by their order alone. All of this is worked out within a log's own row, wi
 """
 
 import operator
-from decimal import Decimal
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.decimals import exact, exact_sum
 from quayside.operators.aggregates import TOTAL, column_totals
 from quayside.operators.relational import filter_computed
 from quayside.plans.runs.log_format import PHASE_TOTAL_PATTERN, PHASES, READ_PATTERN, TASKS
@@ -21,29 +22,26 @@ from quayside.workspace import cached, concurrently
 
 ROWS = (*TASKS, TOTAL)
 
-# Seconds are reported as doubles but compared as exact decimals, in which 0.1 + 0.2 equals 0.3. The type
-# leaves room to add, halve and scale without rounding; a figure beyond it counts as the largest one.
-EXACT_SECONDS = "decimal(30, 15)"
-MAX_EXACT_SECONDS = Decimal(10**15 - 1)
-
 # Four figures, each rounded to four decimals, can be this far from adding up.
-ROUNDING_SLACK = Decimal("0.0002")
+ROUNDING_SLACK = "0.0002"
 
 
-def as_seconds(capture: Column, exact: bool = False) -> Column:
+def as_seconds(capture: Column) -> Column:
     """The value of captured digits and dots; null unless there is a digit and at most one dot."""
-    seconds = capture.try_cast("double")
-    if not exact:
-        return seconds
-    return F.coalesce(capture.try_cast(EXACT_SECONDS), F.when(F.isnotnull(seconds), MAX_EXACT_SECONDS))
+    return capture.try_cast("double")
 
 
-def row_seconds(phase: str, exact: bool = False) -> list[Column]:
+def row_seconds(phase: str) -> list[Column]:
     """A complete run's seconds in `phase` for each of ROWS: every task's, then their sum."""
-    tasks = [as_seconds(F.get(phase, index), exact) for index in range(len(TASKS))]
+    tasks = [as_seconds(F.get(phase, index)) for index in range(len(TASKS))]
     return [*tasks, reduce(operator.add, tasks)]
 
 
+def exact_row_seconds(phase: str) -> list[Column]:
+    """`row_seconds` with every digit, for comparing."""
+    return [*(exact(F.get(phase, index)) for index in range(len(TASKS))), exact_sum(F.col(phase))]
+
+
 def timing_rows(sequential: list[Column], parallel: list[Column]) -> Column:
     """An array with one row of the timing table for each pair of seconds."""
     return F.array(
@@ -70,10 +68,12 @@ def complete_runs(logs: DataFrame, on_incomplete: Literal["drop", "raise"] = "dr
     return filter_computed(with_durations(logs), is_complete)
 
 
-def per_task(runs: DataFrame, *kept: str, with_total: bool = True, exact: bool = False) -> DataFrame:
+def per_task(
+    runs: DataFrame, *kept: str, with_total: bool = True, seconds: Callable[[str], list[Column]] = row_seconds
+) -> DataFrame:
     """Complete runs as one row per task, after their columns `kept`."""
     n_rows = len(ROWS if with_total else TASKS)
-    return runs.select(*kept, F.inline(timing_rows(*[row_seconds(phase, exact)[:n_rows] for phase in PHASES])))
+    return runs.select(*kept, F.inline(timing_rows(*[seconds(phase)[:n_rows] for phase in PHASES])))
 
 
 def timing_table(
@@ -110,14 +110,17 @@ def task_totals(logs: DataFrame) -> DataFrame:
 def check_printed_totals(logs: DataFrame) -> DataFrame:
     """Per complete run and phase, whether the total it printed `agrees` with the sum of its task times."""
 
+    def is_within_slack(figures: Column, others: Column) -> Column:
+        return exact_sum(figures) <= exact_sum(F.array_append(others, ROUNDING_SLACK))
+
     def check(phase: str) -> Column:
         printed = F.col(f"{phase}_printed")
-        difference = as_seconds(printed, exact=True) - row_seconds(phase, exact=True)[-1]
+        agrees = is_within_slack(F.array(printed), F.col(phase)) & is_within_slack(F.col(phase), F.array(printed))
         return F.struct(
             F.lit(phase).alias("phase"),
             row_seconds(phase)[-1].alias("summed_seconds"),
             as_seconds(printed).alias("printed_seconds"),
-            (F.abs(difference) <= ROUNDING_SLACK).alias("agrees"),
+            F.when(F.isnotnull(as_seconds(printed)), agrees).alias("agrees"),
         )
 
     printed = {

@@ -69,6 +69,11 @@ def test_formatted_durations_are_plain_and_can_be_extracted_again(spark):
     assert column(extracted, "capture", "id") == ["1234.5000", "0.0002", "0.0000", "20000000000.0000"]
 
 
+def test_formatting_hides_no_value(spark):
+    values = spark.createDataFrame([(1e40,), (math.inf,)], "value double").select("value", format_fixed("value"))
+    assert [text for _, text in rows(values, "value")] == [f"1{'0' * 40}.0000", "Infinity"]
+
+
 def test_elapsed_time_ignores_the_sessions_daylight_saving(spark, awkward_tables):
     """The readings straddle an hour that clocks in New York skipped."""
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
