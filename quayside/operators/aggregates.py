@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.values import nan_to_null, sum_or_zero
+from quayside.functions.values import nan_to_null, quoted, sum_or_zero
 
 TOTAL = "TOTAL"
 
@@ -17,6 +17,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def group_mean(df: DataFrame, key: str, value: str) -> DataFrame:
     """`mean_value` per non-null `key`. A key without values stays, with a null mean."""
+    key, value = quoted(key), quoted(value)
     return df.where(F.isnotnull(key)).groupBy(key).agg(F.avg(nan_to_null(value)).alias("mean_value"))
 
 
@@ -25,7 +26,7 @@ def column_totals(
 ) -> DataFrame:
     """The sum of each measure, per `by` group or in one row for the table. An empty sum is 0."""
     counts = [F.count("*").alias(count_as)] if count_as else []
-    return df.groupBy(*by).agg(*counts, *[sum_or_zero(measure).alias(measure) for measure in measures])
+    return df.groupBy(*map(quoted, by)).agg(*counts, *[sum_or_zero(quoted(name)).alias(name) for name in measures])
 
 
 def total_row(df: DataFrame, label: str, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -10,13 +10,16 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.values import literal_array, nan_to_null
-from quayside.operators.ordering import sort_desc
+from quayside.functions.values import highest_first, literal_array, nan_to_null, quoted
+from quayside.operators.lookup import Lookup
+from quayside.operators.ordering import row_ordinal, sort_desc
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.search import count_cuts_below
 from quayside.operators.selection import MAX_PLACES, Positions
+from quayside.workspace import counted
 
 CHUNK = "chunk_id"
+CHUNK_POS = "chunk_pos"
 STRETCH_START = "stretch_start"
 
 
@@ -72,7 +75,7 @@ def with_chunks(df: DataFrame, n_chunks: int, position: str) -> DataFrame:
 
 def chunk_group_mean(chunked: DataFrame, key: str, value: str) -> DataFrame:
     """`mean_value` per chunk and non-null key, with the `n_values` that weigh it in a correct merge."""
-    present = nan_to_null(value)
+    key, present = quoted(key), nan_to_null(quoted(value))
     return (
         chunked.where(F.isnotnull(key))
         .groupBy(CHUNK, key)
@@ -87,11 +90,28 @@ def mean_of_chunk_means(chunked: DataFrame, key: str, value: str) -> DataFrame:
     """
     return (
         chunk_group_mean(chunked, key, value)
-        .groupBy(key)
+        .groupBy(quoted(key))
         .agg(F.count("mean_value").cast("int").alias("n_chunks"), F.avg("mean_value").alias("mean_of_means"))
     )
 
 
-def sort_within_chunks(chunked: DataFrame, value: str, position: str) -> DataFrame:
+def sort_within_chunks(chunked: DataFrame, value: str, position: str, n_rows: int | None = None) -> DataFrame:
     """All rows with `chunk_pos`, their place in their own chunk by `value`, highest first."""
-    return sort_desc(chunked, value, position, "chunk_pos", by=[CHUNK])
+    return sort_desc(chunked, value, position, CHUNK_POS, [CHUNK], n_rows)
+
+
+def merge_sorted_chunks(chunks: DataFrame, value: str, name: str, n_rows: int | None = None) -> DataFrame:
+    """The stored result of `sort_within_chunks` in one order, led by the place `name`. Earlier chunks win ties.
+
+    Each task merges one range of values from all chunks.
+    """
+    return row_ordinal(chunks, [*highest_first(quoted(value)), CHUNK, CHUNK_POS], name, n_rows=n_rows)
+
+
+def concatenate_chunks(chunks: DataFrame, name: str) -> DataFrame:
+    """Stored rows with a gapless `chunk_pos`, led by their place `name` once the chunks are laid end to end."""
+    sizes, n_chunks = counted(chunks.groupBy(CHUNK).agg(F.count("*").alias("n_rows")))
+    offsets = RangedWindow(sizes, [CHUNK], n_rows=n_chunks).accumulated("n_rows", "sum")
+    starts = Lookup.measured(offsets.selectExpr(CHUNK, f"sum.running - n_rows AS {name}"), CHUNK)
+    placed = starts.join(chunks, "inner", spread_by=CHUNK_POS).withColumn(name, F.col(name) + F.col(CHUNK_POS))
+    return placed.select(name, *map(quoted, chunks.columns))

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.values import quoted
 from quayside.settings import BROADCAST_MAX_BYTES, TASK_MAX_ROWS
-from quayside.workspace import checkpointed
+from quayside.workspace import checkpointed, observed
 
 FIELD_OVERHEAD_BYTES = 16
 MAX_SALTED_KEYS = 100_000
@@ -16,10 +16,14 @@ MAX_SALTED_KEYS = 100_000
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure `df`, with one pass over it, against the broadcast limit."""
+    [[size]] = df.select(_size_in_bytes(df)).collect()
+    return size <= BROADCAST_MAX_BYTES.get(df.sparkSession)
+
+
+def _size_in_bytes(df: DataFrame) -> Column:
     field_bytes = [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in df.columns]
     row_bytes = " + ".join([f"{FIELD_OVERHEAD_BYTES * len(df.columns)}L", *field_bytes])
-    [[size]] = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size <= BROADCAST_MAX_BYTES.get(df.sparkSession)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class Lookup:
 
     @classmethod
     def measured(cls, table: DataFrame, key: str) -> "Lookup":
-        stored = checkpointed(table)
-        return cls(stored, key, fits_broadcast(stored))
+        stored, [size] = observed(table, _size_in_bytes(table))
+        return cls(stored, key, size <= BROADCAST_MAX_BYTES.get(table.sparkSession))
 
     def join(self, rows: DataFrame, how: Literal["inner", "left", "semi"], spread_by: str) -> DataFrame:
         """Join `rows` to the table: by broadcast if it is small, otherwise by a shuffle with hot keys salted.

@@ -4,7 +4,7 @@ A table has no order of its own, so input order is a column, `position`, of uniq
 have gaps. It also breaks ties between equal values, which makes every result here reproducible.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,30 +15,46 @@ from quayside.operators.selection import Positions
 
 
 def row_ordinal(
-    df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "row_id", by: Sequence[str] = ()
+    df: DataFrame,
+    order_by: Sequence[ColumnOrName],
+    name: str = "row_id",
+    by: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Number the rows of the table, or of each `by` group, from 0 without gaps, in a leading column."""
+    """Number the rows of the table, or of each `by` group, from 0 without gaps, in a leading column.
+
+    A caller who knows `n_rows` saves the pass that counts them.
+    """
     if name in df.columns:
         raise ValueError(f"The table already has a column {name!r}.")
-    return RangedWindow(df, order_by, by).numbered(name).select(name, *map(quoted, df.columns))
+    return RangedWindow(df, order_by, by, n_rows).numbered(name).select(name, *map(quoted, df.columns))
 
 
 def row_slice(df: DataFrame, start: int, stop: int, position: str, name: str = "row_id") -> DataFrame:
     """The rows from place `start` up to, but not including, place `stop`, led by their place."""
+    return relative_slice(df, lambda n_rows: (start, stop), position, name)
+
+
+def relative_slice(
+    df: DataFrame, borders: Callable[[int], tuple[int, int]], position: str, name: str = "row_id"
+) -> DataFrame:
+    """`row_slice` between the places that `borders` works out from the number of rows."""
     positions = Positions(df, position)
+    start, stop = borders(positions.n_rows)
     start, stop = max(start, 0), min(stop, positions.n_rows)
     in_slice = F.col(position).between(*positions.at([start, stop - 1])) if start < stop else F.lit(False)
-    return row_ordinal(df.where(in_slice), [position], name).withColumn(name, F.col(name) + start)
+    places = row_ordinal(df.where(in_slice), [position], name, n_rows=max(stop - start, 0))
+    return places.withColumn(name, F.col(name) + start)
 
 
 def sort_desc(
-    df: DataFrame, value: str, position: str, name: str = "sort_pos", by: Sequence[str] = ()
+    df: DataFrame, value: str, position: str, name: str = "sort_pos", by: Sequence[str] = (), n_rows: int | None = None
 ) -> DataFrame:
     """All rows with their place by `value`, highest first and missing last.
 
     Without `by`, writing the result gives files that are in this order too.
     """
-    return row_ordinal(df, [*highest_first(value), position], name, by)
+    return row_ordinal(df, [*highest_first(quoted(value)), position], name, by, n_rows)
 
 
 def first_rows(
@@ -62,23 +78,14 @@ def first_rows(
 
 def head_n(df: DataFrame, n: int, position: str, name: str = "head_pos") -> DataFrame:
     """The first `n` rows in input order."""
-    return first_rows(_shortlist(df, [position], n, position), [position], n, name)
+    return first_rows(df, [position], n, name)
 
 
 def top_k(
     df: DataFrame, value: str, k: int, position: str, name: str = "sort_pos", by: Sequence[str] = ()
 ) -> DataFrame:
     """The first `k` rows of `sort_desc`, without sorting the rest. A tie for the last place adds no rows."""
-    order_by = [*highest_first(value), position]
-    return first_rows(df if by else _shortlist(df, order_by, k, position), order_by, k, name, by)
-
-
-def _shortlist(df: DataFrame, order_by: Sequence[ColumnOrName], n: int, position: str) -> DataFrame:
-    """Find a few leading rows by their keys alone, so that the other columns are read only where they lie."""
-    if not _is_few(df, n):
-        return df
-    leaders = df.orderBy(*order_by).limit(n).select(position).collect()
-    return df.where(F.col(position).isin([leader for [leader] in leaders]))
+    return first_rows(df, [*highest_first(quoted(value)), position], k, name, by)
 
 
 def _is_few(df: DataFrame, n: int) -> bool:

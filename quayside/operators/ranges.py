@@ -22,6 +22,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +51,17 @@ class RangedWindow:
 
     `order_by` must end in a column that tells different rows apart. Creating the window counts and samples
     `df`, and using it reads `df` again, once whole and once or twice just the keys. Store `df` first if it
-    is costly to compute.
+    is costly to compute, and pass `n_rows` if it is known.
     """
 
-    def __init__(self, df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = ()):
+    def __init__(
+        self, df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = (), n_rows: int | None = None
+    ):
         self._computed = {f"_order{i}": key for i, key in enumerate(order_by) if not isinstance(key, str)}
         self._columns = [quoted(name) for name in df.columns]
         self._by = [quoted(name) for name in by]
         self._order_by = [quoted(key) if isinstance(key, str) else f"_order{i}" for i, key in enumerate(order_by)]
-        self.n_rows = df.count()
+        self.n_rows = df.count() if n_rows is None else n_rows
         self._cuts = self._choose_cuts(df)
         ranged = count_cuts_below(self._with_key(df), "_key", self._cuts, "_range")
         self._rows = self._with_span(ranged, self._by, "_span")
@@ -73,6 +76,11 @@ class RangedWindow:
 
         Without groups the result is also physically in order, partition after partition.
         """
+        if self._cuts and not self._by:
+            sizes = dict(self._rows.groupBy("_range").count().collect())
+            starts = accumulate((sizes.get(index, 0) for index in range(len(self._cuts))), initial=0)
+            place = F.get(literal_array(list(starts), "bigint"), F.col("_range")) + F.col("_in_range")
+            return self._number_in_range(self._rows).select(*self._columns, place.alias(name))
         rows = self._with_sums(self._number_in_range(self._rows))
         return rows.selectExpr(*self._columns, f"{_before('rows')} + _in_range AS {name}")
 
@@ -160,7 +168,7 @@ class RangedWindow:
             return []
         n_samples = min(n_ranges * SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS, self.n_rows)
         keys = self._with_key(df.sample(n_samples / self.n_rows, seed=0)).select("_key")
-        sample = [cut for [cut] in keys.repartition(1).sortWithinPartitions("_key").select(as_cut("_key")).collect()]
+        sample = [cut for [cut] in keys.orderBy("_key").limit(2 * n_samples).select(as_cut("_key")).collect()]
         group_sizes = Counter(_leading(cut, len(self._by)) for cut in sample)
         if all(size * n_ranges <= len(sample) for size in group_sizes.values()):
             return []

@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.values import quoted
+
 
 def filter_eq(df: DataFrame, column: str, value: object) -> DataFrame:
     """The whole rows whose `column` is exactly `value`. Case and white space count; null never matches."""
-    return df.where(F.col(column) == F.lit(value))
+    return df.where(F.col(quoted(column)) == F.lit(value))
 
 
 def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
@@ -23,7 +25,7 @@ def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
 
 def project_columns(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Only the columns that `labels` names, in its order and under their new names."""
-    return df.select(*[F.col(column).alias(label) for column, label in labels.items()])
+    return df.select(*[F.col(quoted(column)).alias(label) for column, label in labels.items()])
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding the rows at a few places in input order without sorting or shuffling any row."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -54,7 +55,10 @@ class Positions:
             passes_left = math.ceil(open_bits / BUCKET_BITS)
             shift = open_bits - math.ceil(open_bits / passes_left)
             buckets = self._positions.where(_within(searches)).selectExpr(f"position >> {shift} AS bucket")
-            counts = dict(buckets.groupBy("bucket").count().collect())
+            if shift:
+                counts = dict(buckets.groupBy("bucket").count().collect())
+            else:
+                counts = Counter(position for [position] in buckets.collect())
             searches = [search.narrowed(counts, shift) for search in searches]
         return [search.low for search in searches]
 

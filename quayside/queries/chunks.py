@@ -17,8 +17,7 @@ def chunk_assign(spark: SparkSession, sf_dir: str) -> DataFrame:
 def row_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole records of the second batch, taken as a range of places."""
     records = CUSTOMS_RECORDS.read(spark, sf_dir)
-    chunk_size = records.count() // DEFAULT_CHUNKS
-    return ordering.row_slice(records, chunk_size, 2 * chunk_size, RECORD_ID)
+    return ordering.relative_slice(records, lambda n: tuple(chunks.chunk_borders(n, DEFAULT_CHUNKS)[:2]), RECORD_ID)
 
 
 def chunk_group_mean(spark: SparkSession, sf_dir: str) -> DataFrame:

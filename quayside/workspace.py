@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -49,6 +50,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def observed(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`checkpointed`, with the values of `aggregates` over the rows, which are taken on the way."""
+    observation, names = Observation(), [f"value{index}" for index in range(len(aggregates))]
+    stored = checkpointed(df.observe(observation, *[value.alias(name) for value, name in zip(aggregates, names)]))
+    values = observation.get
+    return stored, [values[name] for name in names]
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`checkpointed`, with the number of rows."""
+    stored, [n_rows] = observed(df, F.count("*"))
+    return stored, n_rows
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Compute a large result once, as Parquet, so that later passes read only the columns they need."""
     folder = scratch_folder(df.sparkSession, "staged")

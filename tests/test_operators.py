@@ -100,6 +100,19 @@ def test_top_k_per_group(spark, ten, threshold):
         assert column(top_k(ten, "value", 1, "id", by=["origin"]), "id", "id") == [20, 30, 40, 60, 80]
 
 
+def test_top_k_loses_no_row_whose_position_is_null(spark):
+    table = spark.createDataFrame([(None, 3.0), (1, 2.0), (2, 1.0)], "id bigint, value double")
+    assert column(top_k(table, "value", 2, "id"), "value", "sort_pos") == [3, 2]
+
+
+def test_a_column_name_may_hold_a_dot(ten):
+    dotted = ten.toDF("id", "origin.iso", "value.php")
+    assert filter_eq(dotted, "origin.iso", "JPN").count() == 3
+    assert project_columns(dotted, {"value.php": "value"}).columns == ["value"]
+    assert ("JPN", 60) in rows(group_mean(dotted, "origin.iso", "value.php"))
+    assert column(top_k(dotted, "value.php", 1, "id"), "id", "id") == [40]
+
+
 def test_large_integers_sort_exactly(spark):
     table = spark.createDataFrame([(1, 2**62), (2, None), (3, 2**62 + 1), (4, -5)], "id bigint, value bigint")
     assert column(sort_desc(table, "value", "id"), "id", "sort_pos") == [3, 1, 4, 2]
