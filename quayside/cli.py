@@ -11,12 +11,22 @@ from quayside.plans.customs.columns import CHINA, DEFAULT_CHUNKS
 from quayside.plans.customs.deliveries import run_load, run_missing_value_cleanup, run_schema_inference
 from quayside.plans.customs.export import run_export
 from quayside.plans.customs.report import run_report
+from quayside.plans.customs.transcode import run_transcode
 from quayside.plans.runs.logs import read_log_files, run_assembly
+from quayside.plans.runs.outcomes import run_outcome_report
 from quayside.plans.runs.timings import run_timings
 from quayside.queries import catalog
 from quayside.session import build_session
-from quayside.sources.csv_pieces import read_pieces, scan_files
-from quayside.sources.tables import CUSTOMS_AMENDMENTS, CUSTOMS_RECORDS, RUN_CHECKPOINTS, RUN_LOG_LINES
+from quayside.sources.csv_pieces import LATIN_1
+from quayside.sources.csv_reader import ANY_COLUMNS, load_csv
+from quayside.sources.tables import (
+    CUSTOMS_AMENDMENTS,
+    CUSTOMS_RECORDS,
+    JOB_RUNS,
+    RUN_CHECKPOINTS,
+    RUN_LOG_LINES,
+    RUN_LOGS,
+)
 from quayside.sources.versioned import publish
 from quayside.streaming.customs import daily_feed, delivery_feed, leaders_feed, mean_feed, origin_feed
 from quayside.streaming.runs import progress_feed, timing_feed
@@ -33,7 +43,7 @@ TABLE_FEEDS = {
 }
 
 ARGUMENTS = {
-    "input": {"help": "a Latin-1 CSV file, or a folder of them"},
+    "input": {"help": "a CSV file, or a folder of them"},
     "tables": {"help": "the folder of Parquet tables"},
     "logs": {"help": "a Parquet table with run_id and log, or with --text a folder of one log file per run"},
     "output": {"help": "the folder to publish the results in"},
@@ -42,6 +52,7 @@ ARGUMENTS = {
     "name": {"choices": list(catalog()), "metavar": "name", "help": "one of the names that 'list' prints"},
     "--origin": {"default": CHINA, "help": "the origin to filter on (default: %(default)s)"},
     "--limit": {"type": int, "help": "read only this many records"},
+    "--encoding": {"default": LATIN_1, "help": "the encoding of the input (default: %(default)s)"},
     "--chunks": {"type": int, "help": "answer in this many batches and merge the answers"},
     "--text": {"action": "store_true", "help": "the logs are text files"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for input this often, e.g. '1 minute'"},
@@ -52,14 +63,15 @@ ARGUMENTS = {
 
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Filter by origin, take the mean value per origin, and sort by value."""
-    summary = run_report(spark, args.input, args.output, args.origin, args.limit, args.chunks)
+    summary = run_report(spark, args.input, args.output, args.origin, args.limit, args.chunks, args.encoding)
     return summary.orderBy(summary["section"] == "aggregate", "section", "pos")
 
 
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Time the plain report against the chunked one."""
     n_chunks = DEFAULT_CHUNKS if args.chunks is None else args.chunks
-    return run_comparison(spark, args.input, args.output, args.origin, args.limit, n_chunks).orderBy("task_pos")
+    table = run_comparison(spark, args.input, args.output, args.origin, args.limit, n_chunks, args.encoding)
+    return table.orderBy("task_pos")
 
 
 def timings(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -70,17 +82,29 @@ def timings(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load customs CSV files into one typed table."""
-    return run_load(spark, args.input, args.output)
+    return run_load(spark, args.input, args.output, args.limit, args.encoding)
 
 
 def infer(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load any CSV files with inferred types."""
-    return run_schema_inference(spark, args.input, args.output)
+    return run_schema_inference(spark, args.input, args.output, args.limit, args.encoding)
 
 
 def clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load any CSV files as text, with null for every spelling of a missing value."""
-    return run_missing_value_cleanup(read_pieces(scan_files(spark.read, args.input)), args.output)
+    loaded = load_csv(spark, args.input, ANY_COLUMNS, args.limit, args.encoding)
+    return run_missing_value_cleanup(loaded.rows, args.output)
+
+
+def transcode(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy CSV files as UTF-8."""
+    return run_transcode(spark, args.input, args.output, args.encoding).files
+
+
+def outcomes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Say of every launched run whether it was timed, failed, lost or unreadable."""
+    tables = (table.read(spark, args.tables) for table in (JOB_RUNS, RUN_LOGS, RUN_LOG_LINES))
+    return run_outcome_report(*tables, args.output).orderBy("n_rows", "n_workers")
 
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -134,11 +158,12 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(name, **ARGUMENTS[name])
 
     for job in (report, compare):
-        add(job, "input", "output", "--origin", "--limit", "--chunks")
+        add(job, "input", "output", "--origin", "--limit", "--chunks", "--encoding")
     add(timings, "logs", "output", "--text")
     for job in (load, infer, clean):
-        add(job, "input", "output")
-    for job in (export, merge, refresh, assemble):
+        add(job, "input", "output", "--limit", "--encoding")
+    add(transcode, "input", "output", "--encoding")
+    for job in (export, merge, refresh, assemble, outcomes):
         add(job, "tables", "output")
     add(stream, "feed", "source", "output", "--origin", "--every")
     add(query, "name", "tables", "--output")

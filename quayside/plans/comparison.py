@@ -14,6 +14,7 @@ from quayside.plans.customs.report import Analysis, load_for_report
 from quayside.plans.runs import log_format
 from quayside.plans.runs.logs import read_log_files
 from quayside.plans.runs.timings import timing_table
+from quayside.sources.csv_pieces import LATIN_1
 from quayside.sources.versioned import VersionedTable, publish
 
 
@@ -29,6 +30,7 @@ def run_comparison(
     origin: str = CHINA,
     limit: int | None = None,
     n_chunks: int = DEFAULT_CHUNKS,
+    encoding: str = LATIN_1,
 ) -> DataFrame:
     """Run the plain ("sequential") and then the chunked ("parallel") analysis, and return their timing table.
 
@@ -37,7 +39,7 @@ def run_comparison(
     """
     check_chunk_count(n_chunks)
     started = time.perf_counter()
-    records = load_for_report(spark, input_path, output, limit)
+    records = load_for_report(spark, input_path, output, limit, encoding, declared={})
     read_seconds = time.perf_counter() - started
 
     measured = {

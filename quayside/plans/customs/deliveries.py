@@ -1,6 +1,6 @@
 """Checking and loading the delivered CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,13 @@ from quayside.operators.lookup import Lookup
 from quayside.operators.ordering import row_ordinal
 from quayside.operators.relational import union_all
 from quayside.plans.customs.columns import ORIGIN, RECORD_ID, ROW_ID, VALUE
-from quayside.sources.archive import archive_pieces
-from quayside.sources.csv_layout import BAD_VALUE, EMPTY, SURPLUS_FIELDS, CsvLayout
-from quayside.sources.csv_pieces import read_pieces, scan_files
-from quayside.sources.csv_reader import kept_pieces, load_csv, numbered_records, read_records, screen
-from quayside.sources.csv_schema import as_columns, infer_types, missing_token_counts, text_types
+from quayside.sources.archive import archive_pieces, on_all_cores, with_size
+from quayside.sources.csv_layout import BAD_VALUE, SURPLUS_FIELDS, CsvLayout
+from quayside.sources.csv_pieces import LATIN_1, is_large, whole_files
+from quayside.sources.csv_reader import ANY_COLUMNS, as_records, load_csv, numbered, parse
+from quayside.sources.csv_schema import as_columns, as_text_maps, as_typed_maps, infer_types, missing_token_counts
 from quayside.sources.versioned import publish
-from quayside.workspace import checkpointed, concurrently
+from quayside.workspace import checkpointed, concurrently, observed
 
 DELIVERY_COLUMNS = {
     "entry_id": "bigint",
@@ -36,43 +36,63 @@ DELIVERY_COLUMNS = {
     "dutiestaxes": "double",
 }
 
+# For files of which nothing is known but that no analysis works without origin and value.
+KEY_COLUMNS_ONLY = CsvLayout({ORIGIN: "string", VALUE: "double"}, required=(ORIGIN, VALUE), keeps_text=True)
 
-def delivery_layout(names: Sequence[str] = tuple(DELIVERY_COLUMNS), others: str | None = None) -> CsvLayout:
-    """The layout that reads the columns `names`. No analysis works without origin and value, so it needs both."""
-    columns = {name: DELIVERY_COLUMNS[name] for name in [*names, ORIGIN, VALUE]}
-    return CsvLayout(columns, required=(ORIGIN, VALUE), others=others)
+
+def delivery_layout(names: Sequence[str] = tuple(DELIVERY_COLUMNS)) -> CsvLayout:
+    """The layout that reads the columns `names`, and in any case origin and value."""
+    return CsvLayout({name: DELIVERY_COLUMNS[name] for name in [*names, ORIGIN, VALUE]}, KEY_COLUMNS_ONLY.required)
 
 
 def run_load(
-    spark: SparkSession, input_path: str, output: str, limit: int | None = None, others: str | None = None
+    spark: SparkSession, input_path: str, output: str, limit: int | None = None, encoding: str = LATIN_1
 ) -> DataFrame:
     """Publish the deliveries as one typed table, `records`, and what can't be used as `quarantine`.
 
-    `limit` takes only the first records. Unusual columns are dropped, or kept in a map named `others`.
+    `limit` takes only the first records. Columns beyond the usual ones are dropped.
     """
-    loaded = load_csv(spark, input_path, delivery_layout(others=others), limit)
-    records, _ = concurrently(
-        spark,
-        partial(publish, loaded.records, f"{output}/records"),
-        partial(publish, loaded.quarantine, f"{output}/quarantine"),
-    )
-    return records
+    loaded = load_csv(spark, input_path, delivery_layout(), limit, encoding)
+    return _publish_load(loaded.records, loaded.quarantine, output)
+
+
+def run_inferred_load(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    limit: int | None = None,
+    encoding: str = LATIN_1,
+    declared: Mapping[str, str] | None = None,
+    reserved: Sequence[str] = (),
+) -> tuple[DataFrame, dict[str, str]]:
+    """`run_load` with the files' own columns, typed by inference. Also returns their header names and types.
+
+    `declared` columns are there in any case, with their declared types. The origin is stored as written, whatever
+    it looks like. A column with a `reserved` name gets an underscore.
+    """
+    loaded = load_csv(spark, input_path, KEY_COLUMNS_ONLY, limit, encoding)
+    columns = {**(as_columns(infer_types(loaded.rows)) or KEY_COLUMNS_ONLY.columns), **(declared or {})}
+    layout, leading = CsvLayout({**columns, ORIGIN: "string"}), [ROW_ID, "file_id"]
+    records = loaded.records_as(layout).toDF(*leading, *layout.names(taken=[*leading, *reserved]))
+    return _publish_load(records, loaded.quarantine, output), columns
 
 
-def run_schema_inference(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Publish `records` with the types that the fields themselves suggest, and return those types."""
-    pieces = read_pieces(scan_files(spark.read, input_path))
-    types = checkpointed(infer_types(pieces))
-    _publish_as(pieces, types, f"{output}/records")
+def run_schema_inference(
+    spark: SparkSession, input_path: str, output: str, limit: int | None = None, encoding: str = LATIN_1
+) -> DataFrame:
+    """Publish `records`, as a map per type, with the types that the fields suggest, and return those types."""
+    rows = load_csv(spark, input_path, ANY_COLUMNS, limit, encoding).rows
+    types = checkpointed(infer_types(rows))
+    publish(as_typed_maps(rows, types), f"{output}/records")
     return types.drop("usual_place")
 
 
-def run_missing_value_cleanup(pieces: DataFrame, output: str) -> DataFrame:
-    """Publish `records` as text with null for every spelling of a missing value, and count the spellings."""
+def run_missing_value_cleanup(rows: DataFrame, output: str) -> DataFrame:
+    """Publish parsed `rows` as `records` of text with null for every missing value, and count its spellings."""
     counts, _ = concurrently(
-        pieces.sparkSession,
-        partial(publish, missing_token_counts(pieces), f"{output}/tokens"),
-        partial(_publish_as, pieces, text_types(pieces), f"{output}/records"),
+        rows.sparkSession,
+        partial(publish, missing_token_counts(rows), f"{output}/tokens"),
+        partial(publish, as_text_maps(rows), f"{output}/records"),
     )
     return counts
 
@@ -88,39 +108,32 @@ def leading_extracts(
 
 def validate_deliveries(archive: DataFrame) -> DataFrame:
     """Per archived file: whether it can be loaded, what is wrong with its records, and which file it repeats."""
-    layout = delivery_layout(names=())
-    fields = F.col("fields")
-    counts = (
-        layout.locate(archive_pieces(archive))
-        .select("file_id", "file_fault", "header", "slots", F.explode_outer("records").alias("record"))
-        .withColumn("fields", split_fields(F.col("record")))
-        .withColumn("fault", layout.record_fault(fields))
-        .groupBy("file_id", F.coalesce("file_fault", F.lit("ok")).alias("status"))
-        .agg(
-            F.count("record").alias("n_records"),
-            F.count_if(F.col("fault") == SURPLUS_FIELDS).alias("n_surplus"),
-            F.count_if(F.array_size(fields) < F.array_size("header")).alias("n_short"),
-            F.count_if(F.isnull("file_fault") & (F.col("fault") == BAD_VALUE)).alias("n_bad_value"),
-        )
-        .withColumn("n_kept", F.expr("if(status = 'ok', n_records - n_surplus - n_bad_value, 0)"))
+    files = on_all_cores(with_size(archive))
+    # One pass takes every file's size and digest, and checks those that aren't large.
+    facts = {"digest": F.sha2("content", 256), "content": F.when(~is_large(files), F.col("content"))}
+    checked, [n_large] = observed(
+        _record_counts(whole_files(files.withColumns(facts)), "file_id", "file_name", "size", "digest"),
+        F.count_if(is_large(files)),
     )
-    digests = checkpointed(archive.select("file_id", "file_name", F.sha2("content", 256).alias("digest")))
-    repeated = digests.groupBy("digest").agg(F.min("file_id").alias("original")).where(F.count("*") > 1)
+    if n_large:
+        large = checked.where(is_large(checked)).select("file_id", "file_name", "size", "digest")
+        counts = _record_counts(archive_pieces(archive.join(large, "file_id", "semi")), "file_id")
+        checked = checkpointed(checked.where(~is_large(checked)).unionByName(large.join(counts, "file_id")))
+    repeated = checked.groupBy("digest").agg(F.min("file_id").alias("original")).where(F.count("*") > 1)
     return (
         Lookup.measured(repeated, "digest")
-        .join(digests, "left", spread_by="file_id")
-        .join(counts, "file_id", "left")
-        .fillna({name: EMPTY if name == "status" else 0 for name in counts.columns[1:]})
-        .select("file_id", "file_name", *counts.columns[1:], F.nullif("original", "file_id").alias("copy_of"))
+        .join(checked, "left", spread_by="file_id")
+        .withColumn("copy_of", F.nullif("original", "file_id"))
+        .drop("size", "digest", "original")
     )
 
 
 def append_deliveries(records: DataFrame, pieces: DataFrame, names: Sequence[str]) -> DataFrame:
     """The columns `names` of the loaded records and then of the delivered ones, numbered as one table."""
-    layout = delivery_layout(names)
-    loaded = row_ordinal(records.withColumn(VALUE, nan_to_null(VALUE)), [RECORD_ID], ROW_ID)
-    delivered = numbered_records(kept_pieces(pieces, screen(pieces, layout)), layout, ROW_ID)
-    delivered = delivered.withColumn(ROW_ID, F.col(ROW_ID) + records.count())
+    layout, n_loaded = delivery_layout(names), records.count()
+    loaded = row_ordinal(records.withColumn(VALUE, nan_to_null(VALUE)), [RECORD_ID], ROW_ID, n_rows=n_loaded)
+    delivered = as_records(numbered(parse(pieces, layout)), layout, ROW_ID)
+    delivered = delivered.withColumn(ROW_ID, F.col(ROW_ID) + n_loaded)
     return union_all(
         [
             part.select(ROW_ID, F.lit(source).alias("source"), *names)
@@ -129,7 +142,28 @@ def append_deliveries(records: DataFrame, pieces: DataFrame, names: Sequence[str
     )
 
 
-def _publish_as(pieces: DataFrame, types: DataFrame, path: str) -> DataFrame:
-    """Rebalancing the pieces keeps many small input files from becoming as many small output files."""
-    even_pieces = pieces.hint("rebalance", "file_path", "piece")
-    return publish(read_records(even_pieces, CsvLayout(as_columns(types))), path)
+def _publish_load(records: DataFrame, quarantine: DataFrame, output: str) -> DataFrame:
+    published, _ = concurrently(
+        records.sparkSession,
+        partial(publish, records, f"{output}/records"),
+        partial(publish, quarantine, f"{output}/quarantine"),
+    )
+    return published
+
+
+def _record_counts(pieces: DataFrame, *file_columns: str) -> DataFrame:
+    layout, fields = delivery_layout(names=()), F.col("fields")
+    return (
+        layout.locate(pieces)
+        .select(*file_columns, "file_fault", "header", "slots", F.explode_outer("records").alias("record"))
+        .withColumn("fields", split_fields(F.col("record")))
+        .withColumn("fault", layout.record_fault(fields))
+        .groupBy(*file_columns, F.coalesce("file_fault", F.lit("ok")).alias("status"))
+        .agg(
+            F.count("record").alias("n_records"),
+            F.count_if(F.col("fault") == SURPLUS_FIELDS).alias("n_surplus"),
+            F.count_if(F.array_size(fields) < F.array_size("header")).alias("n_short"),
+            F.count_if(F.isnull("file_fault") & (F.col("fault") == BAD_VALUE)).alias("n_bad_value"),
+        )
+        .withColumn("n_kept", F.expr("if(status = 'ok', n_records - n_surplus - n_bad_value, 0)"))
+    )

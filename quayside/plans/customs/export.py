@@ -20,7 +20,7 @@ EXPORT_LAYOUT = CsvLayout({RECORD_ID: "bigint", **DELIVERY_COLUMNS}, missing_tok
 def run_export(records: DataFrame, output: str) -> DataFrame:
     """Publish all records as Latin-1 CSV and return what the files hold, with each record's `folder`.
 
-    Origins that aren't three capital letters share the folder OTHER. A rerun supersedes the whole export.
+    Origins that aren't three capital letters share the folder OTHER. A rerun replaces the whole export.
     """
     folder = F.when(F.col(ORIGIN).rlike(r"\A[A-Z]{3}\z"), F.col(ORIGIN)).otherwise(OTHER)
     written = publish_csv(records.withColumn("folder", folder), output, partition_by="folder")

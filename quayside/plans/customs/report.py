@@ -5,19 +5,34 @@ whole input. The chunked one answers them per batch of consecutive records and m
 the same matches and the same order, but an unweighted mean of the batches' means.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.values import quoted
 from quayside.operators.aggregates import group_mean
-from quayside.operators.chunks import CHUNK, check_chunk_count, chunk_of, mean_of_chunk_means
+from quayside.operators.chunks import (
+    CHUNK,
+    CHUNK_POS,
+    check_chunk_count,
+    chunk_of,
+    concatenate_chunks,
+    mean_of_chunk_means,
+    merge_sorted_chunks,
+    sort_within_chunks,
+)
 from quayside.operators.ordering import row_ordinal, sort_desc
 from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, ROW_ID, VALUE
-from quayside.plans.customs.deliveries import run_load
+from quayside.plans.customs.deliveries import run_inferred_load
+from quayside.sources.csv_pieces import LATIN_1
+from quayside.sources.csv_schema import TYPES
 from quayside.sources.versioned import publish
-from quayside.workspace import checkpointed, concurrently
+from quayside.workspace import concurrently, counted, staged
+
+ADDED_COLUMNS = ("match_pos", "sort_pos", CHUNK, CHUNK_POS)
 
 
 def origin_matches(records: DataFrame, origin: str, position: str) -> DataFrame:
@@ -44,24 +59,56 @@ class Analysis:
     output: str
     origin: str = CHINA
 
-    def in_chunks(self, n_chunks: int) -> "Analysis":
-        chunk = chunk_of(ROW_ID, self.records.count(), n_chunks)
-        return replace(self, records=self.records.withColumn(CHUNK, chunk))
-
     def filter(self) -> DataFrame:
-        return publish(origin_matches(self.records, self.origin, ROW_ID), f"{self.output}/matches")
+        return publish(self._matches(), f"{self.output}/matches")
 
     def aggregate(self) -> DataFrame:
-        means = merged_origin_means if CHUNK in self.records.columns else origin_means
-        return publish(means(self.records), f"{self.output}/means")
+        return publish(self._means(), f"{self.output}/means")
 
     def sort(self) -> DataFrame:
-        return publish(sort_desc(self.records, VALUE, ROW_ID), f"{self.output}/sorted")
+        return publish(self._sorted(), f"{self.output}/sorted")
+
+    def answer_all(self) -> list[DataFrame]:
+        return concurrently(self.records.sparkSession, self.filter, self.aggregate, self.sort)
+
+    def in_chunks(self, n_chunks: int) -> "ChunkedAnalysis":
+        n_rows = self.records.count()
+        chunked = self.records.withColumn(CHUNK, chunk_of(ROW_ID, n_rows, n_chunks))
+        return ChunkedAnalysis(chunked, self.output, self.origin, n_rows)
+
+    def _matches(self) -> DataFrame:
+        return origin_matches(self.records, self.origin, ROW_ID)
+
+    def _means(self) -> DataFrame:
+        return origin_means(self.records)
+
+    def _sorted(self) -> DataFrame:
+        return sort_desc(self.records, VALUE, ROW_ID)
+
+
+@dataclass(frozen=True)
+class ChunkedAnalysis(Analysis):
+    """Each task is answered per chunk, with `chunk_pos` as a row's place in its chunk's answer, and then merged."""
+
+    n_rows: int | None = None
+
+    def _matches(self) -> DataFrame:
+        per_chunk = row_ordinal(filter_eq(self.records, ORIGIN, self.origin), [ROW_ID], CHUNK_POS, by=[CHUNK])
+        return concatenate_chunks(staged(per_chunk), "match_pos")
+
+    def _means(self) -> DataFrame:
+        return merged_origin_means(self.records)
 
+    def _sorted(self) -> DataFrame:
+        per_chunk = sort_within_chunks(self.records, VALUE, ROW_ID, self.n_rows)
+        return merge_sorted_chunks(staged(per_chunk), VALUE, "sort_pos", self.n_rows)
 
-def load_for_report(spark: SparkSession, input_path: str, output: str, limit: int | None) -> DataFrame:
-    """Parse the deliveries once for all tasks. Columns beyond the usual ones go into the map `other_fields`."""
-    return run_load(spark, input_path, output, limit, others="other_fields")
+
+def load_for_report(
+    spark: SparkSession, input_path: str, output: str, limit: int | None, encoding: str, declared: Mapping[str, str]
+) -> DataFrame:
+    """Parse the deliveries once for all tasks, with the `declared` columns and all of the files' own."""
+    return run_inferred_load(spark, input_path, output, limit, encoding, declared, ADDED_COLUMNS)[0]
 
 
 def run_report(
@@ -71,23 +118,53 @@ def run_report(
     origin: str = CHINA,
     limit: int | None = None,
     n_chunks: int | None = None,
+    encoding: str = LATIN_1,
+    declared: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load a CSV file or folder, publish the answers `matches`, `means` and `sorted`, and return a summary.
 
-    The load publishes `records` and `quarantine`. `limit` takes only the first records. With `n_chunks`,
-    the analysis is the chunked one.
+    The load publishes `records` and `quarantine`. `limit` takes only the first records. With `n_chunks`, the
+    analysis is the chunked one. Records carry the files' own columns, typed by inference unless `declared`.
     """
     if n_chunks is not None:
         check_chunk_count(n_chunks)
-    analysis = Analysis(load_for_report(spark, input_path, output, limit), output, origin)
-    if n_chunks is not None:
-        analysis = analysis.in_chunks(n_chunks)
-    return summarize(*concurrently(spark, analysis.filter, analysis.aggregate, analysis.sort))
+    analysis = Analysis(load_for_report(spark, input_path, output, limit, encoding, declared or {}), output, origin)
+    return summarize(*(analysis if n_chunks is None else analysis.in_chunks(n_chunks)).answer_all())
+
+
+def run_field_report(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    origin: str = CHINA,
+    limit: int | None = None,
+    encoding: str = LATIN_1,
+) -> DataFrame:
+    """`run_report` on any columns, summarised with a row per field of all matches and of the highest records."""
+    records, columns = run_inferred_load(spark, input_path, output, limit, encoding, reserved=ADDED_COLUMNS)
+    matches, means, ordered = Analysis(records, output, origin).answer_all()
+
+    def field(name: str, stored_as: str) -> Column:
+        values = {kind: F.col(quoted(stored_as)) if kind == columns[name] else F.lit(None) for kind in TYPES}
+        labels = F.lit(name).alias("column_name"), F.lit(columns[name]).alias("inferred_type")
+        return F.struct(*labels, *[value.cast(kind).alias(f"as_{kind}") for kind, value in values.items()])
+
+    fields = F.inline(F.array(*map(field, columns, records.columns[2:])))
+    highest = ordered.where(F.col("sort_pos") < PREVIEW_ROWS)
+    all_means = means.selectExpr(
+        "'aggregate' AS section", "origin_pos AS pos", f"{ORIGIN} AS as_string", "mean_value AS as_double"
+    )
+    return (
+        matches.select(F.lit("filter").alias("section"), F.col("match_pos").alias("pos"), ROW_ID, fields)
+        .union(highest.select(F.lit("sort"), "sort_pos", ROW_ID, fields))
+        .unionByName(all_means, allowMissingColumns=True)
+    )
 
 
 def summarize(matches: DataFrame, means: DataFrame, ordered: DataFrame) -> DataFrame:
     """The report as a reader sees it: the first matches, all means and the highest values, by `section`."""
-    shown = [ROW_ID, ORIGIN, DESCRIPTION, f"{VALUE} AS value_php", *({CHUNK} & set(matches.columns))]
+    description, chunk = ({name} & set(matches.columns) for name in (DESCRIPTION, CHUNK))
+    shown = [ROW_ID, ORIGIN, *description, f"{VALUE} AS value_php", *chunk]
     previews = (
         matches.selectExpr("'filter' AS section", "match_pos AS pos", *shown)
         .unionByName(ordered.selectExpr("'sort' AS section", "sort_pos AS pos", *shown))
@@ -98,4 +175,5 @@ def summarize(matches: DataFrame, means: DataFrame, ordered: DataFrame) -> DataF
 
 
 def _in_origin_order(means: DataFrame) -> DataFrame:
-    return row_ordinal(checkpointed(means), [ORIGIN], "origin_pos")
+    stored, n_origins = counted(means)
+    return row_ordinal(stored, [ORIGIN], "origin_pos", n_rows=n_origins)

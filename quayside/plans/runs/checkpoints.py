@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import format_fixed
 from quayside.functions.values import seconds_between
+from quayside.operators.lookup import Lookup
 from quayside.operators.ranges import RangedWindow
-from quayside.plans.runs.log_format import DURATION_MESSAGE
+from quayside.plans.runs.log_format import DURATION_MESSAGE, TASKS
 from quayside.workspace import staged
 
 PROCESS = ("run_id", "process_rank")
@@ -17,6 +18,9 @@ MASTER_STAGES = {
     "scatter": ("par_read", "par_scatter"),
     "parallel": ("par_scatter", "par_sort"),
 }
+# The master's readings around the parallel tasks, and the reading at which a worker hands each task over.
+PARALLEL_STEPS = ("par_scatter", "par_filter", "par_aggregate", "par_sort")
+HAND_OVERS = ("filter", "aggregate", "sort")
 
 
 def with_intervals(readings: DataFrame) -> DataFrame:
@@ -99,3 +103,44 @@ def with_scatter_time(readings: DataFrame) -> DataFrame:
         .agg(*[seconds(*labels).alias(f"{stage}_seconds") for stage, labels in MASTER_STAGES.items()])
         .withColumn("speedup", F.expr("try_divide(sequential_seconds, scatter_seconds + parallel_seconds)"))
     )
+
+
+def gather_and_merge_times(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and parallel task, the master's seconds before and after the last worker handed over its result.
+
+    A label's latest reading counts. A task is left out if a reading is lost or the master's clock stepped back.
+    """
+
+    def of_task(task: str, begins_after: str, ends_with: str, hand_over: str) -> Column:
+        start, end = (F.max(F.when(F.col("label") == label, F.col("clock_at"))) for label in (begins_after, ends_with))
+        handed = F.when(F.col("label") == hand_over, F.struct("clock_at", F.negative("process_rank").alias("order")))
+        fields = {"task": F.lit(task), "start": start, "end": end, "last": F.max(handed), "n_handed": F.count(handed)}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    rank, label = F.col("process_rank"), F.col("label")
+    latest = (
+        readings.where((rank == 0) & label.isin(*PARALLEL_STEPS) | (rank > 0) & label.isin(*HAND_OVERS))
+        .dropna(subset="clock_at")
+        .groupBy(*PROCESS, "label")
+        .agg(F.max("clock_at").alias("clock_at"))
+    )
+    sizes = runs.where("n_processes > 1").selectExpr("run_id", "n_processes - 1 AS n_workers")
+    gathered = F.least(F.greatest("last.clock_at", "start"), "end")
+    spans = {"task": ("start", "end"), "gather": ("start", gathered), "merge": (gathered, "end")}
+    return (
+        Lookup.measured(sizes, "run_id")
+        .join(latest, "inner", spread_by="process_rank")
+        .where("process_rank <= n_workers")
+        .groupBy("run_id", "n_workers")
+        .agg(F.array(*map(of_task, TASKS, PARALLEL_STEPS, PARALLEL_STEPS[1:], HAND_OVERS)).alias("tasks"))
+        .select("run_id", "n_workers", F.inline("tasks"))
+        .where("n_handed = n_workers AND start <= end")
+        .select(
+            "run_id",
+            "task",
+            "n_workers",
+            F.negative("last.order").alias("last_rank"),
+            *[seconds_between(*ends).cast("double").alias(f"{name}_seconds") for name, ends in spans.items()],
+        )
+        .withColumn("merge_share", F.try_divide("merge_seconds", "task_seconds"))
+    )

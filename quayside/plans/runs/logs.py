@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import captures, last_line, split_at_marker
 from quayside.functions.values import nan_to_null
+from quayside.operators.ordering import first_rows
 from quayside.plans.runs.log_format import (
     DURATION_PATTERN,
     MEAN_ROW_PATTERN,
@@ -19,6 +20,8 @@ from quayside.sources.versioned import publish
 
 COMPLETE = "complete"
 LINES_PER_BLOCK = 4_096
+# A run with this many durations has too many, whatever else it prints, so no more need be remembered.
+MAX_MARKS = len(PHASES) * len(TASKS) + 1
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -87,6 +90,23 @@ def assemble_logs(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_marks(lines: DataFrame) -> DataFrame:
+    """The marks in shipped lines: the durations and section markers, which alone decide if a log is complete."""
+    found = captures("line_text", f"{PARALLEL_MARKER}|{DURATION_PATTERN}", group=0)
+    return lines.select("run_id", "line_no", F.posexplode(found).alias("mark_no", "mark"))
+
+
+def condensed_logs(marks: DataFrame) -> DataFrame:
+    """Per run, the few `marks` worth remembering, and a `log` of just those that has the whole one's timings."""
+    distinct = marks.distinct().withColumn("is_marker", F.col("mark") == PARALLEL_MARKER)
+    return (
+        first_rows(distinct, ["line_no", "mark_no"], MAX_MARKS, "place", by=["run_id", "is_marker"])
+        .groupBy("run_id")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "mark_no", "mark"))).alias("marks"))
+        .withColumn("log", F.array_join("marks.mark", "\n"))
+    )
+
+
 def run_assembly(lines: DataFrame, output: str) -> DataFrame:
     """Publish the rebuilt `logs`."""
     return publish(assemble_logs(lines), f"{output}/logs")

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.plans.comparison import run_comparison
 from quayside.plans.customs import deliveries
 from quayside.plans.customs.columns import DEFAULT_CHUNKS, EXPORT, EXTRACT_SIZES, GOODS, ORIGIN, VALUE
-from quayside.plans.customs.report import run_report
+from quayside.plans.customs.deliveries import DELIVERY_COLUMNS
+from quayside.plans.customs.report import run_field_report, run_report
+from quayside.plans.customs.transcode import run_transcode, verify_copies
 from quayside.sources import csv_reader
 from quayside.sources.archive import archive_pieces, unpack
 from quayside.sources.tables import CUSTOMS_FILES, CUSTOMS_RECORDS
@@ -14,12 +16,24 @@ from quayside.workspace import scratch_folder
 
 def customs_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole report from CSV: the first records from China, each origin's mean value, the highest values."""
-    return run_report(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "report"))
+    return run_report(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "report"), declared=DELIVERY_COLUMNS)
 
 
 def customs_chunked_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole report from CSV, answered in four batches whose answers are merged."""
-    return run_report(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "report"), n_chunks=DEFAULT_CHUNKS)
+    output = scratch_folder(spark, "report")
+    return run_report(spark, _unpacked(spark, sf_dir), output, n_chunks=DEFAULT_CHUNKS, declared=DELIVERY_COLUMNS)
+
+
+def customs_inferred_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole report on files with any columns, typed by inference and shown field by field."""
+    return run_field_report(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "report"))
+
+
+def customs_csv_transcode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each file's copy in UTF-8, with the records and the characters beyond ASCII that a load of it finds."""
+    copies = run_transcode(spark, _unpacked(spark, sf_dir), scratch_folder(spark, "copies"))
+    return verify_copies(copies).drop("file_path", "copy_path")
 
 
 def customs_comparison_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,8 +63,8 @@ def csv_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def csv_missing_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each CSV column holds each spelling of a missing value."""
-    pieces = archive_pieces(CUSTOMS_FILES.read(spark, sf_dir))
-    return deliveries.run_missing_value_cleanup(pieces, scratch_folder(spark, "cleaned"))
+    rows = csv_reader.parse(archive_pieces(CUSTOMS_FILES.read(spark, sf_dir)), csv_reader.ANY_COLUMNS)
+    return deliveries.run_missing_value_cleanup(rows, scratch_folder(spark, "cleaned"))
 
 
 def scan_first_n(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans.runs import checkpoints, scaling
-from quayside.sources.tables import JOB_RUNS, RUN_CHECKPOINTS, RUN_LOGS
+from quayside.plans.runs import checkpoints, outcomes, scaling
+from quayside.sources.tables import JOB_RUNS, RUN_CHECKPOINTS, RUN_LOG_LINES, RUN_LOGS
+from quayside.workspace import scratch_folder
 
 
 def checkpoint_elapsed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,6 +27,17 @@ def scatter_corrected_timings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checkpoints.with_scatter_time(RUN_CHECKPOINTS.read(spark, sf_dir))
 
 
+def gather_merge_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each parallel task the master spent waiting for its workers, and how much merging alone."""
+    return checkpoints.gather_and_merge_times(RUN_CHECKPOINTS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))
+
+
+def run_outcome_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many launched runs were timed, failed, lost or unreadable, per input size and worker count."""
+    tables = (table.read(spark, sf_dir) for table in (JOB_RUNS, RUN_LOGS, RUN_LOG_LINES))
+    return outcomes.run_outcome_report(*tables, scratch_folder(spark, "outcomes"))
+
+
 def run_speedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What going parallel gained in each run and task, in all and per worker."""
     return scaling.speedups(RUN_LOGS.read(spark, sf_dir), JOB_RUNS.read(spark, sf_dir))

@@ -1,6 +1,6 @@
 """The queries of `runs` in DuckDB SQL."""
 
-from quayside.queries.logs_sql import TIMINGS
+from quayside.queries.logs_sql import TIMINGS, TIMINGS_OF_SOURCE
 
 INTERVALS = """
 readings AS (SELECT DISTINCT * FROM run_checkpoints),
@@ -45,6 +45,45 @@ SELECT run_id, s[1] AS sequential_seconds, s[2] AS scatter_seconds, s[3] AS para
     s[1] / nullif(s[2] + s[3], 0) AS speedup
 FROM stages"""
 
+GATHER_MERGE_BREAKDOWN = """
+WITH latest AS (
+    SELECT run_id, process_rank, label, max(epoch_us(clock_at)) AS t FROM run_checkpoints WHERE clock_at IS NOT NULL
+    GROUP BY ALL),
+tasks (task, begins, ends, hand_over) AS (VALUES
+    ('Filter Data', 'par_scatter', 'par_filter', 'filter'),
+    ('Aggregate Data', 'par_filter', 'par_aggregate', 'aggregate'),
+    ('Sort Data', 'par_aggregate', 'par_sort', 'sort')),
+spans AS (
+    SELECT r.run_id, task, n_processes - 1 AS n_workers, e.t - b.t AS total,
+        first(w.process_rank ORDER BY w.t DESC, w.process_rank) AS last_rank,
+        least(greatest(max(w.t) - b.t, 0), e.t - b.t) AS gather
+    FROM job_runs r, tasks, latest b, latest e, latest w
+    WHERE b.run_id = r.run_id AND b.process_rank = 0 AND b.label = begins
+        AND e.run_id = r.run_id AND e.process_rank = 0 AND e.label = ends AND e.t >= b.t
+        AND w.run_id = r.run_id AND w.process_rank BETWEEN 1 AND n_processes - 1 AND w.label = hand_over
+    GROUP BY r.run_id, task, n_processes, b.t, e.t HAVING count(*) = n_processes - 1)
+SELECT run_id, task, n_workers, last_rank, total / 1e6 AS task_seconds, gather / 1e6 AS gather_seconds,
+    (total - gather) / 1e6 AS merge_seconds, (total - gather) / nullif(total, 0) AS merge_share
+FROM spans"""
+
+RUN_OUTCOME_REPORT = f"""
+WITH shipped AS (
+    SELECT run_id, string_agg(line_text, chr(10) ORDER BY line_no) AS log
+    FROM (SELECT DISTINCT run_id, line_no, line_text FROM run_log_lines) GROUP BY run_id),
+source AS (
+    SELECT job_runs.*, coalesce(nullif(run_logs.log, ''), shipped.log) AS log
+    FROM job_runs LEFT JOIN run_logs USING (run_id) LEFT JOIN shipped USING (run_id)),
+{TIMINGS_OF_SOURCE},
+outcomes AS (
+    SELECT run_id, n_rows, n_processes - 1 AS n_workers, CASE WHEN status = 'complete' THEN 'timed'
+        WHEN exit_code <> 0 THEN 'failed' WHEN log IS NULL THEN 'lost' ELSE 'unreadable' END AS outcome
+    FROM checked)
+SELECT n_rows, n_workers, count(*) AS n_runs, count(*) FILTER (outcome = 'timed') AS n_timed,
+    count(*) FILTER (outcome = 'failed') AS n_failed, count(*) FILTER (outcome = 'lost') AS n_lost,
+    count(*) FILTER (outcome = 'unreadable') AS n_unreadable,
+    coalesce(sum(s), 0)::double AS sequential_seconds, coalesce(sum(p), 0)::double AS parallel_seconds
+FROM outcomes LEFT JOIN (SELECT * FROM timings WHERE task = 'TOTAL') USING (run_id) GROUP BY n_rows, n_workers"""
+
 RUN_SPEEDUP = f"""
 WITH {TIMINGS}
 SELECT run_id, task, n_processes - 1 AS n_workers, s::double / nullif(p, 0) AS speedup,

@@ -20,14 +20,21 @@ def archive_pieces(archive: DataFrame) -> DataFrame:
 
     Only files too large for one task are written out, so that many tasks can read them.
     """
-    spark = archive.sparkSession
-    files = archive.withColumn("size", F.length("content").cast("bigint"))
-    large = scan_files(spark.read, unpack(files.where(is_large(files))))
-    small = files.where(~is_large(files)).select(_file_name().alias("file_path"), "size", "content")
-    if small.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        small = small.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    files = with_size(archive)
+    large = scan_files(archive.sparkSession.read, unpack(files.where(is_large(files))))
+    small = on_all_cores(files.where(~is_large(files))).select(_file_name().alias("file_path"), "size", "content")
     return read_pieces(small.unionByName(large)).withColumn("file_path", _file_name())
 
 
+def with_size(archive: DataFrame) -> DataFrame:
+    return archive.withColumn("size", F.length("content").cast("bigint"))
+
+
+def on_all_cores(archive: DataFrame) -> DataFrame:
+    """Deal out the files of an archive so small that its splits would leave cores idle."""
+    n_cores = archive.sparkSession.sparkContext.defaultParallelism
+    return archive.repartition(n_cores, "file_id") if archive.rdd.getNumPartitions() < n_cores else archive
+
+
 def _file_name() -> Column:
     return F.format_string("delivery_%d.csv", "file_id")

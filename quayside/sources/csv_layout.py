@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.csv import MISSING_TOKENS, TYPE_PATTERNS, is_missing_token, looks_like, missing_to_null, typed
+from quayside.functions.csv import MISSING_TOKENS, TYPE_PATTERNS, is_missing_token, looks_like, typed
 from quayside.functions.values import literal_array
 
 # Why a file or a record is set aside.
@@ -22,12 +22,12 @@ class CsvLayout:
 
     `columns` maps header names to string, bigint, double or boolean. A file that lacks a `required` column
     is set aside, and so is a record whose field in such a column doesn't fit its type; in other columns
-    that field becomes null. If `others` is given, a map of that name keeps the text of all other columns.
+    that field becomes null. With `keeps_text`, a load stores all fields as text, to be typed later.
     """
 
     columns: Mapping[str, str]
     required: Sequence[str] = ()
-    others: str | None = None
+    keeps_text: bool = False
     missing_tokens: Sequence[str] = MISSING_TOKENS
 
     def __post_init__(self) -> None:
@@ -36,14 +36,13 @@ class CsvLayout:
             raise ValueError(f"A CSV column is string or one of {', '.join(TYPE_PATTERNS)}, not {min(unknown)}.")
 
     def locate(self, pieces: DataFrame) -> DataFrame:
-        """Read each piece's header: add each column's index in `slots`, the `other_names` and any `file_fault`."""
+        """Read each piece's header: add each column's index in `slots` and any `file_fault`."""
         header = F.col("header")
         names = literal_array(list(self.columns), "string")
         lacking = F.array_except(literal_array(self.required, "string"), header)
         return pieces.withColumns(
             {
                 "slots": F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1),
-                "other_names": F.array_except(header, names),
                 "file_fault": F.when(F.isnull(header), EMPTY).when(F.size(lacking) > 0, MISSING_COLUMN),
             }
         )
@@ -65,13 +64,12 @@ class CsvLayout:
         and then compiles the columns apart rather than into one method too long for the JIT compiler.
         """
         values = [typed(self._field(fields, name), kind, self.missing_tokens) for name, kind in self.columns.items()]
-        values += [self._other_fields(fields)] if self.others else []
         return [value.alias(f"value{index}") for index, value in enumerate(values)]
 
     def names(self, taken: Sequence[str] = ()) -> list[str]:
         """The columns' names, with underscores added to those that Spark couldn't tell from another."""
         names, seen = [], {"", *map(str.lower, taken)}
-        for name in [*self.columns, self.others] if self.others else self.columns:
+        for name in self.columns:
             while name.lower() in seen:
                 name += "_"
             seen.add(name.lower())
@@ -80,10 +78,3 @@ class CsvLayout:
 
     def _field(self, fields: Column, name: str) -> Column:
         return F.get(fields, F.expr(f"slots[{list(self.columns).index(name)}]"))
-
-    def _other_fields(self, fields: Column) -> Column:
-        def text(name: Column) -> Column:
-            field = F.try_element_at(fields, F.array_position("header", name).cast("int"))
-            return missing_to_null(field, self.missing_tokens)
-
-        return F.map_from_arrays("other_names", F.transform("other_names", text))

@@ -82,27 +82,29 @@ def read_leading_pieces(files: DataFrame, n_bytes: int, encoding: str = LATIN_1)
     return _pieces(leading.withColumn("read_until", read_until), encoding)
 
 
+def whole_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
+    """Each file as one piece, which keeps the file's other columns."""
+    pieces = files.withColumns({"piece": F.lit(0).cast("bigint"), "opens_file": F.lit(True)})
+    return _split(pieces, F.get("records", 0), encoding)
+
+
 def _pieces(files: DataFrame, encoding: str) -> DataFrame:
-    records = split_records(F.decode("content", charset(encoding))).alias("records")
-    pieces = (
-        files.where(~is_large(files))
-        .select("file_path", records)
-        .selectExpr("file_path", "0L AS piece", "true AS opens_file", "get(records, 0) AS header", "records")
-    )
+    pieces = whole_files(files.where(~is_large(files)).select("file_path", "content"), encoding)
     large_files = files.where(is_large(files)).drop("content")
     [[large_bytes]] = large_files.selectExpr("sum(read_until)").collect()
     if large_bytes:
-        spans = _record_spans(large_files, large_bytes, charset(encoding))
-        pieces = pieces.unionByName(
-            read_lines(spans).select("file_path", F.col("start").alias("piece"), "opens_file", "header", records)
-        )
-    return pieces.select(
-        "file_path",
-        file_id(),
-        "piece",
-        "opens_file",
-        split_fields(F.col("header")).alias("header"),
-        F.expr("if(opens_file, slice(records, 2, size(records)), records) AS records"),
+        spans = read_lines(_record_spans(large_files, large_bytes, charset(encoding)))
+        parts = spans.selectExpr("file_path", "start AS piece", "opens_file", "header", "content")
+        pieces = pieces.unionByName(_split(parts, F.col("header"), encoding))
+    return pieces.withColumn("file_id", file_id())
+
+
+def _split(pieces: DataFrame, header: Column, encoding: str) -> DataFrame:
+    after_header = F.expr("if(opens_file, slice(records, 2, size(records)), records)")
+    return (
+        pieces.withColumn("records", split_records(F.decode("content", charset(encoding))))
+        .withColumns({"header": split_fields(header), "records": after_header})
+        .drop("content")
     )
 
 

@@ -1,29 +1,33 @@
 """Typed, numbered records from CSV files, with unusable files and records set aside.
 
-Numbering takes two passes over the pieces of the files. The first only checks the records and counts those
-to keep. The second types them, and knows from the counts where each piece's numbers begin.
+The files are read, split and checked once, and the result is stored. To number the records, each piece's count is
+taken from a few narrow columns of that, and its offset is looked up. The text is never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.csv import split_fields
+from quayside.operators.lookup import Lookup
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.relational import filter_computed
 from quayside.sources.csv_layout import EMPTY, CsvLayout
 from quayside.sources.csv_pieces import LATIN_1, file_id, file_order, read_leading_pieces, read_pieces, scan_files
 from quayside.sources.csv_schema import as_columns, infer_types
 from quayside.sources.storage import empty_files
-from quayside.workspace import checkpointed
+from quayside.workspace import counted, staged
 
 # How much input is read at first for each wanted record, and how much more after each attempt that falls short.
+# They decide how much is read in vain, never a result.
 FIRST_GUESS_BYTES_PER_RECORD = 256
 GUESS_GROWTH = 4
 
+ANY_COLUMNS = CsvLayout({}, keeps_text=True)
+
 
 def read_records(pieces: DataFrame, layout: CsvLayout, leading: Sequence[str] = ("file_id",)) -> DataFrame:
     """The kept records, unnumbered, after their pieces' columns `leading`: one pass and no shuffle."""
@@ -33,96 +37,120 @@ def read_records(pieces: DataFrame, layout: CsvLayout, leading: Sequence[str] =
     return filter_computed(typed, F.isnull("fault")).drop("fault").toDF(*leading, *layout.names(taken=leading))
 
 
-def screen(pieces: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Check every record and store the findings per piece: its `file_fault`, `n_kept` and `rejected` records."""
-
-    def fault(record: Column) -> Column:
-        # The array of one gives the fields a name: they are split once, and never held for a whole piece.
-        return F.get(F.transform(F.array(split_fields(record)), layout.record_fault), 0)
+def parse(pieces: DataFrame, layout: CsvLayout, store: Callable[[DataFrame], DataFrame] = staged) -> DataFrame:
+    """Store one row per record, and one for each piece that has none or whose file is unusable.
 
-    faults = F.transform("records", fault)
-    checked = "transform(faults, (reason, index) -> struct(index, reason, records[index] AS record))"
-    return checkpointed(
+    A kept record has the layout's values and a `serial`, which rises by one through the piece. What is set aside
+    has a `reason` and its text in `rejected`. One row of each usable file `is_first`.
+    """
+    fields = split_fields(F.col("record"))
+    file_fault = F.expr("if(opens_file, file_fault, NULL)")
+    checked = (
         layout.locate(pieces)
-        .withColumn("faults", F.when(F.isnull("file_fault"), faults))
-        .selectExpr(
+        .selectExpr("*", "posexplode_outer(if(file_fault IS NULL, records, NULL)) AS (index, record)")
+        .select(
             "file_path",
+            "file_id",
             "piece",
-            "if(opens_file, file_fault, NULL) AS file_fault",
-            "if(file_fault IS NULL, NULL, array_join(header, ',')) AS faulty_header",
-            "coalesce(array_size(filter(faults, reason -> reason IS NULL)), 0) AS n_kept",
-            f"filter({checked}, record -> record.reason IS NOT NULL) AS rejected",
+            "index",
+            F.expr("opens_file AND file_fault IS NULL AND coalesce(index, 0) = 0 AS is_first"),
+            F.coalesce(file_fault, layout.record_fault(fields)).alias("reason"),
+            F.expr("coalesce(record, array_join(header, ',')) AS rejected"),
+            *(["header", fields.alias("fields")] if layout.keeps_text else layout.values(fields)),
         )
     )
+    serial = F.when(F.isnull("reason") & F.isnotnull("index"), F.monotonically_increasing_id())
+    return store(checked.withColumns({"serial": serial, "rejected": F.expr("if(reason IS NULL, NULL, rejected)")}))
 
 
-def set_aside(findings: DataFrame) -> DataFrame:
-    """The files and records that `screen` rejected, each with a `reason` and the record's or header's text."""
-    files = findings.where("file_fault IS NOT NULL").selectExpr(
-        "file_path", "file_fault AS reason", "faulty_header AS record"
-    )
-    records = findings.selectExpr("file_path", "inline(rejected)").drop("index")
-    return files.unionByName(records).select(file_id(), "*")
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """The files and records that `parse` rejected, each with a `reason` and the record's or header's text."""
+    return parsed.where("reason IS NOT NULL").selectExpr("file_id", "file_path", "reason", "rejected AS record")
 
 
-def set_aside_empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows like those of `set_aside` for the files without a byte, which never become pieces."""
-    paths = pa.table({"file_path": pa.array(empty_files(spark, path), pa.string())})
-    return spark.createDataFrame(paths).select(
-        file_id(), "file_path", F.lit(EMPTY).alias("reason"), F.lit(None).cast("string").alias("record")
+def parse_empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows for `set_aside` about the files without a byte, which never become pieces."""
+    return empty_files(spark, path).select(
+        "file_path", file_id(), F.lit(EMPTY).alias("reason"), F.lit(None).cast("string").alias("rejected")
     )
 
 
-def kept_pieces(pieces: DataFrame, findings: DataFrame, per_file: bool = False, limit: int | None = None) -> DataFrame:
-    """The pieces cut down to their kept `records` within `limit`, with `start`, the place of the first of those.
-
-    Places count through the whole input, or `per_file` through each file. Only the pieces' counts are put in
-    order. The join then gathers the pieces in partitions of even size, however small or uneven the files are.
-    """
-    counts = findings.where("n_kept > 0").selectExpr("file_path", "piece", "n_kept", "rejected.index AS rejected")
-    starts = (
-        RangedWindow(counts, [*file_order(), "piece"], by=["file_path"] if per_file else [])
+def numbered(parsed: DataFrame, per_file: bool = False) -> DataFrame:
+    """The kept rows of `parse` with their `place`, through the whole input or `per_file` through each file."""
+    kept = parsed.where("serial IS NOT NULL")
+    counts, n_pieces = counted(
+        kept.groupBy("file_path", "piece").agg(F.count("*").alias("n_kept"), F.min("serial").alias("first_serial"))
+    )
+    key = F.struct("file_path", "piece").alias("key")
+    shifts = (
+        RangedWindow(counts, [*file_order(), "piece"], ["file_path"] if per_file else [], n_pieces)
         .accumulated("n_kept", "sum")
-        .selectExpr("file_path", "piece", "rejected", "sum.running - n_kept AS start")
+        .select(key, F.expr("sum.running - n_kept - first_serial AS shift"))
     )
-    indexes = "array_except(sequence(0, size(records) - 1), rejected)"
-    if limit is not None:
-        starts = starts.where(f"start < {limit}")
-        indexes = f"slice({indexes}, 1, int(least({limit} - start, size(records))))"
-    joined = pieces.join(starts.hint("shuffle_hash"), ["file_path", "piece"])
-    return joined.withColumn("records", F.expr(f"transform({indexes}, index -> records[index])"))
-
-
-def numbered_records(kept: DataFrame, layout: CsvLayout, name: str = "row_id") -> DataFrame:
-    """The typed records of `kept_pieces`, led by their place `name` and their `file_id`."""
-    return (
-        layout.locate(kept)
-        .selectExpr("*", "posexplode_outer(records) AS (index, record)")
-        .select(F.expr("start + index AS place"), "file_id", *layout.values(split_fields(F.col("record"))))
-        .toDF(name, "file_id", *layout.names(taken=[name, "file_id"]))
+    shifted = Lookup.measured(shifts, "key").join(kept.select("*", key), "inner", spread_by="key")
+    return shifted.withColumn("place", F.col("serial") + F.col("shift"))
+
+
+def as_records(rows: DataFrame, layout: CsvLayout, name: str = "row_id") -> DataFrame:
+    """The rows of `numbered` as the layout's typed columns, led by their place `name` and their `file_id`."""
+    if "fields" in rows.columns:
+        rows = layout.locate(rows).select("place", "file_id", *layout.values(F.col("fields")))
+    names = layout.names(taken=[name, "file_id"])
+    return rows.select("place", "file_id", *[f"value{index}" for index in range(len(names))]).toDF(
+        name, "file_id", *names
     )
 
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """`records` are led by `row_id` and `file_id`; `quarantine` is what was set aside in the input read.
-
-    Every action on `records` parses the files, so store them if they are used more than once.
-    """
-
-    records: DataFrame
-    quarantine: DataFrame
+    """The input at `path`, parsed. With a `limit`, the input ends with the last record taken."""
+
+    parsed: DataFrame
+    layout: CsvLayout
+    path: str
+    limit: int | None
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self.records_as(self.layout)
+
+    def records_as(self, layout: CsvLayout) -> DataFrame:
+        """The kept records, led by `row_id` and `file_id`. If their text was kept, any `layout` can type it."""
+        rows = self._numbered if self.limit is None else self._numbered.where(F.col("place") < self.limit)
+        return as_records(rows, layout)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of `parse` up to the end of the input."""
+        return self.parsed.where(self._is_before_end)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        empty = parse_empty_files(self.parsed.sparkSession, self.path)
+        rejected = self.parsed.unionByName(empty, allowMissingColumns=True).where(self._is_before_end)
+        return set_aside(rejected).hint("rebalance", "file_path")
+
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        return numbered(self.parsed)
+
+    @cached_property
+    def _is_before_end(self) -> Column:
+        if not self.limit:
+            return F.lit(self.limit is None)
+        order = [*file_order(), F.col("piece"), F.col("index")]
+        last = self._numbered.where(F.col("place") == self.limit - 1).select(*order)
+        for row in last.collect():
+            end = [F.lit(value).cast(field.dataType) for value, field in zip(row, last.schema)]
+            return F.struct(*order) <= F.struct(*end)
+        return F.lit(True)
 
 
 def load_csv(
     spark: SparkSession, path: str, layout: CsvLayout, limit: int | None = None, encoding: str = LATIN_1
 ) -> CsvLoad:
     """Read a file or folder. With a `limit`, take only that many records and stop reading soon after."""
-    pieces, findings = _screen_enough(scan_files(spark.read, path), layout, limit, encoding)
-    return CsvLoad(
-        records=numbered_records(kept_pieces(pieces, findings, limit=limit), layout),
-        quarantine=set_aside(findings).unionByName(set_aside_empty_files(spark, path)).hint("rebalance", "file_path"),
-    )
+    return CsvLoad(_parse_enough(scan_files(spark.read, path), layout, limit, encoding), layout, path, limit)
 
 
 def csv_scan(
@@ -134,30 +162,24 @@ def csv_scan(
 ) -> DataFrame:
     """The records without surplus fields in any CSV file or folder, led by `row_id` and `file_id`.
 
-    Without `columns`, names and types are inferred from the records taken, in one more pass over them.
+    Without `columns`, names and types are inferred from the records taken.
     """
-    pieces, findings = _screen_enough(scan_files(spark.read, path), CsvLayout({}), limit, encoding)
-    kept = kept_pieces(pieces, findings, limit=limit)
-    if columns is None:
-        columns = as_columns(infer_types(pieces if limit is None else kept))
-    return numbered_records(kept, CsvLayout(columns))
+    if columns is not None:
+        return load_csv(spark, path, CsvLayout(columns), limit, encoding).records
+    loaded = load_csv(spark, path, ANY_COLUMNS, limit, encoding)
+    return loaded.records_as(CsvLayout(as_columns(infer_types(loaded.rows))))
 
 
-def _screen_enough(
-    files: DataFrame, layout: CsvLayout, at_least: int | None, encoding: str
-) -> tuple[DataFrame, DataFrame]:
-    """The pieces and findings of all of `files`, or of a leading part with `at_least` kept records."""
+def _parse_enough(files: DataFrame, layout: CsvLayout, at_least: int | None, encoding: str) -> DataFrame:
+    """Parse all of `files`, or a leading part with `at_least` kept records."""
     if at_least is not None:
         if at_least < 0:
             raise ValueError(f"The record limit must not be negative, got {at_least}.")
         [[total_bytes]] = files.selectExpr("coalesce(sum(size), 0)").collect()
         n_bytes = max(at_least, 1) * FIRST_GUESS_BYTES_PER_RECORD
         while n_bytes < total_bytes:
-            pieces = read_leading_pieces(files, n_bytes, encoding)
-            findings = screen(pieces, layout)
-            [[n_kept]] = findings.selectExpr("coalesce(sum(n_kept), 0)").collect()
-            if n_kept >= at_least:
-                return pieces, findings
+            parsed = parse(read_leading_pieces(files, n_bytes, encoding), layout)
+            if parsed.where("serial IS NOT NULL").count() >= at_least:
+                return parsed
             n_bytes *= GUESS_GROWTH
-    pieces = read_pieces(files, encoding)
-    return pieces, screen(pieces, layout)
+    return parse(read_pieces(files, encoding), layout)

@@ -1,50 +1,49 @@
-"""The columns of CSV files that come without a declared schema, inferred from all of their fields."""
+"""The columns of CSV files that come without a declared schema, inferred from all of their fields.
 
-from pyspark.sql import DataFrame
+The functions here take the `rows` that `csv_reader.parse` stores for a layout that keeps the text.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.csv import is_missing_token, narrowest_type, split_fields
+from quayside.functions.csv import TYPE_PATTERNS, is_missing_token, missing_to_null, narrowest_type, typed
+from quayside.operators.lookup import Lookup
 
-MAX_COLUMNS = 4_096
+TYPES = (*TYPE_PATTERNS, "string")
 
 
-def named_fields(pieces: DataFrame) -> DataFrame:
+def named_fields(rows: DataFrame) -> DataFrame:
     """One row per record and column of its header: `column_no`, `column_name` and the `field`.
 
-    `field` is null if the record ends before it or has surplus fields. Each column of each header is marked
+    `field` is null if the record ends before it or isn't kept. Each column of each usable file's header is marked
     by exactly one row with `is_first`, also in a file without records.
     """
-    records = pieces.select("opens_file", "header", F.posexplode_outer("records").alias("record_no", "record"))
     return (
-        records.withColumn("fields", split_fields(F.col("record")))
-        .selectExpr(
-            "opens_file AND coalesce(record_no, 0) = 0 AS is_first",
-            "size(fields) <= size(header) AS is_sound",
-            "fields",
-            "posexplode_outer(header) AS (column_no, column_name)",
-        )
+        rows.where("is_first OR serial IS NOT NULL")
+        .withColumn("is_sound", F.isnotnull("serial"))
+        .selectExpr("is_first", "is_sound", "fields", "posexplode_outer(header) AS (column_no, column_name)")
         .where("column_no IS NOT NULL")
         .selectExpr("is_first", "column_no", "column_name", "if(is_sound, get(fields, column_no), NULL) AS field")
     )
 
 
-def missing_token_counts(pieces: DataFrame) -> DataFrame:
+def missing_token_counts(rows: DataFrame) -> DataFrame:
     """How many fields of each column hold each spelling of a missing value."""
     return (
-        named_fields(pieces)
+        named_fields(rows)
         .where(is_missing_token(F.col("field")))
         .groupBy("column_name", F.col("field").alias("token"))
         .agg(F.count("*").alias("n_fields"))
     )
 
 
-def infer_types(pieces: DataFrame) -> DataFrame:
+def infer_types(rows: DataFrame) -> DataFrame:
     """Per column name, the narrowest type that all its fields fit, with the counts behind the choice.
 
     Missing fields never change a type, dates stay strings, and a column without any value is double.
     """
     return (
-        named_fields(pieces)
+        named_fields(rows)
         .groupBy("column_name", narrowest_type(F.col("field")).alias("type"))
         .agg(
             F.count("*").alias("n"),
@@ -65,20 +64,32 @@ def infer_types(pieces: DataFrame) -> DataFrame:
     )
 
 
-def text_types(pieces: DataFrame) -> DataFrame:
-    """Every column name of any header as a string column, in the shape that `as_columns` takes."""
-    names = pieces.where("opens_file").select(F.posexplode_outer("header").alias("column_no", "column_name"))
-    return (
-        names.dropna()
-        .groupBy("column_name")
-        .agg(F.avg("column_no").alias("usual_place"), F.lit("string").alias("inferred_type"))
-    )
+def as_columns(types: DataFrame) -> dict[str, str]:
+    """The result of `infer_types` as the names and types of a table's columns, in the headers' usual order."""
+    ordered = sorted(types.select("usual_place", "column_name", "inferred_type").collect())
+    return {name: data_type for _, name, data_type in ordered}
 
 
-def as_columns(types: DataFrame) -> dict[str, str]:
-    """The result of `infer_types` or `text_types` as names and types, in the headers' usual order."""
-    ordered = types.orderBy("usual_place", "column_name").select("column_name", "inferred_type")
-    columns = dict(ordered.take(MAX_COLUMNS + 1))
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_COLUMNS} columns. Does every file have a header?")
-    return columns
+def as_text_maps(rows: DataFrame) -> DataFrame:
+    """Each kept record's `file_id` and its `fields` by column name, null where missing, for any number of names."""
+    names = F.array_distinct("header")
+    fields = F.map_from_arrays(names, F.transform(names, lambda name: missing_to_null(_field(name))))
+    return rows.where("serial IS NOT NULL").select("file_id", fields.alias("fields"))
+
+
+def as_typed_maps(rows: DataFrame, types: DataFrame) -> DataFrame:
+    """Like `as_text_maps`, but with one map for each type, such as `as_double`, by the result of `infer_types`."""
+
+    def fields_of(data_type: str) -> Column:
+        values = F.transform(data_type, lambda name: typed(_field(name), data_type))
+        return F.map_from_arrays(data_type, values).alias(f"as_{data_type}")
+
+    headers = rows.where("is_first").select("header").distinct().withColumn("column_name", F.explode("header"))
+    names = [F.collect_set(F.when(F.col("inferred_type") == kind, F.col("column_name"))).alias(kind) for kind in TYPES]
+    by_header = Lookup.measured(headers.join(types, "column_name").groupBy("header").agg(*names), "header")
+    kept = by_header.join(rows.where("serial IS NOT NULL"), "inner", spread_by="serial")
+    return kept.select("file_id", *map(fields_of, TYPES))
+
+
+def _field(name: Column) -> Column:
+    return F.try_element_at("fields", F.array_position("header", name).cast("int"))

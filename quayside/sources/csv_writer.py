@@ -34,10 +34,14 @@ def as_field(name: str, data_type: str) -> Column:
 def publish_csv(df: DataFrame, path: str, partition_by: str) -> str:
     """Publish `df` at `path` with a folder per value of `partition_by`, and return the folder that holds those.
 
+    Earlier exports are then hidden, so a reader of all of `path` finds each row once. They are not deleted.
     Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
     """
     fields = df.hint("rebalance", partition_by).select(
         *[name if name == partition_by else as_field(name, data_type).alias(name) for name, data_type in df.dtypes]
     )
     writer = fields.write.format("csv").options(**CSV_OPTIONS).partitionBy(partition_by)
-    return VersionedTable(df.sparkSession, path).save(writer)
+    table = VersionedTable(df.sparkSession, path)
+    folder = table.save(writer)
+    table.hide_superseded()
+    return folder

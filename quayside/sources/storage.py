@@ -4,10 +4,13 @@ Tasks reach files through pyarrow, so a folder must lie on a store that both Spa
 The functions that run in tasks are nested, which lets them travel without this package being installed there.
 """
 
+import codecs
+import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 
 _HADOOP_S3 = "^s3a:"
 _ARROW_S3 = "s3:"
+# The signs that Spark leaves as they are in a file's URI.
+_URI_SAFE = "/!$&'()*+,;=:@"
+_COPY_BLOCK_BYTES = 1024 * 1024
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -33,14 +39,77 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The URIs of the data files without a byte, which Spark's readers pass over in silence."""
-    filesystem, root = arrow_path(spark, folder)
-    entries = [filesystem.get_file_info(root)]
-    if entries[0].type == fs.FileType.Directory:
-        entries = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-    suffixes = [entry.path.removeprefix(root) for entry in entries if entry.is_file and entry.size == 0]
-    return [_uri(spark, folder + suffix) for suffix in suffixes if not re.search("/[._]", suffix)]
+def hide(spark: SparkSession, path: str) -> None:
+    """Put an underscore before an entry's name, which makes readers of its folder pass over it."""
+    folder, name = posixpath.split(path)
+    hadoop_path, filesystem = _hadoop_path(spark, path)
+    if not filesystem.rename(hadoop_path, _hadoop_path(spark, f"{folder}/_{name}")[0]):
+        raise OSError(f"{path} could not be renamed.")
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` of the data files without a byte, which Spark's readers pass over in silence.
+
+    Tasks do the listing: one that of the top folder, and then many those of the trees below it.
+    """
+    filesystem, root = arrow_path(spark, path)
+    root_uri = _uri(spark, path)
+
+    def listing(recursive: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def entries(entry: fs.FileInfo) -> list[str]:
+            below = fs.FileSelector(entry.path, recursive=recursive)
+            found = [entry] if entry.is_file else filesystem.get_file_info(below)
+            wanted = [one.path for one in found if (one.size == 0 if one.is_file else not recursive)]
+            return [quote(suffix, _URI_SAFE) for one in wanted if not re.search("/[._]", suffix := one[len(root) :])]
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for suffix in (suffix for batch in batches for suffix in batch["suffix"].to_pylist()):
+                found = entries(filesystem.get_file_info(root + unquote(suffix)))
+                yield pa.record_batch({"suffix": pa.array(found, pa.string())})
+
+        return listed
+
+    top = spark.range(0, 1, 1, 1).select(F.lit("").alias("suffix")).mapInArrow(listing(False), "suffix string")
+    found = top.repartition("suffix").mapInArrow(listing(True), "suffix string")
+    return found.select(F.concat(F.lit(root_uri), "suffix").alias("file_path"))
+
+
+def copy_as_utf_8(files: DataFrame, source: str, folder: str, encoding: str) -> DataFrame:
+    """Copy each `file_path` below `source` to the same place below `folder`, in blocks, when the result is computed.
+
+    Adds `copy_path`, whether the original `was_valid_utf8`, and the copy's `n_bytes` and `copy_sha256`.
+    """
+    spark = files.sparkSession
+    (inputs, input_root), (outputs, output_root) = arrow_path(spark, source), arrow_path(spark, folder)
+    source_uri, folder_uri = (unquote(_uri(spark, path)) for path in (source, folder))
+    new_decoder = codecs.getincrementaldecoder(encoding)
+    outputs.create_dir(output_root)
+
+    def copy(file_path: str) -> dict:
+        suffix = unquote(file_path).removeprefix(source_uri)
+        name = suffix or f"/{posixpath.basename(input_root)}"
+        hidden = posixpath.join(output_root, f".{uuid.uuid4().hex}")
+        decoder, as_utf_8, digest = new_decoder(), codecs.getincrementaldecoder("utf-8")("ignore"), hashlib.sha256()
+        n_bytes = n_invalid = 0
+        with inputs.open_input_file(input_root + suffix) as original:
+            with outputs.open_output_stream(hidden, compression=None) as stream:
+                while block := original.read(_COPY_BLOCK_BYTES):
+                    converted = decoder.decode(block).encode()
+                    digest.update(converted)
+                    n_bytes += stream.write(converted)
+                    n_invalid += len(block) - len(as_utf_8.decode(block).encode())
+                decoder.decode(b"", final=True)
+        outputs.create_dir(posixpath.dirname(output_root + name))
+        outputs.move(hidden, output_root + name)
+        facts = {"was_valid_utf8": not n_invalid, "n_bytes": n_bytes, "copy_sha256": digest.hexdigest()}
+        return {"file_path": file_path, "copy_path": folder_uri + name, **facts}
+
+    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.RecordBatch.from_pylist(list(map(copy, batch["file_path"].to_pylist())))
+
+    columns = "file_path string, copy_path string, was_valid_utf8 boolean, n_bytes bigint, copy_sha256 string"
+    return files.mapInArrow(copy_all, columns)
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -6,7 +6,8 @@ supersedes it in one step, also on stores without an atomic rename. Nothing is e
 
 A folder named v7-from4-... stands for versions 4 to 7, so one "from0" is the whole table. A stream passes
 its batch number as the version. A batch that is run again after a stop writes that version a second time,
-and readers take just one of the two.
+and readers take just one of the two. A table has one writer at a time, which lists the folders once and then
+keeps track of them, so a batch costs the same however many came before it.
 """
 
 import re
@@ -19,11 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.relational import latest_per_key
-from quayside.sources.storage import children, exists
+from quayside.sources.storage import children, exists, hide
 
 # This many upserts are merged into one version, this many of those into one again, and so on.
 MERGE_FAN_IN = 16
+# Appended rows are merged like that at most this many times.
+APPEND_MERGES = 2
 
+# Marks the columns of a table's key in the schema that its files carry.
+_IS_KEY = "quayside.key"
 _FOLDER = r"/v([0-9]+)-from([0-9]+)-[0-9a-f]+"
 
 
@@ -41,13 +46,14 @@ class VersionedTable:
         self.path = path
         self.key = key
         self.schema = schema
+        self._known_before: dict[int, list[Version]] = {}
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The versions that make up the table, newest first: now, or as it was before the version `before`."""
-        named = [re.search(f"{_FOLDER}$", folder) for folder in children(self.spark, self.path)]
-        written = [Version(int(name[1]), int(name[2]), name.string) for name in named if name]
+        if before in self._known_before:
+            return self._known_before[before]
         current = []
-        for version in sorted(written, reverse=True):
+        for version in sorted(self._listed(), reverse=True):
             if (before is None or version.number < before) and exists(self.spark, f"{version.folder}/_SUCCESS"):
                 current.append(version)
                 before = version.since
@@ -64,41 +70,67 @@ class VersionedTable:
         """Publish `rows` as the whole table, and return them as written."""
         return self._write(rows, version, since=0)
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add `rows` to the table for good, never to be rewritten, and return them as written."""
-        return self._write(rows, version, since=version)
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add `rows` to the table. Small early merges keep the folders few, and old rows are never rewritten."""
+        self._merge(rows, version, MERGE_FAN_IN**APPEND_MERGES)
 
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Write new or changed rows, now and then merged with those before them, and return what was written.
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Write new or changed rows, now and then merged with those before them.
 
         Both the folders to read and the times that a row is rewritten grow with the logarithm of `version`.
         """
-        n_merged = 1
-        while (version + 1) % (n_merged * MERGE_FAN_IN) == 0:
-            n_merged *= MERGE_FAN_IN
-        merged = [earlier for earlier in self.versions(before=version) if earlier.number > version - n_merged]
-        if merged:
-            rows = self._newest(rows.withColumn("_version", F.lit(version)).unionByName(self._scan(merged)))
-        return self._write(rows, version, since=merged[-1].since if merged else version)
+        self._merge(rows, version, version + 1)
 
     def save(self, writer: DataFrameWriter, version: int | None = None, since: int = 0) -> str:
         """Run a prepared writer of any format into a new version, by default the next, and return its folder."""
+        earlier = self.versions(before=version)
         if version is None:
-            version = max((earlier.number for earlier in self.versions()), default=-1) + 1
+            version = earlier[0].number + 1 if earlier else 0
         folder = f"{self.path}/v{version:08d}-from{since}-{uuid.uuid4().hex[:12]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
+        kept = [one for one in earlier if one.number < since]
+        self._known_before = {version + 1: [Version(version, since, folder), *kept]}
         return folder
 
+    def hide_superseded(self) -> None:
+        """Hide the folders that no longer count, for readers that take every file below the table's path."""
+        for version in set(self._listed()) - set(self.versions()):
+            hide(self.spark, version.folder)
+
+    def _listed(self) -> list[Version]:
+        named = [re.search(f"{_FOLDER}$", folder) for folder in children(self.spark, self.path)]
+        return [Version(int(name[1]), int(name[2]), name.string) for name in named if name]
+
+    def _merge(self, rows: DataFrame, version: int, max_merged: int) -> None:
+        n_merged = 1
+        while n_merged < max_merged and (version + 1) % (n_merged * MERGE_FAN_IN) == 0:
+            n_merged *= MERGE_FAN_IN
+        self._known_before = {version: self.versions(before=version)}
+        merged = [earlier for earlier in self._known_before[version] if earlier.number > version - n_merged]
+        if merged:
+            added = self._marked(rows).withColumn("_version", F.lit(version))
+            rows = self._newest(added.unionByName(self._scan(merged)))
+        self._write(rows, version, since=merged[-1].since if merged else version)
+
     def _write(self, rows: DataFrame, version: int | None, since: int) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(self.save(rows.write.format("parquet"), version, since))
+        folder = self.save(self._marked(rows).write.format("parquet"), version, since)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         number = F.regexp_extract("_metadata.file_path", f"{_FOLDER}/[^/]*$", 1).cast("bigint")
         return reader.parquet(*[version.folder for version in versions]).withColumn("_version", number)
 
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """Mark the key, and take the mark off columns that bring it along from another table."""
+        for field in rows.schema:
+            if (field.name in self.key) != field.metadata.get(_IS_KEY, False):
+                rows = rows.withMetadata(field.name, {**field.metadata, _IS_KEY: field.name in self.key})
+        return rows
+
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return (latest_per_key(rows, self.key, ["_version"]) if self.key else rows).drop("_version")
+        key = self.key or [field.name for field in rows.schema if field.metadata.get(_IS_KEY)]
+        return (latest_per_key(rows, key, ["_version"]) if key else rows).drop("_version")
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -106,6 +138,6 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return VersionedTable(rows.sparkSession, path).replace(rows)
 
 
-def read_published(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
-    """The current content of the table at `path`. A table that a feed upserts into needs its `key`."""
-    return VersionedTable(spark, path, key).read()
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of the table at `path`. If it has a key, that is stored with it."""
+    return VersionedTable(spark, path).read()

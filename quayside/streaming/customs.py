@@ -1,5 +1,8 @@
 """The customs load and the report's three answers, kept current."""
 
+import math
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,37 +13,42 @@ from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_R
 from quayside.plans.customs.deliveries import delivery_layout
 from quayside.sources.csv_layout import EMPTY
 from quayside.sources.csv_pieces import is_large, read_pieces, scan_files
-from quayside.sources.csv_reader import kept_pieces, numbered_records, screen, set_aside, set_aside_empty_files
+from quayside.sources.csv_reader import as_records, numbered, parse, parse_empty_files, set_aside
 from quayside.sources.tables import arriving_files
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.feed import Feed, upsert_feed
-from quayside.workspace import cached
+from quayside.workspace import cached, checkpointed
+
+EMPTY_FILE_SEARCH_SECONDS = 3_600
 
 
 def delivery_feed(spark: SparkSession, folder: str, output: str, files_per_batch: int = 100_000) -> Feed:
     """Append the CSV files that arrive in `folder` to `records`, and what can't be used to `quarantine`.
 
     `record_no` numbers the kept records of each file. A file must appear in the folder whole, by a move.
+    Files without a byte never reach a batch. They are looked for with the first batch, and then once an hour.
     """
     layout = delivery_layout()
     schema = ", ".join(["record_no bigint", "file_id bigint", *map(" ".join, layout.columns.items())])
     records = VersionedTable(spark, f"{output}/records", schema=schema)
     quarantine = VersionedTable(spark, f"{output}/quarantine")
+    last_search = -math.inf
 
     def newly_empty(batch_id: int) -> DataFrame:
-        empty = set_aside_empty_files(spark, folder)
+        empty = set_aside(parse_empty_files(spark, folder))
         if not quarantine.versions(before=batch_id):
             return empty
         return empty.join(filter_eq(quarantine.read(before=batch_id), "reason", EMPTY), "file_path", "anti")
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last_search
         with cached(batch) as arrived:
-            pieces = read_pieces(arrived)
-            findings = screen(pieces, layout)
-            kept = kept_pieces(pieces, findings, per_file=True)
-            records.append(numbered_records(kept, layout, "record_no"), batch_id)
-        rejected = set_aside(findings).unionByName(newly_empty(batch_id))
-        quarantine.upsert(rejected.hint("rebalance", "file_path"), batch_id)
+            parsed = parse(read_pieces(arrived), layout, store=checkpointed)
+        records.append(as_records(numbered(parsed, per_file=True), layout, "record_no"), batch_id)
+        rejected = set_aside(parsed)
+        if time.monotonic() >= last_search + EMPTY_FILE_SEARCH_SECONDS:
+            rejected, last_search = rejected.unionByName(newly_empty(batch_id)), time.monotonic()
+        quarantine.append(rejected.hint("rebalance", "file_path"), batch_id)
 
     files = scan_files(arriving_files(spark, files_per_batch), folder)
     # A large file travels by name only, and is read in pieces once its batch is known.

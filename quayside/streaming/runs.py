@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import captures
 from quayside.functions.values import seconds_between
 from quayside.operators.lookup import Lookup
-from quayside.operators.ordering import first_rows
-from quayside.plans.runs.log_format import DURATION_PATTERN, PARALLEL_MARKER, PHASES, TASKS
-from quayside.plans.runs.logs import COMPLETE, with_durations
+from quayside.plans.runs.log_format import PHASES
+from quayside.plans.runs.logs import COMPLETE, condensed_logs, line_marks, with_durations
 from quayside.plans.runs.timings import row_seconds, timing_rows
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.feed import Feed
-from quayside.workspace import cached
+from quayside.workspace import cached, checkpointed
 
-# A run with this many durations has too many, whatever else arrives, so no more need be remembered.
-MAX_MARKS = len(PHASES) * len(TASKS) + 1
+MAX_ID_RANGES = 32
+WORD = ("run_id", "kind", "word")
 
 
 def timing_feed(lines: DataFrame, output: str) -> Feed:
@@ -24,8 +22,7 @@ def timing_feed(lines: DataFrame, output: str) -> Feed:
     Whether a log is complete depends only on its marks: its durations and its section marker. A run's row
     remembers those, so a line can come any time later without the run being held in memory until then.
     """
-    found = captures("line_text", f"{PARALLEL_MARKER}|{DURATION_PATTERN}", group=0)
-    marks = lines.select("run_id", "line_no", F.posexplode(found).alias("mark_no", "mark"))
+    marks = line_marks(lines)
     runs = VersionedTable(lines.sparkSession, f"{output}/runs", ["run_id"], _condense(marks).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -42,38 +39,52 @@ def progress_feed(readings: DataFrame, output: str) -> Feed:
 
     A reading ticks off its own id, its worker as seen and perhaps its worker as done, each as one bit in a
     word of the run's `tallies`. Setting a bit twice changes nothing, so repeats need not be looked for, and a
-    run with very many readings just has many words, which spread over the tasks.
+    run with very many readings just has many words, which spread over the tasks. The stream holds no state.
     """
     spark = readings.sparkSession
     words = _tally(readings)
-    tallies = VersionedTable(spark, f"{output}/tallies", ["run_id", "kind", "word"], words.schema)
+    tallies = VersionedTable(spark, f"{output}/tallies", WORD, words.schema)
     runs = VersionedTable(spark, f"{output}/runs", ["run_id"], _progress(words).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = tallies.upsert(batch, batch_id)
-        runs.upsert(_progress(_of_runs_in(changed, tallies.read(), spread_by="word")), batch_id)
+        arrived = checkpointed(_tally(batch))
+        stored = _of_runs_in(arrived, tallies.read(before=batch_id), spread_by="word")
+        merged = checkpointed(
+            arrived.withColumn("is_touched", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*WORD)
+            .agg(
+                F.bit_or("bits").alias("bits"),
+                F.bool_or("finished").alias("finished"),
+                F.min("earliest").alias("earliest"),
+                F.max("latest").alias("latest"),
+                F.bool_or("is_touched").alias("is_touched"),
+            )
+        )
+        tallies.upsert(merged.where("is_touched").drop("is_touched"), batch_id)
+        runs.upsert(_progress(merged), batch_id)
 
-    return Feed(spark, words.writeStream.outputMode("update").foreachBatch(update), output, runs.read, has_state=True)
+    return Feed(spark, readings.writeStream.foreachBatch(update), output, runs.read)
 
 
 def _of_runs_in(batch: DataFrame, stored: DataFrame, spread_by: str = "run_id") -> DataFrame:
-    """The stored rows of the runs that a batch touches. The range of their ids lets the scan skip older files."""
+    """The stored rows of the runs that a batch touches.
+
+    A few tight ranges around their ids let the scan skip the rest, also what lies between a late run and the others.
+    """
     touched = Lookup.measured(batch.select("run_id").distinct(), "run_id")
-    [[lowest, highest]] = touched.table.agg(F.min("run_id"), F.max("run_id")).collect()
-    return touched.join(stored.where(F.col("run_id").between(lowest, highest)), "semi", spread_by)
+    ends = F.min("run_id"), F.max("run_id")
+    [[lowest, highest]] = touched.table.agg(*ends).fillna(0).collect()
+    stretch = F.shiftright("run_id", ((highest - lowest) // MAX_ID_RANGES).bit_length())
+    ranges = touched.table.groupBy(stretch).agg(*ends).collect()
+    is_near = " OR ".join(f"run_id >= {low}L AND run_id <= {high}L" for _, low, high in ranges)
+    return touched.join(stored.where(is_near or "false"), "semi", spread_by)
 
 
 def _condense(marks: DataFrame) -> DataFrame:
     """Per run, the marks worth remembering, and the timing table of the log that they stand for, or null."""
-    distinct = marks.distinct().withColumn("is_marker", F.col("mark") == PARALLEL_MARKER)
-    condensed = (
-        first_rows(distinct, ["line_no", "mark_no"], MAX_MARKS, "place", by=["run_id", "is_marker"])
-        .groupBy("run_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "mark_no", "mark"))).alias("marks"))
-        .withColumn("log", F.array_join("marks.mark", "\n"))
-    )
     timings = F.when(F.col("status") == COMPLETE, timing_rows(*map(row_seconds, PHASES)))
-    return with_durations(condensed).select("run_id", timings.alias("timings"), "marks")
+    return with_durations(condensed_logs(marks)).select("run_id", timings.alias("timings"), "marks")
 
 
 def _tally(readings: DataFrame) -> DataFrame:

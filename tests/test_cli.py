@@ -30,9 +30,11 @@ def test_the_log_of_a_comparison_feeds_the_timing_job(spark, delivery, tmp_path)
 @pytest.mark.parametrize(
     ("command", "published"),
     [
-        ("load {delivery} {out}", "records"),
-        ("infer {delivery} {out}", "records"),
+        ("load {delivery} {out} --limit 2 --encoding utf-8", "records"),
+        ("infer {delivery} {out} --limit 2", "records"),
         ("clean {delivery} {out}", "records"),
+        ("transcode {delivery} {out} --encoding cp1252", "files"),
+        ("outcomes {tables} {out}", "summary"),
         ("timings {tables}/run_logs.parquet {out}", "timings"),
         ("export {tables} {out}", "."),
         ("merge {tables} {out}", "records"),

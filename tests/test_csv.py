@@ -1,6 +1,7 @@
 """Reading CSV files, held to Python's csv module and to pandas. Malformed input here is made up for the tests."""
 
 import csv
+import hashlib
 import io
 import random
 
@@ -10,14 +11,15 @@ import pytest
 
 from quayside.functions.csv import MISSING_TOKENS
 from quayside.plans.customs.deliveries import run_missing_value_cleanup, run_schema_inference
+from quayside.plans.customs.transcode import run_transcode, verify_copies
 from quayside.queries import deliveries
 from quayside.settings import CSV_PIECE_BYTES, configured
 from quayside.sources.csv_layout import CsvLayout
 from quayside.sources.csv_pieces import read_leading_pieces, read_pieces, scan_files
-from quayside.sources.csv_reader import csv_scan, load_csv
+from quayside.sources.csv_reader import ANY_COLUMNS, csv_scan, load_csv
 from quayside.sources.versioned import read_published
 from tests.awkward_tables import csv_line
-from tests.support import column, rows
+from tests.support import column, plan, rows
 
 ABC = CsvLayout(dict.fromkeys("abc", "string"), missing_tokens=())
 
@@ -143,18 +145,60 @@ def test_what_is_set_aside_has_a_reason(spark, tmp_path, any_limits):
 
 def test_columns_beyond_the_layout_can_be_kept(spark, tmp_path):
     folder = write(tmp_path, {"f_1.csv": "a\n1", "f_2.csv": "note,a,more\nhello,2"})
-    records = load_csv(spark, folder, CsvLayout({"a": "bigint"}, others="rest")).records
-    assert column(records, "rest", "a") == [{}, {"note": "hello", "more": None}]
+    loaded = load_csv(spark, folder, CsvLayout({"a": "bigint"}, keeps_text=True))
+    assert rows(loaded.records, "row_id") == [(0, 1, 1), (1, 2, 2)]
+    rest = loaded.records_as(CsvLayout({"note": "string", "more": "string"}))
+    assert rows(rest, "row_id") == [(0, 1, None, None), (1, 2, "hello", None)]
 
 
 def test_inference_and_cleanup_publish_the_records(spark, tmp_path):
     folder = write(tmp_path / "in", {"f_1.csv": "n,N\n1,NA\n2,x,surplus", "f_2.csv": "n\n2.5\nnull"})
     run_schema_inference(spark, folder, f"{tmp_path}/typed")
-    run_missing_value_cleanup(read_pieces(scan_files(spark.read, folder)), f"{tmp_path}/text")
+    run_missing_value_cleanup(load_csv(spark, folder, ANY_COLUMNS).rows, f"{tmp_path}/text")
     typed, text = (read_published(spark, f"{tmp_path}/{name}/records") for name in ("typed", "text"))
-    assert typed.dtypes == [("file_id", "bigint"), ("n", "double"), ("N_", "double")]
-    assert set(rows(typed)) == {(1, 1.0, None), (2, 2.5, None), (2, None, None)}
-    assert set(rows(text)) == {(1, "1", None), (2, "2.5", None), (2, None, None)}
+    assert typed.columns == ["file_id", "as_bigint", "as_double", "as_boolean", "as_string"]
+    assert sorted(rows(typed), key=str) == [
+        (file_id, {}, doubles, {}, {})
+        for file_id, doubles in [(1, {"n": 1.0, "N": None}), (2, {"n": 2.5}), (2, {"n": None})]
+    ]
+    assert sorted(rows(text), key=str) == [(1, {"n": "1", "N": None}), (2, {"n": "2.5"}), (2, {"n": None})]
+
+
+def test_thousands_of_column_names_give_full_reports(spark, tmp_path):
+    """Files without a header each turn their first record into names of their own."""
+    files = {f"f_{n}.csv": ",".join(f"{n}-{place}" for place in range(13)) + "\nNA" + ",1" * 12 for n in range(330)}
+    folder = write(tmp_path / "in", files)
+    types = run_schema_inference(spark, folder, f"{tmp_path}/typed")
+    assert dict(types.groupBy("inferred_type").count().collect()) == {"bigint": 330 * 12, "double": 330}
+    assert run_missing_value_cleanup(load_csv(spark, folder, ANY_COLUMNS).rows, f"{tmp_path}/text").count() == 330
+
+
+@pytest.mark.parametrize("padding", [0, 5_000])
+def test_a_limited_loads_quarantine_ends_with_its_last_record(spark, tmp_path, padding):
+    text = f"a\n1\nbefore,surplus\n2\n3{'0' * padding}\nafter,surplus"
+    folder = write(tmp_path, {"f_0.csv": "", "f_1.csv": text, "f_2.csv": "a\nlater,surplus", "f_3.csv": ""})
+    quarantine = load_csv(spark, folder, ABC, limit=2).quarantine.drop("file_path")
+    assert rows(quarantine, "file_id") == [(0, "empty", None), (1, "surplus_fields", "before,surplus")]
+
+
+def test_a_file_is_read_once_and_its_records_are_not_shuffled(spark, tmp_path):
+    loaded = load_csv(spark, write(tmp_path, {"f_1.csv": "a,b,c\n1,2,3\n4,5,6"}), ABC)
+    (tmp_path / "f_1.csv").unlink()
+    assert ") Exchange" not in plan(loaded.records)
+    assert rows(loaded.records, "row_id") == [(0, 1, "1", "2", "3"), (1, 1, "4", "5", "6")]
+
+
+def test_copies_in_utf_8_keep_every_character_and_load_alike(spark, tmp_path):
+    header = "countryorigin_iso3,dutiablevaluephp,größe\r\n"
+    files = {"f_1.csv": f'{header}CHN,1,"ñ\x85\nÿ"\né,1d', "a+b é/f_2.csv": f"{header}é"}
+    files |= {"f_3.csv": "Ã©", "sub/f_4.csv": ""}
+    copies = run_transcode(spark, write(tmp_path / "in", files), f"{tmp_path}/out")
+    expected = zip(range(1, 5), [False, False, True, True], map(str.encode, files.values()), [1, 1, 0, 0], [3, 1, 0, 0])
+    assert rows(verify_copies(copies).drop("file_path", "copy_path"), "file_id") == [
+        (file_id, was_valid, len(copy), hashlib.sha256(copy).hexdigest(), *counts)
+        for file_id, was_valid, copy, *counts in expected
+    ]
+    assert all((tmp_path / copies.folder / name).read_bytes() == text.encode() for name, text in files.items())
 
 
 def test_scan_of_the_sample_files_matches_the_csv_module(spark, data_dir):

@@ -4,6 +4,7 @@ import csv
 import datetime
 import re
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +13,7 @@ from quayside.plans.customs.amendments import run_mean_refresh, run_merge
 from quayside.plans.customs.deliveries import run_load
 from quayside.plans.customs.export import run_export
 from quayside.plans.customs.report import run_report
+from quayside.sources.csv_reader import csv_scan
 from quayside.sources.tables import CUSTOMS_AMENDMENTS, CUSTOMS_RECORDS
 from quayside.sources.versioned import read_published
 from tests.support import assert_matches_sql, assert_same_rows, column, rows, sql_of
@@ -47,7 +49,7 @@ def test_report_publishes_its_full_answers(spark, inbox, tmp_path, any_limits):
         ("sort", 5),
     ]
     assert column(matches, "row_id", "match_pos") == [0, 1, 3, 5]
-    assert column(matches, "other_fields.remarks", "match_pos")[0] == "Piñas"
+    assert column(matches, "remarks", "match_pos")[0] == "Piñas"
     assert column(means, "mean_value", "origin_pos") == [40, 60, None, 0]
     assert rows(quarantine.select("reason", "record")) == [("bad_value", "CHN,1.2.3,not a number")]
     in_files = [pq.read_table(path)["row_id"].to_pylist() for path in sorted(tmp_path.glob("sorted/*/*.parquet"))]
@@ -60,6 +62,25 @@ def test_chunked_report_takes_an_origin_and_a_limit(spark, inbox, tmp_path):
     assert column(summary.where("section = 'aggregate'"), "value_php", "pos") == [52.5, 100, None]
 
 
+def test_chunks_are_filtered_and_sorted_apart_and_merge_to_the_plain_answers(spark, inbox, tmp_path, any_limits):
+    run_report(spark, inbox, str(tmp_path), n_chunks=2)
+    matches, ordered = (read_published(spark, f"{tmp_path}/{name}") for name in ("matches", "sorted"))
+    assert column(matches, "(row_id, chunk_id, chunk_pos)", "match_pos") == [(0, 1, 0), (1, 1, 1), (3, 1, 2), (5, 2, 0)]
+    assert column(matches, "match_pos", "row_id") == [0, 1, 2, 3]
+    assert column(ordered, "row_id", "sort_pos") == [4, 2, 7, 3, 1, 0, 8, 9, 5, 6]
+    assert column(ordered, "chunk_pos", "sort_pos") == [0, 1, 0, 2, 3, 4, 1, 2, 3, 4]
+
+
+def test_report_carries_the_files_own_columns_as_pandas_does(spark, tmp_path):
+    path = tmp_path / "other.csv"
+    header = "net.kg,countryorigin_iso3,größe,sealed,dutiablevaluephp"
+    path.write_text(f"{header}\n1.5,CHN,€,True,7\n,JPN,L,False,9\n", "utf-8")
+    run_report(spark, str(path), f"{tmp_path}/out", encoding="utf-8")
+    ordered = read_published(spark, f"{tmp_path}/out/sorted").orderBy("sort_pos").drop("sort_pos", "row_id", "file_id")
+    expected = pd.read_csv(path).sort_values("dutiablevaluephp", ascending=False, ignore_index=True)
+    pd.testing.assert_frame_equal(ordered.toPandas(), expected)
+
+
 @pytest.mark.parametrize("job", [run_report, run_comparison])
 def test_a_chunk_count_below_one_is_refused_before_any_work(spark, tmp_path, job):
     with pytest.raises(ValueError, match="at least 1"):
@@ -90,17 +111,19 @@ def test_loading_twice_leaves_each_record_once(spark, inbox, tmp_path):
     assert column(read_published(spark, f"{tmp_path}/records"), "row_id", "row_id") == list(range(10))
 
 
-def test_export_is_plain_csv_and_a_rerun_supersedes_it(spark, awkward_tables, tmp_path):
+def test_export_is_plain_csv_and_a_rerun_replaces_it(spark, awkward_tables, tmp_path):
     records = CUSTOMS_RECORDS.read(spark, awkward_tables)
     run_export(records, str(tmp_path))
     from_japan = records.where("countryorigin_iso3 = 'JPN' AND port <> ''")
     assert run_export(from_japan, str(tmp_path)).count() == from_japan.count()
-    [path] = max(tmp_path.iterdir()).glob("*/*.csv")
+    [path] = tmp_path.glob("[!_]*/*/*.csv")
     with path.open(encoding="latin-1", newline="") as file:
         written = sorted(csv.DictReader(file), key=lambda record: int(record["record_id"]))
     assert path.parent.name == "folder=JPN"
     assert list(written[0]) == records.columns
     assert [record["port"] for record in written] == column(from_japan, "port", "record_id")
+    everything = csv_scan(spark, str(tmp_path))
+    assert column(everything, "record_id", "record_id") == [int(row["record_id"]) for row in written]
 
 
 def test_merging_the_same_amendments_again_changes_nothing(spark, awkward_tables, tmp_path):

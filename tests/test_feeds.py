@@ -5,10 +5,12 @@ import os
 import pytest
 
 from quayside.plans.runs.log_format import render_log
+from quayside.plans.runs.logs import MAX_MARKS
+from quayside.settings import SHUFFLE_PARTITIONS, configured
 from quayside.sources.tables import CUSTOMS_FILES, CUSTOMS_RECORDS, RUN_CHECKPOINTS, RUN_LOG_LINES
 from quayside.sources.versioned import read_published
 from quayside.streaming.customs import daily_feed, delivery_feed, leaders_feed, mean_feed, origin_feed
-from quayside.streaming.runs import MAX_MARKS, progress_feed, timing_feed
+from quayside.streaming.runs import progress_feed, timing_feed
 from tests.awkward_tables import NEW_YEAR, awkward_rows, write_table
 from tests.support import assert_matches_sql, sql_of
 
@@ -84,7 +86,7 @@ def test_a_run_is_withdrawn_when_further_durations_arrive(spark, tmp_path):
     assert ship("b.parquet", list(enumerate(lines))[:8]).count() == 4
     assert ship("c.parquet", [(40, "nothing of note")]).count() == 4
     assert ship("d.parquet", [(line_no, "> Task done in 1 seconds.") for line_no in range(50, 500)]).isEmpty()
-    [run] = read_published(spark, f"{tmp_path}/out/runs", key=["run_id"]).collect()
+    [run] = read_published(spark, f"{tmp_path}/out/runs").collect()
     assert len(run.marks) == MAX_MARKS + 1
 
 
@@ -102,3 +104,11 @@ def test_a_started_feed_follows_new_input(spark, tmp_path):
         assert feed.read().count() == 5
     finally:
         query.stop()
+
+
+def test_a_feed_keeps_the_configured_partitions_and_its_table_knows_its_key(spark, awkward_tables, tmp_path):
+    n_partitions = spark.sparkContext.defaultParallelism + 3
+    with configured(spark, {SHUFFLE_PARTITIONS: n_partitions}):
+        mean_feed(CUSTOMS_RECORDS.read_stream(spark, awkward_tables, files_per_batch=1), str(tmp_path)).catch_up()
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == n_partitions
+    assert_matches_sql(read_published(spark, f"{tmp_path}/means"), sql_of("stream_origin_mean"), awkward_tables)

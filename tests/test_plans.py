@@ -69,3 +69,16 @@ def test_log_text_is_never_shuffled(spark, plan_of, name):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(name))
     assert shuffled and not any("log#" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("top_k", 1), ("group_mean", 4), ("mean_of_chunk_means", 8), ("sort_desc", 8), ("row_slice", 10)]
+)
+def test_a_query_takes_few_jobs_from_start_to_end(spark, data_dir, name, most):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        catalog()[name](spark, str(data_dir / "sf0.1")).write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(name)) <= most

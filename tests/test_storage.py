@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.settings import LISTING_TASKS, at_most_one_per_core, configured
 from quayside.sources import versioned
 from quayside.sources.archive import unpack
+from quayside.sources.storage import children
 from quayside.sources.versioned import VersionedTable, publish, read_published
 from quayside.workspace import local_folder, staged
 from tests.support import column, rows
@@ -51,6 +52,18 @@ def test_upserts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
     assert [(version.since, version.number) for version in table.versions()] == [(6, 6), (4, 5), (0, 3)]
 
 
+def test_a_writer_lists_its_table_once_and_keeps_appended_folders_few(spark, tmp_path, monkeypatch):
+    listings = []
+    monkeypatch.setattr(versioned, "children", lambda *where: listings.append(where) or children(*where))
+    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 3)
+    table = VersionedTable(spark, str(tmp_path))
+    for batch_id in range(50):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert len(listings) == 1
+    assert [version.since for version in table.versions()] == [49, 48, 45, 36, 27, 18, 9, 0]
+    assert column(read_published(spark, str(tmp_path)), "id", "id") == list(range(50))
+
+
 def test_unpacking_writes_the_exact_bytes(spark):
     archive = spark.createDataFrame([(7, b"\xf1\r\n\x00"), (-1, b"")], "file_id bigint, content binary")
     folder = Path(unpack(archive).removeprefix("file:"))
