@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.corpus import tasks_for
 from quayside.operators.lookup import Lookup
-from quayside.workspace import checkpointed
+from quayside.workspace import counted, observed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     its grandparent. Paths halve, edges never multiply, and a hub's edges are never gathered in one task.
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = checkpointed(ordered)
-    n_edges = n_moved = edges.count()
+    edges, n_edges = counted(ordered)
+    n_moved = n_edges
     while n_moved:
-        edges = checkpointed(_shortened(edges, tasks_for(links.sparkSession, n_edges)))
-        [[n_edges, n_moved]] = edges.selectExpr("count(*)", "count_if(moved)").collect()
+        shortened = _shortened(edges, tasks_for(links.sparkSession, n_edges))
+        edges, [n_edges, n_moved] = observed(shortened, F.count("*"), F.count_if("moved"))
     return edges.selectExpr("node", "parent AS component")
 
 

@@ -13,7 +13,7 @@ from quayside.functions.text import captures
 from quayside.functions.values import ColumnOrName
 from quayside.operators.lookup import Lookup
 from quayside.settings import TASK_MIN_ROWS
-from quayside.workspace import checkpointed
+from quayside.workspace import counted
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -112,8 +112,8 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
 
 def compacted(df: DataFrame) -> DataFrame:
     """Checkpoint a table of narrow rows that is read many times, each time by no more tasks than it is worth."""
-    stored = checkpointed(df)
-    return stored.coalesce(tasks_for(df.sparkSession, stored.count()))
+    stored, n_rows = counted(df)
+    return stored.coalesce(tasks_for(df.sparkSession, n_rows))
 
 
 def release_shuffles(spark: SparkSession) -> None:

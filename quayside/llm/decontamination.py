@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import captures
-from quayside.functions.values import quoted
+from quayside.functions.values import let, quoted
 from quayside.llm.corpus import annotate, document_key, lowered_words, unused_name, word_count
 from quayside.operators.lookup import Lookup
 from quayside.workspace import checkpointed
@@ -120,8 +120,7 @@ def _verified(text: str, suspects: Column) -> Column:
             suspects, lambda at: F.array_join(F.slice(words, at["start"] + 1, at["length"]), " ") == at["wording"]
         )
 
-    # The array of one gives the words a name, so that the text is split once rather than for each suspect.
-    return F.when(F.isnotnull(suspects), F.transform(F.array(lowered_words(text, WORD)), confirmed)[0])
+    return F.when(F.isnotnull(suspects), let(lowered_words(text, WORD), confirmed))
 
 
 def _hit_words(hits: Column) -> Column:
@@ -135,4 +134,4 @@ def _without_words(text: str, places: Column) -> Column:
         return F.array_join(F.transform(kept, lambda place: pieces[place]), "")
 
     pieces = captures(text, f"{WORD}[{_SEPARATORS}]*", 0)
-    return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.transform(F.array(pieces), remainder)[0])
+    return F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), let(pieces, remainder))

@@ -75,7 +75,8 @@ def embedding_groups(
     vector = F.col(embedding).cast("array<double>")
     scope = F.col(within) if within else F.lit(0)
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    node = F.when(F.isnotnull(scope) & is_finite & F.exists(vector, lambda value: value != 0), wide_digest(scope, vector))
+    is_usable = F.isnotnull(scope) & is_finite & F.exists(vector, lambda value: value != 0)
+    node = F.when(is_usable, wide_digest(scope, vector))
     usable = vectors.select(
         node.alias("node"), F.xxhash64(scope).alias("scope"), vector.alias("vector"), F.col(vec_id).alias("id")
     )

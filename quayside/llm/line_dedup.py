@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import captures
+from quayside.functions.values import let
 from quayside.llm.corpus import annotate, document_key
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.pigeonhole import bucket_members, linked_groups
@@ -89,11 +90,9 @@ def _without_lines(text: str, line_nos: Column) -> dict[str, Column]:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    # The array of one gives the lines a name, so that the text is split once rather than for each line.
-    rewritten = F.transform(F.array(F.split(text, "\n")), remainder)[0]
     n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return {
-        text: F.when(F.isnull(line_nos), F.col(text)).otherwise(rewritten),
+        text: F.when(F.isnull(line_nos), F.col(text)).otherwise(let(F.split(text, "\n"), remainder)),
         "n_lines": F.coalesce(n_breaks + 1, F.lit(0)).cast("bigint"),
         "n_removed": F.coalesce(F.array_size(line_nos), F.lit(0)).cast("bigint"),
     }

@@ -32,7 +32,7 @@ MAX_STEP = 2.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model's `ngram_counts`, and a logistic model with a weight and a clean rate per word for each cue."""
+    """The character model's `ngram_counts`, and a logistic model with each cue's weight and clean uses per word."""
 
     ngram_counts: np.ndarray
     cues: list[str]

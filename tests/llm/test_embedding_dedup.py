@@ -16,7 +16,8 @@ def table(spark, vectors, labels):
 def test_links_and_groups_are_those_of_comparing_every_pair(spark, any_scale):
     rng = np.random.default_rng(8)
     centres = rng.standard_normal((12, 16))[np.minimum(rng.integers(0, 20, 90), 11)]
-    vectors = (centres + rng.choice([0, 0.1, 0.3], (90, 1)) * rng.standard_normal((90, 16))) * rng.choice([1, 8], (90, 1))
+    noise = rng.choice([0, 0.1, 0.3], (90, 1)) * rng.standard_normal((90, 16))
+    vectors = (centres + noise) * rng.choice([1, 8], (90, 1))
     labels = rng.integers(0, 2, 90)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     is_linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)

@@ -15,7 +15,8 @@ from tests.llm.support import assert_clashing_columns_kept, with_clashing_column
 
 
 def extracted(spark, pages, **options):
-    table = spark.createDataFrame([(place, *page) for place, page in enumerate(pages)], "id int, url string, html string")
+    numbered = [(place, *page) for place, page in enumerate(pages)]
+    table = spark.createDataFrame(numbered, "id int, url string, html string")
     rows = extract_main_text(with_clashing_columns(table), Boilerplate(**options)).orderBy("id").collect()
     if rows:
         assert_clashing_columns_kept(rows)
@@ -29,7 +30,10 @@ def divs(*texts):
 @pytest.mark.parametrize("min_pages", [2, 4])
 def test_removes_the_blocks_that_any_long_repeated_substring_covers(spark, any_scale, min_pages):
     rng = random.Random(12)
-    streams = [[f"only on {page}", *rng.choices(["a", "bb", "ccc", "d" * 9, f"{rng.randrange(9)}" * 20], k=9)] for page in range(30)]
+    streams = [
+        [f"only on {page}", *rng.choices(["a", "bb", "ccc", "d" * 9, f"{rng.randrange(9)}" * 20], k=9)]
+        for page in range(30)
+    ]
     pages_with = {}
     for page, stream in enumerate(streams):
         for start, stop in ((start, stop) for stop in range(11) for start in range(stop)):
@@ -56,7 +60,8 @@ def test_the_query_gives_the_articles_of_the_sample_pages(spark, data_dir):
     tables, expected = str(data_dir / "sf0.1"), []
     for page in spark.read.parquet(f"{tables}/pages.parquet").collect():
         parts = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<b>|<br>", "", part)).split()) for part in parts)))
+        blocks = [" ".join(html.unescape(re.sub("<b>|<br>", "", part)).split()) for part in parts]
+        text = "\n\n".join(filter(None, blocks))
         expected.append((page.page_id, page.url, text, len(text)))
     assert sorted(page_texts(spark, tables).collect()) == sorted(expected)
 

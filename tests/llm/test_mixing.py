@@ -36,7 +36,7 @@ def test_the_mix_holds_each_copy_and_does_not_depend_on_partitioning(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "blank"), (2, "", "blank"), (None, "a b", None), (3, "w " * 99_999, None), (3, "w " * 99_999, None)]
+    rows = [(1, None, "blank"), (2, "", "blank"), (None, "a b", None), *[(3, "w " * 99_999, None)] * 2]
     plan = plan_mix(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)), (5, 2, 1)).collect()
     assert_clashing_columns_kept(plan)
     assert sorted((row.size, row.source_size, row.target, row.n_copies) for row in plan) == [

@@ -38,7 +38,8 @@ def test_groups_are_those_of_comparing_every_pair(spark, any_scale):
     rng = random.Random(5)
     originals = [made_up_words(rng, rng.randint(3, 300)) for _ in range(10)] + [made_up_words(rng, 400)] * 10
     rows = [(doc_id, " ".join(edited(rng, rng.choice(originals), rng.randint(0, 2)))) for doc_id in range(150)]
-    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in simhash_groups(texts_table(spark, rows)).collect()]
+    grouped = simhash_groups(texts_table(spark, rows)).collect()
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in grouped]
     assert sorted(found) == brute_force(rows)
     assert len({root for *_, root in found}) < 0.7 * len({one for _, one, _ in found})
 
