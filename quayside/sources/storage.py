@@ -112,22 +112,32 @@ def copy_as_utf_8(files: DataFrame, source: str, folder: str, encoding: str) ->
     return files.mapInArrow(copy_all, columns)
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write every row's `content` to the file `name` in `folder`.
+def file_writer(spark: SparkSession, folder: str) -> Callable[[str, bytes | pa.Buffer], None]:
+    """A function with which tasks write a file of a given name and content into `folder`.
 
     A file is written under a hidden name and then moved, so no reader sees half of one, and a task that
     runs twice leaves the same files.
     """
-    filesystem, root = arrow_path(files.sparkSession, folder)
+    filesystem, root = arrow_path(spark, folder)
     filesystem.create_dir(root)
 
+    def write_file(name: str, content: bytes | pa.Buffer) -> None:
+        hidden = posixpath.join(root, f".{uuid.uuid4().hex}")
+        with filesystem.open_output_stream(hidden, compression=None) as stream:
+            stream.write(content)
+        filesystem.move(hidden, posixpath.join(root, name))
+
+    return write_file
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write every row's `content` to the file `name` in `folder`."""
+    write_file = file_writer(files.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                hidden = posixpath.join(root, f".{uuid.uuid4().hex}")
-                with filesystem.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                filesystem.move(hidden, posixpath.join(root, name))
+                write_file(name, content.as_buffer())
             yield batch.select(["name"])
 
     files.select("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
