@@ -21,58 +21,73 @@ from quayside.workspace import staged
 GRID = 2.0**-16
 MAX_PROJECTED_VALUES = 2_000_000
 MIN_RADIUS = 0.01
+# A slot is this many times as wide as the distance of two unit vectors that only just link.
+SLOT_RADII = 4.0
+# Projections are added until a vector meets about this many unrelated ones in a bucket.
+STRANGERS_PER_BUCKET = 32
+MIN_PROJECTIONS = 6
 
 
 @dataclass(frozen=True)
 class StableHashes:
     """Tables of buckets. A bucket is a cell of `n_projections` random projections, each cut into equal slots.
 
-    A slot is `slot_radii` times as wide as the distance of two unit vectors that only just link. There are enough
-    tables for such a pair to share a bucket with probability `recall`; closer pairs are surer still.
+    There are enough tables for two unit vectors at the distance `radius` to share a bucket with probability `recall`.
+    Closer pairs are surer still.
     """
 
-    recall: float = 0.99
-    n_projections: int = 10
-    slot_radii: float = 4.0
-    seed: int = 0
+    radius: float
+    recall: float
+    n_vectors: int
+    seed: int
+
+    @property
+    def n_projections(self) -> int:
+        crowding = max(self.n_vectors, 1) / STRANGERS_PER_BUCKET
+        return max(math.ceil(-math.log(crowding, self._same_slot(math.sqrt(2)))), MIN_PROJECTIONS)
 
     @property
     def n_tables(self) -> int:
-        width = self.slot_radii
-        same_slot = math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - same_slot**self.n_projections))
+        return math.ceil(math.log(1 - self.recall, 1 - self._same_slot(self.radius) ** self.n_projections))
 
-    def buckets(self, vectors: np.ndarray, radius: float) -> np.ndarray:
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """One row of bucket numbers for each row of `vectors`, with a column per table."""
         random = np.random.default_rng([self.seed, vectors.shape[1]])
         shape = (self.n_tables, self.n_projections)
         directions = np.round(random.standard_normal((vectors.shape[1], math.prod(shape))) / GRID)
         offsets, mixers = random.random(shape), random.integers(1, 2**63, shape)
         projected = np.round(_unit(vectors) / GRID) @ directions * GRID**2
-        slots = np.floor(projected.reshape(-1, *shape) / (self.slot_radii * radius) + offsets)
+        slots = np.floor(projected.reshape(-1, *shape) / (SLOT_RADII * self.radius) + offsets)
         return ((slots.astype(np.int64) * mixers).sum(axis=2) >> 32).astype(np.int32)
 
+    def _same_slot(self, distance: float) -> float:
+        """The probability that one projection puts two vectors at this distance into the same slot."""
+        width = SLOT_RADII * self.radius / distance
+        return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
+
 
 def embedding_groups(
     vectors: DataFrame,
     min_cosine: float = 0.93,
     within: str | None = None,
-    hashes: StableHashes = StableHashes(),
+    recall: float = 0.99,
+    seed: int = 0,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
     """Add `n_links`, the rows linked directly; `component_id`, the least id reached; and `kept`, whether it has that.
 
     Two rows are linked if they share a bucket and their cosine, in double precision, is at least `min_cosine`.
-    With `within`, they must also be equal and not null in that column.
+    With `within`, they must also be equal and not null in that column. At any size of input, a pair at exactly
+    that cosine is found with probability `recall`.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and so do vectors
     of unequal length. Equal vectors always link, also those of repeated rows, which all get the same result.
     A null id is never a group's least; `component_id` is null, and `kept` true, only if no row of it has an id.
     """
-    if not -1 <= min_cosine <= 1:
-        raise ValueError(f"A cosine lies between -1 and 1, got {min_cosine}.")
-    vector = F.col(embedding).cast("array<double>")
+    if not (-1 <= min_cosine <= 1 and 0 < recall < 1):
+        raise ValueError("The cosine must be from -1 to 1, and the recall between 0 and 1.")
+    vector = F.col(embedding)
     scope = F.col(within) if within else F.lit(0)
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     is_usable = F.isnotnull(scope) & is_finite & F.exists(vector, lambda value: value != 0)
@@ -84,19 +99,21 @@ def embedding_groups(
         usable.where("node IS NOT NULL")
         .groupBy("node", "scope")
         .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
-        .withColumn("buckets", _hashed("vector", hashes, max(math.sqrt(2 - 2 * min_cosine), MIN_RADIUS)))
     )
+    [[n_vectors]] = distinct.groupBy("scope").count().selectExpr("coalesce(max(count), 0)").collect()
+    hashes = StableHashes(max(math.sqrt(2 - 2 * min_cosine), MIN_RADIUS), recall, n_vectors, seed)
+    hashed = staged(distinct.drop("first_id").withColumn("buckets", _hashed("vector", hashes)))
 
     def columns(fact: Column) -> dict[str, Column]:
         component_id = F.coalesce(fact["component_id"], vec_id)
         n_links = F.coalesce(fact["n_links"], F.lit(0))
         return {"n_links": n_links, "component_id": component_id, "kept": component_id.eqNullSafe(F.col(vec_id))}
 
-    facts = _summarised(distinct, staged(_checked_tiles(distinct, min_cosine)))
+    facts = _summarised(distinct, staged(_checked_tiles(hashed, min_cosine)))
     return annotate(vectors, node, facts, columns, spread_by=F.col(vec_id))
 
 
-def _hashed(vector: str, hashes: StableHashes, radius: float) -> Column:
+def _hashed(vector: str, hashes: StableHashes) -> Column:
     @F.arrow_udf("array<int>")
     def buckets(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
@@ -105,7 +122,7 @@ def _hashed(vector: str, hashes: StableHashes, radius: float) -> Column:
             rows = np.flatnonzero(lengths == length)
             n_values = len(rows) * (int(length) + hashes.n_tables * hashes.n_projections)
             for some in np.array_split(rows, min(len(rows), n_values // MAX_PROJECTED_VALUES + 1)):
-                found[some] = hashes.buckets(_matrix(vectors.take(some)), radius)
+                found[some] = hashes.buckets(_matrix(vectors.take(some)))
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * hashes.n_tables, found.ravel())
 
     return buckets(vector)
@@ -182,5 +199,5 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Scaled first by a power of two, which is exact, so that no square overflows or vanishes."""
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    scaled = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from quayside.llm.embedding_dedup import StableHashes, embedding_groups
 from tests.llm.support import assert_clashing_columns_kept, least_reachable, with_clashing_columns
@@ -22,7 +23,7 @@ def test_links_and_groups_are_those_of_comparing_every_pair(spark, any_scale):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     is_linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
     least = least_reachable(90, lambda a, b: is_linked[a, b])
-    groups = embedding_groups(table(spark, vectors, labels.tolist()), within="label", hashes=StableHashes(0.9999))
+    groups = embedding_groups(table(spark, vectors, labels.tolist()), within="label", recall=0.9999)
     assert sorted(groups.select("vec_id", "n_links", "component_id", "kept").collect()) == [
         (row, is_linked[row].sum() - 1, least[row], least[row] == row) for row in range(90)
     ]
@@ -39,6 +40,15 @@ def test_recall_of_pairs_just_above_the_threshold_and_no_pair_just_below(spark):
     assert max(n_links) == 1 and not any(n_links[800:])
 
 
+@pytest.mark.parametrize("n_vectors", [10**5, 10**9])
+def test_a_larger_input_gets_finer_buckets_with_the_same_recall(n_vectors):
+    vectors, strangers = np.linalg.qr(np.random.default_rng(1).standard_normal((1_000, 64, 2)))[0].transpose(2, 0, 1)
+    hashes = StableHashes(math.sqrt(2 - 2 * 0.93), 0.99, n_vectors, seed=0)
+    buckets, partners = hashes.buckets(vectors), 0.93 * vectors + math.sqrt(1 - 0.93**2) * strangers
+    assert (buckets == hashes.buckets(partners)).any(axis=1).mean() >= 0.97
+    assert (buckets == hashes.buckets(strangers)).mean() * n_vectors < 100
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(place, vector, 1) for place, vector in enumerate(alone * 2)]
