@@ -13,6 +13,7 @@ from quayside.operators.lookup import Lookup
 from quayside.workspace import staged
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
+NUMBER = "[0-9]+"
 
 
 def dedup_lines(
@@ -21,9 +22,9 @@ def dedup_lines(
     """Keep one occurrence of each group of like lines. Rewrites `text`, and adds `n_lines` and `n_removed`.
 
     A line ends at a line feed. Normalised, it is its runs of letters and digits in lower case, joined by spaces.
-    Two lines are linked if the SimHashes of their distinct words differ in at most `max_bits` bits and their edit
-    similarity is at least `min_similarity`. Of each connected group, the first line of the document with the
-    least id stays as it was written. Repeats within one document go too.
+    Two lines are linked if their edit similarity is at least `min_similarity` and the SimHashes of their distinct
+    words, with all numbers alike, differ in at most `max_bits` bits. Of each connected group, the first line of the
+    document with the least id stays as it was written. Repeats within one document go too.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines; a text that loses all its
     lines becomes empty. Texts and lines of any length are compared whole. Null ids come last, texts that share an
@@ -51,13 +52,19 @@ def normal_words(line: Column) -> Column:
     return captures(F.lower(line), LINE_WORD, 0)
 
 
+def _features(line: Column, words: Column) -> Column:
+    """The distinct words with every number as 0, since boilerplate often differs in a date or a count alone."""
+    levelled = normal_words(F.regexp_replace(line, NUMBER, "0"))
+    return F.array_distinct(F.when(line.rlike(NUMBER), levelled).otherwise(words))
+
+
 def _occurrences(split: DataFrame) -> DataFrame:
     """The `place` of every line with words, and two hashes that stand for the normalised `line`."""
     features = (
         split.select("key.*", F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumn("words", normal_words(F.col("line")))
         .withColumn("wording", F.xxhash64("words"))
-        .withColumn("word", F.explode(F.array_distinct("words")))
+        .withColumn("word", F.explode(_features(F.col("line"), F.col("words"))))
         .select("unnamed", "id", "digest", "line_no", "wording", F.xxhash64("word").alias("hash"))
     )
     return simhash(features).selectExpr(

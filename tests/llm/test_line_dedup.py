@@ -48,6 +48,12 @@ def test_removes_what_comparing_every_pair_of_lines_does(spark, any_scale):
     assert [row.text for row in result.orderBy("doc_id").collect()] == expected
 
 
+def test_lines_that_differ_in_their_numbers_go_if_that_is_a_small_edit(spark):
+    text = "Copyright 2019 Harbour News\nCopyright 2021 Harbour News\nscore 1234\nscore 9876"
+    [row] = dedup_lines(texts_table(spark, [(1, text)])).collect()
+    assert row.text == text.replace("Copyright 2021 Harbour News\n", "")
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(random.Random(3), 60_000))
     rows = [
