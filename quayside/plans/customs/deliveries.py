@@ -71,7 +71,8 @@ def run_inferred_load(
     it looks like. A column with a `reserved` name gets an underscore.
     """
     loaded = load_csv(spark, input_path, KEY_COLUMNS_ONLY, limit, encoding)
-    columns = {**(as_columns(infer_types(loaded.rows)) or KEY_COLUMNS_ONLY.columns), **(declared or {})}
+    declared = dict(declared or {})
+    columns = declared | as_columns(infer_types(loaded.rows, declared)) or dict(KEY_COLUMNS_ONLY.columns)
     layout, leading = CsvLayout({**columns, ORIGIN: "string"}), [ROW_ID, "file_id"]
     records = loaded.records_as(layout).toDF(*leading, *layout.names(taken=[*leading, *reserved]))
     return _publish_load(records, loaded.quarantine, output), columns

@@ -3,6 +3,8 @@
 The functions here take the `rows` that `csv_reader.parse` stores for a layout that keeps the text.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +39,14 @@ def missing_token_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(rows: DataFrame) -> DataFrame:
-    """Per column name, the narrowest type that all its fields fit, with the counts behind the choice.
+def infer_types(rows: DataFrame, known: Collection[str] = ()) -> DataFrame:
+    """Per name not `known`, the narrowest type that all its fields fit, with the counts behind the choice.
 
     Missing fields never change a type, dates stay strings, and a column without any value is double.
     """
     return (
         named_fields(rows)
+        .where(~F.col("column_name").isin(list(known)))
         .groupBy("column_name", narrowest_type(F.col("field")).alias("type"))
         .agg(
             F.count("*").alias("n"),

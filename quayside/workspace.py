@@ -6,6 +6,7 @@ Everything here is written below the shared folder named by ``spark.checkpoint.d
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,7 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 6
+OBSERVATION_WAIT_SECONDS = 5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +56,12 @@ def observed(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """`checkpointed`, with the values of `aggregates` over the rows, which are taken on the way."""
     observation, names = Observation(), [f"value{index}" for index in range(len(aggregates))]
     stored = checkpointed(df.observe(observation, *[value.alias(name) for value, name in zip(aggregates, names)]))
+    # The values come as an event, which a busy cluster may drop. `get` would then wait for ever.
+    deadline = time.monotonic() + OBSERVATION_WAIT_SECONDS
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return stored, list(stored.agg(*aggregates).first())
+        time.sleep(0.001)
     values = observation.get
     return stored, [values[name] for name in names]
 
