@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from quayside.llm.batches import each_text, runs, whole_groups
 from quayside.llm.corpus import annotate
-from quayside.llm.html_blocks import ARTICLE, FURNITURE, Block, page_blocks
+from quayside.llm.html_blocks import ARTICLE, PLAIN, Block, page_blocks
 from quayside.llm.suffix_array import common_prefix_lengths, suffix_array
 from quayside.operators.lookup import Lookup
 from quayside.settings import Setting
@@ -35,33 +35,36 @@ class Boilerplate:
     """A run of blocks is long if its text and tags have `min_chars` characters, and boilerplate on `min_pages` pages.
 
     Articles are quoted and reposted within a site, so inside an element marked as the article a run must stand on
-    `min_pages_in_article` pages, and on `min_share_in_article` of all the host's pages.
+    `min_pages_in_article` pages, and on `min_share_in_article` of all the host's pages. Without `heeds_markup`,
+    repetition alone decides.
     """
 
     min_chars: int = 25
     min_pages: int = 2
     min_pages_in_article: int = 5
     min_share_in_article: float = 0.8
+    heeds_markup: bool = True
 
     def main_text(self, blocks: list[Block], repeats: dict[int, int], n_host_pages: int) -> str:
         """`repeats` says for the blocks that a long repeated run covers, by index, on how many pages it stands."""
-        in_article = max(self.min_pages_in_article, self.min_share_in_article * n_host_pages)
+        if not self.heeds_markup:
+            blocks = [block._replace(zone=PLAIN, is_links=False) for block in blocks]
         candidates = [
             (block, repeats.get(index, 1))
             for index, block in enumerate(blocks)
-            if block.zone == ARTICLE or block.zone != FURNITURE and not block.is_links
+            if block.zone == ARTICLE or (block.zone == PLAIN and not block.is_links)
         ]
-        # A page that others repeat in full still has a main text: the part that is repeated least.
         least = min((n_pages for _, n_pages in candidates), default=1)
-        unique = [
-            block
-            for block, n_pages in candidates
-            if n_pages < (in_article if block.zone == ARTICLE else self.min_pages)
-            or n_pages == least
-            and (block.zone == ARTICLE or 2 * n_pages <= n_host_pages)
-        ]
+        unique = [block for block, n_pages in candidates if self._stays(block, n_pages, least, n_host_pages)]
         return "\n\n".join(block.text for block in [block for block in unique if block.zone == ARTICLE] or unique)
 
+    def _stays(self, block: Block, n_pages: int, least: int, n_host_pages: int) -> bool:
+        """A page that others repeat in full keeps the part that is repeated `least`, unless it is mere template."""
+        if block.zone == ARTICLE:
+            limit = max(self.min_pages_in_article, self.min_share_in_article * n_host_pages)
+            return n_pages < limit or n_pages == least
+        return n_pages < self.min_pages or n_pages == least <= n_host_pages / 2
+
 
 def extract_main_text(
     pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), url: str = "url", html: str = "html"

@@ -54,6 +54,7 @@ def test_an_article_keeps_its_quotes_and_loses_what_every_page_says(spark):
     bodies = [[f"Story {page}", *[quote] * (page < 3)] for page in range(8)]
     pages = [(f"http://NEWS.example/{body[0]}", f"<article>{divs(*body)}{notice}</article>") for body in bodies]
     assert extracted(spark, pages) == ["\n\n".join(body) for body in bodies]
+    assert extracted(spark, pages, heeds_markup=False) == [story for story, *_ in bodies]
 
 
 def test_the_query_gives_the_articles_of_the_sample_pages(spark, data_dir):
