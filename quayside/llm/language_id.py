@@ -46,12 +46,12 @@ def train_language_model(
     `sample_size` of its distinct texts, chosen by hash. The model is broadcast, so over 256 languages are refused.
     """
     labelled = examples.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
-    n_examples = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(n_examples) > MAX_LANGUAGES:
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages.")
     ngrams = NgramCounter()
     frequencies = summed_tallies(labelled.select("text"), ngrams.document_frequencies, N_FEATURES)
-    idf = (np.log((1 + sum(n_examples.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    idf = (np.log((1 + sum(n_rows for _, n_rows, _ in sizes)) / (1 + frequencies)) + 1).astype(np.float32)
 
     @F.arrow_udf("struct<features: array<int>, weights: array<float>, n_letters: bigint>")
     def vector(texts: pa.Array) -> pa.Array:
@@ -59,7 +59,7 @@ def train_language_model(
         return pa.array([ngrams.tf_idf(one, idf) for one in each_text(texts)], pa.struct(fields))
 
     fitted = (
-        _sample(labelled, n_examples, sample_size, vector("text"))
+        _sample(labelled, {name: n_texts for name, _, n_texts in sizes}, sample_size, vector("text"))
         .groupBy("lang")
         .applyInArrow(lambda rows: _centroids(rows, n_centroids), "lang string, centroid array<float>, spread double")
         .toArrow()
@@ -150,9 +150,9 @@ class NgramCounter:
         return self._letters[codes]
 
 
-def _sample(labelled: DataFrame, n_examples: dict[str, int], size: int, vector: Column) -> DataFrame:
+def _sample(labelled: DataFrame, n_texts: dict[str, int], size: int, vector: Column) -> DataFrame:
     """The vectors of each language's texts with the least hashes. Only about twice as many are made and shuffled."""
-    shares = F.create_map(*(F.lit(part) for name, n in n_examples.items() for part in (name, 2 * size / n)))
+    shares = F.create_map(*(F.lit(part) for name, n in n_texts.items() for part in (name, 2 * size / n)))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     shortlist = labelled.where(draw / float(2**63) < shares.cast("map<string, double>")[F.col("lang")])
     vectors = shortlist.where(F.col("text").rlike(r"\p{L}")).select("lang", draw.alias("draw"), vector.alias("vector"))
