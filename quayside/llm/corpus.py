@@ -1,6 +1,5 @@
 """What the corpus operators share: words, the identity of a document, and adding findings to the caller's rows."""
 
-import gc
 import math
 import string
 from collections.abc import Callable, Mapping, Sequence
@@ -114,9 +113,3 @@ def compacted(df: DataFrame) -> DataFrame:
     """Checkpoint a table of narrow rows that is read many times, each time by no more tasks than it is worth."""
     stored, n_rows = counted(df)
     return stored.coalesce(tasks_for(df.sparkSession, n_rows))
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished steps now. By itself it looks for them every half hour."""
-    gc.collect()
-    spark._jvm.System.gc()

@@ -79,7 +79,8 @@ class EliasFano:
         while len(pending):
             middles = (places + ends) >> 1
             seen = self._lows.take(middles)
-            found[pending[seen == low]] = middles[seen == low]
+            hits = np.flatnonzero(seen == low)
+            found[pending[hits]] = middles[hits]
             places, ends = np.where(seen <= low, middles + 1, places), np.where(seen >= low, middles, ends)
             goes_on = np.flatnonzero(places < ends)
             pending, places, ends, low = pending[goes_on], places[goes_on], ends[goes_on], low[goes_on]

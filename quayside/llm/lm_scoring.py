@@ -13,6 +13,7 @@ the deepest node's value.
 
 import math
 import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,12 +27,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quayside.llm.batches import Words, blocks, run_starts, runs, split_words, summed_tallies
-from quayside.llm.corpus import release_shuffles
 from quayside.llm.ngram_trie import HASHED, SMALL_WORDS, NgramTrie, encode_trie, node_starts, sorted_paths
 from quayside.llm.parcels import pack, unpack
-from quayside.settings import Setting
-from quayside.sources.storage import arrow_path, write_files
-from quayside.workspace import checkpointed, scratch_folder
+from quayside.settings import Setting, configured
+from quayside.sources.storage import arrow_path, file_writer
+from quayside.workspace import checkpointed, shared_folder
 
 # One trie holds the n-grams of about this many training tokens.
 TRIE_TOKENS = Setting("spark.quayside.llm.trieTokens", 1_500_000)
@@ -40,6 +40,9 @@ COMMON_WORDS = Setting("spark.quayside.llm.commonWords", SMALL_WORDS - 1)
 # The pairs of this many commonest words are hubs: every task knows their counts, and their trigrams are spread too.
 HUB_WORDS = 512
 
+# Training shuffles more than its input's size, and Spark would otherwise keep those files while texts are scored.
+FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 END = 0
 # Steps per power of ten in which a trie stores logarithms, and in which the unigram scores are added up.
 VALUE_STEPS = 64
@@ -110,7 +113,7 @@ def train_ngram_model(
     folder: str | None = None,
     text: str = "text",
 ) -> NgramModel:
-    """Count every n-gram of every text, and write the tries to `folder`, by default a new shared scratch folder.
+    """Count every n-gram of every text, and write the tries to a new folder below `folder` or the shared one.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. A null text is
     empty, and a repeated row counts again. `context_weights` are m2, for a model of bigrams, or m2 and m3. P(w) adds
@@ -119,9 +122,10 @@ def train_ngram_model(
     if len(context_weights) not in (1, 2) or min(*context_weights, pseudo_count) <= 0:
         raise ValueError("Give one or two context weights. They and the pseudo-count must be positive.")
     spark, texts = docs.sparkSession, docs.select(F.col(text).alias("text"))
-    vocabulary = _vocabulary(texts)
+    with configured(spark, FREE_SHUFFLES_AT_ONCE):
+        vocabulary = _vocabulary(texts)
     model = NgramModel(
-        folder=folder or scratch_folder(spark, "ngrams"),
+        folder=f"{folder or shared_folder(spark)}/ngrams-{uuid.uuid4().hex}",
         n_tries=max(math.ceil(vocabulary["n_tokens"] / TRIE_TOKENS.get(spark)), 1),
         context_weights=tuple(context_weights),
         pseudo_count=pseudo_count,
@@ -129,9 +133,8 @@ def train_ngram_model(
         **vocabulary,
     )
     model = replace(model, hub_pair_counts=_count_hub_pairs(texts, model))
-    release_shuffles(spark)
-    _write_tries(texts, model)
-    release_shuffles(spark)
+    with configured(spark, FREE_SHUFFLES_AT_ONCE):
+        _write_tries(texts, model)
     return model
 
 
@@ -251,10 +254,11 @@ def _write_tries(texts: DataFrame, model: NgramModel) -> None:
 
     def build(parcels: pa.Table) -> pa.Table:
         content = _build_trie(NgramModel(**shared.value), parcels["parcel"])
-        return pa.table({"name": [_file_name(parcels["trie"][0].as_py())], "content": [content]})
+        write_file(_file_name(parcels["trie"][0].as_py()), content)
+        return parcels.select(["trie"])[:1]
 
-    tries = texts.mapInArrow(count, "trie bigint, parcel binary").groupBy("trie")
-    write_files(tries.applyInArrow(build, "name string, content binary"), model.folder)
+    write_file = file_writer(texts.sparkSession, model.folder)
+    texts.mapInArrow(count, "trie bigint, parcel binary").groupBy("trie").applyInArrow(build, "trie bigint").count()
 
 
 def _build_trie(model: NgramModel, parcels: pa.ChunkedArray) -> bytes:
@@ -340,8 +344,7 @@ def _answers(model: NgramModel, trie: NgramTrie, questions: pa.RecordBatch) -> p
     n_known, unigram_gain, gain = (
         np.add.reduceat(column, rows, dtype=np.int64) for column in (is_rare, unigram_gains, values[-1] - drafted)
     )
-    # The sign of the gain moves to its lowest bit.
-    parcels = pack([row_steps[rows], n_known, unigram_gain, gain << 1 ^ gain >> 63], np.searchsorted(rows, starts))
+    parcels = pack([row_steps[rows], n_known, unigram_gain, gain], np.searchsorted(rows, starts))
     return pa.record_batch({"block": questions["block"], "trie": questions["trie"], "parcel": parcels})
 
 
@@ -355,7 +358,7 @@ def _scores(parcels: pa.Table) -> pa.Table:
     for name, added, steps in (
         ("n_known", n_known, 1),
         ("unigram_score", unigram_gain, UNIGRAM_STEPS),
-        ("score", gain >> 1 ^ -(gain & 1), VALUE_STEPS),
+        ("score", gain, VALUE_STEPS),
     ):
         total = scores[name].to_numpy() + np.bincount(rows, added, len(scores)) / steps
         scores = scores.set_column(scores.schema.get_field_index(name), name, pa.array(total).cast(scores[name].type))

@@ -1,46 +1,28 @@
 """Records of small integers, packed into one binary value per destination so that a shuffle moves few bytes.
 
-An integer takes seven bits a byte, lowest first, and its last byte has the high bit set.
+A parcel holds the first bytes of all its records, then the second bytes and so on, which compresses far better.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-
-LAST_BYTE = 0x80
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 
 def pack(columns: Sequence[np.ndarray], starts: np.ndarray) -> pa.Array:
-    """One parcel for the records from each of `starts` on. No value may be negative."""
-    values = np.column_stack(columns).ravel()
-    sizes = np.ones(len(values), np.uint8)
-    longer = [np.flatnonzero(values >> 7)]
-    while len(longer[-1]):
-        sizes[longer[-1]] += 1
-        longer.append(longer[-1][values[longer[-1]] >> 7 * (len(longer) + 1) > 0])
-    offsets = np.append(0, np.cumsum(sizes, dtype=np.int64))
-    data = np.empty(offsets[-1], np.uint8)
-    data[offsets[:-1]] = values.astype(np.uint8) & LAST_BYTE - 1
-    for byte, places in enumerate(longer, start=1):
-        data[offsets[places] + byte] = (values[places] >> 7 * byte).astype(np.uint8) & LAST_BYTE - 1
-    data[offsets[1:] - 1] |= LAST_BYTE
-    borders = np.append(offsets[starts * len(columns)], offsets[-1])
-    parcels = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(data)])
-    return parcels.cast(pa.binary())
+    """One parcel for the records from each of `starts` on."""
+    compress = ZstdCompressor(level=1).compress
+    records = np.column_stack(columns).astype("<i8", order="C", copy=False).view(np.uint8)
+    return pa.array([compress(some.T.copy()) for some in np.split(records, starts[1:])], pa.binary())
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray, n_columns: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The inverse of `pack`: the columns of all records, and the first record of each parcel."""
-    contents = parcels.to_pylist()
-    data = np.frombuffer(b"".join(contents), np.uint8)
-    ends = np.flatnonzero(data >= LAST_BYTE)
-    offsets = np.append(0, ends + 1)[:-1]
-    values = (data[offsets] & LAST_BYTE - 1).astype(np.int64)
-    longer, byte = np.flatnonzero(ends > offsets), 1
-    while len(longer):
-        following = data[offsets[longer] + byte]
-        values[longer] |= (following & LAST_BYTE - 1).astype(np.int64) << 7 * byte
-        longer, byte = longer[following < LAST_BYTE], byte + 1
-    starts = np.searchsorted(offsets, np.cumsum([0, *map(len, contents)])[:-1]) // n_columns
-    return list(values.reshape(-1, n_columns).T), starts
+    decompress, width = ZstdDecompressor().decompress, 8 * n_columns
+    planes = [np.frombuffer(decompress(parcel), np.uint8).reshape(width, -1) for parcel in parcels.to_pylist()]
+    borders = np.cumsum([0, *(some.shape[1] for some in planes)])
+    records = np.empty((borders[-1], width), np.uint8)
+    for start, stop in zip(borders[-2::-1], borders[::-1]):
+        records[start:stop] = planes.pop().T
+    return list(records.view("<i8").T), borders[:-1]
