@@ -17,6 +17,7 @@ UNLISTED = "UNLISTED"
 
 # A distinct-count sketch keeps 2 ** 14 hashes: it is exact up to that many and has an error of 0.8% beyond.
 SKETCH_LOG_SIZE = 14
+SKETCHES_PER_MERGE = 1_000
 
 
 def goods_ranking(records: DataFrame, origin: str) -> DataFrame:
@@ -82,17 +83,23 @@ def sketched_distincts(records: DataFrame, columns: Mapping[str, str]) -> DataFr
     """Per origin, `n_records` and, under each name in `columns`, an estimate of that column's distinct values.
 
     A theta sketch depends only on the set of values, so repeats and row order don't change an estimate.
+    The tasks' sketches are merged in two levels, so that no task gets all those of a hot origin.
     """
 
-    def estimate(column: str) -> Column:
+    def sketch(column: str) -> Column:
         # The sketch would skip an empty string, but not its hash.
         hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-        return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_LOG_SIZE))
+        return F.theta_sketch_agg(hashed, SKETCH_LOG_SIZE)
 
     return (
         records.where(F.isnotnull(ORIGIN))
+        .groupBy(ORIGIN, F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("n_records"), *[sketch(column).alias(name) for name, column in columns.items()])
         .groupBy(ORIGIN)
-        .agg(F.count("*").alias("n_records"), *[estimate(column).alias(name) for name, column in columns.items()])
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            *[F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_LOG_SIZE)).alias(name) for name in columns],
+        )
     )
 
 
