@@ -253,12 +253,15 @@ def _write_tries(texts: DataFrame, model: NgramModel) -> None:
             yield pa.record_batch({"trie": tries[order[starts]].astype(np.int64), "parcel": parcels})
 
     def build(parcels: pa.Table) -> pa.Table:
-        content = _build_trie(NgramModel(**shared.value), parcels["parcel"])
+        received = parcels["parcel"].drop_null()
+        content = _build_trie(NgramModel(**shared.value), received) if len(received) else b""
         write_file(_file_name(parcels["trie"][0].as_py()), content)
         return parcels.select(["trie"])[:1]
 
     write_file = file_writer(texts.sparkSession, model.folder)
-    texts.mapInArrow(count, "trie bigint, parcel binary").groupBy("trie").applyInArrow(build, "trie bigint").count()
+    every_trie = texts.sparkSession.range(model.n_tries).selectExpr("id", "NULL")
+    parcels = texts.mapInArrow(count, "trie bigint, parcel binary").union(every_trie)
+    parcels.groupBy("trie").applyInArrow(build, "trie bigint").count()
 
 
 def _build_trie(model: NgramModel, parcels: pa.ChunkedArray) -> bytes:
@@ -285,13 +288,9 @@ def _file_name(number: int) -> str:
 
 
 def _open_trie(filesystem: fs.FileSystem, path: str) -> NgramTrie | None:
-    """A trie on a mounted folder is memory-mapped, and one in an object store is fetched. An empty one has no file."""
-    if not filesystem.get_file_info(path).is_file:
-        if filesystem.get_file_info(posixpath.dirname(path)).type != fs.FileType.Directory:
-            raise FileNotFoundError(f"The model's folder {posixpath.dirname(path)} can't be reached.")
-        return None
-    is_mounted = isinstance(filesystem, fs.LocalFileSystem)
-    return NgramTrie(pa.memory_map(path) if is_mounted else filesystem.open_input_file(path))
+    """A trie on a mounted folder is memory-mapped, and one in an object store is fetched. None if it is empty."""
+    file = pa.memory_map(path) if isinstance(filesystem, fs.LocalFileSystem) else filesystem.open_input_file(path)
+    return NgramTrie(file) if file.size() else None
 
 
 def _questions(model: NgramModel, block: pa.RecordBatch, block_id: int) -> pa.RecordBatch:
