@@ -10,6 +10,7 @@ from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.pigeonhole import bucket_members, linked_groups
 from quayside.llm.simhash import simhash
 from quayside.operators.lookup import Lookup
+from quayside.operators.relational import filter_computed
 from quayside.workspace import staged
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
@@ -60,14 +61,11 @@ def _features(line: Column, words: Column) -> Column:
 
 def _occurrences(split: DataFrame) -> DataFrame:
     """The `place` of every line with words, and two hashes that stand for the normalised `line`."""
-    features = (
-        split.select("key.*", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("words", normal_words(F.col("line")))
-        .withColumn("wording", F.xxhash64("words"))
-        .withColumn("word", F.explode(_features(F.col("line"), F.col("words"))))
-        .select("unnamed", "id", "digest", "line_no", "wording", F.xxhash64("word").alias("hash"))
-    )
-    return simhash(features).selectExpr(
+    lines = split.select("key.*", F.posexplode_outer("lines").alias("line_no", "line"))
+    line, words = F.col("line"), F.col("words")
+    worded = filter_computed(lines.withColumn("words", normal_words(line)), F.size(words) > 0)
+    hashed = worded.withColumns({"wording": F.xxhash64(words), "features": _features(line, words)})
+    return simhash(hashed.drop("line", "words")).selectExpr(
         "struct(struct(unnamed, id, digest) AS key, line_no) AS place", "struct(wording, fingerprint) AS line"
     )
 

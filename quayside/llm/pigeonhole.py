@@ -9,7 +9,7 @@ from quayside.functions.values import literal_array
 from quayside.llm.components import connected_components
 from quayside.llm.corpus import compacted
 from quayside.llm.simhash import block_masks
-from quayside.llm.tiles import TILE_ROWS, hot_buckets
+from quayside.llm.tiles import TILE_ROWS, with_parts
 from quayside.operators.lookup import Lookup
 from quayside.workspace import staged
 
@@ -24,14 +24,13 @@ def bucket_members(nodes: DataFrame, max_bits: int) -> DataFrame:
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
 
     # Hot buckets skip the screening, which would bring each of them into one task.
-    entries = entries.withColumn("bucket", _bucket())
-    marked = hot_buckets(entries, "fingerprint").join(entries, "left", spread_by="fingerprint")
-    calm = marked.where("n_parts IS NULL").select("fingerprint", "mask")
+    marked = with_parts(entries.withColumn("bucket", _bucket()), "fingerprint")
+    calm = marked.where("n_parts = 1").select("fingerprint", "mask")
     others = calm.toDF("other", "other_mask")
     has_neighbour = F.expr(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {max_bits}")
     screened = calm.join(others.hint("merge"), (_bucket() == _bucket("other", "other_mask")) & has_neighbour, "semi")
     buckets = (
-        screened.unionByName(marked.where("n_parts IS NOT NULL").select("fingerprint", "mask"))
+        screened.unionByName(marked.where("n_parts > 1").select("fingerprint", "mask"))
         .unionByName(fingerprints.where("is_shared").selectExpr("fingerprint", "-1L AS mask"))
         .groupBy("fingerprint")
         .agg(F.collect_list(_bucket()).alias("buckets"))

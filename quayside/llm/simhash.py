@@ -1,32 +1,50 @@
 """SimHash fingerprints (Charikar, STOC 2002): texts that share most features differ in few of their 64 bits."""
 
 import math
+from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 64
 HALF = BITS // 2
 MAX_TABLES = 256
 
+# A long holds several counters: sixteen of four bits for a handful of hashes, then two of 32 for a whole text.
+HANDFUL = 7
+NIBBLES = 0x1111111111111111
+HALVES = 1 << HALF | 1
 
-def simhash(features: DataFrame) -> DataFrame:
-    """A `fingerprint` for the rows that agree in all columns but `hash`, which holds one feature's hash.
 
-    A bit is set if it is set in over half of the hashes, so without any hash that isn't null the result is 0.
-    The features of one text must lie in one partition, as they do after an explode. A text that is repeated in
-    several partitions gets the same row from each.
+def simhash(texts: DataFrame, hash_of: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    """Replace each text's array of `features` by their `fingerprint`. The other columns must tell texts apart.
+
+    A bit is set if it is set in over half of the features' hashes, so a null or empty array gives 0. A text that is
+    repeated gets one row from each partition that holds it. No partition has the 2^30 features that would overflow.
     """
-    # Each sum counts two bits, one in either half of a long. No partition has enough rows to overflow a half.
-    tallies = [F.expr(f"sum(shiftright(hash, {bit}) & {1 << HALF | 1}) AS tally{bit}") for bit in range(HALF)]
-    counts = [f"(tally{bit} & {(1 << HALF) - 1})" for bit in range(HALF)]
-    counts += [f"shiftright(tally{bit}, {HALF})" for bit in range(HALF)]
-    bits = [f"if(2 * {count} > n_features, shiftleft(1L, {bit}), 0L)" for bit, count in enumerate(counts)]
-    keys = features.drop("hash").columns
+    keys, at, n_features = texts.drop("features").columns, F.col("at"), F.coalesce(F.array_size("features"), F.lit(0))
+    hashes = [
+        F.when(at + step < n_features, hash_of(F.get("features", at + step))).otherwise(0).alias(f"hash{step}")
+        for step in range(HANDFUL)
+    ]
+    nibbles = [
+        " + ".join(f"(shiftright(hash{step}, {bit}) & {NIBBLES})" for step in range(HANDFUL)) + f" AS nibbles{bit}"
+        for bit in range(4)
+    ]
+    tallies = [
+        F.expr(f"coalesce(sum(shiftright(nibbles{bit % 4}, {bit - bit % 4}) & {15 * HALVES}), 0) AS tally{bit}")
+        for bit in range(HALF)
+    ]
+    # With the head start, a counter reaches its bit 30 just if it holds more than half of the features.
+    head_start = F.expr(f"({2**30 - 1} - shiftright(coalesce(sum(n_hashes), 0), 1)) * {HALVES} AS head_start")
+    bits = [f"shiftleft(shiftright(tally{bit} + head_start, 30) & {HALVES}, {bit})" for bit in range(HALF)]
     return (
-        features.groupBy(*keys, F.spark_partition_id())
-        .agg(F.count("hash").alias("n_features"), *tallies)
+        texts.withColumn("at", F.explode(F.sequence(F.lit(0), n_features, F.lit(HANDFUL))))
+        .select(*keys, F.least(n_features - at, F.lit(HANDFUL)).alias("n_hashes"), *hashes)
+        .selectExpr(*keys, "n_hashes", *nibbles)
+        .groupBy(*keys, F.spark_partition_id())
+        .agg(head_start, *tallies)
         .selectExpr(*keys, f"{' | '.join(bits)} AS fingerprint")
     )
 

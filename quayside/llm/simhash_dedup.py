@@ -64,5 +64,6 @@ def _fingerprints(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -
     if shingle_words < 1:
         raise ValueError(f"A shingle needs at least one word, got {shingle_words}.")
     split = docs.select(document_key(doc_id, text).alias("key"), lowered_words(text).alias("words"))
-    shingles = split.select("key.*", F.explode_outer(shingle_hashes("words", shingle_words)).alias("hash"))
-    return simhash(shingles).distinct().selectExpr("struct(unnamed, id, digest) AS key", "fingerprint")
+    shingles = split.select("key.*", shingle_hashes("words", shingle_words).alias("features"))
+    fingerprints = simhash(shingles, hash_of=lambda hashed: hashed).distinct()
+    return fingerprints.selectExpr("struct(unnamed, id, digest) AS key", "fingerprint")

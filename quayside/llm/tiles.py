@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import run_starts, whole_groups
 from quayside.operators.lookup import Lookup
 from quayside.settings import Setting
+from quayside.workspace import counted
 
 # A bucket with more members than this is hot, and is dealt into parts of about this size.
 TILE_ROWS = Setting("spark.quayside.llm.tileRows", 1_024)
@@ -24,21 +25,22 @@ WHOLE, LEFT, RIGHT = range(3)
 TILE = ("bucket", "left_part", "right_part")
 
 
-def hot_buckets(entries: DataFrame, member: str) -> Lookup:
-    """The `n_parts` of each hot `bucket`. A sample of the members tells them; it only decides how work is cut up."""
+def with_parts(entries: DataFrame, member: str) -> DataFrame:
+    """Add `n_parts`, above 1 for a hot `bucket`. A sample of the members tells it; it only decides how work is cut."""
     tile_rows = TILE_ROWS.get(entries.sparkSession)
     stride = math.ceil(tile_rows / SAMPLED_PER_TILE)
     n_parts = F.ceil(F.count("*") * stride / tile_rows).alias("n_parts")
     sizes = entries.where(F.hash(member) % stride == 0).groupBy("bucket").agg(n_parts)
-    return Lookup.measured(sizes.where("n_parts > 1"), "bucket")
+    hot, n_hot = counted(sizes.where("n_parts > 1"))
+    if not n_hot:
+        return entries.withColumn("n_parts", F.lit(1))
+    return Lookup.measured(hot, "bucket").join(entries, "left", spread_by=member).fillna({"n_parts": 1})
 
 
 def tiled(entries: DataFrame, member: str) -> DataFrame:
     """The entries, one per `bucket` and `member`, in each of their tiles with their `side`. Tiles lie in one piece."""
     return (
-        hot_buckets(entries, member)
-        .join(entries, "left", spread_by=member)
-        .fillna({"n_parts": 1})
+        with_parts(entries, member)
         .withColumn("part", F.pmod(F.xxhash64(member), "n_parts"))
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .selectExpr(
