@@ -305,7 +305,7 @@ def test_goods_whose_totals_round_alike_are_ranked_by_code(expect):
     )
 
 
-def test_ten_rounds_leave_a_quarter_of_the_gap_between_levels_each_time(expect):
+def test_ten_sweeps_leave_a_quarter_of_the_gap_between_levels_each_time(expect):
     """Both origins ask the same for like goods. The log levels start at 0 and 1 and close in on 2/3."""
     gap = 4.0**-9
     expect(
