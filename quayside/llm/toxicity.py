@@ -26,7 +26,7 @@ MIN_TOXIC_USES = 2
 # A cue is taken if it raises the examples' log-likelihood by the first alone, or by the second beside the others.
 TELLING_GAIN, MIN_GAIN = 14.0, 5.0
 WEIGHT_DECAY = 0.01
-NEWTON_STEPS = 12
+NEWTON_STEPS = 20
 MAX_STEP = 2.0
 
 
@@ -171,24 +171,31 @@ def _cue_uses(sample: DataFrame, cues: list[str]) -> tuple[np.ndarray, np.ndarra
 
 
 def _select_and_fit(evidence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Take the columns that tell much alone, then one by one those that explain what is left. No weight is negative."""
-    chosen, weights = np.zeros(0, int), np.zeros(1)
-    is_tried = np.zeros(evidence.shape[1], bool)
+    """Take the columns that tell much alone, then one by one those that explain what is left.
+
+    Of equal columns only the first counts, and no weight is negative. A weight is drawn towards the one that its
+    column came in with, so an insult that the examples only show beside others still suffices alone.
+    """
+    chosen, weights, priors = np.zeros(0, int), np.zeros(1), np.zeros(evidence.shape[1])
+    is_open = np.zeros(evidence.shape[1], bool)
+    is_open[list({column.tobytes(): index for index, column in reversed(list(enumerate(evidence.T)))}.values())] = True
     while True:
         design = np.column_stack([np.ones(len(labels)), evidence[:, chosen]])
-        weights = _fit_logistic(design, labels, weights)
+        weights = _fit_logistic(design, labels, weights, np.append(0, priors[chosen]))
         if not (is_positive := weights[1:] > 0).all():
             chosen, weights = chosen[is_positive], weights[np.append(True, is_positive)]
             continue
-        gains = np.where(is_tried, 0, _gains(evidence, labels, design @ weights))
+        gains, best_weights = _gains(evidence, labels, design @ weights)
+        gains[~is_open] = 0
         if gains.max(initial=0) < MIN_GAIN:
             return chosen, weights[1:], float(weights[0])
         added = np.union1d(np.flatnonzero(gains >= TELLING_GAIN), gains.argmax())
-        chosen, weights, is_tried[added] = np.append(chosen, added), np.append(weights, np.zeros(len(added))), True
+        chosen, weights = np.append(chosen, added), np.append(weights, np.zeros(len(added)))
+        is_open[added], priors[added] = False, best_weights[added]
 
 
-def _gains(evidence: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """How much log-likelihood each column would add to the `margins`, at its own best weight."""
+def _gains(evidence: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How much log-likelihood each column alone would add to the `margins`, and the weight at which it does."""
     row, column = np.nonzero(evidence)
     values, labels, margins, weights = evidence[row, column], labels[row], margins[row], np.zeros(evidence.shape[1])
     for _ in range(NEWTON_STEPS):
@@ -197,16 +204,16 @@ def _gains(evidence: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> np.
         bend = np.bincount(column, odds * (1 - odds) * values**2, len(weights)) + WEIGHT_DECAY
         weights = np.maximum(weights + np.clip(slope / bend, -MAX_STEP, MAX_STEP), 0)
     saved = _log_loss(margins, labels) - _log_loss(margins + weights[column] * values, labels)
-    return np.bincount(column, saved, len(weights)) - WEIGHT_DECAY * weights**2 / 2
+    return np.bincount(column, saved, len(weights)) - WEIGHT_DECAY * weights**2 / 2, weights
 
 
-def _fit_logistic(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _fit_logistic(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, priors: np.ndarray) -> np.ndarray:
     """Damped Newton steps. One more clean example without a cue keeps the bias negative where there is no other."""
     design, labels = np.vstack([design, np.eye(1, len(weights))]), np.append(labels, 0)
     for _ in range(NEWTON_STEPS):
         odds = _sigmoid(design @ weights)
         bend = (design.T * (odds * (1 - odds))) @ design + WEIGHT_DECAY * np.eye(len(weights))
-        step = np.linalg.solve(bend, design.T @ (labels - odds) - WEIGHT_DECAY * weights)
+        step = np.linalg.solve(bend, design.T @ (labels - odds) - WEIGHT_DECAY * (weights - priors))
         weights = weights + step * MAX_STEP / max(np.abs(step).max(), MAX_STEP)
     return weights
 

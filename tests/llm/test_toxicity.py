@@ -45,7 +45,7 @@ def test_disguised_insults_are_restored_and_caught(spark, model):
 
 
 def test_clean_text_with_numbers_and_signs_is_left_alone(spark, model):
-    texts = ["The ship will sail at 12.30!", "g00d b00k, $5", "a b c d", "all@port.example"]
+    texts = ["The ship will sail at 12.30!", "g00d b00k, $5", "a b c d", "all@port.example", "worth it " * 9]
     assert all(row.score < 0.1 for row in score_toxicity(texts_table(spark, list(enumerate(texts))), model).collect())
 
 
