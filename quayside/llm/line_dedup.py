@@ -14,7 +14,7 @@ from quayside.operators.relational import filter_computed
 from quayside.workspace import staged
 
 LINE_WORD = r"[\p{L}\p{N}\p{M}]+"
-NUMBER = "[0-9]+"
+DIGIT = "[0-9]"
 
 
 def dedup_lines(
@@ -24,15 +24,15 @@ def dedup_lines(
 
     A line ends at a line feed. Normalised, it is its runs of letters and digits in lower case, joined by spaces.
     Two lines are linked if their edit similarity is at least `min_similarity` and the SimHashes of their distinct
-    words, with all numbers alike, differ in at most `max_bits` bits. Of each connected group, the first line of the
-    document with the least id stays as it was written. Repeats within one document go too.
+    words differ in at most `max_bits` bits; numbers that are a small part of a line hash alike. Of each connected
+    group, the first line of the document with the least id stays as it was written. Repeats within a document go too.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines; a text that loses all its
     lines becomes empty. Texts and lines of any length are compared whole. Null ids come last, texts that share an
     id are ordered by their hash, and rows that repeat both id and text are one document and get the same result.
     """
     split = docs.select(document_key(doc_id, text).alias("key"), F.split(text, "\n").alias("lines"))
-    occurrences = staged(_occurrences(split))
+    occurrences = staged(_occurrences(split, min_similarity))
     lines = staged(occurrences.groupBy("line").agg(F.min("place").alias("node"), F.count("*").alias("copies")))
 
     members = bucket_members(lines.select("node", "line.fingerprint", "copies"), max_bits)
@@ -53,18 +53,23 @@ def normal_words(line: Column) -> Column:
     return captures(F.lower(line), LINE_WORD, 0)
 
 
-def _features(line: Column, words: Column) -> Column:
-    """The distinct words with every number as 0, since boilerplate often differs in a date or a count alone."""
-    levelled = normal_words(F.regexp_replace(line, NUMBER, "0"))
-    return F.array_distinct(F.when(line.rlike(NUMBER), levelled).otherwise(words))
+def _features(line: Column, words: Column, min_similarity: float) -> Column:
+    """The distinct words. Boilerplate often differs in a date or a count alone, so numbers become 0.
+
+    Lines with more digits than may be edited keep them, or all rows of figures would share one fingerprint.
+    """
+    n_editable = (1 - min_similarity) * F.length(F.array_join(words, " "))
+    has_few_digits = line.rlike(DIGIT) & (F.regexp_count(line, F.lit(DIGIT)) <= n_editable)
+    levelled = normal_words(F.regexp_replace(line, f"{DIGIT}+", "0"))
+    return F.array_distinct(F.when(has_few_digits, levelled).otherwise(words))
 
 
-def _occurrences(split: DataFrame) -> DataFrame:
+def _occurrences(split: DataFrame, min_similarity: float) -> DataFrame:
     """The `place` of every line with words, and two hashes that stand for the normalised `line`."""
     lines = split.select("key.*", F.posexplode_outer("lines").alias("line_no", "line"))
     line, words = F.col("line"), F.col("words")
     worded = filter_computed(lines.withColumn("words", normal_words(line)), F.size(words) > 0)
-    hashed = worded.withColumns({"wording": F.xxhash64(words), "features": _features(line, words)})
+    hashed = worded.withColumns({"wording": F.xxhash64(words), "features": _features(line, words, min_similarity)})
     return simhash(hashed.drop("line", "words")).selectExpr(
         "struct(struct(unnamed, id, digest) AS key, line_no) AS place", "struct(wording, fingerprint) AS line"
     )
