@@ -158,17 +158,15 @@ def _links_in_tiles(batch: pa.RecordBatch, tile: np.ndarray, min_cosine: float)
     n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for start, stop in runs(tile):
         units = _unit(_matrix(batch["vector"][start:stop]))
-        if side[start] == WHOLE:
-            a, b = np.nonzero(np.triu(units @ units.T >= min_cosine, 1))
-        else:
-            n_left = np.searchsorted(side[start:stop], RIGHT)
-            a, b = np.nonzero(units[:n_left] @ units[n_left:].T >= min_cosine)
-            b += n_left
-        if not len(a):
+        first_right = 0 if side[start] == WHOLE else np.searchsorted(side[start:stop], RIGHT)
+        left, right = slice(None if side[start] == WHOLE else first_right), slice(first_right, None)
+        is_linked = np.triu(units[left] @ units[right].T >= min_cosine, 1 - first_right)
+        if not is_linked.any():
             continue
-        for buckets in _matrix(batch["earlier"][start:stop]).T:
-            is_first = buckets[a] != buckets[b]
-            a, b = a[is_first], b[is_first]
+        for buckets in _matrix(batch["earlier"][start:stop]).T.copy():
+            is_linked &= buckets[left, None] != buckets[right]
+        a, b = np.nonzero(is_linked)
+        b += first_right
         in_scope = scope[start + a] == scope[start + b]
         a, b = a[in_scope], b[in_scope]
         np.add.at(n_links, start + a, copies[start + b])
