@@ -43,8 +43,9 @@ def linked_groups(members: DataFrame, max_bits: int, confirm: Callable[[DataFram
     """The `connected_components` of the nodes that are within `max_bits` and whose pair `confirm` keeps.
 
     `members` come from `bucket_members` and have a `node` and its number of `copies`. Each is first tried against
-    the most copied node of its bucket, which joins a crowd of near copies with one check apiece. After that only
-    pairs from different groups are tried, so no link is lost, and the pairs within a group are never formed.
+    the most copied node of its bucket, and in a hot bucket then against its nearest neighbour in one tile. That joins
+    a crowd of near copies with a few checks apiece. At last all close pairs from different groups are tried, so no
+    link is lost, and the pairs within a group are never formed.
     """
     leader = F.max_by(F.struct("node", "fingerprint"), F.struct("copies", "node")).alias("leader")
     leaders = Lookup.measured(members.groupBy("bucket").agg(leader), "bucket")
@@ -54,13 +55,18 @@ def linked_groups(members: DataFrame, max_bits: int, confirm: Callable[[DataFram
         .selectExpr("node", "leader.node AS other")
     )
     groups = connected_components(confirm(spokes.distinct()))
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    bridges = confirm(_pairs_across_groups(compacted(placed), max_bits))
-    return connected_components(groups.union(bridges))
+    mixed = _mixed_buckets(members, groups)
+    if not (hot := mixed.where("n_tiles > 1")).isEmpty():
+        nearest = _visits(hot, F.array(_tile()), max_bits).groupBy("node").agg(F.min("match")["other"].alias("other"))
+        groups = connected_components(groups.union(confirm(nearest)))
+        mixed = _mixed_buckets(members, groups)
+    rest = _visits(mixed, F.expr("sequence(0L, n_tiles - 1)"), max_bits).select("node", "match.other")
+    return connected_components(groups.union(confirm(rest.distinct())))
 
 
-def _pairs_across_groups(placed: DataFrame, max_bits: int) -> DataFrame:
-    """Close pairs of different components: in each bucket, those outside the largest visit all of its tiles."""
+def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, with their `component` and the bucket's `largest` and `n_tiles`."""
+    placed = compacted(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     mixed = (
         placed.groupBy("bucket", "component")
         .count()
@@ -72,19 +78,24 @@ def _pairs_across_groups(placed: DataFrame, max_bits: int) -> DataFrame:
         )
         .where("n_components > 1")
     )
-    sized = Lookup.measured(mixed, "bucket").join(placed, "inner", spread_by="node")
-    hosts = sized.selectExpr(
-        "bucket", "pmod(xxhash64(node), n_tiles) AS tile", "struct(node, fingerprint, component) AS host"
-    )
-    visitors = sized.where("component != largest").selectExpr("*", "explode(sequence(0L, n_tiles - 1)) AS tile")
+    return Lookup.measured(mixed, "bucket").join(placed, "inner", spread_by="node")
+
+
+def _visits(mixed: DataFrame, tiles: Column, max_bits: int) -> DataFrame:
+    """The members outside a bucket's largest group visit its `tiles`. Each `match` is close and of another group."""
+    hosts = mixed.select("bucket", _tile().alias("tile"), F.struct("node", "fingerprint", "component").alias("host"))
+    visitors = mixed.where("component != largest").withColumn("tile", F.explode(tiles))
+    distance = "bit_count(fingerprint ^ host.fingerprint)"
     return (
         visitors.join(hosts, ["bucket", "tile"])
-        .where(f"bit_count(fingerprint ^ host.fingerprint) <= {max_bits}")
-        .where("host.component = largest OR host.component < component")
-        .selectExpr("node", "host.node AS other")
-        .distinct()
+        .where(f"{distance} <= {max_bits} AND (host.component = largest OR host.component < component)")
+        .selectExpr("node", f"struct(host.component != largest, {distance}, host.node AS other) AS match")
     )
 
 
+def _tile() -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), "n_tiles")
+
+
 def _bucket(fingerprint: str = "fingerprint", mask: str = "mask") -> Column:
     return F.xxhash64(F.col(fingerprint).bitwiseAND(F.col(mask)), mask)
