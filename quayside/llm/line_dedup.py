@@ -33,14 +33,16 @@ def dedup_lines(
     """
     split = docs.select(document_key(doc_id, text).alias("key"), F.split(text, "\n").alias("lines"))
     occurrences = staged(_occurrences(split, min_similarity))
-    lines = staged(occurrences.groupBy("line").agg(F.min("place").alias("node"), F.count("*").alias("copies")))
+    alike = occurrences.groupBy("line.wording", "line.fingerprint")
+    lines = staged(alike.agg(F.min("place").alias("node"), F.count("*").alias("copies")))
 
-    members = bucket_members(lines.select("node", "line.fingerprint", "copies"), max_bits)
+    members = bucket_members(lines.drop("wording"), max_bits)
     spellings = _spellings(split, members)
     groups = linked_groups(members, max_bits, lambda pairs: similar_pairs(_spelt(pairs, spellings), min_similarity))
 
-    repeated = Lookup.measured(lines.where("copies > 1").select("line", "node"), "line")
-    exact_repeats = repeated.join(occurrences, "inner", spread_by="place").where("place != node").select("place")
+    repeated = lines.where("copies > 1").selectExpr("struct(wording, fingerprint) AS line", "node")
+    copies = Lookup.measured(repeated, "line").join(occurrences, "inner", spread_by="place")
+    exact_repeats = copies.where("place != node").select("place")
     removals = (
         exact_repeats.union(groups.select("node"))
         .groupBy(F.col("place.key").alias("key"))

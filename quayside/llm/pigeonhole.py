@@ -26,9 +26,10 @@ def bucket_members(nodes: DataFrame, max_bits: int) -> DataFrame:
     # Hot buckets skip the screening, which would bring each of them into one task.
     marked = with_parts(entries.withColumn("bucket", _bucket()), "fingerprint")
     calm = marked.where("n_parts = 1").select("fingerprint", "mask")
-    others = calm.toDF("other", "other_mask")
-    has_neighbour = F.expr(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {max_bits}")
-    screened = calm.join(others.hint("merge"), (_bucket() == _bucket("other", "other_mask")) & has_neighbour, "semi")
+    # Both sides have the same plan, so they share one shuffle.
+    one, other = calm.alias("one"), calm.alias("other").hint("merge")
+    is_close = F.expr(f"bit_count(one.fingerprint ^ other.fingerprint) BETWEEN 1 AND {max_bits}")
+    screened = one.join(other, (_bucket("one.") == _bucket("other.")) & is_close, "semi")
     buckets = (
         screened.unionByName(marked.where("n_parts > 1").select("fingerprint", "mask"))
         .unionByName(fingerprints.where("is_shared").selectExpr("fingerprint", "-1L AS mask"))
@@ -97,5 +98,5 @@ def _tile() -> Column:
     return F.pmod(F.xxhash64("node", "bucket"), "n_tiles")
 
 
-def _bucket(fingerprint: str = "fingerprint", mask: str = "mask") -> Column:
-    return F.xxhash64(F.col(fingerprint).bitwiseAND(F.col(mask)), mask)
+def _bucket(table: str = "") -> Column:
+    return F.expr(f"xxhash64({table}fingerprint & {table}mask, {table}mask)")
