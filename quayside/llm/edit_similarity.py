@@ -12,7 +12,6 @@ _WALK_COST = """
         sequence(0, size(a) + size(b)),
         struct(0 AS i, 0 AS j, 0L AS cost),
         (at, step) -> CASE
-            WHEN at.i >= size(a) AND at.j >= size(b) THEN at
             WHEN get(a, at.i) <=> get(b, at.j)
                 THEN struct(at.i + 1 AS i, at.j + 1 AS j, at.cost AS cost)
             WHEN get(a, at.i + 1) = get(b, at.j) AND get(a, at.i + 2) <=> get(b, at.j + 1)
@@ -38,7 +37,6 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
     spelt_a, spelt_b = (f"array_join(array_append({words}, ''), ' ')" for words in "ab")
     is_similar = F.expr(
         f"""CASE WHEN abs(length({spelt_a}) - length({spelt_b})) > allowed THEN false
-                 WHEN greatest(length({spelt_a}), length({spelt_b})) <= allowed THEN true
                  WHEN {_WALK_COST} <= allowed THEN true
                  ELSE levenshtein({spelt_a}, {spelt_b}, allowed) >= 0 END"""
     )
