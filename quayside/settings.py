@@ -10,6 +10,7 @@ MIB = 1024 * 1024
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ BROADCAST_MAX_BYTES = Setting("spark.quayside.broadcast.maxBytes", 32 * MIB)
 # A CSV file up to this size is one piece. A larger one is read in parallel, in pieces of a quarter of this size.
 CSV_PIECE_BYTES = Setting("spark.quayside.csv.pieceBytes", 8 * MIB)
 
+# Opening a CSV file takes about as long as parsing this many of its bytes. Spark fills tasks with files from the
+# largest down, so its own far higher figure, meant for plain scans, would give the first task most of the text.
+CSV_OPEN_COST_BYTES = Setting("spark.quayside.csv.openCostBytes", 8 * 1024)
+
 
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:

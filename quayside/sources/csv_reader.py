@@ -15,6 +15,7 @@ from quayside.functions.csv import split_fields
 from quayside.operators.lookup import Lookup
 from quayside.operators.ranges import RangedWindow
 from quayside.operators.relational import filter_computed
+from quayside.settings import CSV_OPEN_COST_BYTES, FILE_OPEN_COST, configured
 from quayside.sources.csv_layout import EMPTY, CsvLayout
 from quayside.sources.csv_pieces import LATIN_1, file_id, file_order, read_leading_pieces, read_pieces, scan_files
 from quayside.sources.csv_schema import as_columns, infer_types
@@ -60,7 +61,9 @@ def parse(pieces: DataFrame, layout: CsvLayout, store: Callable[[DataFrame], Dat
         )
     )
     serial = F.when(F.isnull("reason") & F.isnotnull("index"), F.monotonically_increasing_id())
-    return store(checked.withColumns({"serial": serial, "rejected": F.expr("if(reason IS NULL, NULL, rejected)")}))
+    rows = checked.withColumns({"serial": serial, "rejected": F.expr("if(reason IS NULL, NULL, rejected)")})
+    with configured(rows.sparkSession, {FILE_OPEN_COST: CSV_OPEN_COST_BYTES.get(rows.sparkSession)}):
+        return store(rows)
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:

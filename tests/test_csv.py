@@ -214,3 +214,11 @@ def test_scan_of_the_sample_files_matches_the_csv_module(spark, data_dir):
                 assert not fields
                 expected.append((len(expected), file["file_id"], *values))
     assert rows(scanned, "row_id") == expected
+
+
+def test_the_largest_files_do_not_all_go_to_one_task(spark, tmp_path):
+    files = {f"part_{index}.csv": "a,b,c\n" + "1,2,3\n" * (20_000 if index < 8 else 1) for index in range(64)}
+    with configured(spark, {"spark.sql.files.minPartitionNum": 8}):
+        parsed_rows = load_csv(spark, write(tmp_path, files), ABC).parsed
+    per_task = parsed_rows.selectExpr("input_file_name() AS part").groupBy("part").count().collect()
+    assert max(n_records for _, n_records in per_task) < 41_000
