@@ -1,4 +1,8 @@
-"""Finding and removing benchmark text in a training corpus. Built from DataFrame functions alone."""
+"""Finding and removing benchmark text in a training corpus. Built from DataFrame functions alone.
+
+The hash of every window of the corpus is looked up in a broadcast set of the benchmark's. Only the windows found
+there are spelt out and verified, by a join on their words, so even a large benchmark shuffles little but the hits.
+"""
 
 from typing import Literal
 
@@ -6,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import captures
-from quayside.functions.values import let, quoted
+from quayside.functions.values import let, literal_array, quoted
 from quayside.llm.corpus import annotate, document_key, lowered_words, unused_name, word_count
+from quayside.llm.hash_set import screened
 from quayside.operators.lookup import Lookup
-from quayside.workspace import checkpointed
+from quayside.workspace import staged
 
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -31,15 +36,14 @@ def find_contamination(
     """
 
     def columns(fact: Column) -> dict[str, Column]:
-        hits = _verified(text, fact["suspects"])
-        item_ids = F.array_distinct(F.flatten(F.transform(hits, lambda hit: hit["item_ids"])))
         return {
-            "n_words": word_count(text, WORD),
-            "hit_words": F.coalesce(F.sort_array(_hit_words(hits)), F.array()),
-            "item_ids": F.coalesce(F.sort_array(item_ids), F.array()),
+            "hit_words": F.coalesce(F.sort_array(_hit_words(fact["spans"])), F.array()),
+            "item_ids": F.coalesce(F.sort_array(fact["item_ids"]), F.array()),
         }
 
-    return annotate(docs, document_key(doc_id, text), _suspects(docs, benchmark, window, doc_id, text), columns)
+    # Counted before the join, the words of a text need not go through it.
+    counted = docs.withColumn("n_words", word_count(text, WORD))
+    return annotate(counted, document_key(doc_id, text), _hits(docs, benchmark, window, doc_id, text), columns)
 
 
 def decontaminate(
@@ -56,16 +60,11 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"Remove either 'documents' or 'spans', not {remove!r}.")
-    name = unused_name(docs, "hit_words")
-    marked = annotate(
-        docs,
-        document_key(doc_id, text),
-        _suspects(docs, benchmark, window, doc_id, text),
-        lambda fact: {name: _hit_words(_verified(text, fact["suspects"]))},
-    )
-    is_clean = F.coalesce(F.array_size(name), F.lit(0)) == 0
+    name, key = unused_name(docs, "hits"), document_key(doc_id, text)
+    hits, is_clean = _hits(docs, benchmark, window, doc_id, text), F.isnull(name)
     if remove == "documents":
-        return marked.where(is_clean).drop(name)
+        return annotate(docs, key, hits.select("key"), lambda fact: {name: fact}).where(is_clean).drop(name)
+    marked = annotate(docs, key, hits.drop("item_ids"), lambda fact: {name: _hit_words(fact["spans"])})
     cleaned = F.when(is_clean, F.col(text)).otherwise(_without_words(text, F.col(name)))
     return marked.withColumn(text, cleaned).select(*map(quoted, docs.columns))
 
@@ -78,54 +77,37 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         benchmark.select("item_id", lowered_words("text", WORD).alias("words"))
         .selectExpr("item_id", f"explode(if(size(words) > 0, {slices}, NULL)) AS words")
-        .selectExpr(
-            "xxhash64(transform(words, word -> xxhash64(word))) AS hash",
-            "size(words) AS length",
-            "array_join(words, ' ') AS wording",
-            "item_id",
-        )
+        .selectExpr("xxhash64(words) AS hash", "size(words) AS length", "concat_ws(' ', words) AS wording", "item_id")
     )
 
 
-def _suspects(docs: DataFrame, benchmark: DataFrame, window: int, doc_id: str, text: str) -> DataFrame:
-    """Per document `key`, the windows whose hash occurs in it, each with the `start` of that occurrence."""
-    windows = checkpointed(
-        _windows(benchmark, window).groupBy("hash", "length", "wording").agg(F.collect_set("item_id").alias("item_ids"))
-    )
-    lengths = [length for [length] in windows.select("length").distinct().collect()] or [window]
-    by_hash = windows.groupBy("hash").agg(F.collect_list(F.struct("length", "wording", "item_ids")).alias("windows"))
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, doc_id: str, text: str) -> DataFrame:
+    """Per document `key` that holds a window, the `spans` of words where one stands and the windows' `item_ids`."""
+    item_ids = F.collect_set("item_id").alias("item_ids")
+    windows = Lookup.measured(_windows(benchmark, window).groupBy("wording", "hash", "length").agg(item_ids), "wording")
+    lengths = [length for [length] in windows.table.select("length").distinct().collect()]
 
-    # One run of hashes per window length. Near the end of the text a slice is shorter, and matches only its like.
-    runs = [f"transform(hashes, (word, at) -> xxhash64(slice(hashes, at + 1, {length})))" for length in lengths]
-    hashes = F.transform(lowered_words(text, WORD), lambda word: F.xxhash64(word))
+    # Up to the screening, all of this is one generated loop, in which a text's windows share its array of words.
+    run = F.expr("slice(words, start + 1, length)")
     probes = (
-        docs.select(document_key(doc_id, text).alias("key"), hashes.alias("hashes"))
-        .selectExpr("key", f"explode(array({', '.join(runs)})) AS run")
-        .selectExpr("key", "posexplode(run) AS (start, hash)")
+        docs.select(document_key(doc_id, text).alias("key"), lowered_words(text, WORD).alias("words"))
+        .withColumn("length", F.explode(literal_array(lengths, "int")))
+        .withColumn("start", F.expr("explode(if(size(words) >= length, sequence(0, size(words) - length), NULL))"))
+        .withColumn("hash", F.xxhash64(run))
     )
-    return (
-        Lookup.measured(by_hash, "hash")
-        .join(probes, "inner", spread_by="key")
-        .selectExpr("key", "start", "inline(windows)")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "length", "wording", "item_ids")).alias("suspects"))
+    suspects = screened(probes, F.col("hash"), windows.table.select("hash")).select(
+        "key", "start", F.concat_ws(" ", run).alias("wording")
+    )
+    verified = windows.join(suspects if windows.is_small else staged(suspects), "inner", spread_by="key")
+    return verified.groupBy("key").agg(
+        F.collect_set(F.struct("start", "length")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids"),
     )
 
 
-def _verified(text: str, suspects: Column) -> Column:
-    """The suspects whose words really stand in the text; null without suspects."""
-
-    def confirmed(words: Column) -> Column:
-        return F.filter(
-            suspects, lambda at: F.array_join(F.slice(words, at["start"] + 1, at["length"]), " ") == at["wording"]
-        )
-
-    return F.when(F.isnotnull(suspects), let(lowered_words(text, WORD), confirmed))
-
-
-def _hit_words(hits: Column) -> Column:
-    spans = F.transform(hits, lambda hit: F.sequence(hit["start"], hit["start"] + hit["length"] - 1))
-    return F.array_distinct(F.flatten(spans))
+def _hit_words(spans: Column) -> Column:
+    places = F.transform(spans, lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1))
+    return F.array_distinct(F.flatten(places))
 
 
 def _without_words(text: str, places: Column) -> Column:

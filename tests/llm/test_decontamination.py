@@ -1,10 +1,12 @@
 import hashlib
 import random
+import re
 
 from quayside.llm.decontamination import decontaminate, find_contamination
 from quayside.llm.queries import benchmark_overlap
+from quayside.settings import BROADCAST_MAX_BYTES, configured
 from tests.llm.support import assert_clashing_columns_kept, texts_table, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -61,6 +63,12 @@ def test_the_query_on_the_sample_documents(spark, data_dir):
     assert_same_rows(benchmark_overlap(spark, tables).collect(), expected)
 
 
+def test_the_query_shuffles_no_text_even_if_its_findings_are_too_many_to_broadcast(spark, data_dir):
+    with configured(spark, {BROADCAST_MAX_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan(benchmark_overlap(spark, str(data_dir / "sf0.001"))))
+    assert shuffled and not any(re.search(r"\b(text|row)#", columns) for columns in shuffled)
+
+
 def test_removes_documents_or_just_their_spans(spark):
     docs = texts_table(spark, [(1, " Q: What is two, plus TWO?\nNext."), (2, "two plus three"), (3, None), (4, "")])
     benchmark = items_table(spark, [(1, "is two plus two")])
