@@ -35,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile("[-_]+")
+# Python refuses to read a number of thousands of digits. Eight already put a reference beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -80,7 +82,7 @@ class _Page:
         self._is_links = True
 
     def add_text(self, text: str) -> None:
-        self._parts.append(unescape(text))
+        self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
         self._is_links &= self._n_open["a"] > 0 or not any(map(str.isalnum, self._parts[-1]))
 
     def open(self, tag: str, attributes: str) -> None:

@@ -105,3 +105,9 @@ def test_the_suffix_array_sorts_the_suffixes(tokens):
     assert suffixes == sorted(tokens[start:] for start in range(len(tokens)))
     shared = [sum(a[:n] == b[:n] for n in range(1, len(a) + 1)) for a, b in zip([[], *suffixes], suffixes)]
     assert common_prefix_lengths(np.array(tokens, int), order).tolist() == shared
+
+
+def test_references_of_any_length_are_decoded():
+    # The overlong references are made up for this test.
+    [block] = page_blocks(f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000}; &#000000066;&#x{'0' * 5_000}43;</p>")
+    assert block.text == "A \N{REPLACEMENT CHARACTER} BC"
