@@ -39,6 +39,9 @@ LOOKALIKE_COST = 1.0
 REPEAT_COST = 1.0
 FILLER_COST = 0.5
 STRAY_SIGN_COST = 5.0
+# A doubled letter is odd where the single one is this many times as frequent. Shorter words are mostly meant as
+# written, however rare beside their like: "too", "off", "butt".
+ODD_DOUBLE_RATIO, ODD_DOUBLE_MIN_LETTERS = 20, 5
 
 ORDER = 6
 SLOT_BITS = 22
@@ -52,7 +55,7 @@ _SYMBOL = r"(?:[^\W_]|[!$+@|])"
 _FILLERS = " ._*-"
 # Three or more symbols spelt out one by one, or else a run of symbols, perhaps broken by signs.
 _SPAN = re.compile(rf"{_SYMBOL}(?:[{_FILLERS}]{{1,3}}{_SYMBOL}(?![^\W_])){{2,}}|[\w!$+@|]+(?:[.*-]+[\w!$+@|]+)*")
-_STRETCHED = re.compile(r"(.)\1\1")
+_REPEATED = re.compile(r"(.)\1+")
 _LETTER = re.compile(r"[^\W\d_]")
 _INVISIBLE = re.compile(r"[\xad\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}\N{BYTE ORDER MARK}]")
 
@@ -80,10 +83,21 @@ class Restorer:
     def _reading(self, span: str) -> str:
         """A plain word is taken as written, and numbers and signs on their own are no words."""
         span = span.rstrip("!")
-        if span.isalpha() and not _STRETCHED.search(span):
+        if span.isalpha() and not any(map(self._is_odd, _REPEATED.finditer(f" {span} "))):
             return span
         return self.decode(span) if _LETTER.search(span) else ""
 
+    def _is_odd(self, repeat: re.Match) -> bool:
+        """Whether a repeated letter may be a disguise. The match is in one word between spaces."""
+        word, (start, stop) = repeat.string, repeat.span()
+        if stop - start > 2:
+            return True
+        if len(word.strip()) < ODD_DOUBLE_MIN_LETTERS:
+            return False
+        before, after = word[max(start - 2, 0) : start], word[stop : stop + 2]
+        n_doubles, n_singles = (self._count(before + letters + after) for letters in repeat.group(0, 1))
+        return n_singles >= ODD_DOUBLE_RATIO * max(n_doubles, 1)
+
     def decode(self, span: str) -> str:
         """Viterbi search. A state is the plain characters that the next one depends on, and keeps its cheapest path."""
         paths: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}

@@ -17,6 +17,7 @@ DISGUISES = {
     "the l o s e r will sail": "the loser will sail",
     "w.o.r.t.h.l.e.s.s cargo": "worthless cargo",
     "a goooood LOOOOSER": "a good loser",
+    "you idiiot, too little good carggo": "you idiot too little good cargo",
     "this is a 5 7 u p 1 d book": "this is a stupid book",
     "st*pid id-iot": "stupid idiot",
     "w0rth1e$$ 1itt1e ship": "worthless little ship",
