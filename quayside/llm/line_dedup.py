@@ -7,6 +7,7 @@ from quayside.functions.text import captures
 from quayside.functions.values import let
 from quayside.llm.corpus import annotate, document_key
 from quayside.llm.edit_similarity import similar_pairs
+from quayside.llm.hash_set import screened
 from quayside.llm.pigeonhole import bucket_members, linked_groups
 from quayside.llm.simhash import simhash
 from quayside.operators.lookup import Lookup
@@ -77,10 +78,12 @@ def _occurrences(split: DataFrame, min_similarity: float) -> DataFrame:
 
 def _spellings(split: DataFrame, members: DataFrame) -> DataFrame:
     """The `words` of just those lines that have a candidate."""
-    wanted = members.groupBy(F.col("node.key").alias("key")).agg(F.collect_set("node.line_no").alias("line_nos"))
+    line_nos = F.collect_set("node.line_no").alias("line_nos")
+    wanted = Lookup.measured(members.groupBy(F.col("node.key").alias("key")).agg(line_nos), "key")
+    if not wanted.is_small:
+        split = screened(split, F.xxhash64("key"), wanted.table.select(F.xxhash64("key")))
     found = (
-        Lookup.measured(wanted, "key")
-        .join(split, "inner", spread_by="key")
+        wanted.join(split, "inner", spread_by="key")
         .selectExpr("key", "inline(transform(line_nos, line_no -> struct(line_no, lines[line_no] AS line)))")
         .select(F.struct("key", "line_no").alias("node"), F.array_join(normal_words(F.col("line")), " ").alias("words"))
     )
