@@ -18,8 +18,10 @@ def bucket_members(nodes: DataFrame, max_bits: int) -> DataFrame:
     """The rows of `nodes`, once for each `bucket` in which their `fingerprint` may be close to another node's.
 
     Only bare, distinct fingerprints go through the tables. Most have no neighbour and end there.
+    A member's `weight` is the sum of the `copies` of all nodes with its fingerprint.
     """
-    fingerprints = staged(nodes.groupBy("fingerprint").agg((F.count("*") > 1).alias("is_shared")))
+    shared_copies = F.when(F.count("*") > 1, F.sum("copies")).alias("shared_copies")
+    fingerprints = staged(nodes.groupBy("fingerprint").agg(shared_copies))
     masks = literal_array(block_masks(max_bits, fingerprints.count()), "bigint")
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
 
@@ -29,27 +31,32 @@ def bucket_members(nodes: DataFrame, max_bits: int) -> DataFrame:
     others = calm.toDF("other", "other_mask")
     has_neighbour = F.expr(f"bit_count(fingerprint ^ other) BETWEEN 1 AND {max_bits}")
     screened = calm.join(others.hint("merge"), (_bucket() == _bucket("other", "other_mask")) & has_neighbour, "semi")
+    shared = fingerprints.where("shared_copies IS NOT NULL").selectExpr("*", "-1L AS mask")
     buckets = (
         screened.unionByName(marked.where("n_parts > 1").select("fingerprint", "mask"))
-        .unionByName(fingerprints.where("is_shared").selectExpr("fingerprint", "-1L AS mask"))
+        .unionByName(shared, allowMissingColumns=True)
         .groupBy("fingerprint")
-        .agg(F.collect_list(_bucket()).alias("buckets"))
+        .agg(F.collect_list(_bucket()).alias("buckets"), F.max("shared_copies").alias("shared_copies"))
     )
     members = Lookup.measured(buckets, "fingerprint").join(nodes, "inner", spread_by="node")
-    return compacted(members.select(*nodes.columns, F.explode("buckets").alias("bucket")))
+    weight = F.coalesce("shared_copies", "copies").alias("weight")
+    return compacted(members.select(*nodes.columns, weight, F.explode("buckets").alias("bucket")))
 
 
 def linked_groups(members: DataFrame, max_bits: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The `connected_components` of the nodes that are within `max_bits` and whose pair `confirm` keeps.
 
     `members` come from `bucket_members` and have a `node` and its number of `copies`. Each is first tried against
-    the most copied node of its bucket, which joins a crowd of near copies with one check apiece. After that only
+    the most copied node of its bucket and against one of the greatest `weight`, which lies towards the middle of a
+    crowd of near copies. The two together join nearly all of a crowd with a few checks apiece. After that only
     pairs from different groups are tried, so no link is lost, and the pairs within a group are never formed.
     """
-    leader = F.max_by(F.struct("node", "fingerprint"), F.struct("copies", "node")).alias("leader")
-    leaders = Lookup.measured(members.groupBy("bucket").agg(leader), "bucket")
+    most_copied = F.max_by(F.struct("node", "fingerprint"), F.struct("copies", "node"))
+    heaviest = F.max_by(F.struct("node", "fingerprint"), F.struct("weight", "copies", "node"))
+    leaders = Lookup.measured(members.groupBy("bucket").agg(F.array(most_copied, heaviest).alias("leaders")), "bucket")
     spokes = (
         leaders.join(members, "inner", spread_by="node")
+        .withColumn("leader", F.explode("leaders"))
         .where(f"node != leader.node AND bit_count(fingerprint ^ leader.fingerprint) <= {max_bits}")
         .selectExpr("node", "leader.node AS other")
     )

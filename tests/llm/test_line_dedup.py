@@ -5,6 +5,8 @@ from xxhash import xxh64_intdigest
 
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.line_dedup import dedup_lines
+from quayside.llm.pigeonhole import bucket_members, linked_groups
+from quayside.workspace import counted
 from tests.llm.support import (
     assert_clashing_columns_kept,
     edited,
@@ -54,6 +56,21 @@ def test_lines_that_differ_in_their_numbers_go_if_that_is_a_small_edit(spark):
     assert row.text == text.replace("Copyright 2021 Harbour News\n", "")
 
 
+def test_a_crowd_of_near_copies_is_joined_with_a_few_checks_apiece(spark):
+    rng, n_nodes, n_checks = random.Random(5), 6_000, []
+    unsteady = [1 << bit for bit in rng.sample(range(63), 12)]
+    crowd = [(node, sum(bit for bit in unsteady if rng.random() < 0.25), 1) for node in range(n_nodes)]
+
+    def confirm(pairs):
+        stored, n_pairs = counted(pairs)
+        n_checks.append(n_pairs)
+        return stored
+
+    members = bucket_members(spark.createDataFrame(crowd, "node bigint, fingerprint bigint, copies bigint"), 3)
+    assert linked_groups(members, 3, confirm).where("component = 0").count() == n_nodes - 1
+    assert sum(n_checks) <= 15 * n_nodes
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(random.Random(3), 60_000))
     rows = [
