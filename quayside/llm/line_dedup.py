@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import captures
 from quayside.functions.values import let
-from quayside.llm.corpus import annotate, document_key
+from quayside.llm.corpus import annotate, compacted, document_key
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.hash_set import screened
+from quayside.llm.minhash import band_members
 from quayside.llm.pigeonhole import bucket_members, linked_groups
 from quayside.llm.simhash import simhash
 from quayside.operators.lookup import Lookup
@@ -24,9 +25,12 @@ def dedup_lines(
     """Keep one occurrence of each group of like lines. Rewrites `text`, and adds `n_lines` and `n_removed`.
 
     A line ends at a line feed. Normalised, it is its runs of letters and digits in lower case, joined by spaces.
-    Two lines are linked if their edit similarity is at least `min_similarity` and the SimHashes of their distinct
-    words differ in at most `max_bits` bits; numbers that are a small part of a line hash alike. Of each connected
-    group, the first line of the document with the least id stays as it was written. Repeats within a document go too.
+    Two lines are linked if their edit similarity is at least `min_similarity`. Of each connected group, the first
+    line of the document with the least id stays as it was written. Repeats within a document go too.
+
+    Lines are compared if they share a MinHash band of their character n-grams, and also if the SimHashes of their
+    distinct words differ in at most `max_bits` bits; there, numbers that are a small part of a line hash alike.
+    The search can miss a link, mainly between long lines with single letters changed in most of their words.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines; a text that loses all its
     lines becomes empty. Texts and lines of any length are compared whole. Null ids come last, texts that share an
@@ -36,17 +40,22 @@ def dedup_lines(
     occurrences = staged(_occurrences(split, min_similarity))
     lines = staged(occurrences.groupBy("line").agg(F.min("place").alias("node"), F.count("*").alias("copies")))
 
-    members = bucket_members(lines.select("node", "line.fingerprint", "copies"), max_bits)
-    spellings = _spellings(split, members)
-    groups = linked_groups(members, max_bits, lambda pairs: similar_pairs(_spelt(pairs, spellings), min_similarity))
-
     repeated = Lookup.measured(lines.where("copies > 1").select("line", "node"), "line")
     exact_repeats = repeated.join(occurrences, "inner", spread_by="place").where("place != node").select("place")
-    removals = (
-        exact_repeats.union(groups.select("node"))
-        .groupBy(F.col("place.key").alias("key"))
-        .agg(F.collect_set("place.line_no").alias("line_nos"))
+
+    # All members of a band get one fingerprint, so that no bit distance keeps them apart.
+    banded = (
+        band_members(_first_occurrences(split, exact_repeats), min_similarity)
+        .join(lines.where("copies > 1").select("node", "copies"), "node", "left")
+        .fillna({"copies": 1})
+        .selectExpr("*", "0L AS fingerprint", "copies AS weight")
     )
+    close = bucket_members(lines.select("node", "line.fingerprint", "copies"), max_bits)
+    members = compacted(close.unionByName(banded))
+    spellings = _spellings(split, members)
+    groups = linked_groups(members, max_bits, lambda pairs: similar_pairs(_spelt(pairs, spellings), min_similarity))
+
+    removals = _by_document(exact_repeats.union(groups.select("node")))
     return annotate(docs, document_key(doc_id, text), removals, lambda fact: _without_lines(text, fact["line_nos"]))
 
 
@@ -76,6 +85,21 @@ def _occurrences(split: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy(F.col("place.key").alias("key")).agg(F.collect_set("place.line_no").alias("line_nos"))
+
+
+def _first_occurrences(split: DataFrame, exact_repeats: DataFrame) -> DataFrame:
+    """The `node` and normalised `text` of every line with words that is not among the `exact_repeats`."""
+    lines = (
+        annotate(split, F.col("key"), _by_document(exact_repeats), lambda fact: {"repeats": fact["line_nos"]})
+        .selectExpr("*", "explode_outer(array_except(sequence(0, size(lines) - 1), nvl(repeats, array()))) AS line_no")
+        .selectExpr("struct(key, line_no) AS node", "get(lines, line_no) AS line")
+        .select("node", F.array_join(normal_words(F.col("line")), " ").alias("text"))
+    )
+    return filter_computed(lines, F.col("text") != "")
+
+
 def _spellings(split: DataFrame, members: DataFrame) -> DataFrame:
     """The `words` of just those lines that have a candidate."""
     line_nos = F.collect_set("node.line_no").alias("line_nos")

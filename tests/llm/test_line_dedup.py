@@ -1,7 +1,6 @@
 import random
 
 import regex
-from xxhash import xxh64_intdigest
 
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.line_dedup import dedup_lines
@@ -13,7 +12,6 @@ from tests.llm.support import (
     least_reachable,
     levenshtein,
     made_up_words,
-    majority_bits,
     texts_table,
     with_clashing_columns,
 )
@@ -24,14 +22,18 @@ def is_similar(a, b):
     return 5 * levenshtein(a, b) <= max(len(a), len(b))
 
 
-def brute_force(texts, max_bits):
+def may_be_similar(a, b):
+    """An edit spoils at most four runs of four characters, so this is true of every similar pair."""
+    return 5 * sum(a[at : at + 4] not in b for at in range(len(a) - 3)) <= 4 * max(len(a), len(b))
+
+
+def brute_force(texts):
     lines = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
     words = [regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()) for _, line in lines]
-    prints = [majority_bits([xxh64_intdigest(word.encode(), 42) for word in set(some)]) for some in words]
+    spelt = [" ".join(some) for some in words]
 
     def is_linked(a, b):
-        is_close = words[a] and words[b] and (prints[a] ^ prints[b]).bit_count() <= max_bits
-        return is_close and is_similar(" ".join(words[a]), " ".join(words[b]))
+        return spelt[a] and spelt[b] and may_be_similar(spelt[a], spelt[b]) and is_similar(spelt[a], spelt[b])
 
     least = least_reachable(len(lines), is_linked)
     kept = [line for place, line in enumerate(lines) if least[place] == place]
@@ -44,12 +46,30 @@ def test_removes_what_comparing_every_pair_of_lines_does(spark, any_scale):
     variants = [" ".join(edited(rng, rng.choice(originals), rng.randint(0, 2))) for _ in range(150)]
     variants += [" ".join(rng.sample(originals[-1], 45)) for _ in range(3)]
     texts = ["\n".join(variants[start::40]) for start in range(40)]
-    expected = brute_force(texts, max_bits=3)
+    expected = brute_force(texts)
     assert len("\n".join(expected).split()) < 0.8 * len(" ".join(set(variants)).split())
     result = dedup_lines(texts_table(spark, list(enumerate(texts))))
     assert [row.text for row in result.orderBy("doc_id").collect()] == expected
 
 
+def test_near_copies_of_any_length_go_however_far_apart_their_simhashes_are(spark):
+    # The lines, their changed words and their typing errors are made up for this test.
+    rng, pairs = random.Random(6), []
+    for n_words in (1, 2, 3, 5, 8, 14, 22, 40) * 20:
+        words = made_up_words(rng, n_words)
+        pairs.append((" ".join(words), " ".join(edited(rng, words, max(n_words // 4, 1)))))
+        line = mistyped = " ".join(made_up_words(rng, n_words))
+        for at in rng.sample(range(len(line)), len(line) // 25 + 1):
+            mistyped = f"{mistyped[:at]}é{mistyped[at + 1 :]}"
+        pairs.append((line, mistyped))
+    pairs = [(a, b) for a, b in pairs if a != b and min(len(a), len(b)) > 3]
+    similar = {doc for doc, pair in enumerate(pairs) if is_similar(*pair)}
+    result = dedup_lines(texts_table(spark, list(enumerate(map("\n".join, pairs)))))
+    shortened = {row.doc_id: row.text for row in result.where("n_removed > 0").collect()}
+    assert shortened.items() <= {(doc, pairs[doc][0]) for doc in similar}
+    assert len(shortened) >= 0.98 * len(similar) > 200
+
+
 def test_lines_that_differ_in_their_numbers_go_if_that_is_a_small_edit(spark):
     text = "Copyright 2019 Harbour News\nCopyright 2021 Harbour News\nscore 1234\nscore 9876"
     [row] = dedup_lines(texts_table(spark, [(1, text)])).collect()
