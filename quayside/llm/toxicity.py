@@ -7,17 +7,17 @@ examples which cues mark toxic text, and weighs how far a text's use of each exc
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import Memo, blocks, each_text, text_slices
-from quayside.llm.corpus import lowered_words, shingle_hashes, with_fields
+from quayside.llm.corpus import lowered_words, shingle_hashes, with_fields, word_count
 from quayside.llm.deobfuscation import Restorer, count_character_ngrams
 from quayside.workspace import staged
 
@@ -28,6 +28,7 @@ TELLING_GAIN, MIN_GAIN = 14.0, 5.0
 WEIGHT_DECAY = 0.01
 NEWTON_STEPS = 20
 MAX_STEP = 2.0
+BLOCK_ROWS = 1_024
 
 
 @dataclass(frozen=True)
@@ -41,28 +42,64 @@ class ToxicityModel:
     bias: float
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """The `values` that are not zero, each with its `row` and `column`, in the order of their rows."""
+
+    row: np.ndarray
+    column: np.ndarray
+    values: np.ndarray
+    n_rows: int
+    n_columns: int
+
+    def with_columns(self, columns: np.ndarray) -> "SparseMatrix":
+        places = np.full(self.n_columns, -1, np.int32)
+        places[columns] = np.arange(len(columns))
+        kept = places[self.column] >= 0
+        return SparseMatrix(self.row[kept], places[self.column[kept]], self.values[kept], self.n_rows, len(columns))
+
+    def distinct_columns(self) -> np.ndarray:
+        """The first of each set of equal columns."""
+        ends, firsts = np.bincount(self.column, minlength=self.n_columns).cumsum(), {}
+        for index, cells in enumerate(np.split(np.argsort(self.column, kind="stable"), ends)[:-1]):
+            firsts.setdefault((self.row[cells].tobytes(), self.values[cells].tobytes()), index)
+        return np.array(list(firsts.values()), int)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, self.values * weights[self.column], self.n_rows)
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.column, self.values * row_weights[self.row], self.n_columns)
+
+    def gram(self, row_weights: np.ndarray) -> np.ndarray:
+        """The weighted product of every two columns. Only one block of rows is dense at a time."""
+        products = np.zeros((self.n_columns, self.n_columns))
+        for start in range(0, self.n_rows, BLOCK_ROWS):
+            cells = slice(*np.searchsorted(self.row, [start, start + BLOCK_ROWS]))
+            row, block = self.row[cells], np.zeros((BLOCK_ROWS, self.n_columns))
+            block[row - start, self.column[cells]] = self.values[cells] * np.sqrt(row_weights[row])
+            products += block.T @ block
+        return products
+
+
 def train_toxicity_model(
-    corpus: DataFrame,
-    examples: DataFrame,
-    sample_size: int = 20_000,
-    n_candidates: int = 500,
-    text: str = "text",
-    label: str = "toxic",
+    corpus: DataFrame, examples: DataFrame, sample_size: int = 20_000, text: str = "text", label: str = "toxic"
 ) -> ToxicityModel:
     """Count the character model over all texts of `corpus`, and fit the cues on `examples` labelled 1 or 0.
 
     The cues are fitted on a sample of about `sample_size` examples at most, chosen by hash and rid of near copies.
-    They are chosen from the `n_candidates` most tied to the label. Examples with any other label, or null, are
-    ignored. Without toxic examples, every text scores below 0.5.
+    They are chosen from all that toxic examples use significantly more often, however many those are. Examples
+    with any other label, or null, are ignored. Without toxic examples, every text scores below 0.5.
     """
     ngram_counts = count_character_ngrams(corpus.select(text))
     labelled = examples.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     sample = staged(_restored_sample(labelled.where("label IN (0, 1)"), ngram_counts, sample_size))
-    cues = _candidate_cues(sample, n_candidates)
+    cues = _candidate_cues(sample)
     labels, n_words, uses = _cue_uses(sample, cues)
 
-    clean_rates = uses[labels == 0].sum(axis=0) / max(n_words[labels == 0].sum(), 1)
-    chosen, weights, bias = _select_and_fit(_evidence(uses, np.outer(n_words, clean_rates)), labels)
+    clean_rates = uses.column_sums(labels == 0) / max(n_words[labels == 0].sum(), 1)
+    evidence = replace(uses, values=_evidence(uses.values, n_words[uses.row] * clean_rates[uses.column]))
+    chosen, weights, bias = _select_and_fit(evidence, labels)
     return ToxicityModel(ngram_counts, [cues[index] for index in chosen], clean_rates[chosen], weights, bias)
 
 
@@ -127,77 +164,99 @@ def _restored_sample(labelled: DataFrame, ngram_counts: np.ndarray, size: int) -
     )
 
 
-def _candidate_cues(sample: DataFrame, n_candidates: int) -> list[str]:
-    """The cues whose share of toxic examples lies furthest above that of all examples, by the chi-squared test."""
+def _candidate_cues(sample: DataFrame) -> list[str]:
+    """Every cue that is used more in toxic examples than their share of the words explains, longest first.
+
+    The test is the likelihood ratio of the use counts, and `MIN_GAIN` makes its level about 0.001.
+    """
 
     def cues_of(word: str) -> list[str]:
         return [f" {word} ", *(f" {word[:length]}" for length in STEM_LENGTHS if length <= len(word))]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            known, n_all, n_toxic = Memo(cues_of), Counter(), Counter()
+            known, n_all, n_toxic, n_examples = Memo(cues_of), Counter(), Counter(), Counter()
             for restored, label in zip(each_text(block["text"]), block["label"].to_pylist()):
-                words = {word for part in text_slices(restored) for word in part.split()}
-                cues = set().union(*map(known.__getitem__, words))
-                n_all.update(cues)
-                n_toxic.update(cues if label else ())
-            columns = [list(n_all), list(n_all.values()), [n_toxic.get(cue, 0) for cue in n_all]]
-            yield pa.record_batch(columns, pa.schema({"cue": pa.string(), "n": pa.int64(), "n_toxic": pa.int64()}))
-
-    [[share]] = sample.selectExpr("coalesce(avg(label), 0)").collect()
-    ranked = (
-        sample.mapInArrow(tally, "cue string, n bigint, n_toxic bigint")
+                uses = Counter(cue for part in text_slices(restored) for word in part.split() for cue in known[word])
+                n_all.update(uses)
+                if label:
+                    n_toxic.update(uses)
+                    n_examples.update(uses.keys())
+            counts = [pa.array([tallied[cue] for cue in n_all], pa.int64()) for tallied in (n_all, n_toxic, n_examples)]
+            yield pa.record_batch([pa.array(list(n_all), pa.string()), *counts], ["cue", "n", "n_toxic", "n_examples"])
+
+    def surprise(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (F.col("n") * share))).otherwise(0)
+
+    def exceeds(share: float) -> Column:
+        n, n_toxic = F.col("n"), F.col("n_toxic")
+        return (n_toxic > n * share) & (surprise(n_toxic, share) + surprise(n - n_toxic, 1 - share) >= MIN_GAIN)
+
+    sizes = sample.select("label", word_count("text").alias("n_words"))
+    shares = (f"(nvl(sum(label * {size}), 0) + 0.5D) / (nvl(sum({size}), 0) + 1)" for size in ("n_words", "1"))
+    [[word_share, example_share]] = sizes.selectExpr(*shares).collect()
+    # Long toxic texts hold most words, which would hide a rare cue that no clean example uses.
+    is_only_toxic = (F.col("n_toxic") == F.col("n")) & (-math.log(example_share) * F.col("n_examples") >= MIN_GAIN)
+    significant = (
+        sample.mapInArrow(tally, "cue string, n bigint, n_toxic bigint, n_examples bigint")
         .groupBy("cue")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where(F.col("n_toxic") >= MIN_TOXIC_USES)
-        .orderBy(F.desc((F.col("n_toxic") - F.col("n") * share) / F.sqrt("n")), F.desc(F.length("cue")), "cue")
+        .agg(*(F.sum(name).alias(name) for name in ("n", "n_toxic", "n_examples")))
+        .where((F.col("n_examples") >= MIN_TOXIC_USES) & (exceeds(word_share) | is_only_toxic))
     )
-    return [row.cue for row in ranked.take(n_candidates)]
+    return sorted((row.cue for row in significant.select("cue").collect()), key=lambda cue: (-len(cue), cue))
 
 
-def _cue_uses(sample: DataFrame, cues: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cue_uses(sample: DataFrame, cues: list[str]) -> tuple[np.ndarray, np.ndarray, SparseMatrix]:
     """The sample's labels, numbers of words, and uses of each cue, with a row per example."""
+    fields = {"n_words": pa.int64(), "used": pa.list_(pa.int32()), "uses": pa.list_(pa.int32())}
 
-    @F.arrow_udf("struct<n_words: bigint, uses: array<int>>")
-    def counted(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<n_words: bigint, used: array<int>, uses: array<int>>")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = CueCounter(cues)
-        rows = [(_n_words(restored), counter.uses(restored)) for restored in each_text(texts)]
-        return pa.array(rows, pa.struct({"n_words": pa.int64(), "uses": pa.list_(pa.int32())}))
 
-    rows = with_fields(sample, counted("text")).select("label", "n_words", "uses", F.xxhash64("text").alias("draw"))
+        def count(restored: str) -> tuple[int, np.ndarray, np.ndarray]:
+            uses = counter.uses(restored)
+            used = np.flatnonzero(uses).astype(np.int32)
+            return _n_words(restored), used, uses[used]
+
+        for texts in batches:
+            yield pa.array(list(map(count, each_text(texts))), pa.struct(fields))
+
+    rows = with_fields(sample, counted("text")).select("label", *fields, F.xxhash64("text").alias("draw"))
     table = rows.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    uses = pc.list_flatten(table["uses"]).to_numpy().reshape(len(table), len(cues))
+    row = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["used"]).to_numpy())
+    column, values = (pc.list_flatten(table[name]).to_numpy() for name in ("used", "uses"))
+    uses = SparseMatrix(row, column, values, len(table), len(cues))
     return table["label"].to_numpy(), table["n_words"].to_numpy(), uses
 
 
-def _select_and_fit(evidence: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def _select_and_fit(evidence: SparseMatrix, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Take the columns that tell much alone, then one by one those that explain what is left.
 
     Of equal columns only the first counts, and no weight is negative. A weight is drawn towards the one that its
     column came in with, so an insult that the examples only show beside others still suffices alone.
     """
-    chosen, weights, priors = np.zeros(0, int), np.zeros(1), np.zeros(evidence.shape[1])
-    is_open = np.zeros(evidence.shape[1], bool)
-    is_open[list({column.tobytes(): index for index, column in reversed(list(enumerate(evidence.T)))}.values())] = True
+    chosen, weights, priors = np.zeros(0, int), np.zeros(1), np.zeros(evidence.n_columns)
+    untried = evidence.distinct_columns()
     while True:
-        design = np.column_stack([np.ones(len(labels)), evidence[:, chosen]])
+        design = evidence.with_columns(chosen)
         weights = _fit_logistic(design, labels, weights, np.append(0, priors[chosen]))
         if not (is_positive := weights[1:] > 0).all():
             chosen, weights = chosen[is_positive], weights[np.append(True, is_positive)]
             continue
-        gains, best_weights = _gains(evidence, labels, design @ weights)
-        gains[~is_open] = 0
+        gains, best_weights = _gains(evidence.with_columns(untried), labels, weights[0] + design.times(weights[1:]))
         if gains.max(initial=0) < MIN_GAIN:
             return chosen, weights[1:], float(weights[0])
         added = np.union1d(np.flatnonzero(gains >= TELLING_GAIN), gains.argmax())
-        chosen, weights = np.append(chosen, added), np.append(weights, np.zeros(len(added)))
-        is_open[added], priors[added] = False, best_weights[added]
+        chosen, weights = np.append(chosen, untried[added]), np.append(weights, np.zeros(len(added)))
+        priors[untried[added]] = best_weights[added]
+        untried = np.delete(untried, added)
 
 
-def _gains(evidence: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gains(evidence: SparseMatrix, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How much log-likelihood each column alone would add to the `margins`, and the weight at which it does."""
-    row, column = np.nonzero(evidence)
-    values, labels, margins, weights = evidence[row, column], labels[row], margins[row], np.zeros(evidence.shape[1])
+    row, column, values = (cells[evidence.values > 0] for cells in (evidence.row, evidence.column, evidence.values))
+    labels, margins, weights = labels[row], margins[row], np.zeros(evidence.n_columns)
     for _ in range(NEWTON_STEPS):
         odds = _sigmoid(margins + weights[column] * values)
         slope = np.bincount(column, (labels - odds) * values, len(weights)) - WEIGHT_DECAY * weights
@@ -207,14 +266,22 @@ def _gains(evidence: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> tup
     return np.bincount(column, saved, len(weights)) - WEIGHT_DECAY * weights**2 / 2, weights
 
 
-def _fit_logistic(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """Damped Newton steps. One more clean example without a cue keeps the bias negative where there is no other."""
-    design, labels = np.vstack([design, np.eye(1, len(weights))]), np.append(labels, 0)
+def _fit_logistic(design: SparseMatrix, labels: np.ndarray, weights: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """Damped Newton steps for the bias, which is the first weight, and for the weight of each column.
+
+    One more clean example without a cue keeps the bias negative where there is no other.
+    """
+    design, labels = replace(design, n_rows=design.n_rows + 1), np.append(labels, 0)
     for _ in range(NEWTON_STEPS):
-        odds = _sigmoid(design @ weights)
-        bend = (design.T * (odds * (1 - odds))) @ design + WEIGHT_DECAY * np.eye(len(weights))
-        step = np.linalg.solve(bend, design.T @ (labels - odds) - WEIGHT_DECAY * (weights - priors))
+        odds = _sigmoid(weights[0] + design.times(weights[1:]))
+        errors, variances = labels - odds, odds * (1 - odds)
+        slope = np.append(errors.sum(), design.column_sums(errors)) - WEIGHT_DECAY * (weights - priors)
+        edge = design.column_sums(variances)[None]
+        bend = np.block([[variances.sum(), edge], [edge.T, design.gram(variances)]])
+        step = np.linalg.solve(bend + WEIGHT_DECAY * np.eye(len(weights)), slope)
         weights = weights + step * MAX_STEP / max(np.abs(step).max(), MAX_STEP)
+        if np.allclose(step, 0):
+            break
     return weights
 
 

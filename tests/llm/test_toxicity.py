@@ -72,6 +72,19 @@ def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     assert n_caught >= 0.9 * sum(row.predicted for row in rows)
 
 
+def test_each_of_hundreds_of_insults_is_learned(spark):
+    # The insults are random letters, made up for this test.
+    rng = random.Random(12)
+    insults = ["".join(rng.sample("bcdfghjkmnpqrvwxz", 9)) for _ in range(600)]
+    clean = [" ".join(rng.choices(PLAIN, k=6)) for _ in range(20_000)]
+    toxic = [f"{insult} {word}" for insult in insults for word in rng.sample(PLAIN, 14)]
+    examples = examples_table(spark, [(text, 0) for text in clean] + [(text, 1) for text in toxic])
+    learned = train_toxicity_model(examples, examples, sample_size=30_000)
+    texts = [f"the {word} will sail" for word in insults + PLAIN]
+    scored = score_toxicity(texts_table(spark, list(enumerate(texts))), learned).collect()
+    assert [row.text for row in scored if row.score > 0.5] == texts[: len(insults)]
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (None, ""), (2, "idiot"), (2, "idiot"), (3, "good ship " * 150_000 + "l0ser")]
     scored = score_toxicity(with_clashing_columns(texts_table(spark, rows)), model).collect()
