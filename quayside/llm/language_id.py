@@ -19,6 +19,10 @@ FEATURE_BITS = 15
 N_FEATURES = 1 << FEATURE_BITS
 LONGEST_NGRAM = 3
 CLUSTER_PASSES = 10
+# A text is rejected at half of what all but this share of any known language's examples reach.
+LOW_TAIL = 0.01
+# Junk among the examples drags that tail down, and a handful of examples fit their own centroids too well.
+MIN_TOLERANCE, MAX_TOLERANCE = 0.15, 1 / 3
 # An odd number near 2^32 / the golden ratio, for multiplicative hashing.
 MIXER = np.uint32(0x9E3779B1)
 VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -29,12 +33,14 @@ class LanguageModel:
     """Unit `centroids` of TF-IDF vectors, with the language of each.
 
     A text with n letters of a centroid's language typically has the cosine 1 / sqrt(1 + `spread` / n) with it.
+    Hardly any text of a known language falls below `tolerance` times that.
     """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
     spreads: np.ndarray
+    tolerance: float
 
 
 def train_language_model(
@@ -58,30 +64,37 @@ def train_language_model(
         fields = {"features": pa.list_(pa.int32()), "weights": pa.list_(pa.float32()), "n_letters": pa.int64()}
         return pa.array([ngrams.tf_idf(one, idf) for one in each_text(texts)], pa.struct(fields))
 
+    schema = "lang string, centroid array<float>, spread double, low_ratio double"
     fitted = (
         _sample(labelled, {name: n_texts for name, _, n_texts in sizes}, sample_size, vector("text"))
         .groupBy("lang")
-        .applyInArrow(lambda rows: _centroids(rows, n_centroids), "lang string, centroid array<float>, spread double")
+        .applyInArrow(lambda rows: _centroids(rows, n_centroids), schema)
         .toArrow()
         .sort_by("lang")
     )
     centroids = pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, N_FEATURES)
-    return LanguageModel(idf, centroids, fitted["lang"].to_pylist(), fitted["spread"].to_numpy())
+    tolerance = float(np.clip(fitted["low_ratio"].to_numpy().min(initial=1) / 2, MIN_TOLERANCE, MAX_TOLERANCE))
+    return LanguageModel(idf, centroids, fitted["lang"].to_pylist(), fitted["spread"].to_numpy(), tolerance)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, tolerance: float = 0.15, text: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, tolerance: float | None = None, text: str = "text"
+) -> DataFrame:
     """Add the fields of `language_verdict` as the columns `lang_pred`, `score` and `rejected`."""
     return with_fields(docs, language_verdict(docs, model, tolerance, text))
 
 
-def language_verdict(docs: DataFrame, model: LanguageModel, tolerance: float = 0.15, text: str = "text") -> Column:
+def language_verdict(
+    docs: DataFrame, model: LanguageModel, tolerance: float | None = None, text: str = "text"
+) -> Column:
     """The language `lang_pred` of the centroid nearest to the whole text, their cosine `score`, and `rejected`.
 
     A text is rejected, as in no known language, if its cosine is below `tolerance` times what is typical at its
-    length. A tie goes to the language that sorts first. A null text or one without a letter is "und", scores 0 and
-    is rejected. A model without languages calls every text "und" and rejects only those. Rows are judged one by
-    one, so ids and repeats don't matter.
+    length; by default that is the tolerance that the model has learned. A tie goes to the language that sorts first.
+    A null text or one without a letter is "und", scores 0 and is rejected. A model without languages calls every
+    text "und" and rejects only those. Rows are judged one by one, so ids and repeats don't matter.
     """
+    tolerance = model.tolerance if tolerance is None else tolerance
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     ngrams = NgramCounter()
 
@@ -173,11 +186,14 @@ def _centroids(sample: pa.Table, n_centroids: int) -> pa.Table:
         cosines = np.array([np.bincount(row, weights * centroid[features], len(sample)) for centroid in centroids])
         cluster = cosines.argmax(axis=0)
     nearest = cosines.max(axis=0).clip(1e-3, 1)
-    spread = np.median(sample["n_letters"].to_numpy() * (nearest**-2 - 1))
+    n_letters = sample["n_letters"].to_numpy()
+    spread = np.median(n_letters * (nearest**-2 - 1))
+    low_ratio = np.quantile(nearest * np.sqrt(1 + spread / n_letters.clip(1)), LOW_TAIL)
     return pa.table(
         {
             "lang": pa.repeat(sample["lang"][0], len(centroids)),
             "centroid": list(centroids.astype(np.float32)),
             "spread": np.full(len(centroids), spread),
+            "low_ratio": np.full(len(centroids), low_ratio),
         }
     )

@@ -42,6 +42,15 @@ def test_each_alphabet_has_a_centroid_and_strangers_are_rejected(spark, model):
     assert [row.rejected for row in rows] == [False] * 4 + [True] * 2
 
 
+@pytest.mark.parametrize("unknown", ["de", "es", "fr"])
+def test_a_language_left_out_of_training_is_rejected(spark, data_dir, unknown):
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    rows = identify_language(docs, train_language_model(docs.where(docs.lang != unknown))).collect()
+    strangers = [row.rejected for row in rows if row.lang == unknown]
+    assert sum(strangers) >= 0.9 * len(strangers) > 0
+    assert not any(row.rejected for row in rows if row.lang != unknown)
+
+
 def test_odd_rows(spark, model):
     long_text = f"{text(1, 'aeklmn', 1_000)} {text(2, 'oustrz', 250_000)}"
     rows = [(1, None), (None, ""), (2, "12 ... 3"), (3, "rust"), (3, "rust"), (4, long_text)]
