@@ -1,17 +1,37 @@
 """What each column of a table holds."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.values import literal_array
+from quayside.settings import SHUFFLE_PARTITIONS, TASK_MAX_ROWS, configured
+from quayside.workspace import checkpointed
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: the table's `n_rows`, and the column's `n_missing` and exact `n_distinct`.
 
-    The table is read once. Every cell becomes a narrow row with one slot per data type, so values are
+    The values are read once. Every cell becomes a narrow row with one slot per data type, so values are
     compared in their own type, and repeated ones are counted up before the shuffle.
+
+    A task holds its distinct cells in memory, where they take many times their bytes on disk. So the rows are
+    counted first, and both the scan, as far as the files can be split, and the shuffle are cut by cells.
     """
+    spark = df.sparkSession
+    n_cells = df.count() * len(df.columns)
+    n_tasks = max(math.ceil(n_cells / TASK_MAX_ROWS.get(spark)), spark.sparkContext.defaultParallelism)
+    cut_by_cells = {
+        "spark.sql.files.minPartitionNum": n_tasks,
+        SHUFFLE_PARTITIONS: n_tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, cut_by_cells):
+        return checkpointed(_profile(df).repartition(1))
+
+
+def _profile(df: DataFrame) -> DataFrame:
     types = list(dict.fromkeys(data_type for _, data_type in df.dtypes))
     slots = [f"slot{index}" for index in range(len(types))]
 

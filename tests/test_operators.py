@@ -19,7 +19,7 @@ from quayside.operators.ordering import head_n, row_ordinal, row_slice, sort_des
 from quayside.operators.profile import column_profile
 from quayside.operators.quantiles import exact_medians, exact_quantiles
 from quayside.operators.relational import filter_eq, latest_per_key, project_columns, union_all
-from quayside.settings import configured
+from quayside.settings import FILE_OPEN_COST, TASK_MAX_ROWS, configured
 from tests.support import column, rows
 
 
@@ -166,6 +166,24 @@ def test_profile_counts_nan_as_missing(ten):
     assert rows(column_profile(ten), "column_name") == [("id", 10, 0, 10), ("origin", 10, 1, 4), ("value", 10, 2, 7)]
 
 
+def test_profile_takes_more_tasks_for_more_cells(spark, tmp_path):
+    context, path = spark.sparkContext, str(tmp_path / "table")
+    n_tasks = 5 * context.defaultParallelism
+    n_rows = 200 * n_tasks
+    table = spark.range(0, n_rows, 1, 1).selectExpr("id", "nullif(id % 4, 0) AS rest")
+    table.write.option("parquet.block.size", 1).parquet(path)
+    context.setLocalProperty("spark.jobGroup.id", "profile")
+    try:
+        with configured(spark, {TASK_MAX_ROWS.key: 400, FILE_OPEN_COST: 0}):
+            profile = rows(column_profile(spark.read.parquet(path)), "column_name")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert profile == [("id", n_rows, 0, n_rows), ("rest", n_rows, n_rows // 4, 3)]
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("profile") for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(tracker.getStageInfo(stage).numCompletedTasks >= n_tasks for stage in stages) >= 3
+
+
 def test_clipping_stays_exact_when_it_reaches_into_the_folded_core(spark):
     """The huge value widens the first core so far that the next two outliers lie inside it."""
     values = [100.0 + step / 100 for step in range(60)] + [103.0, 150.0, 1e6, 1e200]
