@@ -2,6 +2,7 @@ import random
 
 import regex
 
+from quayside.llm import line_dedup
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.line_dedup import dedup_lines
 from quayside.llm.pigeonhole import bucket_members, linked_groups
@@ -91,6 +92,37 @@ def test_a_crowd_of_near_copies_is_joined_with_a_few_checks_apiece(spark):
     assert sum(n_checks) <= 15 * n_nodes
 
 
+def test_a_pair_that_fails_its_check_is_not_tried_again(spark):
+    tried = []
+
+    def refuse(pairs):
+        tried.extend(sorted(pair) for pair in pairs.collect())
+        return pairs.limit(0)
+
+    members = spark.range(4).selectExpr("id AS node", "0L AS fingerprint", "0L AS bucket", "1 AS copies", "1 AS weight")
+    assert linked_groups(members, 3, refuse).collect() == []
+    assert sorted(tried) == [[0, 1], [0, 2], [0, 3], [1, 2], [1, 3], [2, 3]]
+
+
+def test_unrelated_lines_of_one_language_seldom_reach_the_edit_check(spark, monkeypatch):
+    # The language is made up for this test: a few frequent words, and endless rare ones.
+    rng, n_checks = random.Random(7), []
+    frequent = ["the", "of", "and", "that", "with", "from", "which", "there"]
+    lines = [
+        [rng.choice(frequent) if rng.random() < 0.4 else rare for rare in made_up_words(rng, 60)] for _ in range(6_000)
+    ]
+    lines += [edited(rng, words, 5) for words in lines[:20]]
+
+    def counting(pairs, min_similarity):
+        n_checks.append(pairs.count())
+        return similar_pairs(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "similar_pairs", counting)
+    result = dedup_lines(texts_table(spark, list(enumerate(map(" ".join, lines)))))
+    assert sorted(row.doc_id for row in result.where("n_removed > 0").collect()) == list(range(6_000, 6_020))
+    assert sum(n_checks) <= 100
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(random.Random(3), 60_000))
     rows = [
