@@ -1,12 +1,13 @@
 import random
+from itertools import combinations
 
 import regex
 
-from quayside.llm import line_dedup
+from quayside.llm import line_dedup, pigeonhole
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.line_dedup import dedup_lines
 from quayside.llm.pigeonhole import bucket_members, linked_groups
-from quayside.workspace import counted
+from quayside.workspace import counted, staged
 from tests.llm.support import (
     assert_clashing_columns_kept,
     edited,
@@ -104,6 +105,38 @@ def test_a_pair_that_fails_its_check_is_not_tried_again(spark):
     assert sorted(tried) == [[0, 1], [0, 2], [0, 3], [1, 2], [1, 3], [2, 3]]
 
 
+def test_each_pair_of_overlapping_buckets_is_tried_once(spark, any_scale):
+    rng, tried = random.Random(8), []
+    buckets = [sorted(rng.sample(range(90), size)) for size in (2, 3, 5, 20, 30, 40, 80)]
+
+    def refuse(pairs):
+        tried.extend(tuple(sorted(pair)) for pair in pairs.collect())
+        return pairs.limit(0)
+
+    rows = [(node, 0, bucket, node % 7, node % 5) for bucket, nodes in enumerate(buckets) for node in nodes]
+    members = spark.createDataFrame(rows, "node bigint, fingerprint bigint, bucket bigint, copies int, weight int")
+    assert linked_groups(staged(members), 3, refuse).collect() == []
+    assert sorted(tried) == sorted({pair for nodes in buckets for pair in combinations(nodes, 2)})
+
+
+def test_lines_that_share_a_passage_are_compared_without_storing_their_pairs(spark, monkeypatch):
+    # The passage and the lines that quote it are made up for this test.
+    rng, n_stored = random.Random(9), []
+    passage = made_up_words(rng, 30)
+    lines = [made_up_words(rng, 20) + passage for _ in range(300)]
+    lines += [["also", *words] for words in lines[:10]]
+
+    def counting(table):
+        stored = staged(table)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(pigeonhole, "staged", counting)
+    result = dedup_lines(texts_table(spark, list(enumerate(map(" ".join, lines)))))
+    assert sorted(row.doc_id for row in result.where("n_removed > 0").collect()) == list(range(300, 310))
+    assert max(n_stored) <= 40 * len(lines)
+
+
 def test_unrelated_lines_of_one_language_seldom_reach_the_edit_check(spark, monkeypatch):
     # The language is made up for this test: a few frequent words, and endless rare ones.
     rng, n_checks = random.Random(7), []
@@ -167,3 +200,17 @@ def test_the_shortcuts_of_the_edit_check_change_no_answer(spark):
     found = similar_pairs(spark.createDataFrame(pairs, "place int, a array<string>, b array<string>"), 0.8)
     assert 100 < len(expected) < 550
     assert sorted(place for [place] in found.collect()) == expected
+
+
+def test_the_edit_check_is_exact_for_unrelated_words_around_a_shared_passage(spark):
+    rng = random.Random(10)
+    passage = made_up_words(rng, 12, "abcdeé𐐨")
+
+    def line():
+        return made_up_words(rng, rng.randint(0, 5), "abcdeé𐐨") + passage + made_up_words(rng, rng.randint(0, 1))
+
+    pairs = [(place, line(), line()) for place in range(500)]
+    expected = [place for place, a, b in pairs if is_similar(" ".join(a), " ".join(b))]
+    found = similar_pairs(spark.createDataFrame(pairs, "place int, a array<string>, b array<string>"), 0.8)
+    assert 100 < len(expected) < 400
+    assert sorted(place for [place] in found.collect()) == expected
