@@ -3,9 +3,9 @@ from itertools import combinations
 
 import regex
 
-from quayside.llm import line_dedup, pigeonhole
+from quayside.llm import edit_similarity, line_dedup, pigeonhole
 from quayside.llm.edit_similarity import similar_pairs
-from quayside.llm.line_dedup import dedup_lines
+from quayside.llm.line_dedup import dedup_lines, normal_text, normal_words
 from quayside.llm.pigeonhole import bucket_members, linked_groups
 from quayside.workspace import counted, staged
 from tests.llm.support import (
@@ -214,3 +214,36 @@ def test_the_edit_check_is_exact_for_unrelated_words_around_a_shared_passage(spa
     found = similar_pairs(spark.createDataFrame(pairs, "place int, a array<string>, b array<string>"), 0.8)
     assert 100 < len(expected) < 400
     assert sorted(place for [place] in found.collect()) == expected
+
+
+def test_the_edit_check_is_exact_for_long_lines_that_differ_at_either_end(spark):
+    rng, pairs = random.Random(11), []
+    for place in range(200):
+        passage, n_before = made_up_words(rng, 22, "abcdeé𐐨"), rng.choice((0, 4, 8))
+        a, b = (
+            made_up_words(rng, n_before) + edited(rng, passage, rng.randint(0, 1)) + made_up_words(rng, n_after)
+            for n_after in (rng.randint(2, 8) - n_before, rng.randint(2, 8) - n_before)
+        )
+        pairs.append((place, a, b))
+    expected = [place for place, a, b in pairs if is_similar(" ".join(a), " ".join(b))]
+    found = similar_pairs(spark.createDataFrame(pairs, "place int, a array<string>, b array<string>"), 0.8)
+    assert 30 < len(expected) < 170
+    assert sorted(place for [place] in found.collect()) == expected
+
+
+def test_lines_that_quote_one_passage_at_either_end_are_parted_without_the_whole_table(spark, monkeypatch):
+    # The passage and the lines that quote it are made up for this test.
+    rng = random.Random(12)
+    passage = made_up_words(rng, 50)
+    lines = [made_up_words(rng, 1) + passage + made_up_words(rng, 50) for _ in range(12)]
+    pairs = [(a[::step], b[::step]) for a, b in combinations(lines, 2) for step in (1, -1)]
+    monkeypatch.setattr(edit_similarity, "_BY_WHOLE_TABLE", "raise_error('The whole table was needed.')")
+    assert similar_pairs(spark.createDataFrame(pairs, "a array<string>, b array<string>"), 0.8).count() == 0
+
+
+def test_the_normal_text_is_the_normal_words_joined_by_spaces(spark):
+    rng = random.Random(13)
+    rows = [["".join(rng.choices("aZ7 \t\r-_$\u00a0\u0301İΣ𐐀😀語", k=rng.randint(0, 12)))] for _ in range(500)]
+    lines = spark.createDataFrame(rows, "line string")
+    for text, words in lines.select(normal_text(lines.line), normal_words(lines.line)).collect():
+        assert text == " ".join(words)
