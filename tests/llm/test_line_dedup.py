@@ -17,7 +17,7 @@ from tests.llm.support import (
     texts_table,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, staged_folders
 
 
 def is_similar(a, b):
@@ -156,6 +156,21 @@ def test_unrelated_lines_of_one_language_seldom_reach_the_edit_check(spark, monk
     assert sum(n_checks) <= 100
 
 
+def test_the_bands_are_removed_before_the_edit_check_and_all_other_tables_after_it(spark, monkeypatch):
+    before, stored_columns = staged_folders(spark), set()
+
+    def looking(pairs, min_similarity):
+        for folder in staged_folders(spark) - before:
+            stored_columns.update(spark.read.parquet(folder).columns)
+        return similar_pairs(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "similar_pairs", looking)
+    result = dedup_lines(texts_table(spark, [(1, "all rights reserved\nAll rights reserved.\nall right reserved")]))
+    assert "content" in stored_columns and not stored_columns & {"band0", "ring_id"}
+    assert staged_folders(spark) == before
+    assert [row.text for row in result.collect()] == ["all rights reserved"]
+
+
 def test_odd_rows(spark):
     long_line = " ".join(made_up_words(random.Random(3), 60_000))
     rows = [

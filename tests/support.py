@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 
 from quayside.queries import catalog
+from quayside.sources.storage import children
+from quayside.workspace import shared_folder
 
 DUCKDB_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -58,6 +60,10 @@ def plan(df):
     return text.getvalue()
 
 
+def staged_folders(spark):
+    return {path for path in children(spark, shared_folder(spark)) if Path(path).name.startswith("staged-")}
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

@@ -11,8 +11,8 @@ from quayside.sources import versioned
 from quayside.sources.archive import unpack
 from quayside.sources.storage import children
 from quayside.sources.versioned import VersionedTable, publish, read_published
-from quayside.workspace import local_folder, staged
-from tests.support import column, rows
+from quayside.workspace import local_folder, staged, without_leftovers
+from tests.support import column, rows, staged_folders
 
 
 def test_a_rerun_supersedes_and_removes_nothing(spark, tmp_path):
@@ -73,6 +73,28 @@ def test_unpacking_writes_the_exact_bytes(spark):
     }
 
 
+def test_a_step_removes_the_tables_that_it_staged_and_no_others(spark):
+    given = staged(spark.range(3))
+    before = staged_folders(spark)
+
+    def step():
+        doubled = without_leftovers(lambda: staged(given).selectExpr("2 * id AS id"))
+        assert len(staged_folders(spark) - before) == 1
+        return doubled.union(given)
+
+    result = without_leftovers(step)
+    assert len(staged_folders(spark) ^ before) == 1
+    assert column(result, "id", "id") == [0, 0, 1, 2, 2, 4]
+    assert column(given, "id", "id") == [0, 1, 2]
+
+
+def test_a_failed_step_removes_its_tables_too(spark):
+    before = staged_folders(spark)
+    with pytest.raises(PySparkException):
+        without_leftovers(lambda: staged(spark.range(3)).select("missing"))
+    assert staged_folders(spark) == before
+
+
 def test_scratch_data_lies_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged(spark.range(3)).inputFiles())
 
