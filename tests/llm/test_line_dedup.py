@@ -7,6 +7,8 @@ from quayside.llm import edit_similarity, line_dedup, pigeonhole
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.line_dedup import dedup_lines, normal_text, normal_words
 from quayside.llm.pigeonhole import bucket_members, linked_groups
+from quayside.operators.lookup import Lookup
+from quayside.settings import configured
 from quayside.workspace import counted, staged
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -17,7 +19,7 @@ from tests.llm.support import (
     texts_table,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, staged_folders
+from tests.support import assert_same_rows, plan, staged_folders
 
 
 def is_similar(a, b):
@@ -93,6 +95,20 @@ def test_a_crowd_of_near_copies_is_joined_with_a_few_checks_apiece(spark):
     assert sum(n_checks) <= 15 * n_nodes
 
 
+def test_the_blocks_of_the_fingerprints_are_shuffled_once_for_both_sides_of_their_join(spark, monkeypatch):
+    plans, measured = [], Lookup.measured
+
+    def explaining(table, key):
+        plans.append(plan(table))
+        return measured(table, key)
+
+    monkeypatch.setattr(Lookup, "measured", explaining)
+    nodes = spark.createDataFrame([(1, 0, 1), (2, 7, 1), (3, -1, 1)], "node bigint, fingerprint bigint, copies bigint")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert {row.node for row in bucket_members(nodes, 3).collect()} == {1, 2}
+    assert "ReusedExchange" in plans[-1]
+
+
 def test_a_pair_that_fails_its_check_is_not_tried_again(spark):
     tried = []
 
