@@ -6,7 +6,9 @@ import regex
 from quayside.llm import edit_similarity, line_dedup, pigeonhole
 from quayside.llm.edit_similarity import similar_pairs
 from quayside.llm.line_dedup import dedup_lines, normal_text, normal_words
+from quayside.llm.minhash import band_members
 from quayside.llm.pigeonhole import bucket_members, linked_groups
+from quayside.llm.tiles import TILE_ROWS
 from quayside.operators.lookup import Lookup
 from quayside.settings import configured
 from quayside.workspace import counted, staged
@@ -153,6 +155,27 @@ def test_lines_that_share_a_passage_are_compared_without_storing_their_pairs(spa
     assert max(n_stored) <= 40 * len(lines)
 
 
+def test_a_hot_band_sends_no_more_rows_through_lookups_than_a_calm_one(spark, monkeypatch):
+    # The line and its numbered copies are made up for this test.
+    line, join, n_joined = " ".join(made_up_words(random.Random(14), 30)), Lookup.join, []
+    texts = spark.createDataFrame([(node, f"{line} {node}") for node in range(60)], "node bigint, text string")
+
+    def counting(lookup, rows, how, spread_by):
+        joined = join(lookup, rows, how, spread_by)
+        n_joined[-1] += joined.count()
+        return joined
+
+    def members(tile_rows):
+        n_joined.append(0)
+        with configured(spark, {TILE_ROWS.key: tile_rows}):
+            return sorted(band_members(texts.coalesce(1), 0.8).collect())
+
+    monkeypatch.setattr(Lookup, "join", counting)
+    calm, hot = members(1_024), members(8)
+    assert hot == calm and {row.node for row in hot} == set(range(60))
+    assert n_joined[1] == n_joined[0]
+
+
 def test_unrelated_lines_of_one_language_seldom_reach_the_edit_check(spark, monkeypatch):
     # The language is made up for this test: a few frequent words, and endless rare ones.
     rng, n_checks = random.Random(7), []
