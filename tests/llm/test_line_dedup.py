@@ -33,6 +33,13 @@ def may_be_similar(a, b):
     return 5 * sum(a[at : at + 4] not in b for at in range(len(a) - 3)) <= 4 * max(len(a), len(b))
 
 
+def with_typing_errors(rng, line, n_errors):
+    """The line with made-up errors: letters dropped, added or replaced, and words joined or split."""
+    for at in rng.sample(range(len(line)), n_errors):
+        line = line[:at] + rng.choice(["", " ", "é", "𐐨"]) + line[at + rng.randint(0, 1) :]
+    return " ".join(line.split())
+
+
 def brute_force(texts):
     lines = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
     words = [regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()) for _, line in lines]
@@ -295,6 +302,30 @@ def test_lines_that_quote_one_passage_at_either_end_are_parted_without_the_whole
     assert similar_pairs(spark.createDataFrame(pairs, "a array<string>, b array<string>"), 0.8).count() == 0
 
 
+def test_long_lines_with_scattered_typing_errors_are_linked_without_the_whole_table(spark, monkeypatch):
+    rng = random.Random(15)
+    lines = [" ".join(made_up_words(rng, n_words)) for n_words in (150, 400, 1_500) * 4]
+    pairs = [(line.split(), with_typing_errors(rng, line, len(line) // 14).split()) for line in lines]
+    monkeypatch.setattr(edit_similarity, "_BY_WHOLE_TABLE", "raise_error('The whole table was needed.')")
+    assert similar_pairs(spark.createDataFrame(pairs, "a array<string>, b array<string>"), 0.8).count() == len(pairs)
+
+
+def test_the_edit_check_is_exact_for_typing_errors_around_the_limit(spark):
+    rng = random.Random(16)
+    lines = [" ".join(made_up_words(rng, rng.randint(18, 30), letters)) for letters in ("ab", "abcdeé𐐨") * 100]
+    pairs = [(line, with_typing_errors(rng, line, int(len(line) * rng.uniform(0.1, 0.4)))) for line in lines]
+    expected = [place for place, pair in enumerate(pairs) if is_similar(*pair)]
+    rows = [(place, a.split(), b.split()) for place, (a, b) in enumerate(pairs)]
+    found = similar_pairs(spark.createDataFrame(rows, "place int, a array<string>, b array<string>"), 0.8)
+    assert 30 < len(expected) < 170
+    assert sorted(place for [place] in found.collect()) == expected
+
+
+def test_the_edit_check_becomes_part_of_the_join_that_forms_its_pairs(spark):
+    firsts, seconds = (spark.createDataFrame([(1, ["word"])], f"bucket int, {side} array<string>") for side in "ab")
+    assert regex.search("Join condition: .*levenshtein", plan(similar_pairs(firsts.join(seconds, "bucket"), 0.8)))
+
+
 def test_the_normal_text_is_the_normal_words_joined_by_spaces(spark):
     rng = random.Random(13)
     rows = [["".join(rng.choices("aZ7 \t\r-_$\u00a0\u0301İΣ𐐀😀語", k=rng.randint(0, 12)))] for _ in range(500)]
