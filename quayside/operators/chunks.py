@@ -6,6 +6,7 @@ of tasks busy.
 """
 
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.values import highest_first, literal_array, nan_to_null, quoted
 from quayside.operators.lookup import Lookup
 from quayside.operators.ordering import row_ordinal, sort_desc
-from quayside.operators.ranges import RangedWindow
+from quayside.operators.ranges import RangedWindow, Tally
 from quayside.operators.search import count_cuts_below
 from quayside.operators.selection import MAX_PLACES, Positions
 from quayside.workspace import counted
@@ -95,21 +96,39 @@ def mean_of_chunk_means(chunked: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def sort_within_chunks(chunked: DataFrame, value: str, position: str, n_rows: int | None = None) -> DataFrame:
+def tally_values(chunked: DataFrame, value: str, position: str, n_rows: int, n_chunks: int) -> Tally:
+    """One sample and one count that serve both `sort_within_chunks` of the tally's rows and the merge after it."""
+    return Tally.of_order(chunked, [*highest_first(quoted(value)), position], n_rows, [CHUNK], n_chunks)
+
+
+def sort_within_chunks(
+    chunked: DataFrame, value: str, position: str, n_rows: int | None = None, tally: Tally | None = None
+) -> DataFrame:
     """All rows with `chunk_pos`, their place in their own chunk by `value`, highest first."""
-    return sort_desc(chunked, value, position, CHUNK_POS, [CHUNK], n_rows)
+    return sort_desc(chunked, value, position, CHUNK_POS, [CHUNK], n_rows, tally)
 
 
-def merge_sorted_chunks(chunks: DataFrame, value: str, name: str, n_rows: int | None = None) -> DataFrame:
+def merge_sorted_chunks(
+    chunks: DataFrame, value: str, name: str, n_rows: int | None = None, tally: Tally | None = None
+) -> DataFrame:
     """The stored result of `sort_within_chunks` in one order, led by the place `name`. Earlier chunks win ties.
 
     Each task merges one range of values from all chunks.
     """
-    return row_ordinal(chunks, [*highest_first(quoted(value)), CHUNK, CHUNK_POS], name, n_rows=n_rows)
+    return row_ordinal(chunks, [*highest_first(quoted(value)), CHUNK, CHUNK_POS], name, n_rows=n_rows, tally=tally)
 
 
-def concatenate_chunks(chunks: DataFrame, name: str) -> DataFrame:
-    """Stored rows with a gapless `chunk_pos`, led by their place `name` once the chunks are laid end to end."""
+def concatenate_chunks(chunks: DataFrame, name: str, tally: Tally | None = None) -> DataFrame:
+    """Stored rows with a gapless `chunk_pos`, led by their place `name` once the chunks are laid end to end.
+
+    A `tally` of the rows by chunk saves the pass that counts them.
+    """
+    if tally and tally.counts is not None:
+        known = tally.sizes([CHUNK])
+        [last] = max(known, default=[1])
+        firsts = accumulate((known[(chunk,)] for chunk in range(1, last)), initial=0)
+        place = F.get(literal_array(list(firsts), "bigint"), F.col(CHUNK) - 1) + F.col(CHUNK_POS)
+        return chunks.select(place.alias(name), *map(quoted, chunks.columns))
     sizes, n_chunks = counted(chunks.groupBy(CHUNK).agg(F.count("*").alias("n_rows")))
     offsets = RangedWindow(sizes, [CHUNK], n_rows=n_chunks).accumulated("n_rows", "sum")
     starts = Lookup.measured(offsets.selectExpr(CHUNK, f"sum.running - n_rows AS {name}"), CHUNK)

@@ -22,8 +22,10 @@ from quayside.operators.chunks import (
     mean_of_chunk_means,
     merge_sorted_chunks,
     sort_within_chunks,
+    tally_values,
 )
 from quayside.operators.ordering import row_ordinal, sort_desc
+from quayside.operators.ranges import Tally
 from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, ROW_ID, VALUE
 from quayside.plans.customs.deliveries import run_inferred_load
@@ -74,7 +76,7 @@ class Analysis:
     def in_chunks(self, n_chunks: int) -> "ChunkedAnalysis":
         n_rows = self.records.count()
         chunked = self.records.withColumn(CHUNK, chunk_of(ROW_ID, n_rows, n_chunks))
-        return ChunkedAnalysis(chunked, self.output, self.origin, n_rows)
+        return ChunkedAnalysis(chunked, self.output, self.origin, n_rows=n_rows, n_chunks=n_chunks)
 
     def _matches(self) -> DataFrame:
         return origin_matches(self.records, self.origin, ROW_ID)
@@ -86,22 +88,26 @@ class Analysis:
         return sort_desc(self.records, VALUE, ROW_ID)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class ChunkedAnalysis(Analysis):
     """Each task is answered per chunk, with `chunk_pos` as a row's place in its chunk's answer, and then merged."""
 
-    n_rows: int | None = None
+    n_rows: int
+    n_chunks: int
 
     def _matches(self) -> DataFrame:
-        per_chunk = row_ordinal(filter_eq(self.records, ORIGIN, self.origin), [ROW_ID], CHUNK_POS, by=[CHUNK])
-        return concatenate_chunks(staged(per_chunk), "match_pos")
+        matches = filter_eq(self.records, ORIGIN, self.origin)
+        tally = Tally.of_positions(matches, ROW_ID, self.n_rows, [CHUNK], self.n_chunks)
+        per_chunk = row_ordinal(tally.rows, [ROW_ID], CHUNK_POS, by=[CHUNK], tally=tally)
+        return concatenate_chunks(staged(per_chunk.drop(tally.block)), "match_pos", tally)
 
     def _means(self) -> DataFrame:
         return merged_origin_means(self.records)
 
     def _sorted(self) -> DataFrame:
-        per_chunk = sort_within_chunks(self.records, VALUE, ROW_ID, self.n_rows)
-        return merge_sorted_chunks(staged(per_chunk), VALUE, "sort_pos", self.n_rows)
+        tally = tally_values(self.records, VALUE, ROW_ID, self.n_rows, self.n_chunks)
+        per_chunk = sort_within_chunks(tally.rows, VALUE, ROW_ID, self.n_rows, tally)
+        return merge_sorted_chunks(staged(per_chunk), VALUE, "sort_pos", self.n_rows, tally).drop(tally.block)
 
 
 def load_for_report(

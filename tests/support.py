@@ -4,6 +4,7 @@ import contextlib
 import importlib
 import io
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -60,6 +61,25 @@ def plan(df):
     return text.getvalue()
 
 
+def stages_of(spark, job_group):
+    """Spark's figures for the stages that have run for a group of jobs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_read(spark, action):
+    """How many rows the jobs of `action` read from files."""
+    job_group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", job_group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return sum(stage.inputRecords() for stage in stages_of(spark, job_group))
+
+
 def staged_folders(spark):
     return {path for path in children(spark, shared_folder(spark)) if Path(path).name.startswith("staged-")}
 
