@@ -39,12 +39,12 @@ def run_comparison(
     """
     check_chunk_count(n_chunks)
     started = time.perf_counter()
-    records = load_for_report(spark, input_path, output, limit, encoding, declared={})
+    records, n_records, _ = load_for_report(spark, input_path, output, limit, encoding, declared={})
     read_seconds = time.perf_counter() - started
 
     measured = {
-        "sequential": _measure(Analysis(records, f"{output}/sequential", origin)),
-        "parallel": _measure(Analysis(records, f"{output}/parallel", origin).in_chunks(n_chunks)),
+        "sequential": _measure(Analysis(records, f"{output}/sequential", origin, n_records)),
+        "parallel": _measure(Analysis(records, f"{output}/parallel", origin, n_records).in_chunks(n_chunks)),
     }
     durations = {phase: [task.seconds for task in tasks] for phase, tasks in measured.items()}
     log = log_format.render_log(read_seconds, durations, time.perf_counter() - started)
@@ -66,7 +66,7 @@ def _measure(analysis: Analysis) -> list[Measurement]:
         started = time.perf_counter()
         answer = task()
         seconds = time.perf_counter() - started
-        measurements.append(Measurement(answer.count(), seconds))
+        measurements.append(Measurement(answer.n_rows, seconds))
     return measurements
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quayside.sources.csv_pieces import LATIN_1, is_large, whole_files
 from quayside.sources.csv_reader import ANY_COLUMNS, as_records, load_csv, numbered, parse
 from quayside.sources.csv_schema import as_columns, as_text_maps, as_typed_maps, infer_types, missing_token_counts
 from quayside.sources.versioned import publish
-from quayside.workspace import checkpointed, concurrently, observed
+from quayside.workspace import checkpointed, concurrently, counted, observed
 
 DELIVERY_COLUMNS = {
     "entry_id": "bigint",
@@ -40,6 +41,12 @@ DELIVERY_COLUMNS = {
 KEY_COLUMNS_ONLY = CsvLayout({ORIGIN: "string", VALUE: "double"}, required=(ORIGIN, VALUE), keeps_text=True)
 
 
+class InferredLoad(NamedTuple):
+    records: DataFrame
+    n_records: int
+    columns: dict[str, str]
+
+
 def delivery_layout(names: Sequence[str] = tuple(DELIVERY_COLUMNS)) -> CsvLayout:
     """The layout that reads the columns `names`, and in any case origin and value."""
     return CsvLayout({name: DELIVERY_COLUMNS[name] for name in [*names, ORIGIN, VALUE]}, KEY_COLUMNS_ONLY.required)
@@ -64,7 +71,7 @@ def run_inferred_load(
     encoding: str = LATIN_1,
     declared: Mapping[str, str] | None = None,
     reserved: Sequence[str] = (),
-) -> tuple[DataFrame, dict[str, str]]:
+) -> InferredLoad:
     """`run_load` with the files' own columns, typed by inference. Also returns their header names and types.
 
     `declared` columns are there in any case, with their declared types. The origin is stored as written, whatever
@@ -75,7 +82,8 @@ def run_inferred_load(
     columns = declared | as_columns(infer_types(loaded.rows, declared)) or dict(KEY_COLUMNS_ONLY.columns)
     layout, leading = CsvLayout({**columns, ORIGIN: "string"}), [ROW_ID, "file_id"]
     records = loaded.records_as(layout).toDF(*leading, *layout.names(taken=[*leading, *reserved]))
-    return _publish_load(records, loaded.quarantine, output), columns
+    published, n_records = counted(records, store=lambda rows: _publish_load(rows, loaded.quarantine, output))
+    return InferredLoad(published, n_records, columns)
 
 
 def run_schema_inference(

@@ -7,6 +7,8 @@ the same matches and the same order, but an unweighted mean of the batches' mean
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from quayside.operators.ordering import row_ordinal, sort_desc
 from quayside.operators.ranges import Tally
 from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, ROW_ID, VALUE
-from quayside.plans.customs.deliveries import run_inferred_load
+from quayside.plans.customs.deliveries import InferredLoad, run_inferred_load
 from quayside.sources.csv_pieces import LATIN_1
 from quayside.sources.csv_schema import TYPES
 from quayside.sources.versioned import publish
@@ -37,9 +39,16 @@ from quayside.workspace import concurrently, counted, staged
 ADDED_COLUMNS = ("match_pos", "sort_pos", CHUNK, CHUNK_POS)
 
 
-def origin_matches(records: DataFrame, origin: str, position: str) -> DataFrame:
-    """The whole records from exactly `origin`, renumbered in input order as `match_pos`."""
-    return row_ordinal(filter_eq(records, ORIGIN, origin), [position], "match_pos")
+def origin_matches(records: DataFrame, origin: str, position: str, n_positions: int | None = None) -> DataFrame:
+    """The whole records from exactly `origin`, renumbered in input order as `match_pos`.
+
+    A caller who knows that `position` runs from 0 up to `n_positions` saves two passes over the records.
+    """
+    matches = filter_eq(records, ORIGIN, origin)
+    if n_positions is None:
+        return row_ordinal(matches, [position], "match_pos")
+    tally = Tally.of_positions(matches, position, n_positions)
+    return row_ordinal(tally.rows, [position], "match_pos", tally=tally).drop(tally.block)
 
 
 def origin_means(records: DataFrame) -> DataFrame:
@@ -53,39 +62,52 @@ def merged_origin_means(chunked: DataFrame) -> DataFrame:
     return _in_origin_order(merged.withColumnRenamed("mean_of_means", "mean_value"))
 
 
+class Answer(NamedTuple):
+    rows: DataFrame
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class Analysis:
-    """The three tasks on loaded records. Each publishes its full answer below `output` and returns it."""
+    """The three tasks on loaded records. Each publishes its full answer below `output` and returns it, counted.
+
+    Pass the records' `n_rows` if it is known, so that no task counts them again.
+    """
 
     records: DataFrame
     output: str
     origin: str = CHINA
+    n_rows: int | None = None
 
-    def filter(self) -> DataFrame:
-        return publish(self._matches(), f"{self.output}/matches")
+    def filter(self) -> Answer:
+        return self._publish(self._matches(), "matches")
 
-    def aggregate(self) -> DataFrame:
-        return publish(self._means(), f"{self.output}/means")
+    def aggregate(self) -> Answer:
+        return self._publish(self._means(), "means")
 
-    def sort(self) -> DataFrame:
-        return publish(self._sorted(), f"{self.output}/sorted")
+    def sort(self) -> Answer:
+        return self._publish(self._sorted(), "sorted")
 
     def answer_all(self) -> list[DataFrame]:
-        return concurrently(self.records.sparkSession, self.filter, self.aggregate, self.sort)
+        answers = concurrently(self.records.sparkSession, self.filter, self.aggregate, self.sort)
+        return [answer.rows for answer in answers]
 
     def in_chunks(self, n_chunks: int) -> "ChunkedAnalysis":
-        n_rows = self.records.count()
+        n_rows = self.records.count() if self.n_rows is None else self.n_rows
         chunked = self.records.withColumn(CHUNK, chunk_of(ROW_ID, n_rows, n_chunks))
         return ChunkedAnalysis(chunked, self.output, self.origin, n_rows=n_rows, n_chunks=n_chunks)
 
+    def _publish(self, rows: DataFrame, name: str) -> Answer:
+        return Answer(*counted(rows, store=partial(publish, path=f"{self.output}/{name}")))
+
     def _matches(self) -> DataFrame:
-        return origin_matches(self.records, self.origin, ROW_ID)
+        return origin_matches(self.records, self.origin, ROW_ID, self.n_rows)
 
     def _means(self) -> DataFrame:
         return origin_means(self.records)
 
     def _sorted(self) -> DataFrame:
-        return sort_desc(self.records, VALUE, ROW_ID)
+        return sort_desc(self.records, VALUE, ROW_ID, n_rows=self.n_rows)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -112,9 +134,9 @@ class ChunkedAnalysis(Analysis):
 
 def load_for_report(
     spark: SparkSession, input_path: str, output: str, limit: int | None, encoding: str, declared: Mapping[str, str]
-) -> DataFrame:
+) -> InferredLoad:
     """Parse the deliveries once for all tasks, with the `declared` columns and all of the files' own."""
-    return run_inferred_load(spark, input_path, output, limit, encoding, declared, ADDED_COLUMNS)[0]
+    return run_inferred_load(spark, input_path, output, limit, encoding, declared, ADDED_COLUMNS)
 
 
 def run_report(
@@ -134,7 +156,8 @@ def run_report(
     """
     if n_chunks is not None:
         check_chunk_count(n_chunks)
-    analysis = Analysis(load_for_report(spark, input_path, output, limit, encoding, declared or {}), output, origin)
+    records, n_records, _ = load_for_report(spark, input_path, output, limit, encoding, declared or {})
+    analysis = Analysis(records, output, origin, n_records)
     return summarize(*(analysis if n_chunks is None else analysis.in_chunks(n_chunks)).answer_all())
 
 
@@ -147,8 +170,8 @@ def run_field_report(
     encoding: str = LATIN_1,
 ) -> DataFrame:
     """`run_report` on any columns, summarised with a row per field of all matches and of the highest records."""
-    records, columns = run_inferred_load(spark, input_path, output, limit, encoding, reserved=ADDED_COLUMNS)
-    matches, means, ordered = Analysis(records, output, origin).answer_all()
+    records, n_records, columns = run_inferred_load(spark, input_path, output, limit, encoding, reserved=ADDED_COLUMNS)
+    matches, means, ordered = Analysis(records, output, origin, n_records).answer_all()
 
     def field(name: str, stored_as: str) -> Column:
         values = {kind: F.col(quoted(stored_as)) if kind == columns[name] else F.lit(None) for kind in TYPES}

@@ -7,11 +7,12 @@ import pytest
 
 from quayside.operators.ordering import row_ordinal
 from quayside.operators.ranges import MAX_TALLY_ROWS, Tally
+from quayside.plans.comparison import run_comparison
 from quayside.plans.customs.report import Analysis
 from quayside.settings import TASK_MAX_ROWS, configured
 from quayside.sources.versioned import read_published
 from quayside.workspace import staged
-from tests.support import rows, rows_read
+from tests.support import column, rows, rows_read
 
 N_RECORDS = 403
 RANGE_ROWS = 50
@@ -27,6 +28,14 @@ def records(spark):
     return staged(spark.createDataFrame(RECORDS, SCHEMA).repartition(3))
 
 
+@pytest.fixture
+def delivery(tmp_path):
+    lines = [f"{origin or ''},{['7', 'NA', '-1.5'][row_id % 3]}" for row_id, origin, _, _ in RECORDS]
+    path = tmp_path / "imports_1.csv"
+    path.write_text("\n".join(["countryorigin_iso3,dutiablevaluephp", "CHN,not a number", *lines]))
+    return str(path)
+
+
 @pytest.fixture(autouse=True)
 def several_ranges(spark):
     with configured(spark, {TASK_MAX_ROWS.key: RANGE_ROWS}):
@@ -76,3 +85,20 @@ def test_rows_that_crowd_into_few_positions_are_spread_over_tasks(spark):
 
 def test_counts_that_could_be_too_many_are_not_collected(records):
     assert Tally.of_positions(records, "row_id", N_RECORDS, ["row_id"], MAX_TALLY_ROWS).counts is None
+
+
+def test_a_comparison_reads_no_table_just_to_count_it(spark, delivery, tmp_path):
+    # Four passes load the records, six answer them whole, and seven and one over the matches answer them in chunks.
+    assert N_RECORDS <= rows_read(spark, lambda: run_comparison(spark, delivery, f"{tmp_path}/out")) < 17.5 * N_RECORDS
+    matches = read_published(spark, f"{tmp_path}/out/sequential/matches")
+    assert matches.columns == ["match_pos", "row_id", "file_id", "countryorigin_iso3", "dutiablevaluephp"]
+    from_china = [record[0] for record in RECORDS if record[1] == "CHN"]
+    assert rows(matches.select("match_pos", "row_id"), "match_pos") == list(enumerate(from_china))
+
+
+@pytest.mark.parametrize(
+    ("origin", "limit", "counts"), [("CHN", 10, [4, 2, 10, 16]), ("USA", 3, [0, 1, 3, 4]), ("CHN", 0, [0, 0, 0, 0])]
+)
+def test_a_comparison_counts_the_rows_that_it_publishes(spark, delivery, tmp_path, origin, limit, counts):
+    timings = run_comparison(spark, delivery, f"{tmp_path}/out", origin, limit)
+    assert column(timings, "(sequential_rows, parallel_rows)", "task_pos") == list(zip(counts, counts))
