stream_customs_csv_load: deal a backlog's files to tasks by size

Symptom: Every pass over a batch of small CSV files ran over a thousand tiny tasks, and the table was written by as many.
Evidence: The stream plans its scan before the CSV reader lowers the cost of opening a file, so each file counted as 4 MB. For 134 MB in 4,985 files, six stages ran about 1,247 tasks each: 7,811 tasks in all, and 80 and 174 CPU seconds in two runs.
Fix: Apply the existing CSV open cost while the delivery feed catches up, so tasks are filled by bytes up to the configured split size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 851 -> 450 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.76 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2920 -> 1721 s, shuffle 0.13 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 29.65 -> 28.85 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 786 -> 434 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 4.76 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -11,6 +11,7 @@ from quayside.operators.ordering import first_rows
 from quayside.operators.relational import filter_eq
 from quayside.plans.customs.columns import CHINA, DESCRIPTION, ORIGIN, PREVIEW_ROWS, RECORD_ID, VALUE
 from quayside.plans.customs.deliveries import delivery_layout
+from quayside.settings import CSV_OPEN_COST_BYTES, FILE_OPEN_COST
 from quayside.sources.csv_layout import EMPTY
 from quayside.sources.csv_pieces import is_large, read_pieces, scan_files
 from quayside.sources.csv_reader import as_records, numbered, parse, parse_empty_files, set_aside
@@ -54,7 +55,9 @@ def delivery_feed(spark: SparkSession, folder: str, output: str, files_per_batch
     # A large file travels by name only, and is read in pieces once its batch is known.
     large = files.where(is_large(files)).drop("content")
     arrivals = files.where(~is_large(files)).unionByName(large, allowMissingColumns=True)
-    return Feed(spark, arrivals.writeStream.foreachBatch(load), output, records.read)
+    # A batch's files are dealt to tasks before `parse` can set their cost, and every later pass keeps those tasks.
+    by_size = {FILE_OPEN_COST: CSV_OPEN_COST_BYTES.get(spark)}
+    return Feed(spark, arrivals.writeStream.foreachBatch(load), output, records.read, by_size)
 
 
 def origin_feed(records: DataFrame, output: str, origin: str = CHINA) -> Feed:

@@ -1,7 +1,7 @@
 """Running a stream into a table exactly once, across stops and restarts."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,13 +15,14 @@ class Feed:
     """A stream and the table that it keeps below `output`; `read` gives that table as it stands.
 
     The stream's progress is kept below `output` too, so the two can't part: a feed that is made again with
-    the same `output` goes on where the last one stopped.
+    the same `output` goes on where the last one stopped. `backlog_settings` hold while it catches up.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     output: str
     read: Callable[[], DataFrame]
+    backlog_settings: Mapping[str, object] = field(default_factory=dict, hash=False)
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Look for new input at every `interval` until the query is stopped."""
@@ -30,7 +31,7 @@ class Feed:
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived so far, stop, and return the table."""
         # Spark would list each file of a backlog in a task of its own, which takes longer than reading it.
-        with configured(self.spark, at_most_one_per_core(self.spark, LISTING_TASKS)):
+        with configured(self.spark, {**at_most_one_per_core(self.spark, LISTING_TASKS), **self.backlog_settings}):
             self._start(availableNow=True).awaitTermination()
         return self.read()
 

@@ -6,13 +6,13 @@ import pytest
 
 from quayside.plans.runs.log_format import render_log
 from quayside.plans.runs.logs import MAX_MARKS
-from quayside.settings import SHUFFLE_PARTITIONS, configured
+from quayside.settings import FILE_OPEN_COST, SHUFFLE_PARTITIONS, configured
 from quayside.sources.tables import CUSTOMS_FILES, CUSTOMS_RECORDS, RUN_CHECKPOINTS, RUN_LOG_LINES
 from quayside.sources.versioned import read_published
 from quayside.streaming.customs import daily_feed, delivery_feed, leaders_feed, mean_feed, origin_feed
 from quayside.streaming.runs import progress_feed, timing_feed
 from tests.awkward_tables import NEW_YEAR, awkward_rows, write_table
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, rows, sql_of
 
 FEEDS = {
     "stream_origin_filter": (CUSTOMS_RECORDS, origin_feed),
@@ -74,6 +74,24 @@ def test_deliveries_are_loaded_and_set_aside_once(spark, awkward_tables, tmp_pat
     assert (reasons["empty"], reasons["missing_column"]) == (3, 5)
 
 
+def test_a_backlog_of_small_files_is_loaded_in_few_tasks(spark, tmp_path):
+    n_files, open_cost = 200, spark.conf.get(FILE_OPEN_COST)
+    # Made up for the test: a repeated record, one with a corrupted value, and one with nothing in it.
+    text = "countryorigin_iso3,dutiablevaluephp\nCHN,1\nCHN,1\nJPN,1.2.3\n,\n"
+    (tmp_path / "in").mkdir()
+    for file_id, content in enumerate([text] * n_files + ["", "\n", "port\nP01"]):
+        (tmp_path / "in" / f"imports_{file_id}.csv").write_text(content)
+    with configured(spark, {"spark.sql.files.minPartitionNum": 2}):
+        loaded = delivery_feed(spark, f"{tmp_path}/in", f"{tmp_path}/out").catch_up()
+    assert 2 <= len(loaded.inputFiles()) <= 3
+    assert spark.conf.get(FILE_OPEN_COST) == open_cost
+    shown = loaded.select("file_id", "record_no", "countryorigin_iso3", "dutiablevaluephp")
+    kept = [(0, "CHN", 1.0), (1, "CHN", 1.0), (2, None, None)]
+    assert rows(shown, "file_id", "record_no") == [(file_id, *record) for file_id in range(n_files) for record in kept]
+    reasons = dict(read_published(spark, f"{tmp_path}/out/quarantine").groupBy("reason").count().collect())
+    assert reasons == {"bad_value": n_files, "empty": 2, "missing_column": 1}
+
+
 def test_a_run_is_withdrawn_when_further_durations_arrive(spark, tmp_path):
     lines = render_log(0.1, {"sequential": [1, 2, 3], "parallel": [4, 5, 6]}, 21.1).split("\n")
 
